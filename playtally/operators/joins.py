@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from playtally.operators.skew import find_large_groups, max_slices
 
-MAX_BROADCAST_BYTES = 16 * 2**20
+# Session setting: the most that is ever broadcast, in bytes of JSON text.
+MAX_BROADCAST_SETTING = "spark.playtally.maxBroadcastBytes"
+DEFAULT_MAX_BROADCAST_BYTES = 32 * 2**20
 
 
 def join_null_safe(
@@ -39,16 +41,17 @@ def salted_join(
     ).drop("_salt")
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure whether the rows are small enough to send to every executor."""
+    limit = rows.sparkSession.conf.get(MAX_BROADCAST_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES))
+    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return size <= int(limit)
+
+
 def lookup_join(
-    facts: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    spread_by: str,
-    how: str = "left",
-    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left"
 ) -> DataFrame:
-    """Join a lookup table: broadcast if it is measured to be small, else by `salted_join`."""
-    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= max_broadcast_bytes:
+    """Join a lookup table: by broadcast if it is measured to be small, else by `salted_join`."""
+    if fits_broadcast(lookup):
         return join_null_safe(facts, F.broadcast(lookup), keys, how)
     return salted_join(facts, lookup, keys, spread_by, how)

@@ -29,8 +29,10 @@ class Calculation:
     summary: Callable[[Column], Column]
     # What the other slices contribute, given the summary column and a window over the slices.
     across: Callable[[str, WindowSpec], Column]
-    # The final answer from `within` and `across`.
+    # The answer for the whole group, from `within` and `across`.
     combine: Callable[[Column, Column], Column]
+    # Takes the value out of whatever it was wrapped in on the way.
+    unwrap: Callable[[Column], Column] = lambda answer: answer
 
 
 def _add(own: Column, others: Column) -> Column:
@@ -70,7 +72,8 @@ def _neighbour(value: Column, shift: Callable, pick: Callable) -> Calculation:
         within=lambda rows: shift(wrapped).over(rows),
         summary=lambda position: pick(wrapped, position),
         across=lambda edge, slices: shift(edge).over(slices),
-        combine=lambda own, others: F.coalesce(own, others)["value"],
+        combine=F.coalesce,
+        unwrap=lambda answer: answer["value"],
     )
 
 
@@ -111,7 +114,7 @@ class OrderedGroups:
         if self.large is None:
             group = Window.partitionBy(*self.keys).orderBy(*self.order_by)
             return rows.withColumns(
-                {name: each.within(group) for name, each in calculations.items()}
+                {name: each.unwrap(each.within(group)) for name, each in calculations.items()}
             )
 
         if _SLICE not in rows.columns:
@@ -142,7 +145,7 @@ class OrderedGroups:
             join_null_safe(within, F.broadcast(across), [*self.keys, _SLICE], "left")
             .withColumns(
                 {
-                    name: each.combine(F.col(name), F.col(carried[name]))
+                    name: each.unwrap(each.combine(F.col(name), F.col(carried[name])))
                     for name, each in calculations.items()
                 }
             )

@@ -52,6 +52,16 @@ def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
         spark.conf.set(key, before)
 
 
+@contextmanager
+def persisted(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows for the block. Their lineage stays, so lost partitions are computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 @cache
 def _own_local_folder() -> str:
     folder = tempfile.mkdtemp(prefix="playtally-")

@@ -56,6 +56,7 @@ def approx_active_users(summaries: DataFrame) -> DataFrame:
         for name, span in ACTIVITY_SPANS.items()
     ]
     later_days = F.sequence(F.lit(0), F.lit(max(ACTIVITY_SPANS.values()) - 1))
+    # Shuffled first, one sketch per day, a country's sketches are then copied within their task.
     return (
         summaries.repartition("country_code")
         .withColumn("days_ago", F.explode(later_days))

@@ -11,19 +11,19 @@ from playtally.runtime import snapshot
 from playtally.schema import CONTROL, PURCHASE, TREATMENT
 
 
-def experiment_subjects(events: DataFrame, *facts: Column) -> DataFrame:
-    """One row per user seen in control or treatment and no other variant, with these aggregates."""
+def sole_variant() -> Column:
+    """Aggregate: control or treatment if the events carry that variant and no other, else null."""
     variant = F.col("ab_test_group")
     # One bit per variant and one for all others: a number keeps the aggregation hash-based.
     bit = F.when(variant == CONTROL, 1).when(variant == TREATMENT, 2).when(variant.isNotNull(), 4)
     seen = F.bit_or(bit)
-    only_variant = F.when(seen == 1, CONTROL).when(seen == 2, TREATMENT).alias("ab_test_group")
-    return events.groupBy("user_id").agg(only_variant, *facts).where(variant.isNotNull())
+    return F.when(seen == 1, CONTROL).when(seen == 2, TREATMENT)
 
 
-def exposure(*columns: str) -> Column:
-    """Aggregate: the time, id and `columns` of the user's first event that carries a variant."""
-    return earliest(F.col("ab_test_group").isNotNull(), *columns)
+def experiment_subjects(events: DataFrame, *facts: Column) -> DataFrame:
+    """One row per user who has a `sole_variant`, with the given aggregates of their events."""
+    users = events.groupBy("user_id").agg(sole_variant().alias("ab_test_group"), *facts)
+    return users.where(F.col("ab_test_group").isNotNull())
 
 
 def ab_conversion_lift(events: DataFrame) -> DataFrame:
@@ -51,8 +51,9 @@ def ab_conversion_lift(events: DataFrame) -> DataFrame:
 
 def ab_segment_results(events: DataFrame) -> DataFrame:
     """Conversion and spend from exposure onward, per variant and segment at exposure."""
+    exposure = earliest(F.col("ab_test_group").isNotNull(), "segment_id")
     subjects = snapshot(
-        experiment_subjects(events, exposure("segment_id").alias("exposure")).select(
+        experiment_subjects(events, exposure.alias("exposure")).select(
             "user_id",
             "ab_test_group",
             "exposure.segment_id",

@@ -18,6 +18,12 @@ def standard_level_id(level_number: Column) -> Column:
     return F.concat(F.lit("world_"), world, F.lit("_level_"), level_number)
 
 
+def coin_balance(moment: str) -> Column:
+    """The coins that a purchase or an ad reports for the moment "before" or "after" it."""
+    of_purchase, of_ad = F.col(f"in_game_currency_{moment}"), F.col(f"currency_{moment}")
+    return F.when(is_type(PURCHASE), of_purchase).when(is_type(AD), of_ad)
+
+
 def coins_credited() -> Column:
     """The coins that a purchase or an ad adds to the balance; null for other events."""
     bought = (money("price_usd") * COINS_PER_USD).try_cast("bigint")
@@ -43,11 +49,6 @@ def level_id_audit(events: DataFrame) -> DataFrame:
 
 def balance_audit(events: DataFrame) -> DataFrame:
     """Purchases and ads whose reported coin balance is not the earlier one plus the credit."""
-
-    def balance(when: str) -> Column:
-        of_purchase, of_ad = F.col(f"in_game_currency_{when}"), F.col(f"currency_{when}")
-        return F.when(is_type(PURCHASE), of_purchase).otherwise(of_ad)
-
     expected = F.col("expected_after")
     return (
         events.where(is_type(PURCHASE, AD))
@@ -55,9 +56,9 @@ def balance_audit(events: DataFrame) -> DataFrame:
             "event_id",
             "user_id",
             "event_type",
-            balance("before").alias("balance_before"),
-            balance("after").alias("reported_after"),
-            (balance("before") + coins_credited()).alias("expected_after"),
+            coin_balance("before").alias("balance_before"),
+            coin_balance("after").alias("reported_after"),
+            (coin_balance("before") + coins_credited()).alias("expected_after"),
         )
         .where(expected.isNotNull() & ~expected.eqNullSafe(F.col("reported_after")))
     )

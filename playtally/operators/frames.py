@@ -1,6 +1,8 @@
 """Making and stacking DataFrames without starting a Python worker."""
 
 from collections.abc import Iterable, Mapping
+from dataclasses import asdict, fields
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +11,8 @@ from pyspark.sql import functions as F
 from playtally.functions.arrays import array_literal
 from playtally.schema import ddl
 
+_SQL_TYPES = {bool: "boolean", int: "bigint", float: "double", str: "string", date: "date"}
+
 
 def literal_frame(
     spark: SparkSession, records: Iterable[Mapping], columns: Mapping[str, str]
@@ -23,6 +27,16 @@ def empty_frame(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
     return literal_frame(spark, [], columns).limit(0)
 
 
+def report_columns(report_class: type) -> dict[str, str]:
+    """The column declaration that matches the fields of a dataclass."""
+    return {field.name: _SQL_TYPES[field.type] for field in fields(report_class)}
+
+
+def report_frame(spark: SparkSession, report_class: type, reports: Iterable) -> DataFrame:
+    """A few instances of a dataclass as a DataFrame."""
+    return literal_frame(spark, map(asdict, reports), report_columns(report_class))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack one or more frames by column name, keeping repeated rows."""
     return reduce(DataFrame.unionByName, frames)

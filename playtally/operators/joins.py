@@ -55,3 +55,16 @@ def lookup_join(
     if fits_broadcast(lookup):
         return join_null_safe(facts, F.broadcast(lookup), keys, how)
     return salted_join(facts, lookup, keys, spread_by, how)
+
+
+def matching_rows(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large table whose keys occur in `wanted`.
+
+    If those keys are measured to be few, the table is filtered where it lies, without a shuffle.
+    """
+    wanted = wanted.select(*keys)
+    if fits_broadcast(wanted):
+        wanted = F.broadcast(wanted)
+    else:
+        wanted = wanted.distinct()
+    return join_null_safe(stored, wanted, keys, "left_semi")

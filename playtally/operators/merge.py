@@ -5,26 +5,40 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.operators.joins import fits_broadcast, join_null_safe
+from playtally.operators.joins import fits_broadcast, join_null_safe, matching_rows
 from playtally.runtime import persisted
-from playtally.sources.table import Table
+from playtally.sources.table import Partition, Table
 
 Merges = Mapping[str, Callable[[str], Column]]
-Partition = tuple
 
 
-def rows_not_stored(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+def rows_not_stored(
+    rows: DataFrame, stored: DataFrame, key: str, offered_keys: DataFrame | None = None
+) -> DataFrame:
     """The rows whose non-null key `stored` does not have: what an insert-only merge inserts.
 
-    Only the key column of `stored` is read. If the new keys are few enough to broadcast, it is
-    filtered where it lies and just the matches are shuffled.
+    Only the key column of `stored` is read. If the offered keys are few enough to broadcast, it is
+    filtered where it lies and just the matches are shuffled. `offered_keys` may be any frame that
+    has the keys of `rows` and is cheaper to compute.
     """
     stored_keys = stored.select(key)
-    if fits_broadcast(rows.select(key)):
-        stored_keys = stored_keys.join(F.broadcast(rows.select(key)), key, "left_semi")
+    offered_keys = (rows if offered_keys is None else offered_keys).select(key)
+    if fits_broadcast(offered_keys):
+        stored_keys = stored_keys.join(F.broadcast(offered_keys), key, "left_semi")
     return rows.join(stored_keys, key, "left_anti")
 
 
+def _touched_partitions(
+    table: Table, stored: DataFrame, changes: DataFrame, keys: Sequence[str]
+) -> list[Partition]:
+    """The partitions that the changed rows go to, and those that hold their keys now."""
+    touched = changes.select(*table.partition_by)
+    if not set(table.partition_by) <= set(keys):
+        touched = touched.union(matching_rows(stored, changes, keys).select(*table.partition_by))
+    as_text = [F.col(name).cast("string") for name in table.partition_by]
+    return [tuple(row) for row in touched.distinct().select(*as_text).collect()]
+
+
 def _merge(
     table: Table,
     changes: DataFrame,
@@ -32,29 +46,21 @@ def _merge(
     combine: Callable[[DataFrame, DataFrame], DataFrame],
     batch: str | None,
 ) -> list[Partition]:
-    """Rewrite the partitions that gain, lose or alter a row as `combine(stored, changes)`."""
+    """Rewrite only the partitions that gain, lose or alter a row, as `combine(stored, changes)`."""
     table.recover()
-    if batch and (applied := table.log_entry(batch)):
-        return [tuple(values) for values in applied["partitions"]]
-    table.columns = table.columns or dict(changes.dtypes)
-
-    with persisted(changes):
-        stored = table.read()
-        touched = changes.select(*table.partition_by)
-        if table.exists() and not set(table.partition_by) <= set(keys):
-            # A changed row may move, so its old partition has to be found by key.
-            changed_keys = changes.select(*keys)
-            if fits_broadcast(changed_keys):
-                changed_keys = F.broadcast(changed_keys)
-            moving = join_null_safe(stored, changed_keys, keys, "left_semi")
-            touched = touched.union(moving.select(*table.partition_by))
-        as_text = [F.col(name).cast("string") for name in table.partition_by]
-        partitions = [tuple(row) for row in touched.distinct().select(*as_text).collect()]
-
-        merged = combine(stored.where(table.in_partitions(partitions)), changes)
-        change = table.stage(merged.select(*table.columns))
+    if batch and (applied := table.log_entry(batch)) is not None:
+        return [tuple(record.values()) for record in applied]
+
+    if table.exists():
+        with persisted(changes):
+            stored = table.read()
+            partitions = _touched_partitions(table, stored, changes, keys)
+            change = table.stage(combine(stored.where(table.in_partitions(partitions)), changes))
+    else:
+        change = table.stage(changes)
+        partitions = change.partitions()
     if batch:
-        change.log(batch, {"partitions": partitions})
+        change.log(batch, [dict(zip(table.partition_by, values)) for values in partitions])
     change.replace_partitions(also=partitions)
     return partitions
 

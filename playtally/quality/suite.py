@@ -11,7 +11,7 @@ from playtally.functions.numbers import or_zero
 from playtally.operators.frames import literal_frame, union_all
 from playtally.quality import columns, rules
 from playtally.quality.declarations import COLUMN_TESTS, ColumnTests
-from playtally.runtime import map_concurrently
+from playtally.runtime import run_concurrently
 
 Models = Mapping[str, DataFrame]
 Declarations = Mapping[str, ColumnTests]
@@ -123,7 +123,7 @@ def run_suite(
     # Some tests measure their input while they are planned, so they are prepared side by side.
     parts = [partial(count_column_violations, models, declared)]
     parts += [partial(count_rule_violations, *named) for named in rule_tests(currencies).items()]
-    counts = map_concurrently(events.sparkSession, lambda prepare: prepare(), parts)
+    counts = run_concurrently(events.sparkSession, *parts)
     return union_all(counts).withColumn("passed", F.col("violations") == 0)
 
 

@@ -3,7 +3,9 @@
 import atexit
 import shutil
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -27,6 +29,10 @@ MAX_CONCURRENT_JOBS = 8
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_settings_lock = threading.Lock()
+_holders: Counter[tuple[SparkSession, str]] = Counter()
+_old_values: dict[tuple[SparkSession, str], str | None] = {}
+
 
 def get_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -39,17 +45,30 @@ def get_session(
 
 
 @contextmanager
-def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Hold a setting for which Spark has no per-write option, then put back the old value."""
-    before = spark.conf.get(key)
-    if before == value:
-        yield
-        return
-    spark.conf.set(key, value)
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Hold settings for which Spark has no per-write option.
+
+    Blocks may overlap in several threads; the last one to end puts back the old values.
+    """
+    with _settings_lock:
+        for key, value in settings.items():
+            if not _holders[spark, key]:
+                _old_values[spark, key] = spark.conf.get(key, None)
+                spark.conf.set(key, value)
+            _holders[spark, key] += 1
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        with _settings_lock:
+            for key in settings:
+                _holders[spark, key] -= 1
+                if _holders[spark, key]:
+                    continue
+                del _holders[spark, key]
+                if (old_value := _old_values.pop((spark, key))) is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, old_value)
 
 
 @contextmanager
@@ -101,3 +120,8 @@ def map_concurrently(
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in running]
+
+
+def run_concurrently(spark: SparkSession, *jobs: Callable[[], object]) -> list:
+    """Run independent Spark jobs at the same time, and return their results in order."""
+    return map_concurrently(spark, lambda job: job(), jobs)

@@ -31,6 +31,10 @@ class FileSystem:
         """Whether there is a file or folder at the path."""
         return self._fs.exists(self._path(path))
 
+    def is_file(self, path: str) -> bool:
+        """Whether there is a file, and not a folder, at the path."""
+        return self.exists(path) and self._fs.getFileStatus(self._path(path)).isFile()
+
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents, unless they exist."""
         if not self._fs.mkdirs(self._path(path)):

@@ -14,12 +14,13 @@ import re
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import datetime, timezone
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.operators.frames import empty_frame
-from playtally.runtime import session_setting, work_folder
+from playtally.runtime import session_settings, work_folder
 from playtally.schema import EVENT_COLUMNS, EVENT_PARTITIONS, ddl
 from playtally.sources.filesystem import FileSystem
 
@@ -27,7 +28,22 @@ from playtally.sources.filesystem import FileSystem
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 
+_WRITE_SETTINGS = {
+    # Spark's default encoding of timestamps has no statistics to skip row groups by.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Late events put few bytes into many folders. Files then cost the time, not bytes, so they
+    # should not all be left to one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+}
+_BINARY_FILE_COLUMNS = {
+    "path": "string",
+    "modificationTime": "timestamp",
+    "length": "bigint",
+    "content": "binary",
+}
+
 Move = tuple[str, str]
+Partition = tuple[str | None, ...]
 
 
 class UnfinishedChange(RuntimeError):
@@ -88,8 +104,7 @@ class Table:
         No file is opened.
         """
         self.require_settled()
-        listed = {"path": "string", "length": "bigint"}
-        listed.update({name: self.columns[name] for name in self.partition_by})
+        listed = _BINARY_FILE_COLUMNS | {name: self.columns[name] for name in self.partition_by}
         if self.exists():
             listing = self.spark.read.format("binaryFile").schema(ddl(listed)).load(self.path)
         else:
@@ -120,12 +135,14 @@ class Table:
         ]
         return F.concat_ws("\x00", *spelt).isin(wanted)
 
-    def logged(self) -> list[str]:
-        """The names of the log entries that were published together with changes."""
-        return [name.removesuffix(".json") for name in self.fs.glob(self.log_path, "*.json")]
+    def read_log(self, columns: Mapping[str, str]) -> DataFrame:
+        """The records of all log entries that were published together with changes."""
+        if not self.fs.exists(self.log_path):
+            return empty_frame(self.spark, columns)
+        return self.spark.read.schema(ddl(columns)).json(self.log_path)
 
-    def log_entry(self, name: str) -> dict | None:
-        """A log entry, or None if no change with that entry has been published."""
+    def log_entry(self, name: str) -> list[dict] | None:
+        """The records of a log entry, or None if no change has been published with it."""
         path = f"{self.log_path}/{name}.json"
         return json.loads(self.fs.read_text(path)) if self.fs.exists(path) else None
 
@@ -143,9 +160,7 @@ class Table:
         writer = writer.option("mapreduce.output.basename", change.file_prefix)
         if self.file_format == "parquet":
             writer = writer.option("compression", "snappy")
-        # Spark's default encoding of timestamps has no statistics to skip row groups by.
-        encoding = "spark.sql.parquet.outputTimestampType"
-        with session_setting(self.spark, encoding, "TIMESTAMP_MICROS"):
+        with session_settings(rows.sparkSession, _WRITE_SETTINGS):
             writer.save(change.new_path)
         return change
 
@@ -206,18 +221,27 @@ class Change:
             raise RowCountMismatch(f"{self.new_path} holds {written} rows, not {expected}.")
         return self
 
-    def log(self, name: str, entry: Mapping) -> "Change":
-        """Attach a log entry that appears if, and only if, the change does."""
-        staged = f"{self.path}/{name}.json"
-        self.table.fs.write_text(staged, json.dumps(entry, default=str))
-        self._log_moves += self._swap(
-            staged, f"{self.table.log_path}/{name}.json", f"{self.path}/old-{name}.json"
-        )
+    def partitions(self) -> list[Partition]:
+        """The partitions that rows were written to, their values as text."""
+        return [
+            tuple(
+                None if spelt == _NULL_FOLDER else unquote(spelt)
+                for spelt in re.findall("=([^/]*)", folder)
+            )
+            for folder in self._written_folders()
+        ]
+
+    def log(self, name: str, records: Sequence[Mapping]) -> "Change":
+        """Attach a log entry of a new name, which appears if and only if the change does."""
+        staged = f"{self.path}/log.json"
+        self.table.fs.write_text(staged, json.dumps(records, default=str))
+        self._log_moves = [(staged, f"{self.table.log_path}/{name}.json")]
         return self
 
     def replace_table(self) -> None:
         """Publish the written files as the whole table."""
-        self._publish(self._swap(self.new_path, self.table.path, f"{self.path}/old"))
+        outgoing = [(self.table.path, f"{self.path}/old")] if self.table.exists() else []
+        self._publish([*outgoing, (self.new_path, self.table.path)])
 
     def replace_partitions(self, also: Iterable[Sequence] = ()) -> None:
         """Publish each written partition in place of the stored one.
@@ -227,8 +251,7 @@ class Change:
         table = self.table
         if not table.partition_by or not table.exists():
             return self.replace_table()
-        pattern = "/".join(f"{name}=*" for name in table.partition_by)
-        written = table.fs.glob(self.new_path, pattern)
+        written = self._written_folders()
         replaced = {*written, *map(table.partition_folder, also)}
         outgoing = [
             (f"{table.path}/{folder}", f"{self.path}/old/{folder}")
@@ -248,8 +271,9 @@ class Change:
     def _incoming(self, paths: Iterable[str]) -> list[Move]:
         return [(f"{self.new_path}/{path}", f"{self.table.path}/{path}") for path in paths]
 
-    def _swap(self, new: str, live: str, old: str) -> list[Move]:
-        return [(live, old), (new, live)] if self.table.fs.exists(live) else [(new, live)]
+    def _written_folders(self) -> list[str]:
+        pattern = "/".join(f"{name}=*" for name in self.table.partition_by)
+        return self.table.fs.glob(self.new_path, pattern) if pattern else [""]
 
     def _publish(self, moves: list[Move]) -> None:
         moves = moves + self._log_moves

@@ -7,8 +7,8 @@ SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 86400
 
 # Spark's casts also take "2026-1-9", blanks and offsets, so the shape is tested first.
-_DATE_SHAPE = r"\A(?!0000)\d{4}-\d\d-\d\d"
-_TIME_SHAPE = r"T\d\d:\d\d:\d\dZ"
+DATE_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
+TIME_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z"
 
 
 def utc_date(timestamp: Column | str) -> Column:
@@ -39,12 +39,12 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 
 def parse_date(text: Column) -> Column:
     """A real date written exactly as 2026-03-14; null for any other text."""
-    return F.when(text.rlike(_DATE_SHAPE + r"\z"), text.try_cast("date"))
+    return F.when(text.rlike(DATE_PATTERN), text.try_cast("date"))
 
 
 def parse_utc_timestamp(text: Column) -> Column:
     """A real instant written exactly as 2026-03-14T09:05:00Z; null for any other text."""
-    return F.when(text.rlike(_DATE_SHAPE + _TIME_SHAPE + r"\z"), text.try_cast("timestamp"))
+    return F.when(text.rlike(TIME_PATTERN), text.try_cast("timestamp"))
 
 
 def format_utc_timestamp(timestamp: Column) -> Column:

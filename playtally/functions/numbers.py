@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 # Leaves a sum ten more digits to grow by, and a quotient by a bigint twenty decimal places.
 MONEY = "decimal(24,6)"
+MONEY_SUM = "decimal(34,6)"
 
 
 def _column(value: Column | str) -> Column:

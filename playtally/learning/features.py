@@ -14,10 +14,18 @@ from playtally.schema import PURCHASE, SEGMENTS, TREATMENT
 HORIZON_DAYS = 14
 
 
+def one_hot(column: str, values: Sequence[str]) -> dict[str, Column]:
+    """One yes-or-no feature per listed value of a text column."""
+    return {f"{column}_{value}".replace("-", "_"): F.col(column) == value for value in values}
+
+
 def _traits() -> dict[str, Column]:
-    """What an event says about its player. The share of a player's events with each is a feature."""
-    segments = {f"segment_{n}": F.col("segment_id") == name for n, name in enumerate(SEGMENTS)}
-    return {**segments, "treated": F.col("ab_test_group") == TREATMENT, "payer": F.col("is_payer")}
+    """What an event says about its player. Each one's share of a player's events is a feature."""
+    return {
+        **one_hot("segment_id", SEGMENTS),
+        "treated": F.col("ab_test_group") == TREATMENT,
+        "reported_payer": F.col("is_payer"),
+    }
 
 
 def player_days(events: DataFrame) -> DataFrame:
@@ -70,7 +78,7 @@ def player_states(days: DataFrame, as_of: Sequence[date]) -> DataFrame:
     )
 
 
-def player_features() -> list[Column]:
+def player_features() -> dict[str, Column]:
     """The model inputs, from the columns of `player_states`.
 
     Rates have a few days or events added to their denominators, to temper short histories.
@@ -90,15 +98,15 @@ def player_features() -> list[Column]:
         "past_purchases",
         "recent_spend_usd",
     )
-    return [
-        *map(F.log1p, counts),
-        idle,
-        F.log1p(F.least(days_known, F.lit(2 * HORIZON_DAYS))),
-        play_rate,
-        missed_days,
-        F.log(events / F.col("active_days")),
-        F.log((F.col("past_purchases") + 0.3) / (events + 10)),
-        spend_rate,
-        spend_rate * F.exp(-missed_days / 2),
-        *(F.col(name) / events for name in _traits()),
-    ]
+    return {
+        **{f"log_{name}": F.log1p(name) for name in counts},
+        "days_idle": idle,
+        "log_days_known": F.log1p(F.least(days_known, F.lit(2 * HORIZON_DAYS))),
+        "play_rate": play_rate,
+        "missed_days": missed_days,
+        "log_events_per_day": F.log(events / F.col("active_days")),
+        "log_purchase_rate": F.log((F.col("past_purchases") + 0.3) / (events + 10)),
+        "spend_rate": spend_rate,
+        "spend_rate_if_active": spend_rate * F.exp(-missed_days / 2),
+        **{f"share_{name}": F.col(name) / events for name in _traits()},
+    }

@@ -5,15 +5,15 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.regression import GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.learning.features import HORIZON_DAYS, player_days, player_features, player_states
-from playtally.learning.linear import AMOUNT, PROBABILITY, feature_vector, fit_linear
+from playtally.learning.linear import AMOUNT, PROBABILITY, LinearModel, fit_linear
+from playtally.operators.calendar import latest_day
 from playtally.operators.frames import report_frame
 from playtally.runtime import run_concurrently, snapshot
-from playtally.sources.table import write_table
+from playtally.sources.table import Table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -38,6 +38,7 @@ class Forecast:
 CHURN = Forecast("churned", "churn_probability", "days_idle", PROBABILITY)
 PURCHASE = Forecast("purchased", "purchase_probability", "past_purchases", PROBABILITY)
 SPEND = Forecast("actual_spend_usd", "predicted_spend_usd", "recent_spend_usd", AMOUNT)
+FORECASTS = {"churn": CHURN, "purchase": PURCHASE, "spend": SPEND}
 
 
 @dataclass(frozen=True)
@@ -50,34 +51,33 @@ class Quality:
     rival: float
 
 
-def train(forecast: Forecast, days: DataFrame, cutoff: date) -> GeneralizedLinearRegressionModel:
+def train(forecast: Forecast, days: DataFrame, cutoff: date) -> LinearModel:
     """Fit the forecast to the `player_days` up to the cutoff."""
-    features = player_features()
     examples = player_states(
         days.where(F.col("event_date") <= cutoff),
         [cutoff - timedelta(days=age) for age in EXAMPLE_AGES],
-    ).withColumns({"features": feature_vector(features), "label": forecast.scaled(forecast.outcome)})
-    return fit_linear(examples, len(features), forecast.family)
-
-
-def load_model(out_dir: str) -> GeneralizedLinearRegressionModel:
-    """The model that `backtest` stored in `out_dir`, for `score` to apply to later days."""
-    return GeneralizedLinearRegressionModel.load(f"{out_dir}/model")
+    )
+    label = forecast.scaled(forecast.outcome)
+    return fit_linear(examples, player_features(), label, forecast.family)
 
 
-def score(
-    forecast: Forecast, model: GeneralizedLinearRegressionModel, days: DataFrame, as_of: date
-) -> DataFrame:
+def score(forecast: Forecast, model: LinearModel, days: DataFrame, as_of: date) -> DataFrame:
     """The forecast for each player recently active on `as_of`, and the outcome as far as known."""
-    states = player_states(days, [as_of]).withColumn("features", feature_vector(player_features()))
-    value = F.col("prediction")
+    value = model.predict(player_features())
     if forecast.family == AMOUNT:
         value = F.expm1(F.greatest(value, F.lit(0.0)))
-    return model.transform(states).select(
+    return player_states(days, [as_of]).select(
         "user_id", forecast.baseline, forecast.outcome, F.round(value, 6).alias(forecast.prediction)
     )
 
 
+def predict(forecast: Forecast, events: DataFrame, model_dir: str, as_of: date) -> DataFrame:
+    """Forecast the two weeks after `as_of` with the model that `backtest` left in `model_dir`."""
+    model = LinearModel.from_frame(Table(events.sparkSession, f"{model_dir}/model").read())
+    days = player_days(events.where(F.col("event_date") <= as_of))
+    return score(forecast, model, days, as_of).drop(forecast.outcome)
+
+
 def evaluate(forecast: Forecast, scored: DataFrame) -> list[Quality]:
     """Compare the forecast with the best constant and with its baseline."""
     actual = forecast.scaled(forecast.outcome)
@@ -86,8 +86,8 @@ def evaluate(forecast: Forecast, scored: DataFrame) -> list[Quality]:
         return F.avg(F.pow(forecast.scaled(column) - actual, 2))
 
     def area_under_roc(column: str) -> float:
-        ranked = scored.select(forecast.scaled(column).alias("rawPrediction"), actual.alias("label"))
-        return BinaryClassificationEvaluator().evaluate(ranked)
+        ranked = scored.select(forecast.scaled(column).alias("score"), actual.alias("label"))
+        return BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(ranked)
 
     of_model, of_baseline, of_constant = scored.agg(
         error(forecast.prediction), error(forecast.baseline), F.var_pop(actual)
@@ -108,18 +108,16 @@ def evaluate(forecast: Forecast, scored: DataFrame) -> list[Quality]:
 def backtest(forecast: Forecast, events: DataFrame, out_dir: str) -> DataFrame:
     """Learn from all but the last two weeks, and forecast those.
 
-    The new folder `out_dir` receives the `model`, the `scores`, which are returned, and their
-    `quality`.
+    `out_dir` receives three tables: the `model`, the returned `scores`, and their `quality`.
     """
     spark = events.sparkSession
     days = snapshot(player_days(events), "player-days")
-    last_day = days.agg(F.max("event_date")).first()[0] or date.today()
-    cutoff = last_day - timedelta(days=HORIZON_DAYS)
+    cutoff = latest_day(days, "event_date") - timedelta(days=HORIZON_DAYS)
     model = train(forecast, days, cutoff)
     scored, _ = run_concurrently(
         spark,
         lambda: write_table(score(forecast, model, days, cutoff), "scores", out_dir),
-        lambda: model.save(f"{out_dir}/model"),
+        lambda: write_table(model.to_frame(spark), "model", out_dir),
     )
     quality = evaluate(forecast, scored)
     log.info("%s after %s: %s", forecast.prediction, cutoff, quality)

@@ -1,34 +1,76 @@
-"""Fitting the linear models that the forecasts and the uplift estimate share."""
+"""The linear models that the forecasts and the uplift estimate share."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playtally.operators.frames import literal_frame
 from playtally.runtime import persisted
 
 PROBABILITY, AMOUNT = "binomial", "gaussian"
 RIDGE = 0.003
+INTERCEPT = "intercept"
+MODEL_COLUMNS = {"family": "string", "feature": "string", "weight": "double"}
+
+Features = Mapping[str, Column]
+
+
+def _number(feature: Column) -> Column:
+    return F.coalesce(feature.cast("double"), F.lit(0.0))
 
 
 def feature_vector(features: Iterable[Column]) -> Column:
     """Numeric or boolean columns as one MLlib vector; null counts as 0."""
-    return array_to_vector(F.array(*(F.nvl(each.cast("double"), F.lit(0.0)) for each in features)))
+    return array_to_vector(F.array(*map(_number, features)))
+
+
+@dataclass(frozen=True)
+class LinearModel:
+    """A weight per named feature. It is stored as a table, and applied as a plain expression."""
+
+    family: str
+    intercept: float
+    weights: Mapping[str, float]
+
+    def predict(self, features: Features) -> Column:
+        """The probability or amount that the model expects of a row."""
+        terms = (_number(features[name]) * weight for name, weight in self.weights.items())
+        total = sum(terms, F.lit(self.intercept))
+        return 1 / (1 + F.exp(-total)) if self.family == PROBABILITY else total
+
+    def to_frame(self, spark: SparkSession) -> DataFrame:
+        """One row per weight, the intercept included."""
+        rows = [
+            {"family": self.family, "feature": name, "weight": weight}
+            for name, weight in {INTERCEPT: self.intercept, **self.weights}.items()
+        ]
+        return literal_frame(spark, rows, MODEL_COLUMNS)
+
+    @classmethod
+    def from_frame(cls, stored: DataFrame) -> "LinearModel":
+        """The model that `to_frame` described."""
+        rows = stored.collect()
+        weights = {row.feature: row.weight for row in rows}
+        return cls(rows[0].family, weights.pop(INTERCEPT), weights)
 
 
-def fit_linear(examples: DataFrame, width: int, family: str) -> GeneralizedLinearRegressionModel:
-    """Fit a ridge-penalised logistic or linear model to `features` of that width and `label`.
+def fit_linear(examples: DataFrame, features: Features, label: Column, family: str) -> LinearModel:
+    """Fit a ridge-penalised logistic or linear model.
 
-    Newton steps need only a few passes, each reducing the examples to a matrix of `width` squared.
-    As in Laplace smoothing, one neutral example of each label is added, so that a history with one
-    outcome only, or none, still gives a model.
+    Newton steps need only a few passes, each reducing the examples to one matrix over the
+    features. As in Laplace smoothing, one neutral example of each label is added, so that a
+    history with one outcome only, or none, still gives a model.
     """
     prior = examples.sparkSession.range(0, 2, 1, 1).select(
-        array_to_vector(F.array_repeat(F.lit(0.0), width)).alias("features"),
+        array_to_vector(F.array_repeat(F.lit(0.0), len(features))).alias("features"),
         F.col("id").cast("double").alias("label"),
     )
-    training = examples.select("features", F.col("label").cast("double")).union(prior)
-    with persisted(training):
-        return GeneralizedLinearRegression(family=family, regParam=RIDGE).fit(training)
+    observed = examples.select(feature_vector(features.values()), label.cast("double"))
+    with persisted(prior.union(observed)) as training:
+        fitted = GeneralizedLinearRegression(family=family, regParam=RIDGE).fit(training)
+    weights = dict(zip(features, fitted.coefficients.toArray().tolist(), strict=True))
+    return LinearModel(family, fitted.intercept, weights)

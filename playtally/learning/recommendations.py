@@ -5,7 +5,7 @@ vectors. Rows therefore grow with purchases only; neither users nor products are
 """
 
 import logging
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from playtally.functions.events import is_type
 from playtally.functions.numbers import ratio
 from playtally.learning.features import HORIZON_DAYS
+from playtally.operators.calendar import latest_day
 from playtally.operators.joins import lookup_join
 from playtally.operators.ordered import calculate_in_order, row_number
 from playtally.runtime import snapshot
@@ -116,8 +117,7 @@ def backtest(events: DataFrame, catalog: DataFrame, out_dir: str) -> DataFrame:
     numbered = calculate_in_order(catalog, [], ["product_id"], number=row_number())
     slots = numbered.select("product_id", (F.col("number") - 1).cast("int").alias("slot"))
     sold = lookup_join(events.where(is_type(PURCHASE)), slots, ["product_id"], "event_id", "inner")
-    last_day = sold.agg(F.max("event_date")).first()[0] or date.today()
-    is_known = F.col("event_date") <= last_day - timedelta(days=HORIZON_DAYS)
+    is_known = F.col("event_date") <= latest_day(sold, "event_date") - timedelta(days=HORIZON_DAYS)
     owned = snapshot(
         sold.groupBy("user_id", "product_id", "slot").agg(F.count_if(is_known).alias("purchases")),
         "owned",

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from playtally.analytics.experiments import sole_variant
 from playtally.functions.events import earliest, is_type
-from playtally.learning.features import HORIZON_DAYS
-from playtally.learning.linear import PROBABILITY, feature_vector, fit_linear
-from playtally.operators.frames import union_all
+from playtally.learning.features import HORIZON_DAYS, one_hot
+from playtally.learning.linear import PROBABILITY, LinearModel, fit_linear
+from playtally.operators.calendar import latest_day
 from playtally.runtime import map_concurrently, snapshot
 from playtally.schema import CONTROL, PLATFORMS, PURCHASE, SEGMENTS, TREATMENT
 from playtally.sources.table import write_table
@@ -37,15 +37,16 @@ def _players(events: DataFrame) -> DataFrame:
     )
 
 
-def _features(treated: Column) -> list[Column]:
+def _features(treated: Column) -> dict[str, Column]:
     """The player's traits, the treatment, and its interaction with each trait."""
-    traits = [
-        *(F.col("segment_id") == segment for segment in SEGMENTS),
-        *(F.col("platform") == platform for platform in PLATFORMS),
-        F.col("is_payer"),
-        F.col("player_level") > 1,
-    ]
-    return [*traits, treated, *(treated & trait for trait in traits)]
+    traits = {
+        **one_hot("segment_id", SEGMENTS),
+        **one_hot("platform", PLATFORMS),
+        "payer": F.col("is_payer"),
+        "experienced": F.col("player_level") > 1,
+    }
+    interactions = {f"treated_{name}": treated & trait for name, trait in traits.items()}
+    return {**traits, "treated": treated, **interactions}
 
 
 def uplift_quality(scored: DataFrame) -> DataFrame:
@@ -73,26 +74,27 @@ def treatment_uplift(events: DataFrame, out_dir: str, min_uplift: float = MIN_UP
     their fold, so the `quality` table that `out_dir` receives beside the `scores` is held out.
     """
     players = snapshot(_players(events), "players")
-    observed_days = F.date_diff(players.agg(F.max("last_day")).scalar(), "first_day") + 1
+    observed_days = F.date_diff(F.lit(latest_day(players, "last_day")), "first_day") + 1
     players = players.withColumn(
         "converted", F.when(observed_days >= HORIZON_DAYS, F.col("converted"))
     )
+    examples = players.dropna(subset=["ab_test_group", "converted"])
     as_assigned = _features(F.col("ab_test_group") == TREATMENT)
-    examples = players.dropna(subset=["ab_test_group", "converted"]).withColumns(
-        {"features": feature_vector(as_assigned), "label": F.col("converted")}
-    )
 
-    def score_fold(fold: int) -> DataFrame:
-        model = fit_linear(examples.where(F.col("fold") != fold), len(as_assigned), PROBABILITY)
-        scored = players.where(F.col("fold") == fold)
-        for name, treated in {"control_probability": False, "treatment_probability": True}.items():
-            supposed = scored.withColumn("features", feature_vector(_features(F.lit(treated))))
-            scored = model.transform(supposed).withColumn(name, F.round("prediction", 6))
-            scored = scored.drop("prediction")
-        return scored
+    def fit_without(fold: int) -> LinearModel:
+        others = examples.where(F.col("fold") != fold)
+        return fit_linear(others, as_assigned, F.col("converted"), PROBABILITY)
+
+    models = map_concurrently(events.sparkSession, fit_without, range(FOLDS))
+
+    def probability(treated: bool) -> Column:
+        supposed = _features(F.lit(treated))
+        return F.round(F.array(*(model.predict(supposed) for model in models))[F.col("fold")], 6)
 
     uplift = F.round(F.col("treatment_probability") - F.col("control_probability"), 6)
-    scored = union_all(map_concurrently(events.sparkSession, score_fold, range(FOLDS))).select(
+    scored = players.withColumns(
+        {"control_probability": probability(False), "treatment_probability": probability(True)}
+    ).select(
         "user_id",
         "segment_id",
         "ab_test_group",

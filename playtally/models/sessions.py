@@ -7,26 +7,40 @@ from pyspark.sql import functions as F
 
 from playtally.functions.dates import seconds_between, utc_date
 from playtally.functions.events import ad_amount, is_type, purchase_amount
-from playtally.functions.numbers import or_zero
-from playtally.schema import AD, EVENT_TYPES, LEVEL_COMPLETE, PURCHASE, USER_ATTRIBUTES
+from playtally.functions.numbers import MONEY_SUM, or_zero
+from playtally.schema import (
+    AD,
+    EVENT_COLUMNS,
+    EVENT_TYPES,
+    LEVEL_COMPLETE,
+    PURCHASE,
+    USER_ATTRIBUTES,
+)
 
 # The grain of the marts: an attribute that changes splits the session.
 SESSION_KEYS = ("session_id", "user_id", *USER_ATTRIBUTES)
 # A session as its player lived it, whatever changed on the way.
 PLAYER_SESSION_KEYS = ("session_id", "user_id")
 
-# How the totals of two parts of one session give those of the whole.
-SESSION_TOTAL_MERGES = {
-    "event_date": F.min,
-    "session_start_time": F.min,
-    "session_end_time": F.max,
-    "total_events": F.sum,
-    "levels_completed": F.sum,
-    "purchases_in_session": F.sum,
-    "session_revenue_usd": F.sum,
-    "ad_revenue_usd": F.sum,
-    "ads_watched": F.sum,
+# Each total's type, and how the totals of two parts of one session give that of the whole.
+_TOTALS = {
+    "event_date": ("date", F.min),
+    "session_start_time": ("timestamp", F.min),
+    "session_end_time": ("timestamp", F.max),
+    "total_events": ("bigint", F.sum),
+    "levels_completed": ("bigint", F.sum),
+    "purchases_in_session": ("bigint", F.sum),
+    "session_revenue_usd": (MONEY_SUM, F.sum),
+    "ad_revenue_usd": (MONEY_SUM, F.sum),
+    "ads_watched": ("bigint", F.sum),
 }
+SESSION_TOTAL_MERGES = {name: merge for name, (_, merge) in _TOTALS.items()}
+
+
+def session_total_columns(keys: Sequence[str] = SESSION_KEYS) -> dict[str, str]:
+    """The columns of `session_totals`, for the tables that store them."""
+    totals = {name: sql_type for name, (sql_type, _) in _TOTALS.items()}
+    return {name: EVENT_COLUMNS[name] for name in keys} | totals
 
 
 def session_totals(events: DataFrame, keys: Sequence[str] = SESSION_KEYS) -> DataFrame:

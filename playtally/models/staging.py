@@ -1,38 +1,52 @@
-"""The staging model, from which every other model and report starts."""
+"""The staging model, from which every other model and report starts.
+
+Its columns are SQL text, so that the DataFrame and the catalog view share one definition.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from playtally.functions.dates import parse_date, utc_date
+from playtally.functions.dates import DATE_PATTERN, SECONDS_PER_DAY
 from playtally.schema import EVENT_COLUMNS, IDENTITY_COLUMNS
 from playtally.sources.inputs import read_input
 
+_DERIVED = {
+    "event_date": (
+        f"date_from_unix_date(int(floor(unix_seconds(event_timestamp) / {SECONDS_PER_DAY})))"
+    ),
+    "install_date": (
+        f"if(string(install_date) RLIKE r'{DATE_PATTERN}', try_cast(install_date AS date), NULL)"
+    ),
+}
+_COLUMNS = [f"{_DERIVED[name]} AS {name}" if name in _DERIVED else name for name in EVENT_COLUMNS]
+
+# The load keeps null ids out of the event table. Not testing them again spares most readers the
+# table's three widest columns.
+_REQUIRED_AFTER_LOAD = ("event_timestamp",)
+
+
+def _all_present(columns: Sequence[str]) -> str:
+    return " AND ".join(f"{name} IS NOT NULL" for name in columns)
+
 
 def stage_events(events: DataFrame, required: Sequence[str] = IDENTITY_COLUMNS) -> DataFrame:
     """The declared columns of the events that have a value in all `required` columns.
 
     `event_date` is the UTC day of the event's time, and `install_date` becomes a date.
     """
-    return (
-        events.where(" AND ".join(f"{name} IS NOT NULL" for name in required))
-        .selectExpr(*EVENT_COLUMNS)
-        .withColumns(
-            {
-                "event_date": utc_date("event_timestamp"),
-                "install_date": parse_date(F.col("install_date").cast("string")),
-            }
-        )
-    )
+    return events.where(_all_present(required)).selectExpr(*_COLUMNS)
 
 
 def stage_loaded_events(events: DataFrame) -> DataFrame:
-    """`stage_events` for the event table, which the load keeps free of null ids.
+    """`stage_events` for the event table, whose ids are known to be there."""
+    return stage_events(events, _REQUIRED_AFTER_LOAD)
 
-    Not testing the ids again spares most readers the table's three widest columns.
-    """
-    return stage_events(events, required=["event_timestamp"])
+
+def staging_query(event_table: str) -> str:
+    """`stage_loaded_events` as a query of the named catalog table."""
+    wanted = _all_present(_REQUIRED_AFTER_LOAD)
+    return f"SELECT {', '.join(_COLUMNS)} FROM {event_table} WHERE {wanted}"
 
 
 def read_staged(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,18 @@
 """Completing daily and weekly series."""
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 
+def latest_day(rows: DataFrame, day: Column | str) -> date:
+    """The greatest day of the rows; today if there is none, so that jobs also run on no data."""
+    return rows.agg(F.max(day)).first()[0] or date.today()
+
+
 def along_calendar(day: str) -> WindowSpec:
     """A window over a whole series in date order.
 

@@ -64,18 +64,15 @@ def run_day(
         log.warning("Volume on %s fell by %.1f%%.", run_date, 100 * arrival.drop_ratio)
 
     merge_events(table, read_landing(spark, landing_root, [run_date]))
-    events = table.read()
-    models = build_marts(events, warehouse)
+    models = build_marts(table, warehouse)
     results, rows_added, table_rows, dau = run_concurrently(
         spark,
         lambda: warehouse.publish_table("test_results", run_suite(models, currencies)),
         lambda: _total_on(load_history(table), "landing_date", run_date, "rows_added"),
-        events.count,
+        lambda: table.read().count(),
         lambda: _total_on(models["daily_active_users"], "date", run_date, "dau"),
     )
     outcome = suite_outcome(results)
-    if not outcome.passed:
-        log.warning("%d of %d data tests failed.", outcome.tests_failed, outcome.tests_run)
     return DailyReport(
         run_date=run_date,
         files_found=arrival.file_count,

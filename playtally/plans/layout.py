@@ -2,7 +2,7 @@
 
 import logging
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -18,9 +18,13 @@ log = logging.getLogger(__name__)
 TARGET_FILE_BYTES = 128 * 2**20
 # A partition is compact while it has no more than this many times the files that it needs.
 FILE_COUNT_TOLERANCE = 1.25
+# Partitions are rewritten and published in waves of about this many files. That keeps each shuffle
+# and its range sample in proportion, and a stop loses only the wave under way.
+FILES_PER_WAVE = 4096
 # About one target file of events.
 ROWS_PER_FILE = 1_500_000
 MIN_CLUSTERED_FILES = 8
+USER_ORDER = ("user_id", "event_timestamp", "event_id")
 
 # Takes rows and their number; gives the rows with any helper columns, and the columns to sort by.
 Ordering = Callable[[DataFrame, int], tuple[DataFrame, Sequence[str]]]
@@ -36,6 +40,19 @@ def _partition_sizes(table: Table, label: str) -> dict[tuple, Row]:
     return {row[: len(table.partition_by)]: row for row in sizes.where("files > 0").collect()}
 
 
+def _waves(sizes: dict[tuple, Row], wave_bytes: int) -> Iterator[dict[tuple, Row]]:
+    """The partitions in order, in groups that each end once they reach `wave_bytes`."""
+    wave, total = {}, 0
+    for values in sorted(sizes, key=str):
+        wave[values] = sizes[values]
+        total += sizes[values].bytes
+        if total >= wave_bytes:
+            yield wave
+            wave, total = {}, 0
+    if wave:
+        yield wave
+
+
 def _into_files(
     table: Table, rows: DataFrame, order: Sequence[str], sizes: dict[tuple, Row], target_bytes: int
 ) -> DataFrame:
@@ -62,12 +79,14 @@ def _rewrite(
     before = after = _partition_sizes(table, label)
     due = {values: size for values, size in before.items() if needs_it(size) and not size.settled}
     if due:
-        stored = table.read().where(table.in_partitions(due))
-        row_count = stored.count()
-        rows, order = ordering(stored, row_count)
-        arranged = _into_files(table, rows, order, due, target_bytes).select(*stored.columns)
-        change = table.stage(arranged, label, arranged=True)
-        change.expect_rows(row_count).replace_partitions(also=due)
+        listed_once = table.read()
+        for wave in _waves(due, FILES_PER_WAVE * target_bytes):
+            stored = listed_once.where(table.in_partitions(wave))
+            row_count = stored.count()
+            rows, order = ordering(stored, row_count)
+            arranged = _into_files(table, rows, order, wave, target_bytes).select(*stored.columns)
+            change = table.stage(arranged, label, arranged=True)
+            change.expect_rows(row_count).replace_partitions(also=wave)
         after = _partition_sizes(table, label)
 
     gone = Row(files=0, bytes=0)
@@ -118,13 +137,16 @@ def optimize_events(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Data
         midnight = or_zero(F.unix_seconds(utc_midnight("event_date")))
         values = {"_user": F.col("user_id"), "_time": F.unix_seconds("event_timestamp") - midnight}
         keyed = with_zorder_key(rows, values, row_count=row_count)
-        return keyed, ["z_key", "user_id", "event_timestamp", "event_id"]
+        return keyed, ["z_key", *USER_ORDER]
 
     return _rewrite(table, "zorder", lambda size: True, by_user_and_time, target_bytes)
 
 
 def cluster_by(
-    rows: DataFrame, path: str, order: Sequence[str], rows_per_file: int = ROWS_PER_FILE
+    rows: DataFrame,
+    path: str,
+    order: Sequence[str] = USER_ORDER,
+    rows_per_file: int = ROWS_PER_FILE,
 ) -> Table:
     """Replace the table at `path` by a copy of the rows, sorted across files of similar size.
 

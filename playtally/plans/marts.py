@@ -6,25 +6,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.models.graph import MODELS, STAGING, Model, build_models
+from playtally.models.staging import staging_query
 from playtally.operators.frames import union_all
+from playtally.sources.table import Table
 from playtally.sources.warehouse import Warehouse
 
 
-def build_marts(events: DataFrame, warehouse: Warehouse) -> dict[str, DataFrame]:
+def build_marts(events: Table | str, warehouse: Warehouse) -> dict[str, DataFrame]:
     """Refresh all models in dependency order, and return them as read back from the catalog.
 
-    Staging stays a view, so that filters and column choices reach the event table. The
-    intermediate models become tables like the marts, so the events are rolled up only once. Every
-    table is complete at all times, and a rerun after a stop brings all of them up to date.
+    `events` is the name of a catalog table, or a stored table, which is then entered in the
+    warehouse as `game_events`. Staging stays a view, so that filters and column choices reach the
+    event table. The intermediate models become tables like the marts, so the events are rolled up
+    only once. No table is ever partly written, and a rerun after a stop brings all up to date.
     """
+    warehouse.create()
+    source = events if isinstance(events, str) else warehouse.register("game_events", events)
 
     def publish(model: Model, rows: DataFrame) -> DataFrame:
         if model.layer == STAGING:
-            return warehouse.publish_view(model.name, rows)
+            return warehouse.publish_view(model.name, staging_query(source))
         return warehouse.publish_table(model.name, rows)
 
-    warehouse.create()
-    return build_models(events, publish)
+    return build_models(warehouse.spark.table(source), publish)
+
+
+def read_models(events: Table, warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The models as the last build left them."""
+
+    def read(model: Model) -> DataFrame:
+        if model.layer == STAGING:
+            return model.build(events.read())
+        return warehouse.table(model.name).read()
+
+    return {model.name: read(model) for model in MODELS}
 
 
 def model_row_counts(models: Mapping[str, DataFrame]) -> DataFrame:

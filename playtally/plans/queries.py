@@ -3,8 +3,7 @@
 Each run copies what it needs into a new work folder, so the data folder is only read.
 """
 
-import uuid
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,66 +13,17 @@ from playtally.functions.numbers import or_zero
 from playtally.models.sessions import PLAYER_SESSION_KEYS
 from playtally.models.staging import read_staged
 from playtally.operators import dedup
+from playtally.operators.calendar import latest_day
 from playtally.operators.frames import report_frame, union_all
 from playtally.operators.joins import join_null_safe
 from playtally.operators.zorder import with_zorder_key
 from playtally.plans import daily, ingest, layout, layout_reports, marts, refresh, validation
-from playtally.runtime import run_concurrently, snapshot, work_folder
-from playtally.sources.inputs import read_input
-from playtally.sources.landing import export_json, landing_area, publish_dates
-from playtally.sources.table import Table, event_table
-from playtally.sources.warehouse import Warehouse
-
-# What a listing of loaded events shows of each.
-EVENT_SUMMARY = (
-    "event_id",
-    "event_type",
-    "event_timestamp",
-    "ingestion_timestamp",
-    "event_date",
-    "session_id",
-    "user_id",
-    "country_code",
-    "app_version",
-)
-
-
-class Sandbox:
-    """A landing area, an event table and a warehouse in a new work folder."""
-
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self.spark = spark
-        self.data_dir = data_dir
-        self.folder = work_folder(spark, "sandbox")
-        self.landing_root = f"{self.folder}/events"
-        self.table = event_table(spark, f"{self.folder}/game_events")
-
-    def input(self, name: str) -> DataFrame:
-        """A table of the data folder."""
-        return read_input(self.spark, self.data_dir, name)
-
-    def last_landing_date(self) -> date:
-        """The date of the newest landing folder; today if nothing has landed."""
-        return self.input("landing_events").agg(F.max("landing_date")).first()[0] or date.today()
-
-    def land(self, day: date | None = None) -> None:
-        """Publish the raw events of one date, or of all."""
-        publish_dates(self.input("landing_events"), self.landing_root, day)
-
-    def copy_event_table(self) -> Table:
-        """Start the event table as a copy of the data folder's."""
-        self.table.stage(self.input("game_events")).replace_table()
-        return self.table
-
-    def prepare_last_day(self) -> date:
-        """Copy the event table and land the newest date, which is returned."""
-        run_date = self.last_landing_date()
-        run_concurrently(self.spark, self.copy_event_table, lambda: self.land(run_date))
-        return run_date
-
-    def warehouse(self) -> Warehouse:
-        """A namespace that no other run uses."""
-        return Warehouse(self.spark, f"sandbox_{uuid.uuid4().hex[:12]}", f"{self.folder}/warehouse")
+from playtally.plans.sandbox import EVENT_SUMMARY, Sandbox
+from playtally.runtime import snapshot, work_folder
+from playtally.schema import EVENT_COLUMNS
+from playtally.sources.inputs import input_path, read_input
+from playtally.sources.landing import export_json, landing_area
+from playtally.sources.table import Table
 
 
 def typed_landing_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,8 +140,8 @@ def export_json_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all models in a new namespace, and count the rows of each."""
-    box = Sandbox(spark, data_dir)
-    return marts.model_row_counts(marts.build_marts(box.input("game_events"), box.warehouse()))
+    events = Table(spark, input_path(data_dir, "game_events"), EVENT_COLUMNS)
+    return marts.model_row_counts(marts.build_marts(events, Sandbox(spark, data_dir).warehouse()))
 
 
 def daily_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,20 +158,15 @@ def daily_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_frame(spark, daily.DailyReport, [report] if report else [])
 
 
-def _last_two_refreshes(spark: SparkSession, data_dir: str) -> list[tuple[DataFrame, date]]:
-    """The events as two batches: all before the last day of arrival, and that day's."""
-    events = read_staged(spark, data_dir)
-    last_day = events.agg(utc_date(F.max("ingestion_timestamp"))).first()[0] or date.today()
-    earlier, latest = refresh.split_arrivals(events, last_day)
-    return [(earlier, last_day - timedelta(days=1)), (latest, last_day)]
-
-
 def refresh_sessions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sessions as of the day before the last arrivals, apply those, and list them all."""
+    events = read_staged(spark, data_dir)
+    last_day = latest_day(events, utc_date("ingestion_timestamp"))
     path = f"{work_folder(spark, 'refresh')}/sessions"
-    for arrivals, arrived in _last_two_refreshes(spark, data_dir):
-        sessions, _ = refresh.refresh_sessions(arrivals, arrived, path, PLAYER_SESSION_KEYS)
-    return refresh.session_changes(sessions, arrived).select(
+    sessions = refresh.refreshed_sessions(spark, path, PLAYER_SESSION_KEYS)
+    refresh.refresh_sessions(events, last_day - timedelta(days=1), sessions)
+    refresh.refresh_sessions(events, last_day, sessions)
+    return refresh.session_changes(sessions, last_day).select(
         *PLAYER_SESSION_KEYS,
         "event_date",
         "session_start_time",
@@ -234,13 +179,14 @@ def refresh_sessions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the mart as of the day before the last arrivals, apply those, and show the change."""
+    events = read_staged(spark, data_dir)
+    last_day = latest_day(events, utc_date("ingestion_timestamp"))
     folder = work_folder(spark, "refresh")
-    paths = f"{folder}/sessions", f"{folder}/daily_active_users"
+    tables = refresh.refreshed_sessions(spark, f"{folder}/sessions"), f"{folder}/daily_active_users"
     keys = ["date", "country_code"]
-    earlier, latest = _last_two_refreshes(spark, data_dir)
-    before = refresh.refresh_daily_active_users(*earlier, *paths)
+    before = refresh.refresh_daily_active_users(events, last_day - timedelta(days=1), *tables)
     before = snapshot(before.select(*keys, F.col("dau").alias("dau_before")), "dau-before")
-    after = refresh.refresh_daily_active_users(*latest, *paths)
+    after = refresh.refresh_daily_active_users(events, last_day, *tables)
     return join_null_safe(after, before, keys, "left").select(
         *keys, "dau", "total_sessions", "paid_users", "dau_before"
     )
@@ -254,8 +200,7 @@ def table_layout_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the events in order of user and time, and count the files that hold each user."""
     box = Sandbox(spark, data_dir)
-    order = ["user_id", "event_timestamp", "event_id"]
-    copy = layout.cluster_by(box.input("game_events"), f"{box.folder}/events_by_user", order)
+    copy = layout.cluster_by(box.input("game_events"), f"{box.folder}/events_by_user")
     return layout_reports.files_per_user(copy)
 
 

@@ -1,70 +1,98 @@
 """Keeping sessions and the active-user mart current from new arrivals alone.
 
-Session totals can be added up, so old events are never read again, however late a new one is.
+Session totals can be added up, so old events are never aggregated again, however late a new one
+is. Events count as new by the UTC day of their `ingestion_timestamp`: refresh a day only once all
+that arrived on it is loaded.
 """
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.functions.dates import utc_date
+from playtally.functions.dates import utc_midnight
 from playtally.models.activity import daily_active_users
 from playtally.models.sessions import (
     SESSION_KEYS,
     SESSION_TOTAL_MERGES,
     describe_sessions,
+    session_total_columns,
     session_totals,
 )
 from playtally.operators.merge import accumulate
 from playtally.sources.table import Partition, Table
 
-_MERGES = {**SESSION_TOTAL_MERGES, "first_arrival": F.min, "last_arrival": F.max}
+_ARRIVAL_MERGES = {"first_arrival": F.min, "last_arrival": F.max}
+_MERGES = SESSION_TOTAL_MERGES | _ARRIVAL_MERGES
 
 
-def split_arrivals(events: DataFrame, day: date) -> tuple[DataFrame, DataFrame]:
-    """The events that arrived before a UTC day or at an unknown time, and those of that day."""
-    arrival = utc_date("ingestion_timestamp")
-    return events.where(arrival.isNull() | (arrival < day)), events.where(arrival == day)
+def refreshed_sessions(spark: SparkSession, path: str, keys: Sequence[str] = SESSION_KEYS) -> Table:
+    """Session totals by the day of their start, with the first and last refresh that fed each."""
+    columns = session_total_columns(keys) | dict.fromkeys(_ARRIVAL_MERGES, "date")
+    return Table(spark, path, columns, ["event_date"])
 
 
-def refresh_sessions(
-    arrivals: DataFrame, arrived: date, path: str, keys: Sequence[str] = SESSION_KEYS
-) -> tuple[Table, list[Partition]]:
-    """Add the events that arrived since the last refresh, up to the day `arrived`, to a table.
+def arrived_between(after: date | None, through: date) -> Column:
+    """Whether an event arrived after one UTC day and by the end of another.
 
-    Only the days that gain, lose or alter a session are rewritten; they are returned with the
-    table. A refresh for a day that has been applied already changes nothing.
+    Without `after`, events with no time of arrival are included. The column is compared with plain
+    bounds, so Parquet statistics skip the files of other loads.
     """
-    totals = session_totals(arrivals, keys).withColumns(
-        {"first_arrival": F.lit(arrived), "last_arrival": F.lit(arrived)}
+    arrival = F.col("ingestion_timestamp")
+
+    def end_of(day: date) -> Column:
+        return utc_midnight(F.lit(day + timedelta(days=1)))
+
+    if after is None:
+        return arrival.isNull() | (arrival < end_of(through))
+    return (arrival >= end_of(after)) & (arrival < end_of(through))
+
+
+def refresh_sessions(events: DataFrame, through: date, sessions: Table) -> list[Partition]:
+    """Add the staged events that arrived since the last refresh and by the day `through`.
+
+    Only the days that gain, lose or alter a session are rewritten, and they are returned. A
+    refresh that has been applied already changes nothing.
+    """
+    sessions.recover()
+    applied = [date.fromisoformat(name) for name in sessions.log_names()]
+    last = max(applied, default=None)
+    if last and through < last and through not in applied:
+        raise ValueError(f"{sessions.path} already holds the arrivals up to {last}.")
+    keys = [name for name in sessions.columns if name not in _MERGES]
+    totals = session_totals(events.where(arrived_between(last, through)), keys).withColumns(
+        dict.fromkeys(_ARRIVAL_MERGES, F.lit(through))
     )
-    table = Table(arrivals.sparkSession, path, dict(totals.dtypes), ["event_date"])
-    return table, accumulate(table, totals, keys, _MERGES, batch=f"arrivals-{arrived}")
+    return accumulate(sessions, totals, keys, _MERGES, batch=through.isoformat())
 
 
-def session_changes(sessions: Table, arrived: date) -> DataFrame:
-    """The stored sessions, with what the latest refresh, that of `arrived`, did to each."""
+def session_changes(sessions: Table, through: date) -> DataFrame:
+    """The stored sessions, with what the latest refresh, that of `through`, did to each."""
     kind = (
-        F.when(F.col("first_arrival") == arrived, "inserted")
-        .when(F.col("last_arrival") == arrived, "updated")
+        F.when(F.col("first_arrival") == through, "inserted")
+        .when(F.col("last_arrival") == through, "updated")
         .otherwise("unchanged")
     )
     return describe_sessions(sessions.read()).withColumn("change_kind", kind)
 
 
 def refresh_daily_active_users(
-    arrivals: DataFrame, arrived: date, sessions_path: str, mart_path: str
+    events: DataFrame, through: date, sessions: Table, mart_path: str
 ) -> DataFrame:
     """Refresh the sessions, restate the mart's days that this touched, and return the mart.
 
-    The session table remembers which days a refresh touched, so a restart between the two steps
-    still restates them.
+    The session table remembers which days each refresh touched, and the mart which refreshes it
+    has seen. Days that a stop between the two steps left stale are so restated by any later run.
     """
-    sessions, days = refresh_sessions(arrivals, arrived, sessions_path)
-    touched = describe_sessions(sessions.read().where(sessions.in_partitions(days)))
-    restated = daily_active_users(touched)
-    mart = Table(arrivals.sparkSession, mart_path, dict(restated.dtypes), ["date"])
-    mart.stage(restated).replace_partitions(also=days)
+    refresh_sessions(events, through, sessions)
+    mart = Table(sessions.spark, mart_path, partition_by=["date"])
+    mart.recover()
+    seen = max(mart.log_names(), default="")
+    unseen = [name for name in sessions.log_names() if name > seen]
+    days = {tuple(record.values()) for name in unseen for record in sessions.log_entry(name)}
+    restated = daily_active_users(describe_sessions(sessions.read_partitions(days)))
+    mart.columns = dict(restated.dtypes)
+    if unseen:
+        mart.stage(restated).log(max(unseen), []).replace_partitions(also=days)
     return mart.read()

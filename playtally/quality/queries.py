@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.models.graph import build_models, snapshot_intermediate
+from playtally.models.sessions import PLAYER_SESSION_KEYS, session_facts
 from playtally.models.staging import read_staged
 from playtally.quality import delivery, rules, suite, volume
 from playtally.sources.inputs import read_input
+from playtally.sources.table import write_table
 
 log = logging.getLogger(__name__)
 
@@ -17,10 +19,13 @@ def _models(spark: SparkSession, data_dir: str) -> suite.Models:
     return build_models(read_input(spark, data_dir, "game_events"), snapshot_intermediate)
 
 
-def quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outcome of every declared test; `suite.suite_outcome` gives the overall one."""
+def quality_suite(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the outcome of every declared test. `suite.suite_outcome` gives the overall one."""
     currencies = read_input(spark, data_dir, "country_currencies")
-    return suite.run_suite(_models(spark, data_dir), currencies)
+    results = suite.run_suite(_models(spark, data_dir), currencies)
+    stored = write_table(results, "test_results", out_dir)
+    log.info("All data tests passed: %s", suite.suite_outcome(stored).passed)
+    return stored
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +61,8 @@ def check_ad_reward_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_session_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions of more than 24 hours."""
-    return rules.check_session_length(read_staged(spark, data_dir))
+    events = read_staged(spark, data_dir)
+    return rules.check_session_length(session_facts(events, PLAYER_SESSION_KEYS))
 
 
 def check_first_purchase_flag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +72,8 @@ def check_first_purchase_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_session_before_install(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions that precede their user's install."""
-    return rules.check_session_before_install(read_staged(spark, data_dir))
+    events = read_staged(spark, data_dir)
+    return rules.check_session_before_install(session_facts(events, PLAYER_SESSION_KEYS), events)
 
 
 def partition_readiness(spark: SparkSession, data_dir: str) -> DataFrame:

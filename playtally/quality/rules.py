@@ -1,4 +1,4 @@
-"""Tests of the game's own rules, over staged events."""
+"""Tests of the game's own rules, over staged events and the sessions rolled up from them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from playtally.functions.dates import SECONDS_PER_DAY, SECONDS_PER_HOUR, seconds_between
 from playtally.functions.events import EVENT_ORDER, is_type
 from playtally.functions.numbers import rounded_ratio
+from playtally.models.sessions import PLAYER_SESSION_KEYS
 from playtally.operators.joins import lookup_join, salted_join
 from playtally.operators.ordered import calculate_in_order, over_group, row_number
 from playtally.runtime import snapshot
@@ -41,14 +42,14 @@ def check_ad_reward_balance(events: DataFrame) -> DataFrame:
     )
 
 
-def check_session_length(events: DataFrame, max_seconds: int = SECONDS_PER_DAY) -> DataFrame:
-    """A user's sessions that span more than `max_seconds`."""
+def check_session_length(sessions: DataFrame, max_seconds: int = SECONDS_PER_DAY) -> DataFrame:
+    """A user's sessions that span more than `max_seconds`, even if an attribute split them."""
     return (
-        events.groupBy("session_id", "user_id")
+        sessions.groupBy(*PLAYER_SESSION_KEYS)
         .agg(
-            F.min("event_timestamp").alias("session_start"),
-            F.max("event_timestamp").alias("session_end"),
-            F.count("*").alias("total_events"),
+            F.min("session_start_time").alias("session_start"),
+            F.max("session_end_time").alias("session_end"),
+            F.sum("total_events").alias("total_events"),
         )
         .withColumn("duration_seconds", seconds_between("session_start", "session_end"))
         .where(F.col("duration_seconds") > max_seconds)
@@ -85,25 +86,25 @@ def check_first_purchase_flag(events: DataFrame) -> DataFrame:
     ).where(F.col("violation_type").isNotNull())
 
 
-def check_session_before_install(events: DataFrame) -> DataFrame:
+def check_session_before_install(sessions: DataFrame, events: DataFrame) -> DataFrame:
     """Users of sessions that began, with whichever user, before their earliest install date."""
     installs = (
         events.where(is_type(SESSION_START))
         .groupBy("user_id")
         .agg(F.min("install_date").alias("install_date"))
     )
-    participants = events.groupBy("session_id", "user_id").agg(
+    participants = sessions.groupBy(*PLAYER_SESSION_KEYS).agg(
         F.min("event_date").alias("joined_date")
     )
     # Either id may be hot: one session shared by many users, or one user with most sessions.
-    sessions = calculate_in_order(
+    dated = calculate_in_order(
         snapshot(participants, "session-users"),
         ["session_id"],
         ["user_id"],
         session_date=over_group(F.min, F.col("joined_date")),
     )
     return (
-        salted_join(sessions, installs, ["user_id"], spread_by="session_id")
+        salted_join(dated, installs, ["user_id"], spread_by="session_id")
         .where(F.col("session_date") < F.col("install_date"))
         .select(
             "session_id",

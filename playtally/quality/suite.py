@@ -1,6 +1,7 @@
 """Running the declared column tests and the rule tests over a set of models."""
 
-from collections.abc import Callable, Mapping
+import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -13,6 +14,8 @@ from playtally.quality import columns, rules
 from playtally.quality.declarations import COLUMN_TESTS, ColumnTests
 from playtally.runtime import run_concurrently
 
+log = logging.getLogger(__name__)
+
 Models = Mapping[str, DataFrame]
 Declarations = Mapping[str, ColumnTests]
 
@@ -94,40 +97,44 @@ def count_column_violations(models: Models, declared: Declarations = COLUMN_TEST
     )
 
 
-def rule_tests(currencies: DataFrame) -> dict[str, Callable[[DataFrame], DataFrame]]:
-    """The tests of the game's rules by name; each takes the staged events."""
-    return {
-        "check_purchase_prices": rules.check_purchase_prices,
-        "check_currency_country": partial(rules.check_currency_country, currencies=currencies),
-        "check_ad_reward_balance": rules.check_ad_reward_balance,
-        "check_session_length": rules.check_session_length,
-        "check_first_purchase_flag": rules.check_first_purchase_flag,
-        "check_session_before_install": rules.check_session_before_install,
-    }
+def rule_tests(models: Models, currencies: DataFrame) -> list[partial[DataFrame]]:
+    """The tests of the game's rules, each with its inputs."""
+    events, sessions = models[RULES_MODEL], models["session_facts"]
+    return [
+        partial(rules.check_purchase_prices, events),
+        partial(rules.check_currency_country, events, currencies),
+        partial(rules.check_ad_reward_balance, events),
+        partial(rules.check_session_length, sessions),
+        partial(rules.check_first_purchase_flag, events),
+        partial(rules.check_session_before_install, sessions, events),
+    ]
+
+
+def _count_rule_violations(test: partial[DataFrame]) -> DataFrame:
+    return test().select(
+        F.lit(RULES_MODEL).alias("model"),
+        F.lit("").alias("column_name"),
+        F.lit(test.func.__name__).alias("test_name"),
+        F.count("*").alias("violations"),
+    )
 
 
 def run_suite(
     models: Models, currencies: DataFrame, declared: Declarations = COLUMN_TESTS
 ) -> DataFrame:
     """One row per test with its `violations` and whether it `passed`. No failure stops another."""
-    events = models[RULES_MODEL]
-
-    def count_rule_violations(name: str, test: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        return test(events).select(
-            F.lit(RULES_MODEL).alias("model"),
-            F.lit("").alias("column_name"),
-            F.lit(name).alias("test_name"),
-            F.count("*").alias("violations"),
-        )
-
     # Some tests measure their input while they are planned, so they are prepared side by side.
-    parts = [partial(count_column_violations, models, declared)]
-    parts += [partial(count_rule_violations, *named) for named in rule_tests(currencies).items()]
-    counts = run_concurrently(events.sparkSession, *parts)
+    counts = run_concurrently(
+        currencies.sparkSession,
+        partial(count_column_violations, models, declared),
+        *(partial(_count_rule_violations, test) for test in rule_tests(models, currencies)),
+    )
     return union_all(counts).withColumn("passed", F.col("violations") == 0)
 
 
 def suite_outcome(results: DataFrame) -> SuiteOutcome:
-    """Sum up the result of `run_suite`."""
+    """Sum up the result of `run_suite`, with a warning in the log if any test failed."""
     run, failed = results.agg(F.count("*"), F.count_if(~F.col("passed"))).first()
+    if failed:
+        log.warning("%d of %d data tests failed.", failed, run)
     return SuiteOutcome(run, failed)

@@ -29,6 +29,8 @@ _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 
 _WRITE_SETTINGS = {
+    # Without it, Spark ignores the request to rebalance rows by partition.
+    "spark.sql.adaptive.enabled": "true",
     # Spark's default encoding of timestamps has no statistics to skip row groups by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Late events put few bytes into many folders. Files then cost the time, not bytes, so they
@@ -90,6 +92,10 @@ class Table:
             return empty_frame(self.spark, self.columns)
         return self.read_folder(self.path)
 
+    def read_partitions(self, partitions: Iterable[Sequence]) -> DataFrame:
+        """The rows of the listed partitions; no file of another is opened."""
+        return self.read().where(self.in_partitions(partitions))
+
     def read_folder(self, folder: str) -> DataFrame:
         """Read a folder that is laid out like this table."""
         reader = self.spark.read.format(self.file_format)
@@ -141,6 +147,10 @@ class Table:
             return empty_frame(self.spark, columns)
         return self.spark.read.schema(ddl(columns)).json(self.log_path)
 
+    def log_names(self) -> list[str]:
+        """The sorted names of the log entries."""
+        return [name.removesuffix(".json") for name in self.fs.glob(self.log_path, "*.json")]
+
     def log_entry(self, name: str) -> list[dict] | None:
         """The records of a log entry, or None if no change has been published with it."""
         path = f"{self.log_path}/{name}.json"
@@ -191,10 +201,11 @@ class Table:
         self, change_path: str, moves: Sequence[Move], needed: Callable[[str, str], bool]
     ) -> None:
         """Carry out the needed moves of the pending change in order, and mark it as done."""
-        for parent in sorted({target.rpartition("/")[0] for _, target in moves}):
-            self.fs.make_folder(parent)
+        made = None
         for source, target in moves:
             if needed(source, target):
+                if (parent := target.rpartition("/")[0]) != made:
+                    self.fs.make_folder(made := parent)
                 self.fs.move(source, target)
         self.fs.move(self.pending_path, f"{change_path}/done.json")
 
@@ -239,9 +250,11 @@ class Change:
         return self
 
     def replace_table(self) -> None:
-        """Publish the written files as the whole table."""
-        outgoing = [(self.table.path, f"{self.path}/old")] if self.table.exists() else []
-        self._publish([*outgoing, (self.new_path, self.table.path)])
+        """Publish the written files as the whole table, whose log then starts afresh."""
+        table = self.table
+        earlier = [(table.path, f"{self.path}/old"), (table.log_path, f"{self.path}/old-log")]
+        outgoing = [move for move in earlier if table.fs.exists(move[0])]
+        self._publish([*outgoing, (self.new_path, table.path)])
 
     def replace_partitions(self, also: Iterable[Sequence] = ()) -> None:
         """Publish each written partition in place of the stored one.
@@ -249,7 +262,9 @@ class Change:
         Partitions listed in `also` are taken out of the table even if no row was written to them.
         """
         table = self.table
-        if not table.partition_by or not table.exists():
+        if not table.partition_by:
+            raise ValueError(f"{table.path} has no partitions to replace.")
+        if not table.exists():
             return self.replace_table()
         written = self._written_folders()
         replaced = {*written, *map(table.partition_folder, also)}
@@ -273,7 +288,7 @@ class Change:
 
     def _written_folders(self) -> list[str]:
         pattern = "/".join(f"{name}=*" for name in self.table.partition_by)
-        return self.table.fs.glob(self.new_path, pattern) if pattern else [""]
+        return self.table.fs.glob(self.new_path, pattern)
 
     def _publish(self, moves: list[Move]) -> None:
         moves = moves + self._log_moves

@@ -4,12 +4,18 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playtally.schema import ddl
 from playtally.sources.filesystem import FileSystem
 from playtally.sources.table import Table
 
 
+def _sql_text(text: str) -> str:
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
+
+
 class Warehouse:
-    """Publishes results so that SQL can read them as `namespace.name`."""
+    """Publishes results so that SQL and dashboards can read them as `namespace.name`."""
 
     def __init__(self, spark: SparkSession, namespace: str, location: str):
         if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", namespace):
@@ -18,25 +24,47 @@ class Warehouse:
         self.namespace = namespace
         self.location = FileSystem(spark, location).qualify(location)
 
-    def create(self) -> None:
+    def create(self) -> "Warehouse":
         """Create the namespace unless it exists."""
-        quoted = self.location.replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace} LOCATION '{quoted}'")
+        location = _sql_text(self.location)
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace} LOCATION {location}")
+        return self
 
-    def publish_view(self, name: str, rows: DataFrame) -> DataFrame:
-        """Store nothing, but let this session read the rows as `<namespace>_<name>`."""
-        rows.createOrReplaceTempView(f"{self.namespace}_{name}")
-        return self.spark.table(f"{self.namespace}_{name}")
+    def table(self, name: str) -> Table:
+        """The files of a published table, which any session can read, with or without a catalog."""
+        return Table(self.spark, f"{self.location}/{name}")
 
-    def publish_table(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a table. The earlier one stays readable until the new one is complete."""
+    def register(self, name: str, table: Table) -> str:
+        """Enter a stored table with its present columns and partitions; returns its full name."""
         catalog, full_name = self.spark.catalog, f"{self.namespace}.{name}"
-        registered = catalog.tableExists(full_name)
-        if registered and catalog.getTable(full_name).tableType != "EXTERNAL":
-            raise ValueError(f"{full_name} is not an external table, so it was not made here.")
-        table = Table(self.spark, f"{self.location}/{name}")
-        stored = table.overwrite(rows)
-        # Registered afresh because columns may have changed; this touches no file.
-        if registered:
+        table.require_settled()
+        if self._is_registered(full_name):
+            # The table is external, so this touches no file.
             self.spark.sql(f"DROP TABLE {full_name}")
-        return catalog.createTable(full_name, table.path, "parquet", stored.schema)
+        layout = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
+        self.spark.sql(
+            f"CREATE TABLE {full_name} ({ddl(table.columns)}) USING {table.file_format} {layout}"
+            f" LOCATION {_sql_text(table.path)}"
+        )
+        if table.partition_by:
+            catalog.recoverPartitions(full_name)
+        return full_name
+
+    def publish_view(self, name: str, query: str) -> DataFrame:
+        """Create or replace a view, and read it."""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.namespace}.{name} AS {query}")
+        return self.spark.table(f"{self.namespace}.{name}")
+
+    def publish_table(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace a table, and read it. The earlier one stays readable while the new is written."""
+        table = self.table(name)
+        table.overwrite(rows)
+        return self.spark.table(self.register(name, table))
+
+    def _is_registered(self, full_name: str) -> bool:
+        catalog = self.spark.catalog
+        if not catalog.tableExists(full_name):
+            return False
+        if catalog.getTable(full_name).tableType != "EXTERNAL":
+            raise ValueError(f"{full_name} is not an external table, so it was not made here.")
+        return True

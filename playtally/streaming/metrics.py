@@ -7,10 +7,14 @@ from pyspark.sql.streaming import StreamingQuery
 from playtally.functions.dates import utc_date, utc_hour
 from playtally.functions.events import ad_amount, is_type, purchase_amount
 from playtally.functions.numbers import total_usd
-from playtally.models.sessions import PLAYER_SESSION_KEYS, SESSION_TOTAL_MERGES, session_totals
-from playtally.operators.frames import empty_frame
+from playtally.models.sessions import (
+    PLAYER_SESSION_KEYS,
+    SESSION_TOTAL_MERGES,
+    session_total_columns,
+    session_totals,
+)
 from playtally.operators.merge import accumulate, upsert
-from playtally.schema import AD, EVENT_COLUMNS, PURCHASE
+from playtally.schema import AD, PURCHASE
 from playtally.sources.table import Table
 from playtally.streaming.runner import start_stream
 
@@ -43,8 +47,7 @@ HOURLY_REVENUE_COLUMNS = {
 
 def session_table(spark: SparkSession, path: str) -> Table:
     """Session totals by the day of their start; read them through `describe_sessions`."""
-    totals = session_totals(empty_frame(spark, EVENT_COLUMNS), PLAYER_SESSION_KEYS)
-    return Table(spark, path, dict(totals.dtypes), ["event_date"])
+    return Table(spark, path, session_total_columns(PLAYER_SESSION_KEYS), ["event_date"])
 
 
 def _add_to_sessions(sessions: Table, events: DataFrame, batch: str) -> None:
@@ -74,8 +77,7 @@ def _add_to_daily_users(counts: Table, events: DataFrame, batch: str) -> None:
     )
     days = accumulate(user_days, seen, keys, {"event_count": F.sum, "paid": F.bool_or}, batch)
     recounted = (
-        user_days.read()
-        .where(user_days.in_partitions(days))
+        user_days.read_partitions(days)
         .groupBy(*DAY_KEYS)
         .agg(
             F.count("*").alias("active_users"),

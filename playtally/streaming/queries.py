@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playtally.models.sessions import PLAYER_SESSION_KEYS, describe_sessions
 from playtally.plans.ingest import load_history, mark_inserted
-from playtally.plans.queries import EVENT_SUMMARY, Sandbox
+from playtally.plans.sandbox import EVENT_SUMMARY, Sandbox
 from playtally.runtime import run_concurrently, work_folder
 from playtally.sources.inputs import INPUT_COLUMNS, input_path
 from playtally.streaming import landing, leakage, metrics

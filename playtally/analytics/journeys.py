@@ -13,11 +13,13 @@ from playtally.operators.ordered import (
     OrderedGroups,
     calculate_in_order,
     following,
+    greatest_before,
     latest,
     over_group,
     previous,
     row_number,
 )
+from playtally.runtime import snapshot
 from playtally.schema import AD, LEVEL_COMPLETE, PURCHASE, SESSION_START, USER_ATTRIBUTES
 
 VISIT_GAP_SECONDS = 1800
@@ -25,17 +27,25 @@ ATTRIBUTION_SECONDS = 1800
 
 
 def gap_sessions(events: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:
-    """Each user's visits: runs of events with no pause of more than `gap_seconds`."""
-    time = F.col("event_timestamp")
-    # Order within one second does not matter here, so a hash stands in for the wide event id.
-    rows = events.select("user_id", "session_id", time, F.xxhash64("event_id").alias("tie"))
-    timelines = OrderedGroups(rows, ["user_id"], ["event_timestamp", "tie"])
-    rows = timelines.calculate(rows, previous_time=previous(time))
-    continues = seconds_between("previous_time", time) <= gap_seconds
-    rows = timelines.calculate(rows, visit_start=latest(F.when(continues, None).otherwise(time)))
+    """Each user's visits: runs of events with no pause of more than `gap_seconds`.
+
+    Events that share a clock interval of that length cannot be further apart, so they are merged
+    into one stretch per session before any shuffle. Only the stretches are put in order.
+    """
+    time, first, last = F.col("event_timestamp"), F.col("first"), F.col("last")
+    stretches = snapshot(
+        events.groupBy("user_id", "session_id", F.floor(F.unix_seconds(time) / gap_seconds))
+        .agg(F.min(time).alias("first"), F.max(time).alias("last"), F.count("*").alias("events"))
+        .select("user_id", "session_id", first, last, "events"),
+        "stretches",
+    )
+    timelines = OrderedGroups(stretches, ["user_id"], ["first", "session_id"])
+    rows = timelines.calculate(stretches, last_seen=greatest_before(last))
+    continues = seconds_between("last_seen", first) <= gap_seconds
+    rows = timelines.calculate(rows, visit_start=latest(F.when(continues, None).otherwise(first)))
     return rows.groupBy("user_id", "visit_start").agg(
-        F.max(time).alias("visit_end"),
-        F.count("*").alias("event_count"),
+        F.max(last).alias("visit_end"),
+        F.sum("events").alias("event_count"),
         F.count_distinct("session_id").alias("session_ids"),
     )
 

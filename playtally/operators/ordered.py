@@ -54,11 +54,20 @@ def row_number() -> Calculation:
     return running_sum(F.lit(1))
 
 
-def latest(value: Column, include_current: bool = True) -> Calculation:
+def greatest_before(value: Column) -> Calculation:
+    """The greatest value of all earlier rows; null for a group's first row."""
+    return Calculation(
+        within=lambda rows: F.max(value).over(rows.rowsBetween(_FIRST, -1)),
+        summary=lambda position: F.max(value),
+        across=lambda most, slices: F.max(most).over(slices.rowsBetween(_FIRST, -1)),
+        combine=F.greatest,
+    )
+
+
+def latest(value: Column) -> Calculation:
     """The last non-null value up to the row: an as-of lookup, or a fill-forward."""
-    end = 0 if include_current else -1
     return Calculation(
-        within=lambda rows: F.last(value, True).over(rows.rowsBetween(_FIRST, end)),
+        within=lambda rows: F.last(value, True).over(rows.rowsBetween(_FIRST, 0)),
         summary=lambda position: F.max_by(value, F.when(value.isNotNull(), position)),
         across=lambda last, slices: F.last(last, True).over(slices.rowsBetween(_FIRST, -1)),
         combine=F.coalesce,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playtally.models.graph import build_models, snapshot_intermediate
 from playtally.models.sessions import PLAYER_SESSION_KEYS, session_facts
 from playtally.models.staging import read_staged
-from playtally.quality import delivery, rules, suite, volume
+from playtally.quality import consistency, delivery, rules, suite, volume
 from playtally.sources.inputs import read_input
 from playtally.sources.table import write_table
 
@@ -116,3 +116,13 @@ def redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store receipts that the marts count more than once."""
     return delivery.repeated_transactions(read_staged(spark, data_dir))
+
+
+def column_fill_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each column of the event table is filled for each type of event."""
+    return consistency.column_fill_rates(read_input(spark, data_dir, "game_events"))
+
+
+def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why the revenue mart and the active-user mart differ on a day's revenue."""
+    return consistency.revenue_reconciliation(read_staged(spark, data_dir))

@@ -23,9 +23,8 @@ USER_ATTRIBUTES = ("segment_id", "ab_test_group", "country_code", "platform", "d
 
 EVENT_PARTITIONS = ("event_date", "event_type")
 
-# One wide row per event: column name to Spark SQL type, in stored order.
-EVENT_COLUMNS = {
-    # Every event.
+# The columns of every event, with their Spark SQL types.
+SHARED_COLUMNS = {
     "event_id": "string",
     "event_type": "string",
     "event_timestamp": "timestamp",
@@ -40,75 +39,90 @@ EVENT_COLUMNS = {
     "os_version": "string",
     "segment_id": "string",
     "ab_test_group": "string",
-    # The start of a session.
-    "session_number": "int",
-    "days_since_install": "int",
-    "days_since_last_session": "int",
-    "acquisition_source": "string",
-    "acquisition_campaign_id": "string",
-    "player_level": "int",
-    "in_game_currency_balance": "int",
-    "lifetime_spend_usd": "double",
-    "is_payer": "boolean",
-    "install_date": "string",
-    "connection_type": "string",
-    # A completed level.
-    "level_id": "string",
-    "level_number": "int",
-    "attempt_number": "int",
-    "time_to_complete_seconds": "int",
-    "score": "int",
-    "stars_earned": "int",
-    "boosters_used": "array<string>",
-    "boosters_purchased_mid_level": "boolean",
-    "coins_earned": "int",
-    "xp_earned": "int",
-    "player_level_before": "int",
-    "player_level_after": "int",
-    "difficulty_modifier": "string",
-    # A purchase.
-    "transaction_id": "string",
-    "product_id": "string",
-    "product_name": "string",
-    "product_category": "string",
-    "price_usd": "double",
-    "price_local_currency": "double",
-    "local_currency_code": "string",
-    "payment_method": "string",
-    "is_first_purchase": "boolean",
-    "purchase_context": "string",
-    "discount_applied": "boolean",
-    "discount_percentage": "double",
-    "promo_id": "string",
-    "in_game_currency_before": "int",
-    "in_game_currency_after": "int",
-    "lifetime_purchase_count": "int",
-    # The use of a power-up.
-    "powerup_id": "string",
-    "powerup_name": "string",
-    "powerup_source": "string",
-    "powerup_cost_coins": "int",
-    "level_attempt_number": "int",
-    "used_at_seconds": "int",
-    "outcome_after_use": "string",
-    "inventory_before": "int",
-    "inventory_after": "int",
-    "is_ab_test_powerup": "boolean",
-    # A watched ad.
-    "ad_id": "string",
-    "ad_network": "string",
-    "ad_format": "string",
-    "ad_duration_seconds": "int",
-    "watch_duration_seconds": "int",
-    "completed": "boolean",
-    "reward_granted": "boolean",
-    "reward_type": "string",
-    "reward_value": "int",
-    "placement_context": "string",
-    "is_opted_in": "boolean",
-    "revenue_usd": "double",
-    "currency_before": "int",
-    "currency_after": "int",
+}
+
+# The columns that each type of event adds.
+COLUMNS_BY_TYPE = {
+    SESSION_START: {
+        "session_number": "int",
+        "days_since_install": "int",
+        "days_since_last_session": "int",
+        "acquisition_source": "string",
+        "acquisition_campaign_id": "string",
+        "player_level": "int",
+        "in_game_currency_balance": "int",
+        "lifetime_spend_usd": "double",
+        "is_payer": "boolean",
+        "install_date": "string",
+        "connection_type": "string",
+    },
+    LEVEL_COMPLETE: {
+        "level_id": "string",
+        "level_number": "int",
+        "attempt_number": "int",
+        "time_to_complete_seconds": "int",
+        "score": "int",
+        "stars_earned": "int",
+        "boosters_used": "array<string>",
+        "boosters_purchased_mid_level": "boolean",
+        "coins_earned": "int",
+        "xp_earned": "int",
+        "player_level_before": "int",
+        "player_level_after": "int",
+        "difficulty_modifier": "string",
+    },
+    PURCHASE: {
+        "transaction_id": "string",
+        "product_id": "string",
+        "product_name": "string",
+        "product_category": "string",
+        "price_usd": "double",
+        "price_local_currency": "double",
+        "local_currency_code": "string",
+        "payment_method": "string",
+        "is_first_purchase": "boolean",
+        "purchase_context": "string",
+        "discount_applied": "boolean",
+        "discount_percentage": "double",
+        "promo_id": "string",
+        "in_game_currency_before": "int",
+        "in_game_currency_after": "int",
+        "lifetime_purchase_count": "int",
+    },
+    POWERUP: {
+        "powerup_id": "string",
+        "powerup_name": "string",
+        "powerup_source": "string",
+        "powerup_cost_coins": "int",
+        "level_id": "string",
+        "level_attempt_number": "int",
+        "used_at_seconds": "int",
+        "outcome_after_use": "string",
+        "inventory_before": "int",
+        "inventory_after": "int",
+        "is_ab_test_powerup": "boolean",
+    },
+    AD: {
+        "ad_id": "string",
+        "ad_network": "string",
+        "ad_format": "string",
+        "ad_duration_seconds": "int",
+        "watch_duration_seconds": "int",
+        "completed": "boolean",
+        "reward_granted": "boolean",
+        "reward_type": "string",
+        "reward_value": "int",
+        "placement_context": "string",
+        "is_opted_in": "boolean",
+        "revenue_usd": "double",
+        "currency_before": "int",
+        "currency_after": "int",
+    },
+}
+
+# One wide row per event, in stored order. Columns of the other types are null.
+EVENT_COLUMNS = SHARED_COLUMNS | {
+    name: sql_type for columns in COLUMNS_BY_TYPE.values() for name, sql_type in columns.items()
 }
 
 # Producers send times as text and nullable whole numbers as doubles, and no event date.

@@ -110,10 +110,11 @@ class Table:
         No file is opened.
         """
         self.require_settled()
-        listed = _BINARY_FILE_COLUMNS | {name: self.columns[name] for name in self.partition_by}
-        if self.exists():
-            listing = self.spark.read.format("binaryFile").schema(ddl(listed)).load(self.path)
-        else:
+        listed = {name: self.columns[name] for name in self.partition_by} | _BINARY_FILE_COLUMNS
+        reader = self.spark.read.format("binaryFile").schema(ddl(listed))
+        listing = reader.load(self.path) if self.exists() else None
+        # Spark moves partition columns to the end, unless it finds no file to take them from.
+        if listing is None or listing.columns[0] in self.partition_by:
             listing = empty_frame(self.spark, listed)
         return listing.select(
             *self.partition_by,

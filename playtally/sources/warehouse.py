@@ -36,18 +36,17 @@ class Warehouse:
 
     def register(self, name: str, table: Table) -> str:
         """Enter a stored table with its present columns and partitions; returns its full name."""
-        catalog, full_name = self.spark.catalog, f"{self.namespace}.{name}"
+        full_name = self._replaceable(name)
         table.require_settled()
-        if self._is_registered(full_name):
-            # The table is external, so this touches no file.
-            self.spark.sql(f"DROP TABLE {full_name}")
+        # The table is external, so this touches no file.
+        self.spark.sql(f"DROP TABLE IF EXISTS {full_name}")
         layout = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
         self.spark.sql(
             f"CREATE TABLE {full_name} ({ddl(table.columns)}) USING {table.file_format} {layout}"
             f" LOCATION {_sql_text(table.path)}"
         )
         if table.partition_by:
-            catalog.recoverPartitions(full_name)
+            self.spark.catalog.recoverPartitions(full_name)
         return full_name
 
     def publish_view(self, name: str, query: str) -> DataFrame:
@@ -57,14 +56,14 @@ class Warehouse:
 
     def publish_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table, and read it. The earlier one stays readable while the new is written."""
+        self._replaceable(name)
         table = self.table(name)
         table.overwrite(rows)
         return self.spark.table(self.register(name, table))
 
-    def _is_registered(self, full_name: str) -> bool:
-        catalog = self.spark.catalog
-        if not catalog.tableExists(full_name):
-            return False
-        if catalog.getTable(full_name).tableType != "EXTERNAL":
+    def _replaceable(self, name: str) -> str:
+        """The full name, unless it belongs to something that was not published here."""
+        catalog, full_name = self.spark.catalog, f"{self.namespace}.{name}"
+        if catalog.tableExists(full_name) and catalog.getTable(full_name).tableType != "EXTERNAL":
             raise ValueError(f"{full_name} is not an external table, so it was not made here.")
-        return True
+        return full_name

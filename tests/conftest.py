@@ -1,11 +1,20 @@
-"""The Spark session and the data folders that the tests share."""
+"""The Spark session, the data folders and the ways to disturb a job that the tests share."""
 
+import itertools
 import os
+from contextlib import ExitStack, contextmanager
 
 import pytest
 
 from playtally.operators.skew import MIN_SLICE_ROWS_SETTING
-from playtally.runtime import get_session
+from playtally.runtime import get_session, session_settings
+from playtally.sources.filesystem import FileSystem
+from tests.helpers import write_data_dir
+from tests.odd_data import odd_tables
+
+
+class Stopped(Exception):
+    """Stands for a job that was killed."""
 
 
 @pytest.fixture(scope="session")
@@ -13,57 +22,76 @@ def spark(tmp_path_factory):
     session = get_session(
         "local[*]",
         {
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "4g",
+            # Each plan runs once on few rows, which never repays the optimizing compiler.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            ),
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },
     )
     session.sparkContext.setLogLevel("ERROR")
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     yield session
     session.stop()
 
 
 @pytest.fixture(scope="session")
-def data_root():
-    return os.environ["TEST_DATA_DIR"]
+def tiny_dir():
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
 
 
 @pytest.fixture(scope="session")
-def tiny_dir(data_root):
-    return f"{data_root}/sf0.001"
+def small_dir():
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
 @pytest.fixture(scope="session")
-def small_dir(data_root):
-    return f"{data_root}/sf0.01"
+def medium_dir():
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
 
 
 @pytest.fixture(scope="session")
-def medium_dir(data_root):
-    return f"{data_root}/sf0.1"
+def odd_dir(tmp_path_factory):
+    return write_data_dir(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_data_dir(tmp_path_factory.mktemp("empty"))
 
 
 @pytest.fixture
 def settings(spark):
     """Change session settings for the length of one test."""
-    before = {}
-
-    def change(values):
-        for key, value in values.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as stack:
+        yield lambda values: stack.enter_context(session_settings(spark, values))
 
 
 @pytest.fixture
 def split_small_groups(settings):
     """Treat groups of a few rows as hot, so that small inputs take the paths made for skew."""
     settings({MIN_SLICE_ROWS_SETTING: "2"})
+
+
+@pytest.fixture
+def stopping(monkeypatch):
+    """A block whose job must be killed at its nth file move, counting moves to `into` only."""
+
+    @contextmanager
+    def block(nth, into=""):
+        move, moves = FileSystem.move, itertools.count(1)
+
+        def move_or_stop(self, source, target):
+            if into in target and next(moves) == nth:
+                raise Stopped("killed by the test")
+            move(self, source, target)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="killed by the test"):
+            patch.setattr(FileSystem, "move", move_or_stop)
+            yield
+
+    return block

@@ -1,7 +1,9 @@
 """Building small inputs and comparing results."""
 
+import io
 import itertools
 import math
+from contextlib import redirect_stdout
 from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 
@@ -12,6 +14,7 @@ import pyarrow.parquet as pq
 from playtally.models.staging import stage_events
 from playtally.schema import EVENT_COLUMNS
 from playtally.sources.inputs import INPUT_COLUMNS, input_path
+from playtally.specs import spec_sql
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -105,6 +108,29 @@ def tuples(rows, *columns):
     return [tuple(each.values()) for each in records(rows.select(*columns), *columns)]
 
 
+def only_row(rows):
+    """The one row of a DataFrame as a dict."""
+    (row,) = records(rows)
+    return row
+
+
+def data_files(folder):
+    """The sorted Parquet files below a local folder."""
+    return sorted(Path(str(folder).removeprefix("file:")).rglob("[!.]*.parquet"))
+
+
+def plan_of(rows):
+    """The physical plan of a DataFrame as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+def spec_rows(name, data_dir):
+    """What the named SQL statement returns, as dicts."""
+    return run_sql(spec_sql(name), data_dir).to_pylist()
+
+
 def run_sql(sql, data_dir):
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:

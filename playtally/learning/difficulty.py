@@ -29,7 +29,8 @@ def _per_user(term) -> Column:
 
 def _sums_per_level(users: DataFrame, *terms: Column) -> list[np.ndarray]:
     """Each term summed over the users of each level, as vectors in level order."""
-    sums = users.select("weight", "skill", F.inline("plays")).groupBy("slot").agg(*map(F.sum, terms))
+    plays = users.select("weight", "skill", F.inline("plays"))
+    sums = plays.groupBy("slot").agg(*map(F.sum, terms))
     return list(np.array(sorted(sums.collect()), dtype=float).T[1:])
 
 
@@ -81,9 +82,9 @@ def level_difficulty_rating(events: DataFrame, penalty: float = PENALTY) -> Data
         F.sum("count").alias("completions"),
         (F.sum("attempts") / F.sum("count")).alias("mean_attempts"),
     )
-    known = sorted(levels.limit(MAX_LEVELS + 1).collect())
-    if len(known) > MAX_LEVELS:
+    if levels.count() > MAX_LEVELS:
         raise ValueError(f"More than {MAX_LEVELS} level numbers: the column must be corrupt.")
+    known = sorted(levels.collect())
     if not known:
         return levels.withColumn("adjusted_attempts", F.col("mean_attempts"))
 

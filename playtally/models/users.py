@@ -3,24 +3,36 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.events import EVENT_ORDER, is_type
+from playtally.functions.events import earliest, is_type
 from playtally.functions.numbers import money, rounded
-from playtally.operators.dedup import dedup_first
 from playtally.schema import PURCHASE, SESSION_START, USER_ATTRIBUTES
 
 INSTALL_COLUMNS = ("install_date", "acquisition_source", "acquisition_campaign_id")
 
 
+def _milestones(events: DataFrame) -> DataFrame:
+    """Each user's install and first purchase, from one pass over the two types of event."""
+    tells_install = is_type(SESSION_START) & F.col("install_date").isNotNull()
+    return (
+        events.where(tells_install | is_type(PURCHASE))
+        .groupBy("user_id")
+        .agg(
+            earliest(is_type(SESSION_START), *INSTALL_COLUMNS).alias("start"),
+            F.min(F.when(is_type(PURCHASE), F.col("event_date"))).alias("first_purchase_date"),
+        )
+        .select("user_id", *(f"start.{name}" for name in INSTALL_COLUMNS), "first_purchase_date")
+    )
+
+
 def user_installs(events: DataFrame) -> DataFrame:
     """When and how each user came, from their first session start with a readable install date."""
-    starts = events.where(is_type(SESSION_START) & F.col("install_date").isNotNull())
-    return dedup_first(starts, ["user_id"], EVENT_ORDER).select("user_id", *INSTALL_COLUMNS)
+    return _milestones(events.where(is_type(SESSION_START))).drop("first_purchase_date")
 
 
 def user_dimension(sessions: DataFrame, events: DataFrame) -> DataFrame:
     """One row per user and combination of attributes: activity, spend and acquisition.
 
-    All three sides are reduced to a few rows per user before they are joined.
+    Both sides are reduced to a few rows per user before they are joined.
     """
     profiles = sessions.groupBy("user_id", *USER_ATTRIBUTES).agg(
         F.min("event_date").alias("first_seen_date"),
@@ -30,24 +42,15 @@ def user_dimension(sessions: DataFrame, events: DataFrame) -> DataFrame:
         rounded(F.sum(money("session_revenue_usd")), 2).alias("lifetime_spend_usd"),
         F.bool_or("had_purchase").alias("is_payer"),
     )
-    first_purchases = (
-        events.where(is_type(PURCHASE))
-        .groupBy("user_id")
-        .agg(F.min("event_date").alias("first_purchase_date"))
-    )
-    return (
-        profiles.join(user_installs(events), "user_id", "left")
-        .join(first_purchases, "user_id", "left")
-        .select(
-            "user_id",
-            *USER_ATTRIBUTES,
-            *INSTALL_COLUMNS,
-            "first_seen_date",
-            "last_seen_date",
-            "total_sessions",
-            "total_time_seconds",
-            "lifetime_spend_usd",
-            "is_payer",
-            "first_purchase_date",
-        )
+    return profiles.join(_milestones(events), "user_id", "left").select(
+        "user_id",
+        *USER_ATTRIBUTES,
+        *INSTALL_COLUMNS,
+        "first_seen_date",
+        "last_seen_date",
+        "total_sessions",
+        "total_time_seconds",
+        "lifetime_spend_usd",
+        "is_payer",
+        "first_purchase_date",
     )

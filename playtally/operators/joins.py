@@ -1,16 +1,22 @@
-"""Joins that hold up when one key owns a large share of the rows."""
+"""Joins that hold up when one key owns a large share of the rows, or one side is vast."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.operators.skew import find_large_groups, max_slices
 
-# Session setting: the most that is ever broadcast, in bytes of JSON text.
+# Session setting: the most that is ever broadcast, in bytes.
 MAX_BROADCAST_SETTING = "spark.playtally.maxBroadcastBytes"
 DEFAULT_MAX_BROADCAST_BYTES = 32 * 2**20
 
+# A Bloom filter is a table of numbered 64-bit words, and a key sets four bits in one of them.
+_BYTES_PER_WORD = 16
+_KEY_BITS = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {6 * n}) & 63))" for n in range(4))
+# With this many keys per word, about 0.5% and 17% of other keys pass the filter.
+_USUAL_KEYS_PER_WORD, _MOST_KEYS_PER_WORD = 4, 16
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -41,11 +47,14 @@ def salted_join(
     ).drop("_salt")
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(MAX_BROADCAST_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure whether the rows are small enough to send to every executor."""
-    limit = rows.sparkSession.conf.get(MAX_BROADCAST_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES))
+    """Measure whether the rows, as JSON text, are small enough to send to every executor."""
     size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return size <= int(limit)
+    return size <= _broadcast_limit(rows.sparkSession)
 
 
 def lookup_join(
@@ -57,14 +66,32 @@ def lookup_join(
     return salted_join(facts, lookup, keys, spread_by, how)
 
 
-def matching_rows(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a large table whose keys occur in `wanted`.
+def possible_matches(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Thin out a large table before a join: keep all rows with a key of `wanted`, and few others.
 
-    If those keys are measured to be few, the table is filtered where it lies, without a shuffle.
+    The table is filtered where it lies, by a Bloom filter that never exceeds the broadcast limit.
+    If the keys are too many for such a filter to help, the table is returned whole.
     """
+    key_count = wanted.count()
+    most_words = _broadcast_limit(stored.sparkSession) // _BYTES_PER_WORD
+    if key_count >= most_words * _MOST_KEYS_PER_WORD:
+        return stored
+    words = min(key_count // _USUAL_KEYS_PER_WORD + 1, most_words)
+
+    def hashed(rows: DataFrame) -> DataFrame:
+        place = {"_word": F.pmod(F.shiftright("_hash", 24), words), "_bits": F.expr(_KEY_BITS)}
+        return rows.withColumn("_hash", F.xxhash64(*keys)).withColumns(place)
+
+    bloom = hashed(wanted).groupBy("_word").agg(F.bit_or("_bits").alias("_set"))
+    return (
+        hashed(stored)
+        .join(F.broadcast(bloom), "_word")
+        .where("_set & _bits = _bits")
+        .drop("_hash", "_word", "_bits", "_set")
+    )
+
+
+def matching_rows(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large table whose keys occur in `wanted`; null keys match each other."""
     wanted = wanted.select(*keys)
-    if fits_broadcast(wanted):
-        wanted = F.broadcast(wanted)
-    else:
-        wanted = wanted.distinct()
-    return join_null_safe(stored, wanted, keys, "left_semi")
+    return join_null_safe(possible_matches(stored, wanted, keys), wanted, keys, "left_semi")

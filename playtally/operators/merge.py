@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.operators.joins import fits_broadcast, join_null_safe, matching_rows
+from playtally.operators.joins import join_null_safe, matching_rows, possible_matches
 from playtally.runtime import persisted
 from playtally.sources.table import Partition, Table
 
@@ -17,15 +17,11 @@ def rows_not_stored(
 ) -> DataFrame:
     """The rows whose non-null key `stored` does not have: what an insert-only merge inserts.
 
-    Only the key column of `stored` is read. If the offered keys are few enough to broadcast, it is
-    filtered where it lies and just the matches are shuffled. `offered_keys` may be any frame that
-    has the keys of `rows` and is cheaper to compute.
+    Only the key column of `stored` is read, and only its `possible_matches` are shuffled.
+    `offered_keys` may be any frame that has the keys of `rows` and is cheaper to compute.
     """
-    stored_keys = stored.select(key)
     offered_keys = (rows if offered_keys is None else offered_keys).select(key)
-    if fits_broadcast(offered_keys):
-        stored_keys = stored_keys.join(F.broadcast(offered_keys), key, "left_semi")
-    return rows.join(stored_keys, key, "left_anti")
+    return rows.join(possible_matches(stored.select(key), offered_keys, [key]), key, "left_anti")
 
 
 def _touched_partitions(

@@ -12,7 +12,7 @@ from playtally.operators.dedup import dedup_any
 from playtally.operators.frames import report_columns
 from playtally.operators.merge import rows_not_stored
 from playtally.plans import validation
-from playtally.runtime import run_concurrently
+from playtally.runtime import persisted, run_concurrently
 from playtally.schema import EVENT_PARTITIONS
 from playtally.sources.landing import landed_dates, read_landing
 from playtally.sources.table import Change, Table, event_table
@@ -77,15 +77,17 @@ def merge_events(
     stored = table.read()
     searched = stored.where(F.col("event_date") >= stored_since) if stored_since else stored
     typed = validation.type_events(landing)
+    copies = validation.first_copies(typed.where(validation.is_valid()), tie_break)
+    deliveries = validation.count_deliveries(typed)
 
     def write_new_events() -> Change:
-        valid = typed.where(validation.is_valid())
-        copies = validation.first_copies(valid, tie_break)
-        new = rows_not_stored(copies, searched, "event_id", offered_keys=valid)
+        new = rows_not_stored(copies, searched, "event_id", offered_keys=deliveries)
         return table.stage(new.drop("landing_date"), "load")
 
-    change, rows_before = run_concurrently(table.spark, write_new_events, stored.count)
-    reports = _report(change, validation.account_for_rows(typed, change.read()), rows_before, name)
+    with persisted(deliveries):
+        change, rows_before = run_concurrently(table.spark, write_new_events, stored.count)
+        counts = validation.account_for_rows(deliveries, change.read())
+        reports = _report(change, counts, rows_before, name)
     change.append()
     return reports
 
@@ -95,7 +97,8 @@ def backfill(table: Table, landing: DataFrame) -> list[LoadReport]:
     typed = validation.type_events(landing)
     events = validation.first_copies(typed.where(validation.is_valid()))
     change = table.stage(events.drop("landing_date"), "load")
-    reports = _report(change, validation.account_for_rows(typed), rows_before=0, name=None)
+    counts = validation.account_for_rows(validation.count_deliveries(typed))
+    reports = _report(change, counts, rows_before=0, name=None)
     if not reports and table.exists():
         raise ValueError(f"Nothing has landed, so {table.path} is not replaced.")
     change.expect_rows(sum(report.rows_added for report in reports)).replace_table()
@@ -152,7 +155,7 @@ def load_history(table: Table) -> DataFrame:
 
 def mark_inserted(table: Table, reports: Sequence[LoadReport]) -> DataFrame:
     """The table's rows, with `inserted` true for those that the reported loads added."""
-    load_id = F.regexp_extract(F.col("_metadata.file_name"), r"^(load-[^-]+-[^-]+)-", 1)
+    load_id = F.substring_index("_metadata.file_name", "-", 3)
     return table.read().withColumn("inserted", load_id.isin([each.load_id for each in reports]))
 
 

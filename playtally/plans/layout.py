@@ -62,7 +62,9 @@ def _into_files(
     parts = []
     if small:
         slots = table.spark.sparkContext.defaultParallelism
-        tasks = min(len(small), max(slots, math.ceil(sum(small.values()) / target_bytes)))
+        needed = min(len(small), max(slots, math.ceil(sum(small.values()) / target_bytes)))
+        # Partitions are hashed to tasks, so spare tasks keep them from piling up in a few.
+        tasks = 3 * needed
         parts.append(rows.where(table.in_partitions(small)).repartition(tasks, *table.partition_by))
     if large:
         tasks = math.ceil(sum(large.values()) / target_bytes)

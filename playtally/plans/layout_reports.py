@@ -62,7 +62,7 @@ def distinct_row_counts(table: Table) -> DataFrame:
     """Rows and different rows per partition, both of which a rewrite must leave as they are."""
     return (
         table.read()
-        .groupBy(*table.columns)
+        .groupBy(*table.partition_by, F.struct(*table.columns))
         .agg(F.count("*").alias("copies"))
         .groupBy(*table.partition_by)
         .agg(F.sum("copies").alias("row_count"), F.count("*").alias("distinct_rows"))
@@ -82,8 +82,8 @@ def files_per_user(events: Table) -> DataFrame:
 def typical_probes(events: DataFrame, per_kind: int = 9) -> list[Probe]:
     """Filters on users and on hours that are spaced evenly through the rows, and on each type."""
     values = {"user": F.col("user_id"), "hour": format_utc_timestamp(utc_hour("event_timestamp"))}
-    cuts = quantile_cuts(events, values, ranges=per_kind + 1)
-    users, hours = events.sparkSession.range(1).select(*map(F.array_distinct, cuts.values())).first()
+    cuts = quantile_cuts(events, values, ranges=per_kind + 1).values()
+    users, hours = events.sparkSession.range(1).select(*map(F.array_distinct, cuts)).first()
 
     def overlaps(hour: str) -> Column:
         start = F.unix_seconds(F.lit(hour).cast("timestamp"))

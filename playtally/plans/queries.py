@@ -56,7 +56,7 @@ def dedup_method_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a load into an empty table would do with each landing folder, without writing."""
     typed = validation.type_events(read_input(spark, data_dir, "landing_events"))
-    return validation.account_for_rows(typed)
+    return validation.account_for_rows(validation.count_deliveries(typed))
 
 
 def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,17 +106,19 @@ def publish_date_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     box = Sandbox(spark, data_dir)
     box.land()
     box.land(box.last_landing_date())
-    folder = F.regexp_extract(F.col("_metadata.file_path"), "([^/]+/date=[^/]+/)[^/]+$", 1)
+    folder = F.concat(F.lit("events/date="), F.col("date").cast("string"), F.lit("/"))
     return (
         landing_area(spark, box.landing_root)
         .read()
-        .groupBy(folder.alias("folder"))
+        .groupBy("date")
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct("event_id").alias("event_ids"),
             F.count_if(F.col("event_id").isNull()).alias("rows_without_id"),
             or_zero(F.sum(F.array_size("boosters_used"))).alias("booster_entries"),
         )
+        .withColumn("date", folder)
+        .withColumnRenamed("date", "folder")
     )
 
 

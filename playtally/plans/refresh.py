@@ -6,7 +6,7 @@ that arrived on it is loaded.
 """
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,7 +42,7 @@ def arrived_between(after: date | None, through: date) -> Column:
     arrival = F.col("ingestion_timestamp")
 
     def end_of(day: date) -> Column:
-        return utc_midnight(F.lit(day + timedelta(days=1)))
+        return utc_midnight(F.date_add(F.lit(day), 1))
 
     if after is None:
         return arrival.isNull() | (arrival < end_of(through))

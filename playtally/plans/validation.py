@@ -51,16 +51,22 @@ def first_copies(valid: DataFrame, tie_break: Sequence[str] = ()) -> DataFrame:
     return dedup_first(valid, ["event_id"], [name for name in order if name != "event_id"])
 
 
-def account_for_rows(typed: DataFrame, inserted: DataFrame | None = None) -> DataFrame:
+def count_deliveries(typed: DataFrame) -> DataFrame:
+    """The `copies` of each valid event per landing date; invalid rows gather under a null id.
+
+    Only the five columns that decide validity are read.
+    """
+    valid_id = F.when(is_valid(), F.col("event_id")).alias("event_id")
+    return typed.groupBy("landing_date", valid_id).agg(F.count("*").alias("copies"))
+
+
+def account_for_rows(deliveries: DataFrame, inserted: DataFrame | None = None) -> DataFrame:
     """Per landing date, the rows read, valid, dropped, repeated within the folder, and added.
 
     An event is added on the first date on which it is valid. If the `inserted` events are given,
-    only those count. Only the five columns that decide validity are read.
+    only those count.
     """
     event_id, copies = F.col("event_id"), F.col("copies")
-    deliveries = typed.groupBy("landing_date", F.when(is_valid(), event_id).alias("event_id")).agg(
-        F.count("*").alias("copies")
-    )
     first_date = F.min("landing_date").over(Window.partitionBy(event_id))
     is_added = event_id.isNotNull() & (F.col("landing_date") == first_date)
     if inserted is not None:

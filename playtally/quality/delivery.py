@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from playtally.functions.dates import SECONDS_PER_DAY, SECONDS_PER_HOUR, seconds_between
 from playtally.functions.events import EVENT_ORDER, is_type
 from playtally.functions.numbers import money, or_zero
+from playtally.operators.joins import possible_matches
 from playtally.schema import PURCHASE, RAW_COLUMNS
 
 
@@ -51,10 +52,10 @@ def redelivery_report(landing: DataFrame, stored: DataFrame) -> DataFrame:
 
     Equal copies collapse before the shuffle, so an event delivered very often is no hot key.
     """
-    content = [name for name in RAW_COLUMNS if name != "ingestion_timestamp"]
+    content = [name for name in RAW_COLUMNS if name not in ("event_id", "ingestion_timestamp")]
     delivered = (
         landing.where(F.col("event_id").isNotNull())
-        .groupBy(*content)
+        .groupBy("event_id", F.struct(*content))
         .agg(
             F.count("*").alias("copies"),
             F.min("landing_date").alias("first_landing_date"),
@@ -68,9 +69,9 @@ def redelivery_report(landing: DataFrame, stored: DataFrame) -> DataFrame:
             F.max("last_landing_date").alias("last_landing_date"),
         )
     )
-    stored_ids = stored.select("event_id", F.lit(True).alias("already_stored"))
+    stored_ids = possible_matches(stored.select("event_id"), landing, ["event_id"])
     return (
-        delivered.join(stored_ids, "event_id", "left")
+        delivered.join(stored_ids.withColumn("already_stored", F.lit(True)), "event_id", "left")
         .withColumn("already_stored", F.col("already_stored").isNotNull())
         .where((F.col("copies") > 1) | F.col("already_stored"))
     )

@@ -15,10 +15,19 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+# Held while any table is written, whoever made the session.
+WRITE_SETTINGS = {
+    # Without it, Spark ignores the request to rebalance rows by partition.
+    "spark.sql.adaptive.enabled": "true",
+    # Fused code for whole event rows is too long for the JVM to compile, and runs far slower.
+    "spark.sql.codegen.maxFields": "50",
+    # Spark's default encoding of timestamps has no statistics to skip row groups by.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.codegen.maxFields": WRITE_SETTINGS["spark.sql.codegen.maxFields"],
     # Split a skewed join even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site costs several JVM calls per column expression.

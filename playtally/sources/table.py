@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.operators.frames import empty_frame
-from playtally.runtime import session_settings, work_folder
+from playtally.runtime import WRITE_SETTINGS, session_settings, work_folder
 from playtally.schema import EVENT_COLUMNS, EVENT_PARTITIONS, ddl
 from playtally.sources.filesystem import FileSystem
 
@@ -28,13 +28,10 @@ from playtally.sources.filesystem import FileSystem
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 
-_WRITE_SETTINGS = {
-    # Without it, Spark ignores the request to rebalance rows by partition.
-    "spark.sql.adaptive.enabled": "true",
-    # Spark's default encoding of timestamps has no statistics to skip row groups by.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Late events put few bytes into many folders. Files then cost the time, not bytes, so they
-    # should not all be left to one task.
+# Late events put few bytes into many folders. Files then cost the time, not bytes, so they should
+# not all be left to one task.
+_PARTITIONED_WRITE_SETTINGS = {
+    **WRITE_SETTINGS,
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
 }
 _BINARY_FILE_COLUMNS = {
@@ -171,7 +168,8 @@ class Table:
         writer = writer.option("mapreduce.output.basename", change.file_prefix)
         if self.file_format == "parquet":
             writer = writer.option("compression", "snappy")
-        with session_settings(rows.sparkSession, _WRITE_SETTINGS):
+        settings = _PARTITIONED_WRITE_SETTINGS if self.partition_by else WRITE_SETTINGS
+        with session_settings(rows.sparkSession, settings):
             writer.save(change.new_path)
         return change
 

@@ -44,24 +44,28 @@ def leakage_alerts(sightings: DataFrame) -> DataFrame:
     )
 
 
-def _update_alerts(alerts: Table, events: DataFrame, batch: str) -> None:
-    sightings = Table(alerts.spark, f"{alerts.path}_sightings", SIGHTING_COLUMNS)
-    sightings.recover()
-    arrived = (
-        events.where(F.col("ab_test_group").isNotNull())
-        .groupBy("user_id", "ab_test_group")
-        .agg(F.min("event_timestamp").alias("first_seen"))
-    )
-    known = matching_rows(sightings.read(), arrived, ["user_id"])
-    merged = (
-        known.withColumn("known_since", F.col("first_seen"))
+def _users_with_news(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """All sightings of the users of whom a batch tells anything new; `is_news` marks what."""
+    return (
+        matching_rows(stored, arrived, ["user_id"])
+        .withColumn("known_since", F.col("first_seen"))
         .unionByName(arrived, allowMissingColumns=True)
         .groupBy("user_id", "ab_test_group")
         .agg(F.min("first_seen").alias("first_seen"), F.min("known_since").alias("known_since"))
         .withColumn("is_news", ~F.col("first_seen").eqNullSafe(F.col("known_since")))
         .withColumn("user_has_news", F.bool_or("is_news").over(Window.partitionBy("user_id")))
+        .where("user_has_news")
     )
-    with persisted(merged.where("user_has_news")) as changed:
+
+
+def _update_alerts(alerts: Table, events: DataFrame, batch: str) -> None:
+    sightings = Table(alerts.spark, f"{alerts.path}_sightings", SIGHTING_COLUMNS)
+    sightings.recover()
+    first_seen = F.min("event_timestamp").alias("first_seen")
+    with (
+        persisted(events.groupBy("user_id", "ab_test_group").agg(first_seen)) as arrived,
+        persisted(_users_with_news(sightings.read(), arrived)) as changed,
+    ):
         # Alerts go first: until the sightings are stored too, a repeated batch finds the same news.
         month = F.trunc(utc_date("leaked_at"), "month")
         upsert(alerts, leakage_alerts(changed).withColumn("month", month), ["user_id"])
@@ -76,4 +80,5 @@ def stream_leakage_alerts(
     A second table, `<alerts>_sightings`, gains a row only when a user is seen in a variant for the
     first time or earlier than before.
     """
-    return start_stream(events, alerts, _update_alerts, interval)
+    in_variant = events.select("user_id", "ab_test_group", "event_timestamp").dropna()
+    return start_stream(in_variant, alerts, _update_alerts, interval)

@@ -59,7 +59,8 @@ def stream_session_facts(
     events: DataFrame, sessions: Table, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the session table current. A late event reopens its session, and can move its day."""
-    return start_stream(events, sessions, _add_to_sessions, interval)
+    needed = *PLAYER_SESSION_KEYS, "event_type", "event_timestamp", "price_usd", "revenue_usd"
+    return start_stream(events.select(*needed), sessions, _add_to_sessions, interval)
 
 
 def daily_user_table(spark: SparkSession, path: str) -> Table:
@@ -70,10 +71,8 @@ def daily_user_table(spark: SparkSession, path: str) -> Table:
 def _add_to_daily_users(counts: Table, events: DataFrame, batch: str) -> None:
     user_days = Table(counts.spark, f"{counts.path}_by_user", USER_DAY_COLUMNS, ["date"])
     keys = [*DAY_KEYS, "user_id"]
-    seen = (
-        events.withColumnRenamed("event_date", "date")
-        .groupBy(*keys)
-        .agg(F.count("*").alias("event_count"), F.bool_or(is_type(PURCHASE)).alias("paid"))
+    seen = events.groupBy(*keys).agg(
+        F.count("*").alias("event_count"), F.bool_or(is_type(PURCHASE)).alias("paid")
     )
     days = accumulate(user_days, seen, keys, {"event_count": F.sum, "paid": F.bool_or}, batch)
     recounted = (
@@ -92,7 +91,8 @@ def stream_daily_active_users(
     events: DataFrame, counts: Table, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the daily counts current; a second table, `<counts>_by_user`, remembers who was seen."""
-    return start_stream(events, counts, _add_to_daily_users, interval)
+    needed = F.col("event_date").alias("date"), "country_code", "user_id", "event_type"
+    return start_stream(events.select(*needed), counts, _add_to_daily_users, interval)
 
 
 def hourly_revenue_table(spark: SparkSession, path: str) -> Table:

@@ -48,7 +48,8 @@ def start_stream(
 
     The stream ends once the files present at its start are done, unless an `interval` such as
     "5 minutes" is given. Its checkpoint lies beside the table, so starting it again resumes it;
-    a batch that was cut short then comes again under the same name.
+    a batch that was cut short then comes again under the same name. Spark cannot prune columns
+    through `apply_batch`, so select those that it needs beforehand.
     """
 
     def handle(rows: DataFrame, number: int) -> None:

@@ -13,7 +13,7 @@ from tests.helpers import at, day
 DAYS = (0, 1, 7, 14, 30)
 SECONDS = (0, 0, 1, 600, 1800, 1801, 3600, 3601, 5401, 43200, 86399)
 LAGS = (None, -5, 0, 30, 3600, 3601, 86400, 86401)
-LANDING_DAYS = (30, 31, 33)
+LANDING_DAYS = (27, 28, 30)
 
 ATTRIBUTES = {
     "segment_id": ("casual", "whale", "mid-core", "Whale", "", None),
@@ -94,14 +94,14 @@ def _raw(rng, event):
 
 def _objects():
     sizes = {
-        f"events/date={day(28)}/a": 1000,
-        f"events/date={day(29)}/nested/a": 700,
-        f"events/date={day(30)}/_SUCCESS": 0,
-        f"events/date={day(32)}/a": 2**40,
-        f"events/date={day(33)}/a": 5,
-        f"events/date={day(33)}/": 0,
-        f"Events/date={day(33)}/a": 7,
-        f"old/events/date={day(33)}/a": 7,
+        f"events/date={day(25)}/a": 1000,
+        f"events/date={day(26)}/nested/a": 700,
+        f"events/date={day(27)}/_SUCCESS": 0,
+        f"events/date={day(29)}/a": 2**40,
+        f"events/date={day(30)}/a": 5,
+        f"events/date={day(30)}/": 0,
+        f"Events/date={day(30)}/a": 7,
+        f"old/events/date={day(30)}/a": 7,
         f"events/date={day(40)}": 7,
         "events/date=2026-02-30/a": 7,
         "events/date=2026-2-7/a": 7,

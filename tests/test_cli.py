@@ -44,10 +44,10 @@ def test_a_day_that_has_not_landed_changes_nothing(run, folder):
 def test_a_stopped_daily_run_is_finished_by_the_next(
     spark, run, odd_dir, tmp_path, stopping, capsys
 ):
-    run("publish", "--first", day(30), "--last", day(31))
+    run("publish", "--first", day(27), "--last", day(28))
     run("ingest", "--mode", "catch-up")
-    run("publish", "--first", day(33))
-    daily = "daily", "--run-date", day(33), "--inventory"
+    run("publish", "--first", day(30))
+    daily = "daily", "--run-date", day(30), "--inventory"
     with stopping(1, into="warehouse/level_funnel"):
         run(*daily)
     capsys.readouterr()
@@ -56,14 +56,16 @@ def test_a_stopped_daily_run_is_finished_by_the_next(
 
     events = spec_rows("dedup_first", odd_dir)
     loaded = write_data_dir(tmp_path / "loaded", **odd_tables() | {"game_events": events})
+    active = spec_rows("daily_active_users", loaded)
+    assert report["dau"] > 0
     assert report == {
-        "run_date": str(day(33)),
+        "run_date": str(day(30)),
         "files_found": 2,
         "total_bytes": 5,
         "volume_status": "alert",
-        "rows_added": sum(row["landing_date"] == day(33) for row in events),
+        "rows_added": sum(row["landing_date"] == day(30) for row in events),
         "table_rows": len(events),
-        "dau": 0,
+        "dau": sum(row["dau"] for row in active if row["date"] == day(30)),
         "tests_run": 44,
         "tests_failed": sum(not row["passed"] for row in spec_rows("quality_suite", loaded)),
     }

@@ -79,7 +79,7 @@ def test_a_catch_up_that_is_stopped_twice_equals_one_that_is_not(
         ingest.catch_up(table, odd_landing, dates_per_load=1)
     with stopping(3, into="event_type="):
         ingest.catch_up(table, odd_landing, dates_per_load=1)
-    assert [report.landing_date for report in ingest.catch_up(table, odd_landing)] == [day(33)]
+    assert [report.landing_date for report in ingest.catch_up(table, odd_landing)] == [day(30)]
     assert ingest.catch_up(table, odd_landing) == []
 
     reports = ingest.load_history(table).drop("load_id")

@@ -50,14 +50,14 @@ def busy_day(spark, tmp_path):
 def test_compaction_rewrites_only_scattered_folders_and_only_once(spark, odd_dir, tmp_path):
     raw = read_input(spark, odd_dir, "landing_events").withColumnRenamed("landing_date", "date")
     area = landing_area(spark, f"{tmp_path}/events")
-    append_in_pieces(area, raw.where(F.col("date") == day(30)), 1)
-    append_in_pieces(area, raw.where(F.col("date") != day(30)), 3)
+    append_in_pieces(area, raw.where(F.col("date") == day(27)), 1)
+    append_in_pieces(area, raw.where(F.col("date") != day(27)), 3)
     compact_already = data_files(area.path)[0]
 
     assert tuples(layout.compact(area), "date", "files_before", "files_after", "rewritten") == [
-        (day(30), 1, 1, False),
-        (day(31), 3, 1, True),
-        (day(33), 3, 1, True),
+        (day(27), 1, 1, False),
+        (day(28), 3, 1, True),
+        (day(30), 3, 1, True),
     ]
     assert_same_rows(area.read(), raw)
     files = data_files(area.path)

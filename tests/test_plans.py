@@ -44,7 +44,7 @@ def columns_read(plan):
         ("cohort_retention", 1, 5),
         ("level_funnel", 1, 2),
         ("ab_test_results", 2, 5),
-        ("user_dimension", 3, 5),
+        ("user_dimension", 2, 4),
     ],
 )
 def test_models_need_few_scans_and_shuffles(table, model, scans, shuffles):

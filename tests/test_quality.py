@@ -101,11 +101,11 @@ def test_a_session_is_dated_by_its_first_user(spark):
 def test_a_drop_of_exactly_the_threshold_passes(spark, odd_dir):
     days = volume.volume_drop_bytes(read_input(spark, odd_dir, "landing_objects"))
     assert tuples(days, "landing_date", "drop_ratio", "status") == [
-        (day(28), None, "skipped"),
-        (day(29), 0.3, "pass"),
+        (day(25), None, "skipped"),
+        (day(26), 0.3, "pass"),
+        (day(27), 1.0, "alert"),
+        (day(29), None, "skipped"),
         (day(30), 1.0, "alert"),
-        (day(32), None, "skipped"),
-        (day(33), 1.0, "alert"),
     ]
 
 

@@ -11,6 +11,7 @@ from playtally.operators.joins import (
     MAX_BROADCAST_SETTING,
     join_null_safe,
     lookup_join,
+    possible_matches,
     salted_join,
 )
 from playtally.operators.skew import find_large_groups
@@ -89,3 +90,14 @@ def test_a_lookup_is_broadcast_only_if_measured_to_fit(rows, labels, settings, l
     joined = lookup_join(rows, labels, ["key"], "id")
     assert ("BroadcastHashJoin" in plan_of(joined)) == broadcast
     assert joined.count() == rows.count()
+
+
+@pytest.mark.parametrize(("limit", "most_kept"), [("100000", 1400), ("1600", 4000), ("160", 40000)])
+def test_thinning_out_a_table_never_loses_a_match(spark, settings, limit, most_kept):
+    settings({MAX_BROADCAST_SETTING: limit})
+    key = F.nullif(F.col("id"), F.lit(0)).cast("string").alias("key")
+    stored, wanted = spark.range(40_000).select("id", key), spark.range(1000).select(key)
+    kept = possible_matches(stored, wanted, ["key"])
+    assert kept.columns == stored.columns
+    assert kept.where("id < 1000").count() == 1000
+    assert kept.count() <= most_kept

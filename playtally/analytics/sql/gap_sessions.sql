@@ -7,7 +7,7 @@ SELECT
 FROM (
     SELECT
         *,
-        count(*) FILTER (pause > INTERVAL 1800 SECOND)
+        sum(if(pause > INTERVAL 1800 SECOND, 1, 0))
             OVER (PARTITION BY user_id ORDER BY event_timestamp) AS visit
     FROM (
         SELECT

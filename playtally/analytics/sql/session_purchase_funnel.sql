@@ -1,24 +1,25 @@
+WITH steps AS (
+    SELECT session_id, user_id, event_type, event_timestamp AS time FROM stage_events
+)
 SELECT
-    start_at::DATE AS date,
+    start.time::DATE AS date,
     count(*) AS started,
-    count(level_at) AS completed_level,
-    count(ad_at) AS watched_ad,
-    count(purchase_at) AS purchased
+    count(level.time) AS completed_level,
+    count(ad.time) AS watched_ad,
+    count(purchase.time) AS purchased
 FROM (
-    SELECT
-        start_at,
-        list_min([t FOR t IN levels IF t >= start_at]) AS level_at,
-        list_min([t FOR t IN ads IF t >= level_at]) AS ad_at,
-        list_min([t FOR t IN purchases IF t >= ad_at]) AS purchase_at
-    FROM (
-        SELECT
-            min(event_timestamp) FILTER (event_type = 'session_start') AS start_at,
-            list(event_timestamp) FILTER (event_type = 'level_complete') AS levels,
-            list(event_timestamp) FILTER (event_type = 'ad_watched') AS ads,
-            list(event_timestamp) FILTER (event_type = 'purchase_made') AS purchases
-        FROM stage_events
-        GROUP BY session_id, user_id
-    )
-)
-WHERE start_at IS NOT NULL
+    SELECT session_id, user_id, min(time) AS time
+    FROM steps
+    WHERE event_type = 'session_start'
+    GROUP BY ALL
+) AS start
+ASOF LEFT JOIN (FROM steps WHERE event_type = 'level_complete') AS level
+    ON level.session_id = start.session_id AND level.user_id = start.user_id
+    AND level.time >= start.time
+ASOF LEFT JOIN (FROM steps WHERE event_type = 'ad_watched') AS ad
+    ON ad.session_id = start.session_id AND ad.user_id = start.user_id
+    AND ad.time >= level.time
+ASOF LEFT JOIN (FROM steps WHERE event_type = 'purchase_made') AS purchase
+    ON purchase.session_id = start.session_id AND purchase.user_id = start.user_id
+    AND purchase.time >= ad.time
 GROUP BY 1

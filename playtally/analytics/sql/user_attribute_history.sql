@@ -7,8 +7,8 @@ SELECT
 FROM (
     SELECT
         *,
-        count(*) FILTER (changed)
-            OVER (PARTITION BY user_id ORDER BY event_timestamp, event_id) AS version
+        sum(if(changed, 1, 0))
+            OVER (PARTITION BY user_id ORDER BY event_timestamp, event_id)::BIGINT AS version
     FROM (
         SELECT
             *,

@@ -211,8 +211,7 @@ def _optimize(run: Run) -> None:
 @_command("compact", TARGET_SIZE)
 def _compact(run: Run) -> None:
     """Merge the small files of each landing folder."""
-    area = landing.landing_area(run.spark, run.landing_root)
-    run.show(layout.compact(area, run.options.target_mib * MIB))
+    run.show(layout.compact_landing(run.spark, run.landing_root, run.options.target_mib * MIB))
 
 
 @_command("cluster")
@@ -283,10 +282,11 @@ def _query(run: Run) -> None:
     query = catalog.QUERIES[name]
     run.events.require_settled()
     if catalog.keeps_tables(query):
-        run.show(query(run.spark, run.options.data_dir, out_dir))
+        rows = query(run.spark, run.options.data_dir, out_dir)
     else:
         rows = query(run.spark, run.options.data_dir)
-        run.show(write_table(rows, name, out_dir) if out_dir else rows)
+        rows = write_table(rows, name, out_dir) if out_dir else rows
+    run.show(rows.orderBy(*rows.columns))
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from playtally.functions.arrays import count_at_most
 
 # Session setting: a group of up to this many rows is never worth splitting.
-MIN_SLICE_ROWS_SETTING = "spark.playtally.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 250_000
+HOT_GROUP_ROWS_SETTING = "spark.playtally.hotGroupRows"
+DEFAULT_HOT_GROUP_ROWS = 200_000
+# A group just above that size is cut into at most this many slices.
+SLICES_OF_LEAST_HOT_GROUP = 8
 SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 16
 
@@ -43,18 +45,21 @@ def find_large_groups(
     """
     spark = rows.sparkSession
     total = rows.count()
-    least = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    slice_rows = max(least, math.ceil(total / max_slices(spark)))
-    if total <= slice_rows:
+    hot_rows = int(spark.conf.get(HOT_GROUP_ROWS_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
+    if total <= hot_rows:
         return None
 
+    slice_rows = math.ceil(max(hot_rows / SLICES_OF_LEAST_HOT_GROUP, total / max_slices(spark)))
     samples_per_slice = min(SAMPLES_PER_SLICE, slice_rows)
+    fraction = samples_per_slice / slice_rows
     position = F.struct(*keys, *order_by)
-    group_hash = F.xxhash64(F.lit(0), *keys)
-    sample = rows.select(*keys, *order_by).sample(samples_per_slice / slice_rows, seed=0)
+    group, group_hash = Window.partitionBy(*keys), F.xxhash64(F.lit(0), *keys)
     found = (
-        sample.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(position)))
-        .where(F.col("_rank") % samples_per_slice == 0)
+        rows.select(*keys, *order_by)
+        .sample(fraction, seed=0)
+        .withColumn("_rank", F.row_number().over(group.orderBy(position)))
+        .withColumn("_group_rows", F.count("*").over(group) / fraction)
+        .where((F.col("_group_rows") > hot_rows) & (F.col("_rank") % samples_per_slice == 0))
         .agg(
             F.count("*").alias("cut_count"),
             F.to_json(F.collect_list(position)).alias("cuts"),

@@ -2,16 +2,17 @@
 
 import logging
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.functions.dates import utc_midnight
 from playtally.functions.numbers import or_zero
 from playtally.operators.frames import literal_frame, union_all
 from playtally.operators.zorder import with_zorder_key
-from playtally.sources.table import Table
+from playtally.sources.landing import dates_by_schema, landing_area
+from playtally.sources.table import Partition, Table
 
 log = logging.getLogger(__name__)
 
@@ -26,21 +27,32 @@ ROWS_PER_FILE = 1_500_000
 MIN_CLUSTERED_FILES = 8
 USER_ORDER = ("user_id", "event_timestamp", "event_id")
 
+# The `files` and `bytes` of each partition, and whether it is `settled`.
+Sizes = dict[Partition, Row]
 # Takes rows and their number; gives the rows with any helper columns, and the columns to sort by.
 Ordering = Callable[[DataFrame, int], tuple[DataFrame, Sequence[str]]]
 
 
-def _partition_sizes(table: Table, label: str) -> dict[tuple, Row]:
-    """Files and bytes per partition, and whether its files all come from a `label` rewrite."""
-    sizes = table.files().groupBy(*(F.col(name).cast("string") for name in table.partition_by)).agg(
-        F.count("*").alias("files"),
-        or_zero(F.sum("size_bytes")).alias("bytes"),
-        F.every(F.col("file_name").startswith(f"{label}-")).alias("settled"),
+class ConcurrentChange(RuntimeError):
+    """Files arrived in a partition while it was rewritten; it was left as it is."""
+
+
+def _partition_sizes(table: Table, label: str) -> Sizes:
+    """Measure each partition. It is settled if all its files come from a `label` rewrite."""
+    values = [F.col(name).cast("string") for name in table.partition_by]
+    sizes = (
+        table.files()
+        .groupBy(*values)
+        .agg(
+            F.count("*").alias("files"),
+            F.sum("size_bytes").alias("bytes"),
+            F.every(F.col("file_name").startswith(f"{label}-")).alias("settled"),
+        )
     )
-    return {row[: len(table.partition_by)]: row for row in sizes.where("files > 0").collect()}
+    return {row[: len(values)]: row for row in sizes.collect()}
 
 
-def _waves(sizes: dict[tuple, Row], wave_bytes: int) -> Iterator[dict[tuple, Row]]:
+def _waves(sizes: Sizes, wave_bytes: int) -> Iterator[Sizes]:
     """The partitions in order, in groups that each end once they reach `wave_bytes`."""
     wave, total = {}, 0
     for values in sorted(sizes, key=str):
@@ -54,7 +66,7 @@ def _waves(sizes: dict[tuple, Row], wave_bytes: int) -> Iterator[dict[tuple, Row
 
 
 def _into_files(
-    table: Table, rows: DataFrame, order: Sequence[str], sizes: dict[tuple, Row], target_bytes: int
+    table: Table, rows: DataFrame, order: Sequence[str], sizes: Sizes, target_bytes: int
 ) -> DataFrame:
     """Arrange rows so that a small partition is in one task, and a large one in even ranges."""
     small = {values: size.bytes for values, size in sizes.items() if size.bytes <= target_bytes}
@@ -73,24 +85,27 @@ def _into_files(
     return union_all(parts).sortWithinPartitions(*table.partition_by, *order)
 
 
-def _rewrite(
-    table: Table, label: str, needs_it: Callable[[Row], bool], ordering: Ordering, target_bytes: int
-) -> DataFrame:
-    """Rewrite the partitions that need it, and report files and bytes of all before and after."""
-    table.recover()
-    before = after = _partition_sizes(table, label)
-    due = {values: size for values, size in before.items() if needs_it(size) and not size.settled}
-    if due:
-        listed_once = table.read()
-        for wave in _waves(due, FILES_PER_WAVE * target_bytes):
-            stored = listed_once.where(table.in_partitions(wave))
-            row_count = stored.count()
-            rows, order = ordering(stored, row_count)
-            arranged = _into_files(table, rows, order, wave, target_bytes).select(*stored.columns)
-            change = table.stage(arranged, label, arranged=True)
-            change.expect_rows(row_count).replace_partitions(also=wave)
-        after = _partition_sizes(table, label)
+def _rewrite(table: Table, due: Sizes, label: str, ordering: Ordering, target_bytes: int) -> None:
+    """Replace the files of the partitions, once the new ones are known to hold all their rows."""
+
+    def bytes_now(values: Partition) -> int:
+        return table.fs.total_bytes(f"{table.path}/{table.partition_folder(values)}")
 
+    bytes_at_start = {values: bytes_now(values) for values in due}
+    listed_once = table.read()
+    for wave in _waves(due, FILES_PER_WAVE * target_bytes):
+        stored = listed_once.where(table.in_partitions(wave))
+        row_count = stored.count()
+        rows, order = ordering(stored, row_count)
+        arranged = _into_files(table, rows, order, wave, target_bytes).select(*stored.columns)
+        change = table.stage(arranged, label, arranged=True).expect_rows(row_count)
+        if grown := [values for values in wave if bytes_now(values) != bytes_at_start[values]]:
+            raise ConcurrentChange(f"{grown} of {table.path} changed meanwhile. Run the job again.")
+        change.replace_partitions(also=wave)
+
+
+def _report(table: Table, before: Sizes, after: Sizes, rewritten: Sizes) -> DataFrame:
+    """One row per partition with its files and bytes before and after."""
     gone = Row(files=0, bytes=0)
     report = [
         {
@@ -99,7 +114,7 @@ def _rewrite(
             "files_after": after.get(values, gone).files,
             "bytes_before": size.bytes,
             "bytes_after": after.get(values, gone).bytes,
-            "rewritten": values in due,
+            "rewritten": values in rewritten,
         }
         for values, size in before.items()
     ]
@@ -111,20 +126,57 @@ def _rewrite(
     )
 
 
-def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+def _as_stored(rows: DataFrame, row_count: int) -> tuple[DataFrame, Sequence[str]]:
+    place = {"_file": F.col("_metadata.file_name"), "_row": F.col("_metadata.row_index")}
+    return rows.withColumns(place), list(place)
+
+
+def _by_user_and_time(rows: DataFrame, row_count: int) -> tuple[DataFrame, Sequence[str]]:
+    # A partition holds one day, so all time buckets are spent on the time of day.
+    midnight = or_zero(F.unix_seconds(utc_midnight("event_date")))
+    values = {"_user": F.col("user_id"), "_time": F.unix_seconds("event_timestamp") - midnight}
+    return with_zorder_key(rows, values, row_count=row_count), ["z_key", *USER_ORDER]
+
+
+def compact(
+    table: Table, target_bytes: int = TARGET_FILE_BYTES, only: Collection[Partition] | None = None
+) -> DataFrame:
     """Merge small files in place, keeping the order of rows and leaving compact partitions alone.
 
-    Returns one row per partition with its files and bytes before and after.
+    Returns the files and bytes before and after, for all partitions or for those in `only`.
     """
+    table.recover()
+    sizes = _partition_sizes(table, "compact")
+    before = {values: size for values, size in sizes.items() if only is None or values in only}
+    due = {
+        values: size
+        for values, size in before.items()
+        if size.files > FILE_COUNT_TOLERANCE * math.ceil(size.bytes / target_bytes)
+        and not size.settled
+    }
+    if due:
+        _rewrite(table, due, "compact", _as_stored, target_bytes)
+        sizes = _partition_sizes(table, "compact")
+    return _report(table, before, sizes, due)
 
-    def has_too_many_files(size: Row) -> bool:
-        return size.files > FILE_COUNT_TOLERANCE * math.ceil(size.bytes / target_bytes)
 
-    def as_stored(rows: DataFrame, row_count: int) -> tuple[DataFrame, Sequence[str]]:
-        place = {"_file": F.col("_metadata.file_name"), "_row": F.col("_metadata.row_index")}
-        return rows.withColumns(place), list(place)
+def compact_landing(
+    spark: SparkSession, root: str, target_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
+    """`compact` each landing folder in its own stored schema, so that no type or column is lost.
 
-    return _rewrite(table, "compact", has_too_many_files, as_stored, target_bytes)
+    A folder whose files disagree on a type is left out.
+    """
+    area = landing_area(spark, root)
+    area.recover()
+    reports = []
+    for columns, dates in dates_by_schema(spark, root).items():
+        if columns is None:
+            log.warning("No single schema to compact with: %s", ", ".join(map(str, dates)))
+            continue
+        folders = Table(spark, root, dict(columns) | {"date": "date"}, ["date"])
+        reports.append(compact(folders, target_bytes, only={(str(day),) for day in dates}))
+    return union_all(reports) if reports else _report(area, {}, {}, {})
 
 
 def optimize_events(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
@@ -133,15 +185,13 @@ def optimize_events(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Data
     Partitions that no load has added to since they were last optimized are left alone. Returns the
     same report as `compact`.
     """
-
-    def by_user_and_time(rows: DataFrame, row_count: int) -> tuple[DataFrame, Sequence[str]]:
-        # A partition holds one day, so all time buckets are spent on the time of day.
-        midnight = or_zero(F.unix_seconds(utc_midnight("event_date")))
-        values = {"_user": F.col("user_id"), "_time": F.unix_seconds("event_timestamp") - midnight}
-        keyed = with_zorder_key(rows, values, row_count=row_count)
-        return keyed, ["z_key", *USER_ORDER]
-
-    return _rewrite(table, "zorder", lambda size: True, by_user_and_time, target_bytes)
+    table.recover()
+    before = after = _partition_sizes(table, "zorder")
+    due = {values: size for values, size in before.items() if not size.settled}
+    if due:
+        _rewrite(table, due, "zorder", _by_user_and_time, target_bytes)
+        after = _partition_sizes(table, "zorder")
+    return _report(table, before, after, due)
 
 
 def cluster_by(

@@ -23,6 +23,16 @@ from playtally.models.sessions import (
 from playtally.operators.merge import accumulate
 from playtally.sources.table import Partition, Table
 
+ACTIVE_USER_COLUMNS = {
+    "date": "date",
+    "country_code": "string",
+    "dau": "bigint",
+    "total_sessions": "bigint",
+    "paid_users": "bigint",
+    "avg_session_duration_seconds": "double",
+    "total_revenue_usd": "double",
+    "total_ad_revenue_usd": "double",
+}
 _ARRIVAL_MERGES = {"first_arrival": F.min, "last_arrival": F.max}
 _MERGES = SESSION_TOTAL_MERGES | _ARRIVAL_MERGES
 
@@ -86,13 +96,11 @@ def refresh_daily_active_users(
     has seen. Days that a stop between the two steps left stale are so restated by any later run.
     """
     refresh_sessions(events, through, sessions)
-    mart = Table(sessions.spark, mart_path, partition_by=["date"])
+    mart = Table(sessions.spark, mart_path, ACTIVE_USER_COLUMNS, ["date"])
     mart.recover()
     seen = max(mart.log_names(), default="")
-    unseen = [name for name in sessions.log_names() if name > seen]
-    days = {tuple(record.values()) for name in unseen for record in sessions.log_entry(name)}
-    restated = daily_active_users(describe_sessions(sessions.read_partitions(days)))
-    mart.columns = dict(restated.dtypes)
-    if unseen:
+    if unseen := [name for name in sessions.log_names() if name > seen]:
+        days = {tuple(record.values()) for name in unseen for record in sessions.log_entry(name)}
+        restated = daily_active_users(describe_sessions(sessions.read_partitions(days)))
         mart.stage(restated).log(max(unseen), []).replace_partitions(also=days)
     return mart.read()

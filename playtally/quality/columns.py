@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -40,17 +40,34 @@ def null_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
 
 
-def unaccepted_counts(rows: DataFrame, accepted: Mapping[str, Sequence]) -> DataFrame:
-    """Per column and value, how many rows `accepted_values` would return; one scan for all."""
-    offending = [
+def _unaccepted(accepted: Mapping[str, Sequence]) -> list[Column]:
+    """Each column as text where its value is not accepted, and null elsewhere."""
+    return [
         F.when(~F.col(column).isin(*values), F.col(column).cast("string")).alias(column)
         for column, values in accepted.items()
     ]
+
+
+def unaccepted_counts(rows: DataFrame, accepted: Mapping[str, Sequence]) -> DataFrame:
+    """Per column and value, how many rows `accepted_values` would return; one scan for all."""
     return (
-        rows.select(*offending)
+        rows.select(*_unaccepted(accepted))
         .dropna(how="all")
         .unpivot([], list(accepted), "column_name", "value")
         .where(F.col("value").isNotNull())
         .groupBy("column_name", "value")
         .agg(F.count("*").alias("occurrences"))
     )
+
+
+def count_violations(
+    rows: DataFrame, required: Sequence[str], accepted: Mapping[str, Sequence]
+) -> dict[tuple[str, str], int]:
+    """By column and test: the null rows and the distinct unaccepted values, all from one scan."""
+    totals = {(name, "not_null"): F.sum(f"_nulls_{name}") for name in required}
+    totals |= {(name, "accepted_values"): F.count_distinct(name) for name in accepted}
+    if not totals:
+        return {}
+    nulls = [F.count_if(F.col(name).isNull()).alias(f"_nulls_{name}") for name in required]
+    groups = rows.groupBy(*_unaccepted(accepted)).agg(F.count("*"), *nulls)
+    return {test: count or 0 for test, count in zip(totals, groups.agg(*totals.values()).first())}

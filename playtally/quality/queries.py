@@ -10,7 +10,6 @@ from playtally.models.sessions import PLAYER_SESSION_KEYS, session_facts
 from playtally.models.staging import read_staged
 from playtally.quality import consistency, delivery, rules, suite, volume
 from playtally.sources.inputs import read_input
-from playtally.sources.table import write_table
 
 log = logging.getLogger(__name__)
 
@@ -19,13 +18,12 @@ def _models(spark: SparkSession, data_dir: str) -> suite.Models:
     return build_models(read_input(spark, data_dir, "game_events"), snapshot_intermediate)
 
 
-def quality_suite(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the outcome of every declared test. `suite.suite_outcome` gives the overall one."""
+def quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outcome of every declared test; `suite.suite_outcome` gives the overall one."""
     currencies = read_input(spark, data_dir, "country_currencies")
     results = suite.run_suite(_models(spark, data_dir), currencies)
-    stored = write_table(results, "test_results", out_dir)
-    log.info("All data tests passed: %s", suite.suite_outcome(stored).passed)
-    return stored
+    log.info("All data tests passed: %s", suite.suite_outcome(results).passed)
+    return results
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,15 @@
 """Running the declared column tests and the rule tests over a set of models."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.numbers import or_zero
-from playtally.operators.frames import literal_frame, union_all
+from playtally.operators.frames import report_frame, union_all
 from playtally.quality import columns, rules
 from playtally.quality.declarations import COLUMN_TESTS, ColumnTests
 from playtally.runtime import run_concurrently
@@ -23,6 +23,17 @@ RULES_MODEL = "stage_events"
 TEST_KEY = ("model", "column_name", "test_name")
 
 
+@dataclass(frozen=True)
+class Result:
+    """The outcome of one test. Tests of the game's rules have no `column_name`."""
+
+    model: str
+    column_name: str
+    test_name: str
+    violations: int
+    passed: bool
+
+
 @dataclass(frozen=True)
 class SuiteOutcome:
     """The overall result of a run of the suite."""
@@ -67,69 +78,35 @@ def unaccepted_values(models: Models, declared: Declarations = COLUMN_TESTS) ->
     )
 
 
-def count_column_violations(models: Models, declared: Declarations = COLUMN_TESTS) -> DataFrame:
-    """One row per declared test: null rows, repeated values or unaccepted values, 0 if none."""
-    # For each kind of test: what finds its violations, and how many each finding stands for.
-    kinds = {
-        "not_null": (missing_values, F.col("null_rows")),
-        "unique": (repeated_values, F.lit(1)),
-        "accepted_values": (unaccepted_values, F.lit(1)),
-    }
-    tests = [
-        {"model": name, "column_name": column, "test_name": kind, "violations": 0}
-        for name, of_model in declared.items()
-        for kind in kinds
-        for column in getattr(of_model, kind)
-    ]
-    findings = [
-        find(models, declared).select(
-            "model", "column_name", F.lit(kind).alias("test_name"), weight.alias("violations")
-        )
-        for kind, (find, weight) in kinds.items()
-        if any(test["test_name"] == kind for test in tests)
-    ]
-    spark = next(iter(models.values())).sparkSession
-    schema = {**dict.fromkeys(TEST_KEY, "string"), "violations": "bigint"}
-    return (
-        union_all([literal_frame(spark, tests, schema), *findings])
-        .groupBy(*TEST_KEY)
-        .agg(or_zero(F.sum("violations")).alias("violations"))
-    )
+def run_column_tests(model: str, rows: DataFrame, tests: ColumnTests) -> list[Result]:
+    """Count a model's null rows, repeated values and unaccepted values."""
+    counts = columns.count_violations(rows, tests.not_null, tests.accepted_values)
+    counts |= {(name, "unique"): columns.unique(rows, name).count() for name in tests.unique}
+    return [Result(model, *test, count, count == 0) for test, count in counts.items()]
 
 
-def rule_tests(models: Models, currencies: DataFrame) -> list[partial[DataFrame]]:
-    """The tests of the game's rules, each with its inputs."""
-    events, sessions = models[RULES_MODEL], models["session_facts"]
-    return [
-        partial(rules.check_purchase_prices, events),
-        partial(rules.check_currency_country, events, currencies),
-        partial(rules.check_ad_reward_balance, events),
-        partial(rules.check_session_length, sessions),
-        partial(rules.check_first_purchase_flag, events),
-        partial(rules.check_session_before_install, sessions, events),
-    ]
-
-
-def _count_rule_violations(test: partial[DataFrame]) -> DataFrame:
-    return test().select(
-        F.lit(RULES_MODEL).alias("model"),
-        F.lit("").alias("column_name"),
-        F.lit(test.func.__name__).alias("test_name"),
-        F.count("*").alias("violations"),
-    )
+def _run_rule(rule: Callable[..., DataFrame], *inputs: DataFrame) -> list[Result]:
+    count = rule(*inputs).count()
+    return [Result(RULES_MODEL, "", rule.__name__, count, count == 0)]
 
 
 def run_suite(
     models: Models, currencies: DataFrame, declared: Declarations = COLUMN_TESTS
 ) -> DataFrame:
-    """One row per test with its `violations` and whether it `passed`. No failure stops another."""
-    # Some tests measure their input while they are planned, so they are prepared side by side.
-    counts = run_concurrently(
-        currencies.sparkSession,
-        partial(count_column_violations, models, declared),
-        *(partial(_count_rule_violations, test) for test in rule_tests(models, currencies)),
+    """Run all tests side by side, and return one `Result` for each. No failure stops another."""
+    spark = currencies.sparkSession
+    events, sessions = models[RULES_MODEL], models["session_facts"]
+    results = run_concurrently(
+        spark,
+        partial(_run_rule, rules.check_session_before_install, sessions, events),
+        partial(_run_rule, rules.check_first_purchase_flag, events),
+        partial(_run_rule, rules.check_session_length, sessions),
+        partial(_run_rule, rules.check_currency_country, events, currencies),
+        partial(_run_rule, rules.check_purchase_prices, events),
+        partial(_run_rule, rules.check_ad_reward_balance, events),
+        *(partial(run_column_tests, name, models[name], declared[name]) for name in declared),
     )
-    return union_all(counts).withColumn("passed", F.col("violations") == 0)
+    return report_frame(spark, Result, chain.from_iterable(results))
 
 
 def suite_outcome(results: DataFrame) -> SuiteOutcome:

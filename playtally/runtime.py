@@ -28,6 +28,8 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.codegen.maxFields": WRITE_SETTINGS["spark.sql.codegen.maxFields"],
+    # A build or a micro-batch generates more classes than the 100 that Spark keeps for reuse.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Split a skewed join even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site costs several JVM calls per column expression.

@@ -65,6 +65,10 @@ class FileSystem:
             entries.append(FileEntry(path, status.getLen(), status.getModificationTime()))
         return entries
 
+    def total_bytes(self, folder: str) -> int:
+        """The size of all files below a folder."""
+        return self._fs.getContentSummary(self._path(folder)).getLength()
+
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._path(path))

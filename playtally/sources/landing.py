@@ -20,6 +20,10 @@ from playtally.sources.table import Table
 
 FOLDER_COLUMNS = {**RAW_COLUMNS, "date": "date"}
 _HIDDEN = re.compile(r"(^|/)[_.]")
+_UNREADABLE = (Py4JJavaError, PySparkException)
+
+# Pairs of name and Spark SQL type.
+StoredColumns = tuple[tuple[str, str], ...]
 
 
 def landing_area(spark: SparkSession, root: str, file_format: str = "parquet") -> Table:
@@ -74,36 +78,47 @@ def list_objects(spark: SparkSession, root: str, dates: Sequence[date]) -> DataF
     return literal_frame(spark, objects, INPUT_COLUMNS["landing_objects"])
 
 
-def _stored_schema(spark: SparkSession, paths: Sequence[str]) -> str:
-    """The known columns of these files as stored; raises if the files disagree on a type."""
-    stored = dict(spark.read.option("mergeSchema", True).parquet(*paths).dtypes)
-    return ddl({name: stored[name] for name in RAW_COLUMNS if name in stored} | {"date": "date"})
+def _stored_columns(spark: SparkSession, paths: Sequence[str]) -> StoredColumns:
+    """The columns of these files as stored; raises if there are none, or types disagree."""
+    return tuple(spark.read.parquet(*paths, mergeSchema=True, recursiveFileLookup=True).dtypes)
 
 
-def _schemas_of_files(spark: SparkSession, files: Sequence[str]) -> list[tuple[str, str]]:
-    """Each file with its schema, halving the list until the files of a part agree."""
+def _columns_of_files(spark: SparkSession, files: Sequence[str]) -> dict[str, StoredColumns]:
+    """The columns to read each file with, halving the list until the files of a part agree."""
     try:
-        schema = _stored_schema(spark, files)
-    except (Py4JJavaError, PySparkException):
+        return dict.fromkeys(files, _stored_columns(spark, files)) if files else {}
+    except _UNREADABLE:
         if len(files) == 1:
             raise
-        middle = len(files) // 2
-        return _schemas_of_files(spark, files[:middle]) + _schemas_of_files(spark, files[middle:])
-    return [(file, schema) for file in files]
+    middle = len(files) // 2
+    return _columns_of_files(spark, files[:middle]) | _columns_of_files(spark, files[middle:])
 
 
-def _schemas_of_folder(area: Table, day: date) -> list[tuple[str, str]]:
-    """The folder with its schema or, if it has none or several, its data files with theirs."""
-    folder = f"{area.path}/date={day}"
-    try:
-        return [(folder, _stored_schema(area.spark, [folder]))]
-    except (Py4JJavaError, PySparkException):
-        files = [
-            f"{folder}/{entry.path}"
-            for entry in area.fs.list_files(folder)
-            if entry.size_bytes and not _HIDDEN.search(entry.path)
-        ]
-        return _schemas_of_files(area.spark, sorted(files)) if files else []
+def _data_files(area: Table, folder: str) -> list[str]:
+    return sorted(
+        f"{folder}/{entry.path}"
+        for entry in area.fs.list_files(folder)
+        if entry.size_bytes and not _HIDDEN.search(entry.path)
+    )
+
+
+def dates_by_schema(
+    spark: SparkSession, root: str, dates: Sequence[date] | None = None
+) -> dict[StoredColumns | None, list[date]]:
+    """Some or all landed dates by their folders' stored columns, from the files' footers.
+
+    Folders that hold no data, or whose files disagree on a type, come under None.
+    """
+
+    def columns_on(day: date) -> StoredColumns | None:
+        with suppress(*_UNREADABLE):
+            return _stored_columns(spark, [f"{root}/date={day}"])
+
+    wanted = [day for day in landed_dates(spark, root) if dates is None or day in dates]
+    groups = defaultdict(list)
+    for day, columns in zip(wanted, map_concurrently(spark, columns_on, wanted)):
+        groups[columns].append(day)
+    return dict(groups)
 
 
 def read_landing(spark: SparkSession, root: str, dates: Sequence[date] | None = None) -> DataFrame:
@@ -114,14 +129,18 @@ def read_landing(spark: SparkSession, root: str, dates: Sequence[date] | None =
     therefore grouped by stored schema, and each group is one scan with its own conversions.
     """
     area = landing_area(spark, root)
-    wanted = [day for day in landed_dates(spark, root) if dates is None or day in dates]
-    paths_by_schema = defaultdict(list)
-    for found in map_concurrently(spark, lambda day: _schemas_of_folder(area, day), wanted):
-        for path, schema in found:
-            paths_by_schema[schema].append(path)
-    scans = [
-        spark.read.schema(schema).option("basePath", area.path).parquet(*paths)
-        for schema, paths in paths_by_schema.items()
-    ] or [empty_frame(spark, FOLDER_COLUMNS)]
-    raw = union_all(conform(scan, FOLDER_COLUMNS) for scan in scans)
+    paths = {
+        columns: [f"{area.path}/date={day}" for day in days]
+        for columns, days in dates_by_schema(spark, root, dates).items()
+    }
+    for folder in paths.pop(None, []):
+        for file, columns in _columns_of_files(spark, _data_files(area, folder)).items():
+            paths.setdefault(columns, []).append(file)
+
+    def scan(columns: StoredColumns) -> DataFrame:
+        known = {name: sql_type for name, sql_type in columns if name in RAW_COLUMNS}
+        reader = spark.read.schema(ddl(known | {"date": "date"})).option("basePath", area.path)
+        return conform(reader.parquet(*paths[columns]), FOLDER_COLUMNS)
+
+    raw = union_all(map(scan, paths)) if paths else empty_frame(spark, FOLDER_COLUMNS)
     return raw.withColumnRenamed("date", "landing_date")

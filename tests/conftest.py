@@ -6,7 +6,7 @@ from contextlib import ExitStack, contextmanager
 
 import pytest
 
-from playtally.operators.skew import MIN_SLICE_ROWS_SETTING
+from playtally.operators.skew import HOT_GROUP_ROWS_SETTING
 from playtally.runtime import get_session, session_settings
 from playtally.sources.filesystem import FileSystem
 from tests.helpers import write_data_dir
@@ -74,7 +74,7 @@ def settings(spark):
 @pytest.fixture
 def split_small_groups(settings):
     """Treat groups of a few rows as hot, so that small inputs take the paths made for skew."""
-    settings({MIN_SLICE_ROWS_SETTING: "2"})
+    settings({HOT_GROUP_ROWS_SETTING: "2"})
 
 
 @pytest.fixture

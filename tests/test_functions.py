@@ -28,6 +28,7 @@ def any_zone(request, settings):
 def test_only_real_times_of_the_exact_shape_are_parsed(spark, any_zone):
     # The first falls into an hour that daylight saving skips in Los Angeles.
     readable = ["2026-03-08T02:30:00Z", "2024-02-29T23:59:59Z"]
+    # Malformed on purpose.
     unreadable = [
         "2026-02-29T00:00:00Z",
         "2026-03-14T24:00:00Z",

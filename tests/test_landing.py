@@ -64,7 +64,7 @@ def drifting_root(tmp_path):
             "undeclared": ["x"],
         },
         f"date={day(2)}/c.parquet": {"event_timestamp": [datetime(2026, 1, 7)], "score": [7]},
-        f"date={day(2)}/d.parquet": {"score": [8.0]},
+        f"date={day(2)}/nested/d.parquet": {"score": [8.0]},
         "date=2026-02-30/e.parquet": {},
     }
     for name, columns in files.items():

@@ -1,7 +1,9 @@
 """Compacting and clustering keep every row, and the reports agree with the files on disk."""
 
+import shutil
 from collections import Counter
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from playtally.plans import layout, layout_reports
 from playtally.schema import EVENT_COLUMNS
 from playtally.sources.inputs import read_input
 from playtally.sources.landing import landing_area
-from playtally.sources.table import event_table
+from playtally.sources.table import Change, event_table
 from tests.helpers import assert_same_rows, at, data_files, day, event, frame, records, tuples
 
 SMALL_TARGET = 64 * 1024
@@ -66,6 +68,36 @@ def test_compaction_rewrites_only_scattered_folders_and_only_once(spark, odd_dir
     assert data_files(area.path) == files
 
 
+def test_a_stopped_compaction_keeps_the_stored_schema_of_each_folder(spark, tmp_path, stopping):
+    own_types = {"score": [2**60 + 1], "undeclared": ["kept"]}
+    folders = [[own_types] * 2, [{"score": [1.5]}] * 2, [own_types, {"score": [1.5]}]]
+    for number, files in enumerate(folders):
+        folder = tmp_path / f"events/date={day(number)}"
+        folder.mkdir(parents=True)
+        for name, columns in enumerate(files):
+            pq.write_table(pa.table(columns), folder / f"{name}.parquet")
+
+    with stopping(3):
+        layout.compact_landing(spark, f"{tmp_path}/events")
+    layout.compact_landing(spark, f"{tmp_path}/events")
+    stored = [pq.ParquetFile(file).read().to_pydict() for file in data_files(tmp_path / "events")]
+    merged = [{"score": [2**60 + 1] * 2, "undeclared": ["kept"] * 2}, {"score": [1.5] * 2}]
+    assert stored == merged + folders[2]
+
+
+def test_a_file_that_arrives_during_a_rewrite_is_not_swept_away(events, monkeypatch):
+    expect_rows, file = Change.expect_rows, data_files(events.path)[0]
+
+    def arrive_then_check(change, expected):
+        shutil.copy(file, file.with_name("late.parquet"))
+        return expect_rows(change, expected)
+
+    monkeypatch.setattr(Change, "expect_rows", arrive_then_check)
+    with pytest.raises(layout.ConcurrentChange):
+        layout.optimize_events(events)
+    assert events.read().count() == 90 + pq.read_metadata(file).num_rows
+
+
 def test_optimizing_resumes_with_the_wave_that_was_stopped(events, stopping, monkeypatch):
     monkeypatch.setattr(layout, "FILES_PER_WAVE", 0)
     rows = events.read().toArrow()

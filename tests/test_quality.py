@@ -43,9 +43,8 @@ def test_clean_events_pass_all_44_tests(spark, currencies):
 def test_column_tests_can_be_declared_for_any_table(spark):
     values = ["a", "a", "a", "A", "A", "", None, None]
     rows = frame(spark, [{"code": value} for value in values], {"code": "string"})
-    declared = {"codes": ColumnTests(["code"], ["code"], {"code": ["a"]})}
-    counts = suite.count_column_violations({"codes": rows}, declared)
-    assert dict(tuples(counts, "test_name", "violations")) == {
+    results = suite.run_column_tests("t", rows, ColumnTests(["code"], ["code"], {"code": ["a"]}))
+    assert {result.test_name: result.violations for result in results} == {
         "not_null": 2,
         "unique": 2,
         "accepted_values": 2,

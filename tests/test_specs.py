@@ -6,7 +6,7 @@ import pytest
 
 from playtally.catalog import QUERIES
 from playtally.operators.joins import MAX_BROADCAST_SETTING
-from playtally.operators.skew import MIN_SLICE_ROWS_SETTING
+from playtally.operators.skew import HOT_GROUP_ROWS_SETTING
 from playtally.runtime import session_settings
 from playtally.specs import spec_files, spec_sql
 from tests.helpers import assert_same_rows, run_sql
@@ -16,7 +16,7 @@ DATA_SETS = {
     "empty_dir": {},
     # As on a cluster, hot groups are split and nothing fits a broadcast. Nor is the zone UTC.
     "odd_dir": {
-        MIN_SLICE_ROWS_SETTING: "2",
+        HOT_GROUP_ROWS_SETTING: "2",
         MAX_BROADCAST_SETTING: "-1",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.session.timeZone": "Asia/Kathmandu",

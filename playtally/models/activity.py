@@ -11,33 +11,15 @@ from playtally.functions.numbers import money, rounded_ratio, total_usd
 def daily_active_users(sessions: DataFrame, by: Sequence[str] = ("country_code",)) -> DataFrame:
     """Users, sessions, payers, mean duration and revenue per session day and `by`.
 
-    Three distinct counts would make Spark copy each session four times. Two grouping sets, one
-    per user and one per session id, need two copies and leave only plain counts to do.
+    Spark counts distinct ids by first shuffling on the ids themselves, so neither a large country
+    nor a busy user gathers in one task.
     """
-    day = ["event_date", *by]
-    parts = sessions.groupingSets(
-        [[*day, "user_id"], [*day, "session_id"]], *day, "user_id", "session_id"
-    ).agg(
-        (F.grouping("session_id") == 1).alias("is_user"),
-        F.count("*").alias("sessions"),
-        F.bool_or("had_purchase").alias("paid"),
-        F.sum("session_duration_seconds").alias("seconds"),
-        F.sum(money("session_revenue_usd")).alias("purchase_revenue"),
-        F.sum(money("ad_revenue_usd")).alias("ad_revenue"),
-    )
-    is_user = F.col("is_user")
-    return parts.groupBy(F.col("event_date").alias("date"), *by).agg(
-        F.count_if(is_user).alias("dau"),
-        F.count_if(~is_user).alias("total_sessions"),
-        F.count_if(is_user & F.col("paid")).alias("paid_users"),
-        rounded_ratio(F.sum("seconds"), F.sum("sessions"), 2).alias("avg_session_duration_seconds"),
-        total_usd(F.when(is_user, F.col("purchase_revenue"))).alias("total_revenue_usd"),
-        total_usd(F.when(is_user, F.col("ad_revenue"))).alias("total_ad_revenue_usd"),
-    )
-
-
-def active_user_counts(sessions: DataFrame, by: Sequence[str] = ("country_code",)) -> DataFrame:
-    """Only the `dau` of `daily_active_users`, for readers that need nothing else."""
+    seconds = F.sum("session_duration_seconds")
     return sessions.groupBy(F.col("event_date").alias("date"), *by).agg(
-        F.count_distinct("user_id").alias("dau")
+        F.count_distinct("user_id").alias("dau"),
+        F.count_distinct("session_id").alias("total_sessions"),
+        F.count_distinct(F.when(F.col("had_purchase"), F.col("user_id"))).alias("paid_users"),
+        rounded_ratio(seconds, F.count("*"), 2).alias("avg_session_duration_seconds"),
+        total_usd(money("session_revenue_usd")).alias("total_revenue_usd"),
+        total_usd(money("ad_revenue_usd")).alias("total_ad_revenue_usd"),
     )

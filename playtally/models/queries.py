@@ -61,7 +61,7 @@ def cohort_retention(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def daily_revenue(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish revenue per day, per payer and per active user."""
     events = read_staged(spark, data_dir)
-    audience = activity.active_user_counts(sessions.session_facts(events))
+    audience = activity.daily_active_users(sessions.session_facts(events))
     return write_table(revenue.daily_revenue(events, audience), "daily_revenue", out_dir)
 
 

@@ -148,8 +148,7 @@ class OrderedGroups:
         within = rows.withColumns(
             {name: each.within(own_slice) for name, each in calculations.items()}
         )
-        # A large group has one slice more than it has cuts, so the broadcast is bounded by the
-        # number of shuffle partitions.
+        # One row per slice of a large group, so `skew.MOST_SLICES` bounds the broadcast.
         return (
             join_null_safe(within, F.broadcast(across), [*self.keys, _SLICE], "left")
             .withColumns(

@@ -19,6 +19,8 @@ DEFAULT_HOT_GROUP_ROWS = 200_000
 # A group just above that size is cut into at most this many slices.
 SLICES_OF_LEAST_HOT_GROUP = 8
 SLICES_PER_PARTITION = 4
+# Bounds the cuts that are put into a plan, and the summaries of slices that are broadcast.
+MOST_SLICES = 65_536
 SAMPLES_PER_SLICE = 16
 
 
@@ -32,7 +34,8 @@ class LargeGroups:
 
 def max_slices(spark: SparkSession) -> int:
     """Into how many pieces the rows of one operation are split at most."""
-    return SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(SLICES_PER_PARTITION * partitions, MOST_SLICES)
 
 
 def find_large_groups(
@@ -40,8 +43,8 @@ def find_large_groups(
 ) -> LargeGroups | None:
     """The groups that hold more than a task's share of the rows; None if there are none.
 
-    The sample's size follows from the number of shuffle partitions, not from the data. So does
-    the number of cuts and of large groups, which are all that is collected.
+    The sample's size follows from `max_slices`, not from the data. So does the number of cuts and
+    of large groups, which are all that is collected.
     """
     spark = rows.sparkSession
     total = rows.count()

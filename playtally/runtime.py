@@ -85,7 +85,10 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the block. Their lineage stays, so lost partitions are computed again."""
-    rows.persist()
+    # Lets Spark merge small partitions, so that repeated passes do not each run idle tasks.
+    merge_small = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with session_settings(rows.sparkSession, merge_small):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -19,6 +19,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playtally.functions.arrays import array_literal
 from playtally.operators.frames import empty_frame
 from playtally.runtime import WRITE_SETTINGS, session_settings, work_folder
 from playtally.schema import EVENT_COLUMNS, EVENT_PARTITIONS, ddl
@@ -137,7 +138,7 @@ class Table:
             "\x00".join("" if value is None else str(value) for value in values)
             for values in partitions
         ]
-        return F.concat_ws("\x00", *spelt).isin(wanted)
+        return F.array_contains(array_literal(wanted, "string"), F.concat_ws("\x00", *spelt))
 
     def read_log(self, columns: Mapping[str, str]) -> DataFrame:
         """The records of all log entries that were published together with changes."""

@@ -1,7 +1,9 @@
 """The commands, run in turn on one data folder as an operator would."""
 
 import json
+import re
 import shutil
+from pathlib import Path
 
 import pytest
 
@@ -35,6 +37,11 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert listed.keys() == QUERIES.keys()
 
 
+def test_every_query_is_documented():
+    guide = (Path(__file__).parents[1] / "docs/queries.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"`(\w+)`", guide)) >= QUERIES.keys()
+
+
 def test_a_day_that_has_not_landed_changes_nothing(run, folder):
     before = sorted(folder.rglob("*"))
     assert run("daily", "--run-date", day(30)) == cli.NOT_LANDED_YET

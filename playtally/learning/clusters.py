@@ -1,6 +1,6 @@
 """Player segments found by k-means on how much, and how, each user plays."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +38,22 @@ def _standardised(means: list[float], scales: list[float]) -> list[Column]:
     return [(F.log1p(name) - mean) * scale for name, mean, scale in zip(BEHAVIOUR, means, scales)]
 
 
+def _best_centres(points: DataFrame, clusters: int) -> list[list[float]]:
+    """Of several k-means runs, the centres of the tightest one that leaves no cluster empty."""
+    if points.count() <= clusters:
+        return [row.features.tolist() for row in points.collect()]
+
+    def attempt(seed: int) -> tuple[int, float, list[list[float]]]:
+        settings = {"k": clusters, "weightCol": "count", "maxIter": 100, "tol": 0.01}
+        model = KMeans(initMode=STARTS[seed], seed=seed, **settings).fit(points)
+        filled = sum(size > 0 for size in model.summary.clusterSizes)
+        centres = [centre.tolist() for centre in model.clusterCenters()]
+        return filled, -model.summary.trainingCost, centres
+
+    *_, centres = max(map_concurrently(points.sparkSession, attempt, range(len(STARTS))))
+    return centres
+
+
 def fit_clusters(behaviour: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
     """The model as a table: per cluster its centre and the scaling, from least to most active.
 
@@ -54,21 +70,9 @@ def fit_clusters(behaviour: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
     scales = [1 / deviation if deviation > 1e-12 else 0.0 for deviation in deviations]
     point = feature_vector(_standardised(means, scales)).alias("features")
     points = snapshot(behaviour.groupBy(*BEHAVIOUR).count().select(point, "count"), "points")
-
-    def fit(seed: int) -> KMeansModel:
-        settings = {"k": clusters, "weightCol": "count", "maxIter": 100, "tol": 0.01}
-        return KMeans(initMode=STARTS[seed], seed=seed, **settings).fit(points)
-
-    def merit(seed: int) -> tuple[int, float, list[list[float]]]:
-        model = fit(seed)
-        filled = sum(size > 0 for size in model.summary.clusterSizes)
-        centres = [centre.tolist() for centre in model.clusterCenters()]
-        return filled, -model.summary.trainingCost, sorted(centres, key=sum)
-
-    *_, centres = max(map_concurrently(spark, merit, range(len(STARTS))))
     rows = [
         {"cluster_id": number, "centre": centre, "means": means, "scales": scales}
-        for number, centre in enumerate(centres)
+        for number, centre in enumerate(sorted(_best_centres(points, clusters), key=sum))
     ]
     return literal_frame(spark, rows, MODEL_COLUMNS)
 

@@ -3,7 +3,7 @@
 Its columns are SQL text, so that the DataFrame and the catalog view share one definition.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,13 +19,16 @@ _DERIVED = {
         f"if(string(install_date) RLIKE r'{DATE_PATTERN}', try_cast(install_date AS date), NULL)"
     ),
 }
-_COLUMNS = [f"{_DERIVED[name]} AS {name}" if name in _DERIVED else name for name in EVENT_COLUMNS]
 
 # The load keeps null ids out of the event table. Not testing them again spares most readers the
 # table's three widest columns.
 _REQUIRED_AFTER_LOAD = ("event_timestamp",)
 
 
+def _columns(derived: Collection[str]) -> list[str]:
+    return [f"{_DERIVED[name]} AS {name}" if name in derived else name for name in EVENT_COLUMNS]
+
+
 def _all_present(columns: Sequence[str]) -> str:
     return " AND ".join(f"{name} IS NOT NULL" for name in columns)
 
@@ -35,7 +38,7 @@ def stage_events(events: DataFrame, required: Sequence[str] = IDENTITY_COLUMNS)
 
     `event_date` is the UTC day of the event's time, and `install_date` becomes a date.
     """
-    return events.where(_all_present(required)).selectExpr(*_COLUMNS)
+    return events.where(_all_present(required)).selectExpr(*_columns(_DERIVED))
 
 
 def stage_loaded_events(events: DataFrame) -> DataFrame:
@@ -44,9 +47,15 @@ def stage_loaded_events(events: DataFrame) -> DataFrame:
 
 
 def staging_query(event_table: str) -> str:
-    """`stage_loaded_events` as a query of the named catalog table."""
-    wanted = _all_present(_REQUIRED_AFTER_LOAD)
-    return f"SELECT {', '.join(_COLUMNS)} FROM {event_table} WHERE {wanted}"
+    """`stage_loaded_events` as a query of the named catalog table, for a view.
+
+    Rows that have a stored `event_date` keep it, so that a filter on the day prunes partitions.
+    """
+    rows = f"FROM {event_table} WHERE {_all_present(_REQUIRED_AFTER_LOAD)}"
+    return (
+        f"SELECT {', '.join(_columns(['install_date']))} {rows} AND event_date IS NOT NULL"
+        f" UNION ALL SELECT {', '.join(_columns(_DERIVED))} {rows} AND event_date IS NULL"
+    )
 
 
 def read_staged(spark: SparkSession, data_dir: str) -> DataFrame:

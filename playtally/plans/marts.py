@@ -24,9 +24,10 @@ def build_marts(events: Table | str, warehouse: Warehouse) -> dict[str, DataFram
     source = events if isinstance(events, str) else warehouse.register("game_events", events)
 
     def publish(model: Model, rows: DataFrame) -> DataFrame:
-        if model.layer == STAGING:
-            return warehouse.publish_view(model.name, staging_query(source))
-        return warehouse.publish_table(model.name, rows)
+        if model.layer != STAGING:
+            return warehouse.publish_table(model.name, rows)
+        warehouse.publish_view(model.name, staging_query(source))
+        return rows
 
     return build_models(warehouse.spark.table(source), publish)
 

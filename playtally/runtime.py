@@ -123,7 +123,8 @@ def snapshot(rows: DataFrame, purpose: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = work_folder(spark, purpose)
-    rows.write.parquet(path)
+    with session_settings(spark, WRITE_SETTINGS):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

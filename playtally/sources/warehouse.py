@@ -49,10 +49,9 @@ class Warehouse:
             self.spark.catalog.recoverPartitions(full_name)
         return full_name
 
-    def publish_view(self, name: str, query: str) -> DataFrame:
-        """Create or replace a view, and read it."""
+    def publish_view(self, name: str, query: str) -> None:
+        """Create or replace a view."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.namespace}.{name} AS {query}")
-        return self.spark.table(f"{self.namespace}.{name}")
 
     def publish_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table, and read it. The earlier one stays readable while the new is written."""

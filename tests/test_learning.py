@@ -84,6 +84,20 @@ def test_clusters_are_about_as_tight_as_the_best_of_many_tries(spark, data_dir):
         assert cost <= 1.2 * rival_cost
 
 
+@pytest.mark.parametrize("kinds", [1, 4])
+def test_few_kinds_of_player_get_a_cluster_each(spark, kinds):
+    events = [
+        event(user=f"{kind}{twin}", session=f"s{number}")
+        for kind in range(kinds)
+        for twin in "ab"
+        for number in range(kind + 1)
+    ]
+    behaviour = clusters.player_behaviour(staged(spark, events))
+    assigned = clusters.assign_clusters(behaviour, clusters.fit_clusters(behaviour))
+    expected = [(f"{kind}{twin}", kind) for kind in range(kinds) for twin in "ab"]
+    assert tuples(assigned, "user_id", "cluster_id") == expected
+
+
 def test_difficulties_equal_a_direct_ridge_regression(spark, data_dir):
     plays = run_sql(
         "SELECT level_number, user_id, attempt_number FROM game_events"

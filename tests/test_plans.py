@@ -6,12 +6,13 @@ import pytest
 
 from playtally.catalog import QUERIES
 from playtally.models.graph import build_models
-from playtally.models.staging import stage_loaded_events
+from playtally.models.staging import stage_loaded_events, staging_query
 from playtally.operators.dedup import dedup_first
 from playtally.operators.merge import rows_not_stored
 from playtally.plans.refresh import arrived_between
 from playtally.plans.sandbox import Sandbox
-from tests.helpers import day, event, plan_of, staged
+from playtally.sources.warehouse import Warehouse
+from tests.helpers import assert_same_rows, day, event, plan_of, staged
 
 SLOW_PATHS = "CartesianProduct|NestedLoopJoin|EvalPython|InPandas"
 
@@ -60,6 +61,14 @@ def test_a_mart_of_one_event_type_reads_only_its_partitions_and_columns(table):
     assert [len(columns) for columns in columns_read(plan)] == [8]
 
 
+def test_a_day_of_the_staging_view_is_read_from_its_partitions(spark, table, tmp_path):
+    name = Warehouse(spark, "planned", str(tmp_path)).create().register("game_events", table)
+    one_day = f"event_date = DATE '{day(1)}'"
+    viewed = spark.sql(staging_query(name)).where(one_day)
+    assert re.search(f"PartitionFilters: .*{day(1)}", plan_of(viewed))
+    assert_same_rows(viewed, stage_loaded_events(table.read()).where(one_day))
+
+
 def test_listed_partitions_are_chosen_by_folder_name(table):
     plan = plan_of(table.read_partitions([(day(0), "ad_watched"), (None, "ad_watched")]))
     assert "PartitionFilters" in plan and nodes(plan, "Filter") == 0

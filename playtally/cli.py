@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playtally import catalog
 from playtally.learning import clusters, forecasts
 from playtally.models.staging import stage_loaded_events
-from playtally.plans import daily, ingest, layout, layout_reports, marts, refresh, validation
+from playtally.plans import daily, ingest, layout, layout_reports, marts, quarantine, refresh
 from playtally.quality import suite
 from playtally.runtime import get_session
 from playtally.sources import landing
@@ -45,6 +45,7 @@ class Run:
         self.options = options
         self.landing_root = options.landing or self.path("events")
         self.events = event_table(spark, input_path(options.data_dir, "game_events"))
+        self.quarantine = quarantine.quarantine_table(spark, self.path("quarantine"))
         self.warehouse = Warehouse(spark, options.namespace, self.path("warehouse"))
 
     def path(self, name: str) -> str:
@@ -159,12 +160,13 @@ def _test(run: Run) -> int:
     return 0 if suite.suite_outcome(results).passed else TESTS_FAILED
 
 
-@_command("refresh", RUN_DATE)
+@_command("refresh", _option("--out-dir", "the tables' folder (default: DATA_DIR/incremental)"))
 def _refresh(run: Run) -> None:
-    """Update sessions and daily active users from the events that arrived by the run date."""
-    sessions = refresh.refreshed_sessions(run.spark, run.path("incremental/sessions"))
-    mart = run.path("incremental/daily_active_users")
-    refresh.refresh_daily_active_users(run.staged_events(), run.options.run_date, sessions, mart)
+    """Update sessions and daily active users from the events loaded since the last refresh."""
+    folder = run.options.out_dir or run.path("incremental")
+    sessions = refresh.refreshed_sessions(run.spark, f"{folder}/sessions")
+    refresh.refresh_from_loads(run.events, sessions)
+    refresh.restate_daily_active_users(sessions, f"{folder}/daily_active_users")
 
 
 @_command(
@@ -187,10 +189,16 @@ def _export_json(run: Run) -> None:
 @_command("quarantine", ONE_OR_ALL_DATES)
 def _quarantine(run: Run) -> None:
     """Keep the landed rows that fail validation, and count them by reason."""
-    rejects = validation.quarantine_rejects(run.landed(), run.path("quarantine"))
+    rejects = quarantine.quarantine_rejects(run.landed(), run.quarantine)
     run.show(rejects.groupBy("reasons").count().orderBy("count", ascending=False))
 
 
+@_command("replay")
+def _replay(run: Run) -> None:
+    """Load the quarantined rows whose faults can be mended without guessing."""
+    _print_reports(quarantine.replay(run.quarantine, run.events))
+
+
 @_command("layout")
 def _layout(run: Run) -> None:
     """List the event table's partitions, those with the most small files first."""

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.operators.dedup import dedup_any
@@ -114,7 +114,7 @@ def catch_up(
     pass over the stored ids. A stop loses at most the work of one such load.
     """
     table.recover()
-    loaded = {day for (day,) in load_history(table).select("landing_date").distinct().collect()}
+    loaded = loaded_dates(table)
     waiting = [day for day in landed_dates(table.spark, landing_root) if day not in loaded]
     reports = []
     for start in range(0, len(waiting), dates_per_load):
@@ -153,7 +153,12 @@ def load_history(table: Table) -> DataFrame:
     return table.read_log(report_columns(LoadReport))
 
 
-def mark_inserted(table: Table, reports: Sequence[LoadReport]) -> DataFrame:
+def loaded_dates(table: Table) -> set[date]:
+    """The landing dates that have a report."""
+    return {day for (day,) in load_history(table).select("landing_date").distinct().collect()}
+
+
+def mark_inserted(table: Table, reports: Sequence[LoadReport | Row]) -> DataFrame:
     """The table's rows, with `inserted` true for those that the reported loads added."""
     load_id = F.substring_index("_metadata.file_name", "-", 3)
     return table.read().withColumn("inserted", load_id.isin([each.load_id for each in reports]))

@@ -3,7 +3,7 @@
 Each run copies what it needs into a new work folder, so the data folder is only read.
 """
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +17,18 @@ from playtally.operators.calendar import latest_day
 from playtally.operators.frames import report_frame, union_all
 from playtally.operators.joins import join_null_safe
 from playtally.operators.zorder import with_zorder_key
-from playtally.plans import daily, ingest, layout, layout_reports, marts, refresh, validation
+from playtally.plans import (
+    daily,
+    ingest,
+    layout,
+    layout_reports,
+    marts,
+    quarantine,
+    refresh,
+    validation,
+)
 from playtally.plans.sandbox import EVENT_SUMMARY, Sandbox
-from playtally.runtime import snapshot, work_folder
+from playtally.runtime import run_concurrently, snapshot, work_folder
 from playtally.schema import EVENT_COLUMNS
 from playtally.sources.inputs import input_path, read_input
 from playtally.sources.landing import export_json, landing_area
@@ -62,11 +71,25 @@ def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the landing rows that fail validation, and list them with their reasons."""
     box = Sandbox(spark, data_dir)
-    rejects = validation.quarantine_rejects(box.input("landing_events"), f"{box.folder}/quarantine")
+    rejects = quarantine.quarantine_rejects(box.input("landing_events"), box.quarantine)
     identity = ("event_id", "user_id", "session_id", "event_type", "event_timestamp")
     return rejects.select("landing_date", *identity, "reasons")
 
 
+def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the valid landing rows, then replay the others, and list the events that this saved."""
+    box = Sandbox(spark, data_dir)
+    landing = box.input("landing_events")
+    run_concurrently(
+        spark,
+        lambda: ingest.backfill(box.table, landing),
+        lambda: quarantine.quarantine_rejects(landing, box.quarantine),
+    )
+    reports = quarantine.replay(box.quarantine, box.table)
+    saved = ingest.mark_inserted(box.table, reports).where("inserted")
+    return saved.select("event_id", "event_type", "event_timestamp", "session_id", "user_id")
+
+
 def ingest_daily_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the newest folder into a copy of the event table, and list it with new rows marked."""
     box = Sandbox(spark, data_dir)
@@ -166,9 +189,9 @@ def refresh_sessions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     last_day = latest_day(events, utc_date("ingestion_timestamp"))
     path = f"{work_folder(spark, 'refresh')}/sessions"
     sessions = refresh.refreshed_sessions(spark, path, PLAYER_SESSION_KEYS)
-    refresh.refresh_sessions(events, last_day - timedelta(days=1), sessions)
-    refresh.refresh_sessions(events, last_day, sessions)
-    return refresh.session_changes(sessions, last_day).select(
+    refresh.refresh_from_arrivals(events, last_day - timedelta(days=1), sessions)
+    refresh.refresh_from_arrivals(events, last_day, sessions)
+    return refresh.session_changes(sessions).select(
         *PLAYER_SESSION_KEYS,
         "event_date",
         "session_start_time",
@@ -184,12 +207,16 @@ def refresh_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     events = read_staged(spark, data_dir)
     last_day = latest_day(events, utc_date("ingestion_timestamp"))
     folder = work_folder(spark, "refresh")
-    tables = refresh.refreshed_sessions(spark, f"{folder}/sessions"), f"{folder}/daily_active_users"
+    sessions = refresh.refreshed_sessions(spark, f"{folder}/sessions")
+
+    def mart_as_of(day: date) -> DataFrame:
+        refresh.refresh_from_arrivals(events, day, sessions)
+        return refresh.restate_daily_active_users(sessions, f"{folder}/daily_active_users")
+
     keys = ["date", "country_code"]
-    before = refresh.refresh_daily_active_users(events, last_day - timedelta(days=1), *tables)
+    before = mart_as_of(last_day - timedelta(days=1))
     before = snapshot(before.select(*keys, F.col("dau").alias("dau_before")), "dau-before")
-    after = refresh.refresh_daily_active_users(events, last_day, *tables)
-    return join_null_safe(after, before, keys, "left").select(
+    return join_null_safe(mart_as_of(last_day), before, keys, "left").select(
         *keys, "dau", "total_sessions", "paid_users", "dau_before"
     )
 

@@ -1,8 +1,8 @@
-"""Keeping sessions and the active-user mart current from new arrivals alone.
+"""Keeping sessions and the active-user mart current from new events alone.
 
 Session totals can be added up, so old events are never aggregated again, however late a new one
-is. Events count as new by the UTC day of their `ingestion_timestamp`: refresh a day only once all
-that arrived on it is loaded.
+is. What is new can be told by the loads of the event table or by the day of arrival; a session
+table keeps to one of the two ways.
 """
 
 from collections.abc import Sequence
@@ -20,8 +20,10 @@ from playtally.models.sessions import (
     session_total_columns,
     session_totals,
 )
+from playtally.models.staging import stage_loaded_events
 from playtally.operators.merge import accumulate
-from playtally.sources.table import Partition, Table
+from playtally.plans.ingest import load_history, mark_inserted
+from playtally.sources.table import Table
 
 ACTIVE_USER_COLUMNS = {
     "date": "date",
@@ -33,16 +35,53 @@ ACTIVE_USER_COLUMNS = {
     "total_revenue_usd": "double",
     "total_ad_revenue_usd": "double",
 }
-_ARRIVAL_MERGES = {"first_arrival": F.min, "last_arrival": F.max}
-_MERGES = SESSION_TOTAL_MERGES | _ARRIVAL_MERGES
+# Batches are numbered from 1, and named so that later ones sort after earlier ones.
+_BATCH_MERGES = {"first_batch": F.min, "last_batch": F.max}
+_MERGES = SESSION_TOTAL_MERGES | _BATCH_MERGES
+
+
+class RebuildNeeded(RuntimeError):
+    """The new events can no longer be told from the old ones; refresh into a new folder."""
 
 
 def refreshed_sessions(spark: SparkSession, path: str, keys: Sequence[str] = SESSION_KEYS) -> Table:
-    """Session totals by the day of their start, with the first and last refresh that fed each."""
-    columns = session_total_columns(keys) | dict.fromkeys(_ARRIVAL_MERGES, "date")
+    """Session totals by the day of their start, with the first and last batch that fed each."""
+    columns = session_total_columns(keys) | dict.fromkeys(_BATCH_MERGES, "int")
     return Table(spark, path, columns, ["event_date"])
 
 
+def _last_batch(table: Table) -> str:
+    """The name of the latest batch that the table has taken in; empty if there is none."""
+    table.recover()
+    return max(table.log_names(), default="")
+
+
+def _add_batch(sessions: Table, events: DataFrame, name: str) -> None:
+    """Rewrite only the days that gain, lose or alter a session."""
+    keys = [column for column in sessions.columns if column not in _MERGES]
+    number = F.lit(len(sessions.log_names()) + 1)
+    totals = session_totals(events, keys).withColumns(dict.fromkeys(_BATCH_MERGES, number))
+    accumulate(sessions, totals, keys, _MERGES, name)
+
+
+def refresh_from_loads(events: Table, sessions: Table) -> None:
+    """Add what the event table's loads inserted since the last refresh, reading only their files.
+
+    Run it before `optimize`, which merges those files with older ones.
+    """
+    last = _last_batch(sessions)
+    loads = load_history(events).groupBy("load_id").agg(F.sum("rows_added").alias("rows")).collect()
+    if last and last not in {load.load_id for load in loads}:
+        raise RebuildNeeded(f"{events.path} has been replaced since the last refresh.")
+    new_loads = [load for load in loads if load.load_id > last]
+    if not new_loads:
+        return
+    new = mark_inserted(events, new_loads).where("inserted") if last else events.read()
+    if last and new.count() != sum(load.rows for load in new_loads):
+        raise RebuildNeeded(f"{events.path} was optimized before its new events were refreshed.")
+    _add_batch(sessions, stage_loaded_events(new), max(load.load_id for load in new_loads))
+
+
 def arrived_between(after: date | None, through: date) -> Column:
     """Whether an event arrived after one UTC day and by the end of another.
 
@@ -59,46 +98,37 @@ def arrived_between(after: date | None, through: date) -> Column:
     return (arrival >= end_of(after)) & (arrival < end_of(through))
 
 
-def refresh_sessions(events: DataFrame, through: date, sessions: Table) -> list[Partition]:
-    """Add the staged events that arrived since the last refresh and by the day `through`.
+def refresh_from_arrivals(events: DataFrame, through: date, sessions: Table) -> None:
+    """Add the staged events that arrived since the last refresh and by the UTC day `through`.
 
-    Only the days that gain, lose or alter a session are rewritten, and they are returned. A
-    refresh that has been applied already changes nothing.
+    This suits any event table, once it holds all that arrived on that day. A refresh that has been
+    applied already changes nothing.
     """
-    sessions.recover()
-    applied = [date.fromisoformat(name) for name in sessions.log_names()]
-    last = max(applied, default=None)
-    if last and through < last and through not in applied:
-        raise ValueError(f"{sessions.path} already holds the arrivals up to {last}.")
-    keys = [name for name in sessions.columns if name not in _MERGES]
-    totals = session_totals(events.where(arrived_between(last, through)), keys).withColumns(
-        dict.fromkeys(_ARRIVAL_MERGES, F.lit(through))
-    )
-    return accumulate(sessions, totals, keys, _MERGES, batch=through.isoformat())
+    last = _last_batch(sessions)
+    after = date.fromisoformat(last) if last else None
+    if after is None or through > after:
+        _add_batch(sessions, events.where(arrived_between(after, through)), through.isoformat())
 
 
-def session_changes(sessions: Table, through: date) -> DataFrame:
-    """The stored sessions, with what the latest refresh, that of `through`, did to each."""
+def session_changes(sessions: Table) -> DataFrame:
+    """The stored sessions, with what the latest refresh did to each."""
+    latest = len(sessions.log_names())
     kind = (
-        F.when(F.col("first_arrival") == through, "inserted")
-        .when(F.col("last_arrival") == through, "updated")
+        F.when(F.col("first_batch") == latest, "inserted")
+        .when(F.col("last_batch") == latest, "updated")
         .otherwise("unchanged")
     )
     return describe_sessions(sessions.read()).withColumn("change_kind", kind)
 
 
-def refresh_daily_active_users(
-    events: DataFrame, through: date, sessions: Table, mart_path: str
-) -> DataFrame:
-    """Refresh the sessions, restate the mart's days that this touched, and return the mart.
+def restate_daily_active_users(sessions: Table, mart_path: str) -> DataFrame:
+    """Restate the mart's days whose sessions have changed since it was written, and return it.
 
-    The session table remembers which days each refresh touched, and the mart which refreshes it
-    has seen. Days that a stop between the two steps left stale are so restated by any later run.
+    The session table remembers which days each batch touched, and the mart which batches it has
+    seen. So days that a stop between the two steps left stale are restated by any later run.
     """
-    refresh_sessions(events, through, sessions)
     mart = Table(sessions.spark, mart_path, ACTIVE_USER_COLUMNS, ["date"])
-    mart.recover()
-    seen = max(mart.log_names(), default="")
+    seen = _last_batch(mart)
     if unseen := [name for name in sessions.log_names() if name > seen]:
         days = {tuple(record.values()) for name in unseen for record in sessions.log_entry(name)}
         restated = daily_active_users(describe_sessions(sessions.read_partitions(days)))

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally.operators.calendar import latest_day
+from playtally.plans.quarantine import quarantine_table
 from playtally.runtime import run_concurrently, work_folder
 from playtally.sources.inputs import read_input
 from playtally.sources.landing import publish_dates
@@ -27,7 +28,7 @@ EVENT_SUMMARY = (
 
 
 class Sandbox:
-    """A landing area, an event table and a warehouse in a new work folder."""
+    """A landing area, an event table, a quarantine and a warehouse in a new work folder."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
@@ -35,6 +36,7 @@ class Sandbox:
         self.folder = work_folder(spark, "sandbox")
         self.landing_root = f"{self.folder}/events"
         self.table = event_table(spark, f"{self.folder}/game_events")
+        self.quarantine = quarantine_table(spark, f"{self.folder}/quarantine")
 
     def input(self, name: str) -> DataFrame:
         """A table of the data folder."""

@@ -12,11 +12,9 @@ from playtally.functions.events import is_type
 from playtally.functions.numbers import or_zero
 from playtally.operators.conform import conform
 from playtally.operators.dedup import dedup_first
-from playtally.schema import EVENT_COLUMNS, EVENT_TYPES, IDENTITY_COLUMNS, RAW_COLUMNS
-from playtally.sources.table import Table
+from playtally.schema import EVENT_COLUMNS, EVENT_TYPES, IDENTITY_COLUMNS
 
 LANDED_COLUMNS = {**EVENT_COLUMNS, "landing_date": "date"}
-QUARANTINE_COLUMNS = {**RAW_COLUMNS, "reasons": "string", "landing_date": "date"}
 
 
 def type_events(landing: DataFrame) -> DataFrame:
@@ -95,15 +93,3 @@ def rejected_rows(landing: DataFrame) -> DataFrame:
     faults["bad_event_type"] = ~_has_known_type()
     reasons = F.concat_ws(",", *(F.when(applies, reason) for reason, applies in faults.items()))
     return landing.withColumn("reasons", reasons).where(F.col("reasons") != "")
-
-
-def quarantine_rejects(landing: DataFrame, path: str) -> DataFrame:
-    """Store the rejected rows of whole landing folders, and return the quarantine table.
-
-    Each date in `landing` replaces its partition, so a rerun repeats no row and a folder that was
-    delivered again without faults leaves none behind.
-    """
-    quarantine = Table(landing.sparkSession, path, QUARANTINE_COLUMNS, ["landing_date"])
-    examined = landing.select("landing_date").distinct().collect()
-    quarantine.stage(rejected_rows(landing)).replace_partitions(also=examined)
-    return quarantine.read()

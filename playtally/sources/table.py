@@ -214,7 +214,7 @@ class Change:
     """Files written beside a table. They count for nothing until one method here publishes them."""
 
     def __init__(self, table: Table, label: str):
-        change_id = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        change_id = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
         self.table = table
         self.file_prefix = f"{label}-{change_id}"
         self.path = f"{table.changes_path}/{change_id}"

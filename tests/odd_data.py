@@ -47,7 +47,14 @@ RAW_FAULTS = {
     "user_id": (None,),
     "session_id": (None, ""),
     "event_type": (None, "Session_Start", "tutorial "),
-    "event_timestamp": (None, "", "2026-02-30T10:00:00Z", "2026-02-04 10:00:00", "1770199200"),
+    "event_timestamp": (
+        None,
+        "",
+        "2026-02-30T10:00:00Z",
+        "2026-02-04 10:00:00",
+        "2026-02-05T01:00:00+02:00",
+        "1770199200",
+    ),
     "ingestion_timestamp": (None, "soon", "2026-02-04T24:00:00Z"),
     "score": (2.9, -2.9, 3e9, 1e300),
 }

@@ -89,7 +89,8 @@ def test_the_upkeep_commands_write_their_tables(run, folder):
         (["stream-ingest"], "game_events.parquet"),
         (["stream", "hourly_revenue", "--source", folder / "game_events.parquet"], "live"),
         (["quarantine", "--run-date", day(30)], "quarantine"),
-        (["refresh", "--run-date", day(30)], "incremental/daily_active_users"),
+        (["replay"], "game_events.parquet"),
+        (["refresh"], "incremental/daily_active_users"),
         (["cluster"], "events_by_user"),
         (["compact"], "events"),
         (["optimize"], "game_events.parquet"),

@@ -2,7 +2,7 @@
 
 import pytest
 
-from playtally.plans import ingest, validation
+from playtally.plans import ingest, quarantine, validation
 from playtally.schema import EVENT_COLUMNS
 from playtally.sources.inputs import read_input
 from playtally.sources.landing import publish_dates
@@ -10,6 +10,7 @@ from playtally.sources.table import event_table
 from playtally.specs import spec_sql
 from tests.helpers import (
     assert_same_rows,
+    at,
     data_files,
     day,
     landing_frame,
@@ -121,12 +122,34 @@ def test_valid_and_rejected_rows_make_up_the_input(spark, odd_dir):
     assert validation.valid_events(rejected).isEmpty()
 
 
-def test_the_quarantine_follows_the_latest_delivery_of_each_folder(spark, tmp_path):
-    def quarantine(*rows):
-        stored = validation.quarantine_rejects(landing_frame(spark, rows), f"{tmp_path}/quarantine")
+@pytest.fixture
+def rejects(spark, tmp_path):
+    return quarantine.quarantine_table(spark, f"{tmp_path}/quarantine")
+
+
+def test_the_quarantine_follows_the_latest_delivery_of_each_folder(spark, rejects):
+    def deliver(*rows):
+        stored = quarantine.quarantine_rejects(landing_frame(spark, rows), rejects)
         return tuples(stored, "landing_date", "reasons")
 
     faulty = raw_event(None, 0, event_type="Ad_Watched"), raw_event("b", 1, event_timestamp="")
     expected = [(day(0), "missing_event_id,bad_event_type"), (day(1), "bad_event_timestamp")]
-    assert quarantine(*faulty) == quarantine(*faulty) == expected
-    assert quarantine(raw_event("b", 1)) == expected[:1]
+    assert deliver(*faulty) == deliver(*faulty) == expected
+    assert deliver(raw_event("b", 1)) == expected[:1]
+
+
+def test_a_replay_loads_only_what_can_be_mended_on_loaded_dates(spark, table, rejects):
+    # Corrupted on purpose.
+    rows = [
+        raw_event("misspelt", event_type="Ad_Watched "),
+        raw_event("offset", event_timestamp=f"{day(0)}T01:00:00+02:00"),
+        raw_event("no zone", event_timestamp=f"{day(0)} 01:00:00"),
+        raw_event("waiting", 1, event_type="Ad_Watched"),
+    ]
+    ingest.merge_events(table, landing_frame(spark, rows[:3]))
+    quarantine.quarantine_rejects(landing_frame(spark, rows), rejects)
+    assert [report.rows_added for report in quarantine.replay(rejects, table)] == [2]
+    assert tuples(table.read(), "event_id", "event_type", "event_timestamp") == [
+        ("misspelt", "ad_watched", at(0, 36000)),
+        ("offset", "session_start", at(0, -3600)),
+    ]

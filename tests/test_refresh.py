@@ -1,11 +1,23 @@
-"""Refreshing from arrivals gives what a full build gives, and touches little else."""
+"""Refreshing from new events gives what a full build gives, and touches little else."""
 
 import pytest
 
 from playtally.models.activity import daily_active_users
 from playtally.models.sessions import session_facts
-from playtally.plans import refresh
-from tests.helpers import assert_same_rows, at, data_files, day, event, purchase, staged, tuples
+from playtally.plans import ingest, layout, refresh
+from playtally.sources.table import event_table
+from tests.helpers import (
+    assert_same_rows,
+    at,
+    data_files,
+    day,
+    event,
+    landing_frame,
+    purchase,
+    raw_event,
+    staged,
+    tuples,
+)
 
 
 @pytest.fixture(scope="module")
@@ -29,32 +41,60 @@ def sessions(spark, tmp_path):
 
 
 def test_a_refresh_covers_skipped_days_and_counts_nothing_twice(events, sessions, stopping):
-    refresh.refresh_sessions(events, day(3), sessions)
+    refresh.refresh_from_arrivals(events, day(3), sessions)
     settled = data_files(f"{sessions.path}/event_date={day(0)}")
     with stopping(3):
-        refresh.refresh_sessions(events, day(5), sessions)
-    for _ in range(2):
-        refresh.refresh_sessions(events, day(5), sessions)
-    changes = refresh.session_changes(sessions, day(5))
+        refresh.refresh_from_arrivals(events, day(5), sessions)
+    for through in (5, 5, 4):
+        refresh.refresh_from_arrivals(events, day(through), sessions)
+    changes = refresh.session_changes(sessions)
     assert tuples(changes, "event_date", "session_id", "session_revenue_usd", "change_kind") == [
         (day(0), "settled", 0.0, "unchanged"),
         (day(1), "moves", 3.0, "updated"),
         (day(4), "new", 0.0, "inserted"),
     ]
     assert data_files(f"{sessions.path}/event_date={day(0)}") == settled
-    with pytest.raises(ValueError, match="already holds"):
-        refresh.refresh_sessions(events, day(4), sessions)
 
 
 def test_the_next_refresh_restates_days_that_a_stop_left_stale(
     events, sessions, stopping, tmp_path
 ):
     path = f"{tmp_path}/mart"
-    refresh.refresh_daily_active_users(events, day(3), sessions, path)
+
+    def refresh_through(day_number):
+        refresh.refresh_from_arrivals(events, day(day_number), sessions)
+        return refresh.restate_daily_active_users(sessions, path)
+
+    refresh_through(3)
     settled = data_files(f"{path}/date={day(0)}")
     with stopping(1, into="_changes/mart/"):
-        refresh.refresh_daily_active_users(events, day(5), sessions, path)
+        refresh_through(5)
     for _ in range(2):
-        mart = refresh.refresh_daily_active_users(events, day(6), sessions, path)
-        assert_same_rows(mart, daily_active_users(session_facts(events)))
+        assert_same_rows(refresh_through(6), daily_active_users(session_facts(events)))
     assert data_files(f"{path}/date={day(0)}") == settled
+
+
+@pytest.fixture
+def loaded_twice(spark, sessions, tmp_path):
+    """An event table whose second load, of rows stamped long before, is not yet refreshed."""
+    table = event_table(spark, f"{tmp_path}/game_events")
+    ingest.merge_events(table, landing_frame(spark, [raw_event("a", 2)]))
+    refresh.refresh_from_loads(table, sessions)
+    late = [raw_event("a", 0), raw_event("b", 0), raw_event("c", 2, ingestion_timestamp=None)]
+    ingest.merge_events(table, landing_frame(spark, late))
+    return table
+
+
+def test_following_loads_finds_new_events_whatever_their_arrival(loaded_twice, sessions):
+    for _ in range(2):
+        refresh.refresh_from_loads(loaded_twice, sessions)
+        assert tuples(sessions.read(), "event_date", "total_events") == [(day(0), 3)]
+
+
+def test_a_refresh_that_cannot_tell_what_is_new_says_so(spark, loaded_twice, sessions):
+    layout.optimize_events(loaded_twice)
+    with pytest.raises(refresh.RebuildNeeded, match="optimized"):
+        refresh.refresh_from_loads(loaded_twice, sessions)
+    ingest.backfill(loaded_twice, landing_frame(spark, [raw_event("a", 2)]))
+    with pytest.raises(refresh.RebuildNeeded, match="replaced"):
+        refresh.refresh_from_loads(loaded_twice, sessions)

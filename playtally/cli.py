@@ -88,6 +88,7 @@ COMMON_OPTIONS = (
     _option("--landing", "the landing area (default: DATA_DIR/events)"),
     _option("--namespace", "the models' catalog namespace", default="playtally"),
     _option("--rows", "how many rows of a result to print", type=int, default=50),
+    _option("--set", "override a Spark setting", action="append", default=[], metavar="KEY=VALUE"),
 )
 RUN_DATE = _date_option("--run-date", "the day to work on", required=True)
 ONE_OR_ALL_DATES = _date_option("--run-date", "only this landing date (default: all)")
@@ -142,6 +143,12 @@ def _ingest(run: Run) -> None:
     _print_reports(ingest.ingest(run.spark, run.landing_root, run.events.path, *how))
 
 
+@_command("adopt", _option("--source", "a Parquet file or folder of events", required=True))
+def _adopt(run: Run) -> None:
+    """Start the event table from the valid events of an existing one."""
+    _print_reports(ingest.adopt(run.events, run.spark.read.parquet(run.options.source)))
+
+
 @_command("build", _option("--event-table", "a catalog table to read in place of game_events"))
 def _build(run: Run) -> None:
     """Rebuild the nine models and enter them in the catalog."""
@@ -318,4 +325,5 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("playtally").setLevel(logging.INFO)
     job, _ = COMMANDS[options.command]
-    return job(Run(get_session(), options)) or 0
+    spark = get_session(settings=dict(each.split("=", 1) for each in options.set))
+    return job(Run(spark, options)) or 0

@@ -18,11 +18,15 @@ def dedup_first(
     return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 
-def dedup_any(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep one whole row per key, whichever is met first.
+def dedup_any(rows: DataFrame, keys: Sequence[str], stable: Sequence[str] = ()) -> DataFrame:
+    """Keep one whole row per key: any of those with the least values in the `stable` columns.
+
+    Name the columns that a later shuffle goes by as `stable`. Otherwise a task that is run again
+    after a lost executor could pick another copy and send it elsewhere.
 
     The row travels as one struct. `dropDuplicates` keeps an aggregate per column instead, which
     on wide rows takes twice the time.
     """
     whole_row = F.struct(*rows.columns)
-    return rows.groupBy(*keys).agg(F.first(whole_row).alias("_row")).select("_row.*")
+    kept = F.min_by(whole_row, F.struct(*stable)) if stable else F.first(whole_row)
+    return rows.groupBy(*keys).agg(kept.alias("_row")).select("_row.*")

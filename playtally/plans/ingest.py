@@ -105,6 +105,14 @@ def backfill(table: Table, landing: DataFrame) -> list[LoadReport]:
     return reports
 
 
+def adopt(table: Table, events: DataFrame) -> list[LoadReport]:
+    """Replace the table by events that were stored some other way, even under the same path.
+
+    They are typed, validated and counted like landed rows, but mark no landing date as loaded.
+    """
+    return backfill(table, events.withColumn("landing_date", F.lit(None).cast("date")))
+
+
 def catch_up(
     table: Table, landing_root: str, dates_per_load: int = DATES_PER_LOAD
 ) -> list[LoadReport]:
@@ -155,7 +163,8 @@ def load_history(table: Table) -> DataFrame:
 
 def loaded_dates(table: Table) -> set[date]:
     """The landing dates that have a report."""
-    return {day for (day,) in load_history(table).select("landing_date").distinct().collect()}
+    dates = load_history(table).select("landing_date").dropna().distinct()
+    return {day for (day,) in dates.collect()}
 
 
 def mark_inserted(table: Table, reports: Sequence[LoadReport | Row]) -> DataFrame:
@@ -173,7 +182,7 @@ def rewrite_without_duplicates(landing: DataFrame, path: str) -> DataFrame:
     table = Table(landing.sparkSession, path, validation.LANDED_COLUMNS, EVENT_PARTITIONS)
     change, distinct_ids = run_concurrently(
         table.spark,
-        lambda: table.stage(dedup_any(valid, ["event_id"])),
+        lambda: table.stage(dedup_any(valid, ["event_id"], stable=EVENT_PARTITIONS)),
         valid.select("event_id").distinct().count,
     )
     change.expect_rows(distinct_ids).replace_table()

@@ -66,7 +66,7 @@ def account_for_rows(deliveries: DataFrame, inserted: DataFrame | None = None) -
     """
     event_id, copies = F.col("event_id"), F.col("copies")
     first_date = F.min("landing_date").over(Window.partitionBy(event_id))
-    is_added = event_id.isNotNull() & (F.col("landing_date") == first_date)
+    is_added = event_id.isNotNull() & first_date.eqNullSafe(F.col("landing_date"))
     if inserted is not None:
         marked = inserted.select(event_id, F.lit(True).alias("inserted"))
         deliveries = deliveries.join(marked, "event_id", "left")

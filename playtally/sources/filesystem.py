@@ -35,6 +35,10 @@ class FileSystem:
         """Whether there is a file, and not a folder, at the path."""
         return self.exists(path) and self._fs.getFileStatus(self._path(path)).isFile()
 
+    def holds_flat_files(self, path: str, extension: str) -> bool:
+        """Whether the path is a file, or has such files directly in it."""
+        return self.is_file(path) or bool(self.glob(path, f"*.{extension}"))
+
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents, unless they exist."""
         if not self._fs.mkdirs(self._path(path)):

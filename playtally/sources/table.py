@@ -14,6 +14,7 @@ import re
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import datetime, timezone
+from itertools import groupby
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -174,10 +175,10 @@ class Table:
             writer.save(change.new_path)
         return change
 
-    def overwrite(self, rows: DataFrame, arranged: bool = False) -> DataFrame:
+    def overwrite(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table by `rows`, and return it as read back."""
         self.columns = dict(rows.dtypes)
-        self.stage(rows, arranged=arranged).replace_table()
+        self.stage(rows).replace_table()
         return self.read()
 
     def require_settled(self) -> None:
@@ -201,12 +202,11 @@ class Table:
         self, change_path: str, moves: Sequence[Move], needed: Callable[[str, str], bool]
     ) -> None:
         """Carry out the needed moves of the pending change in order, and mark it as done."""
-        made = None
-        for source, target in moves:
-            if needed(source, target):
-                if (parent := target.rpartition("/")[0]) != made:
-                    self.fs.make_folder(made := parent)
-                self.fs.move(source, target)
+        for parent, moves_into_it in groupby(moves, lambda move: move[1].rpartition("/")[0]):
+            self.fs.make_folder(parent)
+            for source, target in moves_into_it:
+                if needed(source, target):
+                    self.fs.move(source, target)
         self.fs.move(self.pending_path, f"{change_path}/done.json")
 
 
@@ -284,7 +284,10 @@ class Change:
         self._publish(self._incoming(table.fs.glob(self.new_path, pattern)))
 
     def _incoming(self, paths: Iterable[str]) -> list[Move]:
-        return [(f"{self.new_path}/{path}", f"{self.table.path}/{path}") for path in paths]
+        table = self.table
+        if table.partition_by and table.fs.holds_flat_files(table.path, table.file_format):
+            raise ValueError(f"{table.path} is not in folders by {table.partition_by} yet.")
+        return [(f"{self.new_path}/{path}", f"{table.path}/{path}") for path in paths]
 
     def _written_folders(self) -> list[str]:
         pattern = "/".join(f"{name}=*" for name in self.table.partition_by)

@@ -1,5 +1,7 @@
 """Loading: which copy is kept, that nothing is loaded twice, and that every row is counted."""
 
+import shutil
+
 import pytest
 
 from playtally.plans import ingest, quarantine, validation
@@ -99,6 +101,19 @@ def test_a_backfill_replaces_the_table_and_its_history(spark, table, odd_dir, od
     assert table.read().count() == reports[-1].rows_after
 
 
+def test_a_flat_event_file_takes_loads_only_once_it_is_adopted(spark, table, odd_dir, tmp_path):
+    shutil.copy(f"{odd_dir}/game_events.parquet", tmp_path / "game_events")
+    arrival = landing_frame(spark, [raw_event("new")])
+    with pytest.raises(ValueError, match="not in folders"):
+        ingest.merge_events(table, arrival)
+
+    (adopted,) = ingest.adopt(table, table.read())
+    timed = read_input(spark, odd_dir, "game_events").dropna(subset="event_timestamp")
+    assert_same_rows(table.read(), timed)
+    assert ingest.loaded_dates(table) == set()
+    assert ingest.merge_events(table, arrival)[0].rows_after == adopted.rows_after + 1
+
+
 @pytest.mark.parametrize(("mode", "complaint"), [("daily", "run date"), ("weekly", "mode")])
 def test_an_incomplete_request_is_refused(spark, table, odd_landing, mode, complaint):
     with pytest.raises(ValueError, match=complaint):

@@ -24,6 +24,7 @@ def test_both_ways_of_removing_duplicates_keep_one_whole_row_per_key(spark):
     kept = tuples(dedup_any(rows, ["key"]), *columns)
     assert [row[0] for row in kept] == ["A", "a"]
     assert set(kept) <= set(made)
+    assert tuples(dedup_any(rows, ["key"], stable=["text"]), *columns) == [made[3], made[2]]
 
 
 def test_gaps_are_filled_over_the_span_of_all_series(spark):

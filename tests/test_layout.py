@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playtally.operators.conform import conform
+from playtally.operators.zorder import with_zorder_key
 from playtally.plans import layout, layout_reports
 from playtally.schema import EVENT_COLUMNS
 from playtally.sources.inputs import read_input
@@ -133,6 +134,20 @@ def test_zorder_lets_filters_on_user_and_on_time_skip_most_bytes(busy_day):
     assert_same_rows(busy_day.read().select(*rows.columns), before)
 
 
+def test_rows_lie_in_zorder_in_small_and_large_partitions_alike(spark, busy_day):
+    quiet_day = [event(time=at(1, n * 7919 % 86400), user=f"{n % 16:x}") for n in range(100)]
+    append_in_pieces(busy_day, frame(spark, quiet_day, EVENT_COLUMNS), 2)
+    files_after = tuples(layout.optimize_events(busy_day, SMALL_TARGET), "files_after")
+    assert files_after[0] == (1,) and files_after[1] > (10,)
+
+    places = "event_date", "_metadata.file_name", "_metadata.row_index"
+    stored = busy_day.read().select(*places, "user_id", "event_timestamp")
+    values = {"user": F.col("user_id"), "time": F.unix_seconds("event_timestamp") % 86400}
+    in_file_order = records(with_zorder_key(stored, values), *stored.columns[:3])
+    keys = [(row["event_date"], row["z_key"]) for row in in_file_order]
+    assert len(keys) == 24_100 and keys == sorted(keys)
+
+
 def test_the_layout_report_agrees_with_the_files(events):
     found = records(layout_reports.table_layout(events, small_file_bytes=2**20))
     assert len(found) == 3

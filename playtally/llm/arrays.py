@@ -71,6 +71,11 @@ def single_array(column: pa.Array | pa.ChunkedArray) -> pa.Array:
     return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
 
 
+def single_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each row as a batch of its own, for rows that hold a whole block of data."""
+    return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
+
+
 def whole_groups(
     batches: Iterable[pa.RecordBatch], key: str, least_rows: int = 1
 ) -> Iterator[pa.Table]:

@@ -3,9 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playtally.llm.decontamination import find_contamination
 from playtally.llm.language_id import fit_language_identifier
+from playtally.llm.language_model import fit_ngram_model
+from playtally.llm.line_dedup import remove_repeated_units
+from playtally.llm.minhash import Similarity
 from playtally.llm.mixing import plan_mix
+from playtally.llm.near_dedup import near_duplicate_classes
+from playtally.llm.neighbours import build_forest_index
 from playtally.llm.quality import fit_quality
+from playtally.llm.suffix_dedup import remove_repeated_substrings
 from playtally.llm.toxicity import fit_toxicity
 from playtally.sources.inputs import input_path
 
@@ -56,3 +63,68 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document go into a mix of the corpus's size."""
     return plan_mix(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS)
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of lines and sentences that an earlier one has."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return remove_repeated_units(docs, unit="sentence", min_chars=100)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near copies, at a similarity of 0.85."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents"), Similarity(0.85))
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses when all repeated strings of 200 bytes are cut."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return remove_repeated_substrings(docs, min_bytes=200).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether every document holds a benchmark item, and its closest match."""
+    found = find_contamination(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    )
+    best = F.get("matches", 0)
+    return found.select(
+        "doc_id",
+        "contaminated",
+        F.size("matches").alias("n_items"),
+        F.coalesce(best["similarity"], F.lit(0.0)).alias("similarity"),
+        best["item_id"].alias("item_id"),
+        best["start"].alias("start_word"),
+        best["end"].alias("end_word"),
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of every document under a trigram model of six sevenths of them."""
+    docs = read_table(spark, data_dir, "documents")
+    model = fit_ngram_model(docs.where(~held_out(7)))
+    return model.score(docs).select(
+        "doc_id",
+        held_out(7).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.vocabulary.n_tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 vectors of largest inner product for every twentieth one, and the measured recall."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    queries = vectors.where(F.col("vec_id") % 20 == 0)
+    index = build_forest_index(vectors)
+    measured = index.calibrate(queries, k=20)
+    found = index.search(queries, k=20, candidates=measured.candidates)
+    return found.withColumn("sample_recall", F.lit(measured.recall))

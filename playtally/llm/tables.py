@@ -1,6 +1,6 @@
 """Naming the rows of a corpus, and keeping the tables that lie between an operator's steps."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -41,6 +41,11 @@ class DocumentKeys:
                 return cls(F.col("doc_id").cast("bigint"), True)
         return cls(F.xxhash64("doc_id", "text"), False)
 
+    def wrap(self, docs: DataFrame) -> DataFrame:
+        """`key`, `text`, and all other columns in the struct `others`, where no name can clash."""
+        others = F.struct("*").dropFields("text")
+        return docs.select(self.key.alias("key"), "text", others.alias("others"))
+
 
 def _write(rows: DataFrame, path: str) -> DataFrame:
     with session_settings(rows.sparkSession, _FREE_SHUFFLES):
@@ -66,11 +71,14 @@ def stored_briefly(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
         path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
 
 
-def join_per_key(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def join_per_key(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join rows to an aggregate with one row per integer key, where a key may be hot.
 
     Spark splits a skewed join only if both sides come straight from a shuffle. Matching on the
-    key's complement gives the aggregate a shuffle of its own.
+    keys' complements gives the aggregate a shuffle of its own.
     """
-    matches = F.bitwise_not(key) == F.bitwise_not("_key")
-    return rows.join(per_key.withColumnRenamed(key, "_key"), matches, how).drop("_key")
+    renamed = {key: f"_right_{key}" for key in keys}
+    matches = [F.bitwise_not(key) == F.bitwise_not(other) for key, other in renamed.items()]
+    return rows.join(per_key.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())

@@ -117,9 +117,11 @@ def _dictionary_entries(
 
 def _lone_runs(parser: Parser, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for entries in whole_groups(batches, "trigger", _PHRASES_AT_ONCE):
-        heads = Texts.of(entries["head"])
+        heads, tails = Texts.of(entries["head"]), Texts.of(entries["tail"])
         groups = np.cumsum(run_heads(entries["trigger"].to_numpy()))
-        lone = lone_windows(groups, heads, Texts.of(entries["tail"]), parser.gap)
+        lone = lone_windows(groups, heads, tails, parser.gap)
+        # A window that was split off a hot trigger has no other in its part.
+        lone[heads.sizes + tails.sizes == 0, 0] = True
         lone[entries["copies"].to_numpy() > 1] = False
         entry, before = np.nonzero(np.diff(lone, axis=1, prepend=False, append=False))
         entry, nearest, farthest = entry[::2], before[::2], before[1::2] - 1

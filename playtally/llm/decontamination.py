@@ -85,13 +85,21 @@ def _item_words(n: int, column: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(lists, ["item_words", "ngrams"])
 
 
-def _count_words(wanted: KeyFilter, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each wanted word occurs; all others count as the word 0."""
+def _count_words(
+    item_words: KeyFilter, item_ngrams: KeyFilter, n: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """How often each word of the items occurs outside their n-grams; all else counts as word 0.
+
+    An item that has leaked widely would otherwise make its own seeds look common.
+    """
     for batch in filter(len, batches):
         tallies = []
         for rows in text_slices(batch["text"]):
             hashes = plain_words(batch["text"][rows]).hashes
-            tallies.append(np.unique(hashes * wanted.passes(hashes), return_counts=True))
+            counted = item_words.passes(hashes)
+            hits = np.flatnonzero(item_ngrams.passes(hash_ngrams(hashes, n)))
+            counted[hits[:, None] + np.arange(n)] = False
+            tallies.append(np.unique(hashes * counted, return_counts=True))
         words, counts = map(np.concatenate, zip(*tallies))
         words, place = np.unique(words, return_inverse=True)
         yield pa.record_batch({"word": words.view(np.int64), "uses": np.bincount(place, counts)})
@@ -107,9 +115,10 @@ def _rare_seeds(texts: DataFrame, items: DataFrame, n: int) -> DataFrame:
         F.size("item_words").alias("item_size"),
         F.explode(F.slice("item_words", F.col("place") + 1, n)).alias("word"),
     )
+    count = partial(_count_words, KeyFilter.of(words, "word"), KeyFilter.of(ngrams, "ngram"), n)
     counts = stored(
         texts.select("text")
-        .mapInArrow(partial(_count_words, KeyFilter.of(words, "word")), "word bigint, uses double")
+        .mapInArrow(count, "word bigint, uses double")
         .groupBy("word")
         .agg(F.sum("uses").alias("uses")),
         "word-counts",

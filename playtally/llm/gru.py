@@ -68,10 +68,10 @@ def probabilities(parameters: Parameters, symbols: np.ndarray) -> np.ndarray:
 
 
 def gradient(parameters: Parameters, symbols: np.ndarray, classes: np.ndarray) -> Parameters:
-    """Backpropagation through time of the mean cross-entropy, given each window's class."""
+    """Backpropagation through time of the mean cross-entropy, given each symbol's class."""
     present = symbols != PADDING
     errors = probabilities(parameters, symbols)
-    errors[:, classes, np.arange(len(classes))] -= 1
+    errors -= classes[:, None] == np.arange(errors.shape[1])[:, None]
     errors *= present[:, None] / present.sum()
 
     slopes = {name: np.zeros_like(value) for name, value in parameters.items()}

@@ -116,8 +116,9 @@ def fit_language_identifier(
 ) -> LanguageIdentifier:
     """Train on the `text` and `lang` of at most `max_rows` documents of `max_bytes` in all.
 
-    Each step draws windows from anywhere in these texts, equally often for each language. Rows
-    with a null id, language or text teach nothing, and repeated rows count once. The defaults
+    Each step draws windows from anywhere in these texts, equally often for each language. A third
+    of them switch to another text on the way, so the network learns to follow a change of language.
+    Rows with a null id, language or text teach nothing, and repeated rows count once. The defaults
     suit a handful of languages; raise `hidden` and `steps` for more.
     """
     labels = docs.select("doc_id", F.col("lang").alias("label"))
@@ -127,13 +128,17 @@ def fit_language_identifier(
         return LanguageIdentifier((), {})
 
     texts, random = Texts.of(sample.texts), np.random.default_rng(seed)
-    chances = 1 / (counts[classes] * len(languages))
+    chances, size = 1 / (counts[classes] * len(languages)), _TRAINING_WINDOW_BYTES
 
-    def batch_gradient(parameters: Parameters) -> Parameters:
+    def windows() -> tuple[np.ndarray, np.ndarray]:
         drawn = random.choice(len(texts), _TRAINING_WINDOWS, p=chances)
         middles = random.integers(texts.offsets[drawn], texts.offsets[drawn + 1])
-        symbols = _read(texts, drawn, middles - _TRAINING_WINDOW_BYTES // 2, _TRAINING_WINDOW_BYTES)
-        return gradient(parameters, symbols, classes[drawn])
+        return _read(texts, drawn, middles - size // 2, size), classes[drawn]
+
+    def batch_gradient(parameters: Parameters) -> Parameters:
+        before_switch = np.arange(size)[:, None] < random.integers(0, 3 * size, _TRAINING_WINDOWS)
+        spliced = (np.where(before_switch, *pair) for pair in zip(windows(), windows()))
+        return gradient(parameters, *spliced)
 
     start = initial_parameters(hidden, len(languages), random)
     return LanguageIdentifier(tuple(languages), minimise(start, batch_gradient, steps, rate=0.05))

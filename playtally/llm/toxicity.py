@@ -114,9 +114,12 @@ class _Counts:
             places, keys = zip(*map(pd.factorize, hashes))
             self.keys.append(tuple(map(pd.Index, keys)))
             self.places.append(tuple(place.astype(np.int32) for place in places))
-        # The longest n-grams count once per text, so that a line repeated in spam counts once.
-        pairs = pd.unique(self.places[-1][0] * np.int64(len(toxic)) + row_of_each(self.sizes))
-        self.longest, self.text_of_longest = np.divmod(pairs, len(toxic))
+        # An n-gram counts once per text, so that a line repeated in spam counts once.
+        text_of_token = row_of_each(self.sizes)
+        self.occurrences = []
+        for ngram, _ in self.places:
+            pairs = pd.unique(ngram * np.int64(len(toxic)) + text_of_token)
+            self.occurrences.append(np.int32(np.divmod(pairs, len(toxic))))
 
     def _per_ngram(self, length: int, per_token: np.ndarray) -> np.ndarray:
         values = np.zeros(len(self.keys[length][0]), per_token.dtype)
@@ -126,18 +129,21 @@ class _Counts:
     def _shorter(self, length: int) -> np.ndarray:
         return self._per_ngram(length, self.places[length - 1][0])
 
-    def _class_counts(self, used: np.ndarray) -> list[np.ndarray]:
-        """Per class: counts of the longest n-grams, and continuation counts of the others."""
+    def _tally(self, length: int, per_class: Iterator[np.ndarray]) -> np.ndarray:
+        size = len(self.keys[length][0])
+        return np.array([np.bincount(each, minlength=size) for each in per_class], np.float32)
 
-        def tally(length: int, per_class: Iterator[np.ndarray]) -> np.ndarray:
-            size = len(self.keys[length][0])
-            return np.array([np.bincount(each, minlength=size) for each in per_class], np.float32)
+    def _texts_with(self, length: int, used: np.ndarray) -> np.ndarray:
+        """Per class, the number of texts that hold each n-gram."""
+        ngram, text = self.occurrences[length]
+        return self._tally(length, (ngram[(used & (self.toxic == kind))[text]] for kind in (0, 1)))
 
-        classes = (used & ~self.toxic, used & self.toxic)
-        counts = [tally(-1, (self.longest[each[self.text_of_longest]] for each in classes))]
+    def _class_counts(self, used: np.ndarray) -> list[np.ndarray]:
+        """Per class: counts of the longest n-grams, and continuation counts of the others."""
+        counts = [self._texts_with(-1, used)]
         for length in range(len(self.keys) - 1, 0, -1):
             shorter = self._shorter(length)
-            counts.insert(0, tally(length - 1, (shorter[each > 0] for each in counts[0])))
+            counts.insert(0, self._tally(length - 1, (shorter[each > 0] for each in counts[0])))
         return counts
 
     def estimate(self, used: np.ndarray) -> tuple[Level, ...]:
@@ -146,9 +152,10 @@ class _Counts:
         for length, counts in enumerate(self._class_counts(used)):
             ngrams, contexts = self.keys[length]
             context = self._per_ngram(length, self.places[length][1])
-            pooled = counts.sum(axis=0)
-            usual = np.log((counts[_TOXIC].sum() + 1) / (counts[_ORDINARY].sum() + 1))
-            leaning = _leaning(counts, usual, leaning[self._shorter(length)] if length else leaning)
+            pooled, usual = counts.sum(axis=0), _toxic_log_odds(counts)
+            # Neither one long text nor many copies of one are independent evidence.
+            witnesses = np.minimum(counts, self._texts_with(length, used))
+            leaning = _leaning(witnesses, leaning[self._shorter(length)] if length else leaning)
 
             kept = _shares(usual + leaning) * np.maximum(pooled - DISCOUNT, 0)
             freed = _shares(usual) * DISCOUNT * np.bincount(context, pooled > 0, len(contexts))
@@ -162,18 +169,22 @@ class _Counts:
         return tuple(levels)
 
 
+def _toxic_log_odds(counts: np.ndarray) -> float:
+    return np.log((counts[_TOXIC].sum() + 1) / (counts[_ORDINARY].sum() + 1))
+
+
 def _shares(toxic_log_odds: np.ndarray) -> np.ndarray:
     return sigmoid(np.array([[-1], [1]], np.float32) * toxic_log_odds)
 
 
-def _leaning(counts: np.ndarray, usual: float, inherited: np.ndarray) -> np.ndarray:
+def _leaning(counts: np.ndarray, inherited: np.ndarray) -> np.ndarray:
     """How far each n-gram shifts the usual log-odds of the toxic class: a posterior mean.
 
     An n-gram either leans like its backoff n-gram, or is a marker of one of the two classes.
     """
     marker = np.float32(np.log(MARKER_ODDS))
     shifts = np.stack(np.broadcast_arrays(inherited, marker, -marker))
-    log_odds = usual + shifts
+    log_odds = _toxic_log_odds(counts) + shifts
     beliefs = counts[_TOXIC] * log_odds - counts.sum(axis=0) * np.logaddexp(0, log_odds)
     beliefs[1:] += np.log(MARKER_SHARE)
     beliefs = np.exp(beliefs - beliefs.max(axis=0))

@@ -343,6 +343,6 @@ def fit_ngram_model(
         edges, discounts = _statistics(counts, order)
         quantiser = Quantiser(code_bits, math.log10(vocabulary.outcomes) + 2)
         write = partial(_write_shards, layout, quantiser, vocabulary.outcomes, edges, discounts)
-        written = counts.drop("rare", "edges").mapInArrow(write, "shard bigint")
+        written = stored(counts.drop("rare", "edges").mapInArrow(write, "shard bigint"), "shards")
         first_shard = written.agg(F.min("shard")).first()[0] or 0
     return NgramModel(vocabulary, layout, quantiser, first_shard, discounts)

@@ -10,8 +10,12 @@ from pyspark.sql.types import IntegralType
 
 from playtally.runtime import session_settings, work_folder
 
-# Once a step's table is written, nothing reads its shuffle files again.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+STEP_SETTINGS = {
+    # Once a step's table is written, nothing reads its shuffle files again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch is held several times over outside the heap, by the JVM and by its Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "5m",
+}
 # Rows can hold megabytes, so the writer must watch its buffers from the first row on.
 _PARQUET_OPTIONS = {
     "compression": "zstd",
@@ -48,7 +52,7 @@ class DocumentKeys:
 
 
 def _write(rows: DataFrame, path: str) -> DataFrame:
-    with session_settings(rows.sparkSession, _FREE_SHUFFLES):
+    with session_settings(rows.sparkSession, STEP_SETTINGS):
         rows.write.options(**_PARQUET_OPTIONS).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

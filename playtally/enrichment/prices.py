@@ -1,20 +1,32 @@
 """What a purchase should have cost, by the present catalog and exchange rates."""
 
+from collections.abc import Callable
+from operator import mul, sub
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.events import is_type
-from playtally.functions.numbers import money, or_zero, rounded
+from playtally.functions.numbers import or_zero
 from playtally.operators.joins import lookup_join
 from playtally.schema import PURCHASE
 
 BASE_CURRENCY = "USD"
 
 
-def _scaled_to_cents(amount: str, factor: Column) -> Column:
-    # Two factors of 18 digits are the widest whose product Spark keeps exactly.
-    exact = "decimal(18,6)"
-    return F.round(F.col(amount).try_cast(exact) * factor.try_cast(exact), 2)
+def _to_cents(formula: Callable[[Column, Column], Column], first: str, second: str) -> Column:
+    """A formula of two numbers of up to four places, rounded with halves away from zero.
+
+    It is exact wherever the numbers fit decimals. Larger ones are computed as doubles.
+    """
+    numbers = F.col(first), F.col(second)
+
+    def exactly(*digits: int) -> Column:
+        return formula(*(each.try_cast(f"decimal({n},4)") for each, n in zip(numbers, digits)))
+
+    # Factors of 37 digits in all are the widest whose product Spark keeps exactly.
+    attempts = exactly(24, 13), exactly(19, 18), formula(*numbers)
+    return F.coalesce(*(F.round(attempt, 2).cast("double") for attempt in attempts))
 
 
 def localise_prices(events: DataFrame, currencies: DataFrame) -> DataFrame:
@@ -22,19 +34,18 @@ def localise_prices(events: DataFrame, currencies: DataFrame) -> DataFrame:
 
     Countries that are not listed pay in dollars.
     """
-    local_price = F.col("local_price")
     same_currency = F.col("local_currency_code") == F.col("currency_code")
-    difference = F.when(same_currency, money("price_local_currency") - local_price)
+    difference = F.when(same_currency, _to_cents(sub, "price_local_currency", "local_price"))
     return (
         lookup_join(events.where(is_type(PURCHASE)), currencies, ["country_code"], "event_id")
         .fillna({"currency_code": BASE_CURRENCY, "fx_rate": 1.0})
-        .withColumn("local_price", _scaled_to_cents("price_usd", F.col("fx_rate")))
+        .withColumn("local_price", _to_cents(mul, "price_usd", "fx_rate"))
         .select(
             "event_id",
             "currency_code",
             "fx_rate",
-            local_price.cast("double"),
-            rounded(difference, 2).alias("reported_difference"),
+            "local_price",
+            difference.alias("reported_difference"),
         )
     )
 
@@ -42,17 +53,17 @@ def localise_prices(events: DataFrame, currencies: DataFrame) -> DataFrame:
 def net_prices(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each purchase's list price less its discount, and how far the price paid is from that."""
     list_prices = catalog.select("product_id", "list_price_usd")
-    payable_share = 1 - or_zero(money("discount_percentage"))
-    net_price = F.col("net_price_usd")
+    net_price = _to_cents(lambda price, off: price * (1 - off), "list_price_usd", "discount")
     return (
         lookup_join(events.where(is_type(PURCHASE)), list_prices, ["product_id"], "event_id")
-        .withColumn("net_price_usd", _scaled_to_cents("list_price_usd", payable_share))
+        .withColumn("discount", or_zero("discount_percentage"))
+        .withColumn("net_price_usd", net_price)
         .select(
             "event_id",
             "product_id",
             F.col("list_price_usd").isNotNull().alias("in_catalog"),
             "list_price_usd",
-            net_price.cast("double"),
-            rounded(money("price_usd") - net_price, 2).alias("paid_difference_usd"),
+            "net_price_usd",
+            _to_cents(sub, "price_usd", "net_price_usd").alias("paid_difference_usd"),
         )
     )

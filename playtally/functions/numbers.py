@@ -7,9 +7,8 @@ its rows, an incremental refresh equals a full one, and a half cent is really a
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leaves a sum ten more digits to grow by, and a quotient by a bigint twenty decimal places.
-MONEY = "decimal(24,6)"
-MONEY_SUM = "decimal(34,6)"
+MONEY = "decimal(34,6)"
+MONEY_SUM = "decimal(38,6)"
 
 
 def _column(value: Column | str) -> Column:
@@ -17,8 +16,10 @@ def _column(value: Column | str) -> Column:
 
 
 def money(amount: Column | str) -> Column:
-    """An amount as an exact decimal."""
-    return _column(amount).try_cast(MONEY)
+    """An amount as an exact decimal. One of 1e28 or more fails the job, and is never dropped."""
+    amount = _column(amount)
+    too_large = F.when(amount.isNotNull(), F.raise_error("An amount is too large to add exactly."))
+    return F.coalesce(amount.try_cast(MONEY), too_large)
 
 
 def or_zero(value: Column | str) -> Column:
@@ -43,4 +44,8 @@ def ratio(numerator: Column | str, denominator: Column | str) -> Column:
 
 def rounded_ratio(numerator: Column | str, count: Column | str, places: int) -> Column:
     """The exact quotient by a whole number, halves away from zero; null where that is 0."""
-    return rounded(F.try_divide(money(numerator), count), places)
+    # A quotient of wide decimals keeps too few places, so the remainder is divided on its own.
+    exact = _column(numerator).cast(MONEY_SUM)
+    remainder = F.try_mod(exact, count)
+    whole = F.try_divide(exact - remainder, count)
+    return (whole + F.round(F.try_divide(remainder, count), places)).cast("double")

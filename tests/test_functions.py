@@ -78,6 +78,22 @@ def test_sums_of_money_are_exact(spark):
     assert only_row(dimes.agg(total_usd(money(VALUE)).alias("total"))) == {"total": 0.3}
 
 
+def test_an_amount_too_large_to_add_is_never_dropped(spark):
+    with pytest.raises(Exception, match="too large"):
+        evaluate(spark, money, [1e28], "double")
+
+
+def test_a_quotient_is_rounded_once_at_any_size(spark):
+    def tenth(amount):
+        return rounded_ratio(money(amount), F.lit(10), 2)
+
+    def almost_half(count):
+        return rounded_ratio(count, 2 * count + 1, 0)
+
+    assert evaluate(spark, tenth, [-0.05, 2e25, 0.049999], "double") == [-0.01, 2e24, 0.0]
+    assert evaluate(spark, almost_half, [10**11], "bigint") == [0.0]
+
+
 def test_a_division_by_zero_is_null(spark):
     assert evaluate(spark, lambda by: ratio(F.lit(1), by), [8, 0], "int") == [0.125, None]
     assert evaluate(spark, lambda by: rounded_ratio(F.lit(1), by, 2), [8, 0], "int") == [0.13, None]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions.dates import seconds_between, utc_date
 from playtally.functions.events import EVENT_ORDER, is_type
+from playtally.operators.joins import salted_join
 from playtally.operators.ordered import (
     OrderedGroups,
     calculate_in_order,
@@ -20,6 +21,7 @@ from playtally.operators.ordered import (
     row_number,
 )
 from playtally.runtime import snapshot
+from playtally.runtime import snapshot
 from playtally.schema import AD, LEVEL_COMPLETE, PURCHASE, SESSION_START, USER_ATTRIBUTES
 
 VISIT_GAP_SECONDS = 1800
@@ -88,15 +90,18 @@ def session_purchase_funnel(events: DataFrame) -> DataFrame:
     the purchase step is reached if some ad lies between the first level and that last purchase.
     """
     time = F.col("event_timestamp")
-    steps = calculate_in_order(
-        events.where(is_type(SESSION_START, LEVEL_COMPLETE, AD, PURCHASE)).withColumn(
-            "scatter", F.xxhash64("event_id")
-        ),
-        ["session_id", "user_id"],
-        ["scatter"],
-        start=over_group(F.min, F.when(is_type(SESSION_START), time)),
-        last_purchase=over_group(F.max, F.when(is_type(PURCHASE), time)),
+    keys = ["session_id", "user_id"]
+    bounds = (
+        events.where(is_type(SESSION_START, PURCHASE))
+        .groupBy(*keys)
+        .agg(
+            F.min(F.when(is_type(SESSION_START), time)).alias("start"),
+            F.max(F.when(is_type(PURCHASE), time)).alias("last_purchase"),
+        )
+        .where(F.isnotnull("start"))
     )
+    steps = events.where(is_type(SESSION_START, LEVEL_COMPLETE, AD))
+    steps = salted_join(steps, bounds, keys, spread_by="event_id")
     level = F.col("first_level")
     return (
         steps.where(time >= F.col("start"))
@@ -127,6 +132,9 @@ def user_attribute_history(events: DataFrame) -> DataFrame:
         user_events=over_group(F.sum, F.lit(1)),
         before=previous(attributes),
     ).where(~attributes.eqNullSafe(F.col("before")))
+    if timelines.large:
+        # Each calculation over split groups reads its input twice, and the changes are few.
+        changes = snapshot(changes.drop("before"), "attribute-changes")
     versions = timelines.calculate(
         changes, version=row_number(), successor=following(F.struct("event_timestamp", "position"))
     )

@@ -3,104 +3,94 @@
 The model is `attempts = mean + difficulty(level) - skill(user)`, with a ridge penalty on both.
 Given the difficulties, each skill has a closed form, so users drop out of the equations. What is
 left has one unknown per level and is solved by conjugate gradients, at one Spark pass per step.
+The solver's vectors are columns of a table with a row per level; the driver holds only scalars.
 """
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtally.functions.arrays import array_literal, count_at_most
 from playtally.functions.events import is_type
-from playtally.runtime import persisted, snapshot
+from playtally.operators.joins import fits_broadcast, join_null_safe, salted_join
+from playtally.runtime import snapshot
 from playtally.schema import LEVEL_COMPLETE
 
 PENALTY = 10.0
 # In attempts: no difficulty is further than this from its value at the exact minimum.
 TOLERANCE = 1e-5
 MAX_STEPS = 500
-# Like the coefficients of any regression, the difficulties are held in memory.
-MAX_LEVELS = 1_000_000
+_LEVEL = ["level_number"]
 
 
-def _per_user(term) -> Column:
-    """The sum of `term` over a user's levels."""
-    return F.aggregate("plays", F.lit(0.0), lambda total, play: total + term(play))
-
-
-def _sums_per_level(users: DataFrame, *terms: Column) -> list[np.ndarray]:
-    """Each term summed over the users of each level, as vectors in level order."""
-    plays = users.select("weight", "skill", F.inline("plays"))
-    sums = plays.groupBy("slot").agg(*map(F.sum, terms))
-    return list(np.array(sorted(sums.collect()), dtype=float).T[1:])
-
-
-def _solve(users: DataFrame, penalty: float) -> np.ndarray:
-    """The difficulties, from each user's `plays` and their penalised `weight`."""
-    count, skill, weight = F.col("count"), F.col("skill"), F.col("weight")
-    counts, residual, self_share, spread = _sums_per_level(
-        users.withColumn("skill", _per_user(lambda play: play["excess"]) / weight),
-        count,
-        F.col("excess") - count * skill,
-        count * count / weight,
-        count / weight,
+def _with_image(levels: DataFrame, plays: DataFrame, are_few: bool) -> DataFrame:
+    """Add `image`: the matrix of the equations times the vector `direction`."""
+    vector = levels.select(*_LEVEL, "direction")
+    if are_few:
+        plays = join_null_safe(plays, F.broadcast(vector), _LEVEL)
+    else:
+        plays = salted_join(plays, vector, _LEVEL, spread_by="user_id")
+    pull = F.sum(F.col("count") * F.col("direction")).over(Window.partitionBy("user_id"))
+    explained = (
+        plays.withColumn("skill", pull / F.col("weight"))
+        .groupBy(*_LEVEL)
+        .agg(F.sum(F.col("count") * F.col("skill")).alias("explained"))
     )
+    image = F.col("stiffness") * F.col("direction") - F.col("explained")
+    return levels.join(explained, _LEVEL).withColumn("image", image).drop("explained")
 
-    def times_matrix(vector: np.ndarray) -> np.ndarray:
-        values = array_literal(vector.tolist(), "double")
-        implied = _per_user(lambda play: play["count"] * F.get(values, play["slot"])) / weight
-        (explained,) = _sums_per_level(users.withColumn("skill", implied), count * skill)
-        return (counts + penalty) * vector - explained
 
-    diagonal = counts + penalty - self_share
-    # The matrix has a non-negative inverse, so the residual over its row sums bounds the error.
-    row_sums = penalty * (1 + spread)
-    solution = np.zeros_like(residual)
-    direction = residual / diagonal
-    progress = residual @ direction
+def _solve(levels: DataFrame, plays: DataFrame) -> DataFrame:
+    """Add each level's `difficulty`, by conjugate gradients that are scaled by the diagonal."""
+    residual, direction = F.col("residual"), F.col("direction")
+    image, diagonal = F.col("image"), F.col("diagonal")
+    levels = levels.withColumns({"difficulty": F.lit(0.0), "direction": residual / diagonal})
+    are_few = fits_broadcast(levels.select(*_LEVEL, "direction"))
     for _ in range(MAX_STEPS):
-        if np.max(np.abs(residual) / row_sums) <= TOLERANCE:
-            return solution
-        image = times_matrix(direction)
-        step = progress / (direction @ image)
-        solution += step * direction
-        residual -= step * image
-        earlier, progress = progress, residual @ (residual / diagonal)
-        direction = residual / diagonal + progress / earlier * direction
+        levels = snapshot(_with_image(levels, plays, are_few), "levels")
+        # The matrix has a non-negative inverse, so the residual over its row sums bounds the error.
+        error, progress, curvature, mixed, squared = levels.agg(
+            F.max(F.abs(residual) / F.col("row_sum")),
+            F.sum(residual * residual / diagonal),
+            F.sum(direction * image),
+            F.sum(residual * image / diagonal),
+            F.sum(image * image / diagonal),
+        ).first()
+        if (error or 0) <= TOLERANCE:
+            return levels
+        step = progress / curvature
+        momentum = (progress - 2 * step * mixed + step**2 * squared) / progress
+        levels = (
+            levels.withColumn("difficulty", F.col("difficulty") + step * direction)
+            .withColumn("residual", residual - step * image)
+            .withColumn("direction", residual / diagonal + momentum * direction)
+        )
     raise ArithmeticError(f"The difficulties did not settle in {MAX_STEPS} steps.")
 
 
 def level_difficulty_rating(events: DataFrame, penalty: float = PENALTY) -> DataFrame:
     """Per level, the plain mean of attempts and the attempts that an average player would need."""
+    count, weight = F.col("count"), F.col("weight")
+    # A user has one row per level, however often they played it.
+    user = Window.partitionBy("user_id")
     plays = snapshot(
         events.where(is_type(LEVEL_COMPLETE))
         .dropna(subset=["level_number", "attempt_number"])
         .groupBy("user_id", "level_number")
-        .agg(F.count("*").alias("count"), F.sum("attempt_number").alias("attempts")),
+        .agg(F.count("*").alias("count"), F.sum("attempt_number").alias("attempts"))
+        .withColumn("weight", F.sum(count).over(user) + penalty)
+        .withColumn("user_attempts", F.sum("attempts").over(user)),
         "plays",
     )
-    levels = plays.groupBy("level_number").agg(
-        F.sum("count").alias("completions"),
-        (F.sum("attempts") / F.sum("count")).alias("mean_attempts"),
-    )
-    if levels.count() > MAX_LEVELS:
-        raise ValueError(f"More than {MAX_LEVELS} level numbers: the column must be corrupt.")
-    known = sorted(levels.collect())
-    if not known:
-        return levels.withColumn("adjusted_attempts", F.col("mean_attempts"))
-
-    numbers, completions, means = zip(*known)
-    mean = float(np.average(means, weights=completions))
-    slot = count_at_most(array_literal(numbers, "int"), len(numbers), F.col("level_number")) - 1
-    play = F.struct(
-        slot.alias("slot"),
-        F.col("count").cast("double").alias("count"),
-        (F.col("attempts") - mean * F.col("count")).alias("excess"),
-    )
-    # A user has one entry per level, however often they played it.
-    users = plays.groupBy("user_id").agg(
-        F.collect_list(play).alias("plays"), (F.sum("count") + penalty).alias("weight")
+    mean_attempts = F.sum("attempts") / F.sum(count)
+    mean = plays.agg(mean_attempts).first()[0] or 0.0
+    skill = (F.col("user_attempts") - mean * (weight - penalty)) / weight
+    levels = plays.groupBy(*_LEVEL).agg(
+        F.sum(count).alias("completions"),
+        mean_attempts.alias("mean_attempts"),
+        F.sum(F.col("attempts") - count * (mean + skill)).alias("residual"),
+        (F.sum(count) + penalty).alias("stiffness"),
+        (F.sum(count - count / weight * count) + penalty).alias("diagonal"),
+        (penalty * (1 + F.sum(count / weight))).alias("row_sum"),
     )
-    with persisted(users.drop("user_id")) as cached:
-        difficulty = _solve(cached, penalty)
-    adjusted = array_literal((mean + difficulty).tolist(), "double")
-    return levels.withColumn("adjusted_attempts", F.get(adjusted, slot))
+    adjusted = (mean + F.col("difficulty")).alias("adjusted_attempts")
+    solved = _solve(snapshot(levels, "levels"), plays)
+    return solved.select(*_LEVEL, "completions", "mean_attempts", adjusted)

@@ -1,7 +1,8 @@
 """Shop recommendations from what the buyers of each product also buy.
 
 A basket is one vector over the catalog, and a product's affinities are the sum of its buyers'
-vectors. Rows therefore grow with purchases only; neither users nor products are paired up.
+vectors. Rows grow with purchases only, and users are never paired up. The affinities are a dense
+matrix of products by products, which suits a game's shop but not a catalog of many thousands.
 """
 
 import logging

@@ -1,27 +1,23 @@
 """Bootstrap intervals for a mean, with Poisson weights in place of drawing with replacement."""
 
 import math
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A prime, so that any stride visits every resample's stratum exactly once.
 RESAMPLES = 2003
-# From this many equal values on, their total weight is drawn in one go.
-MIN_POOL_SIZE = 30
-_POISSON_ONE_CDF = list(accumulate(math.exp(-1) / math.factorial(k) for k in range(8)))
+_UNITS_PER_BLOCK = 4096
 
 
-def _poisson_quantile(mean: Column, level: Column) -> Column:
-    """The quantile of a Poisson distribution whose mean is 1, or at least `MIN_POOL_SIZE`."""
-    single = F.when(level < _POISSON_ONE_CDF[0], 0.0)
-    for count, share in enumerate(_POISSON_ONE_CDF[1:], start=1):
-        single = single.when(level < share, float(count))
-    # Tukey's approximation of the normal quantile, then the Cornish-Fisher term for skewness.
-    z = 4.91 * (F.pow(level, 0.14) - F.pow(1 - level, 0.14))
-    pooled = mean + F.sqrt(mean) * z + (F.pow(z, 2) - 1) / 6
-    return F.when(mean == 1, single.otherwise(float(len(_POISSON_ONE_CDF)))).otherwise(pooled)
+def _poisson_weight(stratum: Column) -> Column:
+    """The quantile of the Poisson distribution with mean 1, at the middle of a stratum."""
+    weight, share, result = 0, math.exp(-1), F.lit(0)
+    while (first_above := share * RESAMPLES - 0.5) < RESAMPLES - 1:
+        result += (stratum >= first_above).cast("int")
+        weight += 1
+        share += math.exp(-1) / math.factorial(weight)
+    return result
 
 
 def bootstrap_mean(
@@ -29,42 +25,36 @@ def bootstrap_mean(
 ) -> DataFrame:
     """Per group: its `rows`, their `mean`, and the `lower` and `upper` percentile of that mean.
 
-    Rows with equal values are resampled together, so the work follows the number of distinct
-    values, not of rows. Each row's weights run through all strata of the Poisson distribution
-    once, which keeps the interval steady when one row dominates the mean. Weights come from a hash
-    of the values: neither partitioning nor a retried task changes the result.
+    Every row has its own weights. They run through all strata of the Poisson distribution once,
+    which keeps the interval steady when one row dominates the mean. Weights come from a hash of the
+    value and the row's number among its ties: neither partitioning nor a retry changes the result.
     """
-    ties = F.col("ties")
-    is_pooled = ties >= MIN_POOL_SIZE
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ties, first = F.col("ties"), F.col("first")
+    last = F.least(first + _UNITS_PER_BLOCK - 1, ties)
     units = (
         rows.where(F.col(value).isNotNull())
         .groupBy(group, F.col(value).cast("double").alias("value"))
         .agg(F.count("*").alias("ties"))
-        .withColumn("unit", F.explode(F.sequence(F.lit(1), F.when(is_pooled, 1).otherwise(ties))))
+        # Most rows may tie at zero, so ties are numbered in blocks that are dealt to all tasks.
+        .withColumn("first", F.explode(F.sequence(F.lit(1), ties, F.lit(_UNITS_PER_BLOCK))))
+        .repartition(tasks, group, "value", "first")
+        .withColumn("unit", F.explode(F.sequence(first, last)))
     )
 
     def draw(purpose: str, bound: int) -> Column:
         return F.pmod(F.xxhash64(F.lit(f"{purpose} {seed}"), group, "value", "unit"), F.lit(bound))
 
-    size = F.col("size")
     stratum = (F.col("stride") * F.col("resample") + F.col("offset")) % RESAMPLES
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     resamples = (
-        units.withColumns(
-            {
-                "size": F.when(is_pooled, ties).otherwise(1),
-                "stride": draw("stride", RESAMPLES - 1) + 1,
-                "offset": draw("offset", RESAMPLES),
-            }
-        )
-        # The units are few but each is much work, so Spark must not merge them into one task.
-        .repartition(tasks, "value", "unit")
+        units.withColumn("stride", draw("stride", RESAMPLES - 1) + 1)
+        .withColumn("offset", draw("offset", RESAMPLES))
         .withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(RESAMPLES - 1))))
-        .withColumn("weight", _poisson_quantile(size, (stratum + 0.5) / RESAMPLES))
+        .withColumn("weight", _poisson_weight(stratum))
         .groupBy(group, "resample")
         .agg(
-            F.sum(size).alias("rows"),
-            (F.sum(size * F.col("value")) / F.sum(size)).alias("mean"),
+            F.count("*").alias("rows"),
+            F.avg("value").alias("mean"),
             F.try_divide(F.sum(F.col("weight") * F.col("value")), F.sum("weight")).alias("drawn"),
         )
     )

@@ -12,16 +12,26 @@ from pyspark.sql import DataFrame, SparkSession
 from playtally import catalog
 from playtally.learning import clusters, forecasts
 from playtally.models.staging import stage_loaded_events
-from playtally.plans import daily, ingest, layout, layout_reports, marts, quarantine, refresh
+from playtally.plans import (
+    daily,
+    deliveries,
+    erasure,
+    ingest,
+    layout,
+    layout_reports,
+    marts,
+    quarantine,
+    refresh,
+)
 from playtally.quality import suite
 from playtally.runtime import get_session
 from playtally.sources import landing
 from playtally.sources.inputs import input_path, read_input
 from playtally.sources.table import Table, event_table, write_table
-from playtally.sources.warehouse import Warehouse
+from playtally.sources.warehouse import Warehouse, named_event_table
 from playtally.streaming import leakage, metrics
-from playtally.streaming.landing import health_table, stream_ingest, stream_landing_health
-from playtally.streaming.runner import event_stream, landing_stream
+from playtally.streaming.landing import health_table, stream_ingest, watch_landing_area
+from playtally.streaming.runner import FILES_PER_BATCH
 
 # Exit codes, besides 0 for success, 1 for an error and 2 for wrong usage.
 TESTS_FAILED = 3
@@ -44,7 +54,9 @@ class Run:
         self.spark = spark
         self.options = options
         self.landing_root = options.landing or self.path("events")
-        self.events = event_table(spark, input_path(options.data_dir, "game_events"))
+        self.events = named_event_table(
+            spark, f"{options.namespace}.game_events", input_path(options.data_dir, "game_events")
+        )
         self.quarantine = quarantine.quarantine_table(spark, self.path("quarantine"))
         self.warehouse = Warehouse(spark, options.namespace, self.path("warehouse"))
 
@@ -86,7 +98,7 @@ def _date_option(name: str, meaning: str, **settings) -> Option:
 COMMON_OPTIONS = (
     _option("--data-dir", "the folder of the game's tables", required=True),
     _option("--landing", "the landing area (default: DATA_DIR/events)"),
-    _option("--namespace", "the models' catalog namespace", default="playtally"),
+    _option("--namespace", "the catalog namespace of events and models", default="playtally"),
     _option("--rows", "how many rows of a result to print", type=int, default=50),
     _option("--set", "override a Spark setting", action="append", default=[], metavar="KEY=VALUE"),
 )
@@ -135,12 +147,11 @@ def _daily(run: Run) -> int:
     "ingest",
     _option("--mode", "what to load", choices=ingest.MODES, default=ingest.DAILY),
     _date_option("--run-date", "the landing date of a daily load"),
-    _option("--lookback-days", "look for repeated ids only this far back", type=int),
 )
 def _ingest(run: Run) -> None:
-    """Load one landing date, all waiting dates, or all dates in place of the event table."""
-    how = run.options.mode, run.options.run_date, run.options.lookback_days
-    _print_reports(ingest.ingest(run.spark, run.landing_root, run.events.path, *how))
+    """Load one landing date, all waiting files, or all dates in place of the event table."""
+    how = run.options.mode, run.options.run_date
+    _print_reports(ingest.load(run.events, run.landing_root, *how))
 
 
 @_command("adopt", _option("--source", "a Parquet file or folder of events", required=True))
@@ -176,6 +187,21 @@ def _refresh(run: Run) -> None:
     refresh.restate_daily_active_users(sessions, f"{folder}/daily_active_users")
 
 
+@_command("deliver", _option("--consumer", "the folder that receives the events", required=True))
+def _deliver(run: Run) -> None:
+    """Hand a consumer the stored events that it has not received yet."""
+    consumer = deliveries.consumer_table(run.spark, run.options.consumer)
+    print(json.dumps({"poll": deliveries.deliver(run.events, consumer)}))
+
+
+@_command("erase", _option("--users", "a Parquet file or folder with a user_id", required=True))
+def _erase(run: Run) -> None:
+    """Take players' events out of the event table, and name the folders left for you to delete."""
+    report = erasure.erase_users(run.events, run.spark.read.parquet(run.options.users))
+    run.show(report.where("rewritten"))
+    print(json.dumps({"left_to_delete": erasure.leftover_folders(run.events)}))
+
+
 @_command(
     "publish",
     _date_option("--first", "the only date, or the first of a range (default: all)"),
@@ -238,31 +264,30 @@ def _cluster(run: Run) -> None:
 @_command("stream-ingest", INTERVAL)
 def _stream_ingest(run: Run) -> None:
     """Load landing folders as they arrive."""
-    arriving = landing_stream(run.spark, run.landing_root)
-    stream_ingest(arriving, run.events, run.options.interval).awaitTermination()
+    stream_ingest(run.landing_root, run.events, run.options.interval).awaitTermination()
 
 
 @_command("stream-health", INTERVAL)
 def _stream_health(run: Run) -> None:
     """Count arriving, invalid and late rows per landing date and app version."""
-    arriving = landing_stream(run.spark, run.landing_root)
     table = health_table(run.spark, run.path("live/landing_health"))
-    stream_landing_health(arriving, table, run.options.interval).awaitTermination()
+    watch_landing_area(run.landing_root, table, run.options.interval).awaitTermination()
 
 
 @_command(
     "stream",
     _option("table", "the table to keep current", choices=EVENT_STREAMS),
-    _option("--source", "a folder of typed events that files are only added to", required=True),
-    _option("--files-per-batch", "the most files to take at a time", type=int),
+    _option("--source", "a folder of typed events (default: the event table)"),
+    _option("--files-per-batch", "the most files at a time", type=int, default=FILES_PER_BATCH),
     INTERVAL,
 )
 def _stream(run: Run) -> None:
     """Keep sessions, daily users, hourly revenue or leakage alerts current as events arrive."""
     start, open_table = EVENT_STREAMS[run.options.table]
-    arriving = event_stream(run.spark, run.options.source, run.options.files_per_batch)
+    source = event_table(run.spark, run.options.source or run.events.path)
     table = open_table(run.spark, run.path(f"live/{run.options.table}"))
-    start(arriving, table, run.options.interval).awaitTermination()
+    pace = {"interval": run.options.interval, "files_per_batch": run.options.files_per_batch}
+    start(source, table, **pace).awaitTermination()
 
 
 @_command(

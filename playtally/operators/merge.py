@@ -1,89 +1,48 @@
 """Merging new rows into a stored, partitioned table."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.operators.joins import join_null_safe, matching_rows, possible_matches
+from playtally.operators.joins import join_null_safe, matching_rows
 from playtally.runtime import persisted
 from playtally.sources.table import Partition, Table
 
-Merges = Mapping[str, Callable[[str], Column]]
-
 
 def rows_not_stored(
     rows: DataFrame, stored: DataFrame, key: str, offered_keys: DataFrame | None = None
 ) -> DataFrame:
     """The rows whose non-null key `stored` does not have: what an insert-only merge inserts.
 
-    Only the key column of `stored` is read, and only its `possible_matches` are shuffled.
-    `offered_keys` may be any frame that has the keys of `rows` and is cheaper to compute.
+    The stored keys stream past hash tables of the offered ones, so they are never sorted, and not
+    shuffled either if they are bucketed. `offered_keys` may be any frame that has the keys of
+    `rows` and is cheaper to compute.
     """
     offered_keys = (rows if offered_keys is None else offered_keys).select(key)
-    return rows.join(possible_matches(stored.select(key), offered_keys, [key]), key, "left_anti")
+    known = stored.select(key).join(offered_keys.hint("shuffle_hash"), key, "left_semi")
+    return rows.join(known, key, "left_anti")
 
 
-def _touched_partitions(
-    table: Table, stored: DataFrame, changes: DataFrame, keys: Sequence[str]
-) -> list[Partition]:
+def _touched_partitions(table: Table, changes: DataFrame, keys: Sequence[str]) -> list[Partition]:
     """The partitions that the changed rows go to, and those that hold their keys now."""
     touched = changes.select(*table.partition_by)
     if not set(table.partition_by) <= set(keys):
-        touched = touched.union(matching_rows(stored, changes, keys).select(*table.partition_by))
+        held = matching_rows(table.read(), changes, keys)
+        touched = touched.union(held.select(*table.partition_by))
     as_text = [F.col(name).cast("string") for name in table.partition_by]
     return [tuple(row) for row in touched.distinct().select(*as_text).collect()]
 
 
-def _merge(
-    table: Table,
-    changes: DataFrame,
-    keys: Sequence[str],
-    combine: Callable[[DataFrame, DataFrame], DataFrame],
-    batch: str | None,
-) -> list[Partition]:
-    """Rewrite only the partitions that gain, lose or alter a row, as `combine(stored, changes)`."""
-    table.recover()
-    if batch and (applied := table.log_entry(batch)) is not None:
-        return [tuple(record.values()) for record in applied]
-
-    if table.exists():
-        with persisted(changes):
-            stored = table.read()
-            partitions = _touched_partitions(table, stored, changes, keys)
-            change = table.stage(combine(stored.where(table.in_partitions(partitions)), changes))
-    else:
-        change = table.stage(changes)
-        partitions = change.partitions()
-    if batch:
-        change.log(batch, [dict(zip(table.partition_by, values)) for values in partitions])
-    change.replace_partitions(also=partitions)
-    return partitions
-
-
-def upsert(table: Table, changes: DataFrame, keys: Sequence[str]) -> list[Partition]:
+def upsert(table: Table, changes: DataFrame, keys: Sequence[str]) -> None:
     """Insert each changed row, in place of the stored one with its key; repeating does no harm.
 
-    `changes` has one row per key. Returns the rewritten partitions, their values as text.
-    """
-
-    def replace(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        return join_null_safe(stored, changed.select(*keys), keys, "left_anti").unionByName(changed)
-
-    return _merge(table, changes, keys, replace, batch=None)
-
-
-def accumulate(
-    table: Table, totals: DataFrame, keys: Sequence[str], merges: Merges, batch: str
-) -> list[Partition]:
-    """Fold a batch's partial totals into the stored ones, each column by its aggregate in `merges`.
-
-    The name of the batch is published with its rows, so a batch that comes again is skipped.
-    Returns the partitions that it rewrote, then or now, their values as text.
+    `changes` has one row per key. The partitions that gain, lose or alter a row are rewritten, so
+    this suits small tables. For large ones, see `Totals`.
     """
-
-    def add_up(stored: DataFrame, added: DataFrame) -> DataFrame:
-        merged = [how(name).cast(table.columns[name]).alias(name) for name, how in merges.items()]
-        return stored.unionByName(added).groupBy(*keys).agg(*merged)
-
-    return _merge(table, totals, keys, add_up, batch)
+    table.recover()
+    with persisted(changes):
+        partitions = _touched_partitions(table, changes, keys)
+        stored = table.read_partitions(partitions)
+        kept = join_null_safe(stored, changes.select(*keys), keys, "left_anti")
+        table.stage(kept.unionByName(changes)).replace_partitions(also=partitions)

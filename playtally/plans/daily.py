@@ -7,12 +7,12 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.plans.ingest import load_history, merge_events
+from playtally.plans.ingest import DAILY, load, load_history
 from playtally.plans.marts import build_marts
 from playtally.quality.suite import run_suite, suite_outcome
-from playtally.quality.volume import ALERT, volume_drop_bytes
+from playtally.quality.volume import ALERT, folder_volume_drops, landing_folder_sizes
 from playtally.runtime import run_concurrently
-from playtally.sources.landing import list_objects, read_landing
+from playtally.sources.landing import folder_sizes
 from playtally.sources.table import Table
 from playtally.sources.warehouse import Warehouse
 
@@ -54,16 +54,17 @@ def run_day(
     """
     spark = table.spark
     if objects is None:
-        objects = list_objects(spark, landing_root, [run_date - timedelta(days=1), run_date])
-    volumes = volume_drop_bytes(objects, prefix=landing_root.rstrip("/").rpartition("/")[2])
-    arrival = volumes.where(F.col("landing_date") == run_date).first()
+        sizes = folder_sizes(spark, landing_root, [run_date - timedelta(days=1), run_date])
+    else:
+        sizes = landing_folder_sizes(objects, prefix=landing_root.rstrip("/").rpartition("/")[2])
+    arrival = folder_volume_drops(sizes).where(F.col("landing_date") == run_date).first()
     if arrival is None:
         log.warning("Nothing has landed for %s yet.", run_date)
         return None
     if arrival.status == ALERT:
         log.warning("Volume on %s fell by %.1f%%.", run_date, 100 * arrival.drop_ratio)
 
-    merge_events(table, read_landing(spark, landing_root, [run_date]))
+    load(table, landing_root, DAILY, run_date)
     models = build_marts(table, warehouse)
     results, rows_added, table_rows, dau = run_concurrently(
         spark,

@@ -1,9 +1,9 @@
 """Loading landing folders into the event table, which holds each event id once."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +14,11 @@ from playtally.operators.merge import rows_not_stored
 from playtally.plans import validation
 from playtally.runtime import persisted, run_concurrently
 from playtally.schema import EVENT_PARTITIONS
-from playtally.sources.landing import landed_dates, read_landing
-from playtally.sources.table import Change, Table, event_table
+from playtally.sources.feed import receipts_for
+from playtally.sources.key_index import stored_keys
+from playtally.sources.landing import landed_files, read_landed_files, read_landing
+from playtally.sources.table import ORIGIN, Change, Table, event_table
+from playtally.sources.warehouse import named_event_table
 
 log = logging.getLogger(__name__)
 
@@ -39,9 +42,7 @@ class LoadReport:
     load_id: str
 
 
-def _report(
-    change: Change, counts: DataFrame, rows_before: int, name: str | None
-) -> list[LoadReport]:
+def _report(change: Change, counts: DataFrame, rows_before: int) -> list[LoadReport]:
     """Turn the counts of each date into reports, to be published together with the change."""
     reports = []
     is_new = not change.table.exists()
@@ -56,49 +57,45 @@ def _report(
         log.info("%s", report)
         reports.append(report)
         rows_before = report.rows_after
-    change.log(name or change.file_prefix, [asdict(report) for report in reports])
+    change.log(change.file_prefix, [asdict(report) for report in reports])
     return reports
 
 
 def merge_events(
     table: Table,
     landing: DataFrame,
-    stored_since: date | None = None,
     tie_break: Sequence[str] = (),
-    name: str | None = None,
+    receipts: Sequence[Mapping] = (),
 ) -> list[LoadReport]:
     """Insert the first valid copy of each event that the table lacks; stored rows never change.
 
     The table is created if it is absent. Ids are looked for under every date, since a repeat may
-    carry another time; `stored_since` trades that guarantee for reading fewer partitions. The
-    reports are logged under `name`, by default the load's id.
+    carry another time. They come from the table's index, so only the batch is shuffled.
     """
     table.recover()
-    stored = table.read()
-    searched = stored.where(F.col("event_date") >= stored_since) if stored_since else stored
     typed = validation.type_events(landing)
     copies = validation.first_copies(typed.where(validation.is_valid()), tie_break)
-    deliveries = validation.count_deliveries(typed)
-
-    def write_new_events() -> Change:
-        new = rows_not_stored(copies, searched, "event_id", offered_keys=deliveries)
-        return table.stage(new.drop("landing_date"), "load")
-
-    with persisted(deliveries):
-        change, rows_before = run_concurrently(table.spark, write_new_events, stored.count)
+    with (
+        persisted(validation.count_deliveries(typed)) as deliveries,
+        stored_keys(table, "event_id") as (stored_ids, rows_before),
+    ):
+        new = rows_not_stored(copies, stored_ids, "event_id", offered_keys=deliveries)
+        change = table.stage(new.drop("landing_date"), "load")
         counts = validation.account_for_rows(deliveries, change.read())
-        reports = _report(change, counts, rows_before, name)
-    change.append()
+        reports = _report(change, counts, rows_before)
+    change.receipts(receipts).append()
     return reports
 
 
-def backfill(table: Table, landing: DataFrame) -> list[LoadReport]:
+def backfill(
+    table: Table, landing: DataFrame, receipts: Sequence[Mapping] = ()
+) -> list[LoadReport]:
     """Replace the whole table by the landed events, as if they had been loaded day by day."""
     typed = validation.type_events(landing)
     events = validation.first_copies(typed.where(validation.is_valid()))
-    change = table.stage(events.drop("landing_date"), "load")
+    change = table.stage(events.drop("landing_date"), "load").receipts(receipts)
     counts = validation.account_for_rows(validation.count_deliveries(typed))
-    reports = _report(change, counts, rows_before=0, name=None)
+    reports = _report(change, counts, rows_before=0)
     if not reports and table.exists():
         raise ValueError(f"Nothing has landed, so {table.path} is not replaced.")
     change.expect_rows(sum(report.rows_added for report in reports)).replace_table()
@@ -113,47 +110,81 @@ def adopt(table: Table, events: DataFrame) -> list[LoadReport]:
     return backfill(table, events.withColumn("landing_date", F.lit(None).cast("date")))
 
 
+def _load_files(
+    table: Table, landing_root: str, files: DataFrame, tie_break: Sequence[str] = ()
+) -> list[LoadReport]:
+    listed = files.collect()
+    landing = read_landed_files(table.spark, landing_root, [file.path for file in listed])
+    return merge_events(table, landing, tie_break, receipts_for(listed))
+
+
 def catch_up(
-    table: Table, landing_root: str, dates_per_load: int = DATES_PER_LOAD
+    table: Table,
+    landing_root: str,
+    dates_per_load: int = DATES_PER_LOAD,
+    dates: Collection[date] | None = None,
+    tie_break: Sequence[str] = (),
 ) -> list[LoadReport]:
-    """Load every landed date that has no report yet, oldest first.
+    """Load every landed file that has not been loaded yet, oldest date first.
 
-    Dates that are loaded together give the same table and reports as one at a time, but share one
-    pass over the stored ids. A stop loses at most the work of one such load.
+    A file that comes late gives its date a further report. Dates that are loaded together give the
+    same table and reports as one at a time, but share one pass over the stored ids. A stop loses
+    at most the work of one such load. Give `dates` if only these can have new files.
     """
     table.recover()
-    loaded = loaded_dates(table)
-    waiting = [day for day in landed_dates(table.spark, landing_root) if day not in loaded]
+    waiting = landed_files(table.spark, landing_root, dates).join(
+        table.read_receipts(), ["file", "version"], "left_anti"
+    )
+    days = sorted(day for (day,) in waiting.select("landing_date").distinct().collect())
     reports = []
-    for start in range(0, len(waiting), dates_per_load):
-        dates = waiting[start : start + dates_per_load]
-        reports += merge_events(table, read_landing(table.spark, landing_root, dates))
+    for start in range(0, len(days), dates_per_load):
+        due = waiting.where(F.col("landing_date").isin(days[start : start + dates_per_load]))
+        reports += _load_files(table, landing_root, due, tie_break)
     return reports
 
 
-def ingest(
-    spark: SparkSession,
-    landing_root: str,
-    table_path: str,
-    mode: str = DAILY,
-    run_date: date | None = None,
-    lookback_days: int | None = None,
+def load(
+    table: Table, landing_root: str, mode: str = DAILY, run_date: date | None = None
 ) -> list[LoadReport]:
-    """Load the folder of `run_date`, every waiting folder, or all folders in place of the table.
-
-    With `lookback_days`, a daily load looks for repeats only that many days before `run_date`.
-    """
-    table = event_table(spark, table_path)
+    """Load the folder of `run_date`, every waiting file, or all folders in place of the table."""
+    spark = table.spark
     if mode == BACKFILL:
-        return backfill(table, read_landing(spark, landing_root))
+        # Listed first: a file that lands meanwhile is at worst offered again.
+        receipts = receipts_for(landed_files(spark, landing_root).collect())
+        return backfill(table, read_landing(spark, landing_root), receipts)
     if mode == CATCH_UP:
         return catch_up(table, landing_root)
     if mode != DAILY:
         raise ValueError(f"The mode must be one of {MODES}, not {mode!r}.")
     if run_date is None:
         raise ValueError("A daily load needs a run date.")
-    since = None if lookback_days is None else run_date - timedelta(days=lookback_days)
-    return merge_events(table, read_landing(spark, landing_root, [run_date]), since)
+    return _load_files(table, landing_root, landed_files(spark, landing_root, [run_date]))
+
+
+def ingest(
+    spark: SparkSession,
+    landing_root: str,
+    table_path: str,
+    mode: str = DAILY,
+    run_date: date | None = None,
+) -> list[LoadReport]:
+    """`load` into the event table at a path."""
+    return load(event_table(spark, table_path), landing_root, mode, run_date)
+
+
+def ingest_named(
+    spark: SparkSession,
+    landing_root: str,
+    table_name: str,
+    mode: str = DAILY,
+    run_date: date | None = None,
+    table_path: str | None = None,
+) -> list[LoadReport]:
+    """`load` into the catalog table `namespace.name`, and check that its name shows every row."""
+    reports = load(named_event_table(spark, table_name, table_path), landing_root, mode, run_date)
+    if reports and (shown := spark.table(table_name).count()) != reports[-1].rows_after:
+        raise RuntimeError(f"{table_name} shows {shown} rows, not {reports[-1].rows_after}.")
+    return reports
 
 
 def load_history(table: Table) -> DataFrame:
@@ -169,8 +200,9 @@ def loaded_dates(table: Table) -> set[date]:
 
 def mark_inserted(table: Table, reports: Sequence[LoadReport | Row]) -> DataFrame:
     """The table's rows, with `inserted` true for those that the reported loads added."""
-    load_id = F.substring_index("_metadata.file_name", "-", 3)
-    return table.read().withColumn("inserted", load_id.isin([each.load_id for each in reports]))
+    load_id = F.substring_index(F.substring_index(ORIGIN, "/", -1), "-", 3)
+    inserted = load_id.isin({each.load_id for each in reports})
+    return table.read_partitions(None, origins=True).withColumn("inserted", inserted).drop(ORIGIN)
 
 
 def rewrite_without_duplicates(landing: DataFrame, path: str) -> DataFrame:

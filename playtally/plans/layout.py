@@ -3,22 +3,25 @@
 import logging
 import math
 from collections.abc import Callable, Collection, Iterator, Sequence
+from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.functions.dates import utc_midnight
 from playtally.functions.numbers import or_zero
 from playtally.operators.frames import literal_frame, union_all
 from playtally.operators.zorder import with_zorder_key
-from playtally.sources.landing import dates_by_schema, landing_area
-from playtally.sources.table import Partition, Table
+from playtally.runtime import run_concurrently
+from playtally.sources import landing
+from playtally.sources.table import COMPACTED, ZORDERED, Partition, Table
 
 log = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 128 * 2**20
-# A partition is compact while it has no more than this many times the files that it needs.
-FILE_COUNT_TOLERANCE = 1.25
+# A partition may have this many times the files that it needs, or files this many times too large.
+FILE_COUNT_TOLERANCE, FILE_SIZE_TOLERANCE = 1.25, 2
 # Partitions are rewritten and published in waves of about this many files. That keeps each shuffle
 # and its range sample in proportion, and a stop loses only the wave under way.
 FILES_PER_WAVE = 4096
@@ -27,8 +30,26 @@ ROWS_PER_FILE = 1_500_000
 MIN_CLUSTERED_FILES = 8
 USER_ORDER = ("user_id", "event_timestamp", "event_id")
 
-# The `files` and `bytes` of each partition, and whether it is `settled`.
-Sizes = dict[Partition, Row]
+
+class Size(NamedTuple):
+    """A partition's files and their bytes, and whether all of them are in Z-order."""
+
+    files: int = 0
+    bytes: int = 0
+    ordered: bool = False
+
+    def is_scattered(self, target_bytes: int) -> bool:
+        """Whether fewer files would do. A large partition's last range may spill into one more."""
+        needed = math.ceil(self.bytes / target_bytes)
+        return self.files > (FILE_COUNT_TOLERANCE * needed + 1 if needed > 1 else 1)
+
+    def misses(self, target_bytes: int) -> bool:
+        """Whether the files are too many or too large for the target."""
+        too_large = self.bytes > FILE_SIZE_TOLERANCE * target_bytes * self.files
+        return too_large or self.is_scattered(target_bytes)
+
+
+Sizes = dict[Partition, Size]
 # Takes rows and their number; gives the rows with any helper columns, and the columns to sort by.
 Ordering = Callable[[DataFrame, int], tuple[DataFrame, Sequence[str]]]
 
@@ -37,19 +58,11 @@ class ConcurrentChange(RuntimeError):
     """Files arrived in a partition while it was rewritten; it was left as it is."""
 
 
-def _partition_sizes(table: Table, label: str) -> Sizes:
-    """Measure each partition. It is settled if all its files come from a `label` rewrite."""
+def _partition_sizes(table: Table, files: DataFrame) -> Sizes:
     values = [F.col(name).cast("string") for name in table.partition_by]
-    sizes = (
-        table.files()
-        .groupBy(*values)
-        .agg(
-            F.count("*").alias("files"),
-            F.sum("size_bytes").alias("bytes"),
-            F.every(F.col("file_name").startswith(f"{label}-")).alias("settled"),
-        )
-    )
-    return {row[: len(values)]: row for row in sizes.collect()}
+    ordered = F.every(F.col("file_name").startswith(f"{ZORDERED}-"))
+    sizes = files.groupBy(*values).agg(F.count("*"), F.sum("size_bytes"), ordered)
+    return {row[: len(values)]: Size(*row[len(values) :]) for row in sizes.collect()}
 
 
 def _waves(sizes: Sizes, wave_bytes: int) -> Iterator[Sizes]:
@@ -85,35 +98,54 @@ def _into_files(
     return union_all(parts).sortWithinPartitions(*table.partition_by, *order)
 
 
-def _rewrite(table: Table, due: Sizes, label: str, ordering: Ordering, target_bytes: int) -> None:
+def _rewrite_wave(
+    table: Table, wave: Sizes, label: str, ordering: Ordering, target_bytes: int
+) -> Sizes:
     """Replace the files of the partitions, once the new ones are known to hold all their rows."""
+    stored = table.read_partitions(wave, origins=table.keeps_origins)
+    row_count = stored.count()
+    rows, order = ordering(stored, row_count)
+    arranged = _into_files(table, rows, order, wave, target_bytes).select(*stored.columns)
+    change = table.stage(arranged, label, arranged=True)
+    _, written = run_concurrently(
+        table.spark,
+        lambda: change.expect_rows(row_count),
+        lambda: _partition_sizes(table, change.files()),
+    )
+    now = _partition_sizes(table, table.files(list(wave)))
+    if grown := [values for values in wave if now.get(values) != wave[values]]:
+        raise ConcurrentChange(f"{grown} of {table.path} changed meanwhile. Run the job again.")
+    change.replace_partitions(also=wave)
+    return {values: written.get(values, Size()) for values in wave}
 
-    def bytes_now(values: Partition) -> int:
-        return table.fs.total_bytes(f"{table.path}/{table.partition_folder(values)}")
 
-    bytes_at_start = {values: bytes_now(values) for values in due}
-    listed_once = table.read()
-    for wave in _waves(due, FILES_PER_WAVE * target_bytes):
-        stored = listed_once.where(table.in_partitions(wave))
-        row_count = stored.count()
-        rows, order = ordering(stored, row_count)
-        arranged = _into_files(table, rows, order, wave, target_bytes).select(*stored.columns)
-        change = table.stage(arranged, label, arranged=True).expect_rows(row_count)
-        if grown := [values for values in wave if bytes_now(values) != bytes_at_start[values]]:
-            raise ConcurrentChange(f"{grown} of {table.path} changed meanwhile. Run the job again.")
-        change.replace_partitions(also=wave)
+def _rewrite(table: Table, due: Sizes, label: str, ordering: Ordering, target_bytes: int) -> Sizes:
+    """Rewrite the partitions, and return their new sizes.
 
+    Merged rows take less room than they did in small files. A partition that comes out scattered
+    for that reason is merged once more, so that the next run finds nothing to do.
+    """
+    after = {}
+    while due:
+        for wave in _waves(due, FILES_PER_WAVE * target_bytes):
+            after |= _rewrite_wave(table, wave, label, ordering, target_bytes)
+        due = {
+            values: after[values]
+            for values, size in due.items()
+            if after[values].is_scattered(target_bytes) and after[values].files < size.files
+        }
+    return after
 
-def _report(table: Table, before: Sizes, after: Sizes, rewritten: Sizes) -> DataFrame:
+
+def _report(table: Table, before: Sizes, rewritten: Sizes) -> DataFrame:
     """One row per partition with its files and bytes before and after."""
-    gone = Row(files=0, bytes=0)
     report = [
         {
             **dict(zip(table.partition_by, values)),
             "files_before": size.files,
-            "files_after": after.get(values, gone).files,
+            "files_after": rewritten.get(values, size).files,
             "bytes_before": size.bytes,
-            "bytes_after": after.get(values, gone).bytes,
+            "bytes_after": rewritten.get(values, size).bytes,
             "rewritten": values in rewritten,
         }
         for values, size in before.items()
@@ -146,18 +178,33 @@ def compact(
     Returns the files and bytes before and after, for all partitions or for those in `only`.
     """
     table.recover()
-    sizes = _partition_sizes(table, "compact")
-    before = {values: size for values, size in sizes.items() if only is None or values in only}
-    due = {
-        values: size
-        for values, size in before.items()
-        if size.files > FILE_COUNT_TOLERANCE * math.ceil(size.bytes / target_bytes)
-        and not size.settled
-    }
-    if due:
-        _rewrite(table, due, "compact", _as_stored, target_bytes)
-        sizes = _partition_sizes(table, "compact")
-    return _report(table, before, sizes, due)
+    before = _partition_sizes(table, table.files(None if only is None else list(only)))
+    due = {values: size for values, size in before.items() if size.misses(target_bytes)}
+    return _report(table, before, _rewrite(table, due, COMPACTED, _as_stored, target_bytes))
+
+
+def _compact_mixed_folder(area: Table, day: date, target_bytes: int) -> DataFrame:
+    """Merge the files of each stored schema within one landing folder."""
+    spark, values = area.spark, (str(day),)
+
+    def lengths() -> dict[str, int]:
+        files = landing.landed_files(spark, area.path, [day])
+        return dict(files.select("path", "length").collect())
+
+    before, rewritten = lengths(), {}
+    for columns, files in landing.files_by_schema(spark, sorted(before)).items():
+        size = Size(len(files), sum(before[file] for file in files))
+        if size.is_scattered(target_bytes):
+            alike = Table(spark, area.path, dict(columns) | {"date": "date"}, ["date"])
+            stored = landing.read_as_stored(spark, columns, files).withColumn("date", F.lit(day))
+            row_count = stored.count()
+            rows, order = _as_stored(stored, row_count)
+            arranged = _into_files(alike, rows, order, {values: size}, target_bytes)
+            change = alike.stage(arranged.select(*stored.columns), COMPACTED, arranged=True)
+            change.expect_rows(row_count).append(in_place_of=files)
+            after = lengths()
+            rewritten = {values: Size(len(after), sum(after.values()))}
+    return _report(area, {values: Size(len(before), sum(before.values()))}, rewritten)
 
 
 def compact_landing(
@@ -165,33 +212,37 @@ def compact_landing(
 ) -> DataFrame:
     """`compact` each landing folder in its own stored schema, so that no type or column is lost.
 
-    A folder whose files disagree on a type is left out.
+    Where the files of a folder disagree on a type, those of each schema are merged among
+    themselves. Files in subfolders are merged into the date's own folder.
     """
-    area = landing_area(spark, root)
+    area = landing.landing_area(spark, root)
     area.recover()
-    reports = []
-    for columns, dates in dates_by_schema(spark, root).items():
-        if columns is None:
-            log.warning("No single schema to compact with: %s", ", ".join(map(str, dates)))
-            continue
+    in_subfolder = landing.landed_files(spark, root).where(F.col("file").like("%/%/%"))
+    irregular = {day for (day,) in in_subfolder.select("landing_date").distinct().collect()}
+    groups = landing.dates_by_schema(spark, root)
+    irregular.update(groups.pop(None, []))
+    reports = [_compact_mixed_folder(area, day, target_bytes) for day in sorted(irregular)]
+    for columns, dates in groups.items():
         folders = Table(spark, root, dict(columns) | {"date": "date"}, ["date"])
-        reports.append(compact(folders, target_bytes, only={(str(day),) for day in dates}))
-    return union_all(reports) if reports else _report(area, {}, {}, {})
+        regular = {(str(day),) for day in dates if day not in irregular}
+        reports.append(compact(folders, target_bytes, only=regular))
+    return union_all(reports) if reports else _report(area, {}, {})
 
 
 def optimize_events(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Compact the event table and put each partition in Z-order of user and time.
 
-    Partitions that no load has added to since they were last optimized are left alone. Returns the
+    A partition is left alone if it is in that order and its files suit the target. Returns the
     same report as `compact`.
     """
     table.recover()
-    before = after = _partition_sizes(table, "zorder")
-    due = {values: size for values, size in before.items() if not size.settled}
-    if due:
-        _rewrite(table, due, "zorder", _by_user_and_time, target_bytes)
-        after = _partition_sizes(table, "zorder")
-    return _report(table, before, after, due)
+    before = _partition_sizes(table, table.files())
+    due = {
+        values: size
+        for values, size in before.items()
+        if not size.ordered or size.misses(target_bytes)
+    }
+    return _report(table, before, _rewrite(table, due, ZORDERED, _by_user_and_time, target_bytes))
 
 
 def cluster_by(

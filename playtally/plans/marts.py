@@ -5,11 +5,36 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playtally.functions.numbers import or_zero
 from playtally.models.graph import MODELS, STAGING, Model, build_models
 from playtally.models.staging import staging_query
 from playtally.operators.frames import union_all
+from playtally.runtime import map_concurrently
 from playtally.sources.table import Table
-from playtally.sources.warehouse import Warehouse
+from playtally.sources.warehouse import Draft, Warehouse
+
+CONTROL_COLUMNS = {
+    "daily_active_users": "dau",
+    "cohort_retention": "retained_users",
+    "daily_revenue": "transaction_count",
+    "level_funnel": "total_attempts",
+    "ab_test_results": "total_users",
+    "user_dimension": "total_sessions",
+}
+
+
+def draft_models(event_table: str, warehouse: Warehouse) -> list[Draft]:
+    """Write all models but staging in dependency order. Readers see nothing of it yet."""
+    drafts = []
+
+    def write(model: Model, rows: DataFrame) -> DataFrame:
+        if model.layer == STAGING:
+            return rows
+        drafts.append(draft := warehouse.draft(model.name, rows))
+        return draft.read()
+
+    build_models(warehouse.spark.table(event_table), write)
+    return drafts
 
 
 def build_marts(events: Table | str, warehouse: Warehouse) -> dict[str, DataFrame]:
@@ -18,22 +43,20 @@ def build_marts(events: Table | str, warehouse: Warehouse) -> dict[str, DataFram
     `events` is the name of a catalog table, or a stored table, which is then entered in the
     warehouse as `game_events`. Staging stays a view, so that filters and column choices reach the
     event table. The intermediate models become tables like the marts, so the events are rolled up
-    only once. No table is ever partly written, and a rerun after a stop brings all up to date.
+    only once. No table is switched before all are written, and a reader always gets all of its old
+    rows or all of its new ones. A rerun after a stop brings all up to date.
     """
     warehouse.create()
     source = events if isinstance(events, str) else warehouse.register("game_events", events)
-
-    def publish(model: Model, rows: DataFrame) -> DataFrame:
-        if model.layer != STAGING:
-            return warehouse.publish_table(model.name, rows)
-        warehouse.publish_view(model.name, staging_query(source))
-        return rows
-
-    return build_models(warehouse.spark.table(source), publish)
+    map_concurrently(warehouse.spark, warehouse.publish, draft_models(source, warehouse))
+    for model in MODELS:
+        if model.layer == STAGING:
+            warehouse.publish_view(model.name, staging_query(source))
+    return {model.name: warehouse.read(model.name) for model in MODELS}
 
 
 def read_models(events: Table, warehouse: Warehouse) -> dict[str, DataFrame]:
-    """The models as the last build left them."""
+    """The models as the last build left them, with or without a catalog that remembers them."""
 
     def read(model: Model) -> DataFrame:
         if model.layer == STAGING:
@@ -43,6 +66,18 @@ def read_models(events: Table, warehouse: Warehouse) -> dict[str, DataFrame]:
     return {model.name: read(model) for model in MODELS}
 
 
+def control_totals(warehouse: Warehouse) -> DataFrame:
+    """Each mart's rows and the sum of its chief count, as its readers see them now."""
+    return union_all(
+        warehouse.read(name).select(
+            F.lit(name).alias("model"),
+            F.count("*").alias("row_count"),
+            or_zero(F.sum(column)).alias("control_total"),
+        )
+        for name, column in CONTROL_COLUMNS.items()
+    )
+
+
 def model_row_counts(models: Mapping[str, DataFrame]) -> DataFrame:
     """One row per model with its layer and size."""
     return union_all(

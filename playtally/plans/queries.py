@@ -3,22 +3,20 @@
 Each run copies what it needs into a new work folder, so the data folder is only read.
 """
 
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.functions.dates import utc_date
 from playtally.functions.numbers import or_zero
 from playtally.models.sessions import PLAYER_SESSION_KEYS
 from playtally.models.staging import read_staged
 from playtally.operators import dedup
-from playtally.operators.calendar import latest_day
-from playtally.operators.frames import report_frame, union_all
+from playtally.operators.frames import literal_frame, report_frame, union_all
 from playtally.operators.joins import join_null_safe
 from playtally.operators.zorder import with_zorder_key
 from playtally.plans import (
     daily,
+    deliveries,
+    erasure,
     ingest,
     layout,
     layout_reports,
@@ -28,11 +26,13 @@ from playtally.plans import (
     validation,
 )
 from playtally.plans.sandbox import EVENT_SUMMARY, Sandbox
-from playtally.runtime import run_concurrently, snapshot, work_folder
+from playtally.quality.delivery import verify_event_table
+from playtally.runtime import run_concurrently, snapshot
 from playtally.schema import EVENT_COLUMNS
 from playtally.sources.inputs import input_path, read_input
-from playtally.sources.landing import export_json, landing_area
+from playtally.sources.landing import export_json, landed_dates, landing_area
 from playtally.sources.table import Table
+from playtally.sources.totals import last_batch
 
 
 def typed_landing_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,6 +116,48 @@ def ingest_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return box.table.read().select(*EVENT_SUMMARY)
 
 
+def ingest_named_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load each date into a new catalog table, and show what its name gives after each load."""
+    box = Sandbox(spark, data_dir)
+    box.land()
+    name, readings = f"{box.namespace}.game_events", []
+    for day in landed_dates(spark, box.landing_root):
+        ingest.ingest_named(spark, box.landing_root, name, ingest.DAILY, day, box.table.path)
+        shown = verify_event_table(spark.sql(f"SELECT * FROM {name}")).where("NOT is_total")
+        readings += [row.asDict() | {"landing_date": day} for row in shown.collect()]
+    columns = {
+        "landing_date": "date",
+        "event_type": "string",
+        "row_count": "bigint",
+        "earliest_date": "date",
+        "latest_date": "date",
+        "total_days": "bigint",
+    }
+    return literal_frame(spark, readings, columns)
+
+
+def deliver_new_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Poll the event table three times, between loads and a rewrite, and list the deliveries."""
+    box = Sandbox(spark, data_dir)
+    run_concurrently(spark, box.copy_event_table, box.land)
+    consumer = deliveries.consumer_table(spark, f"{box.folder}/deliveries")
+    deliveries.deliver(box.table, consumer)
+    ingest.catch_up(box.table, box.landing_root, dates=landed_dates(spark, box.landing_root)[:-1])
+    deliveries.deliver(box.table, consumer)
+    ingest.catch_up(box.table, box.landing_root)
+    layout.optimize_events(box.table)
+    deliveries.deliver(box.table, consumer)
+    times = ("event_timestamp", "ingestion_timestamp")
+    shown = ("event_type", *times, "session_id", "user_id", "app_version", "price_usd")
+    return consumer.read().select("event_id", "poll", *shown)
+
+
+def erase_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the players who left over 30 days ago from a copy of the event table."""
+    table = Sandbox(spark, data_dir).copy_event_table()
+    return erasure.erase_users(table, erasure.lapsed_users(table.read(), idle_days=30))
+
+
 def dedup_any_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store any one valid copy of each landed event, and list what was stored."""
     box = Sandbox(spark, data_dir)
@@ -169,6 +211,24 @@ def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.model_row_counts(marts.build_marts(events, Sandbox(spark, data_dir).warehouse()))
 
 
+def republish_marts_live(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what readers of each mart get before, in the middle of and after a rebuild."""
+    box = Sandbox(spark, data_dir)
+    (events, last_arrivals), warehouse = box.before_last_arrivals(), box.warehouse()
+
+    def reading(phase: str) -> DataFrame:
+        return snapshot(marts.control_totals(warehouse), phase).withColumn("phase", F.lit(phase))
+
+    marts.build_marts(events, warehouse)
+    before = reading("before")
+    events.stage(last_arrivals).append()
+    marts.draft_models(warehouse.register("game_events", events), warehouse)
+    stopped = reading("stopped")
+    marts.build_marts(events, warehouse)
+    readings = union_all([before, stopped, reading("after")])
+    return readings.select("model", "phase", "row_count", "control_total")
+
+
 def daily_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily chain for the newest landing date; no row if the listing lacks that date."""
     box = Sandbox(spark, data_dir)
@@ -185,13 +245,14 @@ def daily_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_sessions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sessions as of the day before the last arrivals, apply those, and list them all."""
-    events = read_staged(spark, data_dir)
-    last_day = latest_day(events, utc_date("ingestion_timestamp"))
-    path = f"{work_folder(spark, 'refresh')}/sessions"
-    sessions = refresh.refreshed_sessions(spark, path, PLAYER_SESSION_KEYS)
-    refresh.refresh_from_arrivals(events, last_day - timedelta(days=1), sessions)
-    refresh.refresh_from_arrivals(events, last_day, sessions)
-    return refresh.session_changes(sessions).select(
+    box = Sandbox(spark, data_dir)
+    events, last_arrivals = box.before_last_arrivals()
+    sessions = refresh.refreshed_sessions(spark, f"{box.folder}/sessions", PLAYER_SESSION_KEYS)
+    refresh.refresh_from_loads(events, sessions)
+    earlier = last_batch(sessions)
+    events.stage(last_arrivals).append()
+    refresh.refresh_from_loads(events, sessions)
+    return refresh.session_changes(sessions, since=earlier).select(
         *PLAYER_SESSION_KEYS,
         "event_date",
         "session_start_time",
@@ -204,19 +265,19 @@ def refresh_sessions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the mart as of the day before the last arrivals, apply those, and show the change."""
-    events = read_staged(spark, data_dir)
-    last_day = latest_day(events, utc_date("ingestion_timestamp"))
-    folder = work_folder(spark, "refresh")
-    sessions = refresh.refreshed_sessions(spark, f"{folder}/sessions")
+    box = Sandbox(spark, data_dir)
+    events, last_arrivals = box.before_last_arrivals()
+    sessions = refresh.refreshed_sessions(spark, f"{box.folder}/sessions")
 
-    def mart_as_of(day: date) -> DataFrame:
-        refresh.refresh_from_arrivals(events, day, sessions)
-        return refresh.restate_daily_active_users(sessions, f"{folder}/daily_active_users")
+    def refreshed_mart() -> DataFrame:
+        refresh.refresh_from_loads(events, sessions)
+        return refresh.restate_daily_active_users(sessions, f"{box.folder}/daily_active_users")
 
     keys = ["date", "country_code"]
-    before = mart_as_of(last_day - timedelta(days=1))
-    before = snapshot(before.select(*keys, F.col("dau").alias("dau_before")), "dau-before")
-    return join_null_safe(mart_as_of(last_day), before, keys, "left").select(
+    before = refreshed_mart().select(*keys, F.col("dau").alias("dau_before"))
+    before = snapshot(before, "dau-before")
+    events.stage(last_arrivals).append()
+    return join_null_safe(refreshed_mart(), before, keys, "left").select(
         *keys, "dau", "total_sessions", "paid_users", "dau_before"
     )
 

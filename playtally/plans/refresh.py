@@ -1,17 +1,14 @@
 """Keeping sessions and the active-user mart current from new events alone.
 
 Session totals can be added up, so old events are never aggregated again, however late a new one
-is. What is new can be told by the loads of the event table or by the day of arrival; a session
-table keeps to one of the two ways.
+is. What is new is told by the event table's files, never by the times that the events carry.
 """
 
 from collections.abc import Sequence
-from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.functions.dates import utc_midnight
 from playtally.models.activity import daily_active_users
 from playtally.models.sessions import (
     SESSION_KEYS,
@@ -21,9 +18,10 @@ from playtally.models.sessions import (
     session_totals,
 )
 from playtally.models.staging import stage_loaded_events
-from playtally.operators.merge import accumulate
-from playtally.plans.ingest import load_history, mark_inserted
+from playtally.operators.joins import matching_rows
+from playtally.sources.feed import new_rows
 from playtally.sources.table import Table
+from playtally.sources.totals import Totals, batch_name, last_batch
 
 ACTIVE_USER_COLUMNS = {
     "date": "date",
@@ -35,102 +33,52 @@ ACTIVE_USER_COLUMNS = {
     "total_revenue_usd": "double",
     "total_ad_revenue_usd": "double",
 }
-# Batches are numbered from 1, and named so that later ones sort after earlier ones.
 _BATCH_MERGES = {"first_batch": F.min, "last_batch": F.max}
-_MERGES = SESSION_TOTAL_MERGES | _BATCH_MERGES
 
 
-class RebuildNeeded(RuntimeError):
-    """The new events can no longer be told from the old ones; refresh into a new folder."""
-
-
-def refreshed_sessions(spark: SparkSession, path: str, keys: Sequence[str] = SESSION_KEYS) -> Table:
-    """Session totals by the day of their start, with the first and last batch that fed each."""
+def refreshed_sessions(
+    spark: SparkSession, path: str, keys: Sequence[str] = SESSION_KEYS
+) -> Totals:
+    """Session totals, with the first and last batch that fed each."""
     columns = session_total_columns(keys) | dict.fromkeys(_BATCH_MERGES, "int")
-    return Table(spark, path, columns, ["event_date"])
-
-
-def _last_batch(table: Table) -> str:
-    """The name of the latest batch that the table has taken in; empty if there is none."""
-    table.recover()
-    return max(table.log_names(), default="")
-
-
-def _add_batch(sessions: Table, events: DataFrame, name: str) -> None:
-    """Rewrite only the days that gain, lose or alter a session."""
-    keys = [column for column in sessions.columns if column not in _MERGES]
-    number = F.lit(len(sessions.log_names()) + 1)
-    totals = session_totals(events, keys).withColumns(dict.fromkeys(_BATCH_MERGES, number))
-    accumulate(sessions, totals, keys, _MERGES, name)
-
-
-def refresh_from_loads(events: Table, sessions: Table) -> None:
-    """Add what the event table's loads inserted since the last refresh, reading only their files.
-
-    Run it before `optimize`, which merges those files with older ones.
-    """
-    last = _last_batch(sessions)
-    loads = load_history(events).groupBy("load_id").agg(F.sum("rows_added").alias("rows")).collect()
-    if last and last not in {load.load_id for load in loads}:
-        raise RebuildNeeded(f"{events.path} has been replaced since the last refresh.")
-    new_loads = [load for load in loads if load.load_id > last]
-    if not new_loads:
-        return
-    new = mark_inserted(events, new_loads).where("inserted") if last else events.read()
-    if last and new.count() != sum(load.rows for load in new_loads):
-        raise RebuildNeeded(f"{events.path} was optimized before its new events were refreshed.")
-    _add_batch(sessions, stage_loaded_events(new), max(load.load_id for load in new_loads))
-
-
-def arrived_between(after: date | None, through: date) -> Column:
-    """Whether an event arrived after one UTC day and by the end of another.
-
-    Without `after`, events with no time of arrival are included. The column is compared with plain
-    bounds, so Parquet statistics skip the files of other loads.
-    """
-    arrival = F.col("ingestion_timestamp")
+    return Totals(spark, path, columns, SESSION_TOTAL_MERGES | _BATCH_MERGES, ["event_date"])
 
-    def end_of(day: date) -> Column:
-        return utc_midnight(F.date_add(F.lit(day), 1))
 
-    if after is None:
-        return arrival.isNull() | (arrival < end_of(through))
-    return (arrival >= end_of(after)) & (arrival < end_of(through))
-
-
-def refresh_from_arrivals(events: DataFrame, through: date, sessions: Table) -> None:
-    """Add the staged events that arrived since the last refresh and by the UTC day `through`.
-
-    This suits any event table, once it holds all that arrived on that day. A refresh that has been
-    applied already changes nothing.
-    """
-    last = _last_batch(sessions)
-    after = date.fromisoformat(last) if last else None
-    if after is None or through > after:
-        _add_batch(sessions, events.where(arrived_between(after, through)), through.isoformat())
+def refresh_from_loads(events: Table, sessions: Totals) -> None:
+    """Add what the event table has gained since the last refresh; no stored session is read."""
+    if arrivals := new_rows(events, sessions):
+        number = F.lit(last_batch(sessions) + 1)
+        totals = session_totals(stage_loaded_events(arrivals.rows), sessions.keys)
+        sessions.add(totals.withColumns(dict.fromkeys(_BATCH_MERGES, number)), arrivals.receipts)
 
 
-def session_changes(sessions: Table) -> DataFrame:
-    """The stored sessions, with what the latest refresh did to each."""
-    latest = len(sessions.log_names())
+def session_changes(sessions: Totals, since: int | None = None) -> DataFrame:
+    """The sessions, with what the batches after `since`, by default the latest one, did to each."""
+    since = last_batch(sessions) - 1 if since is None else since
     kind = (
-        F.when(F.col("first_batch") == latest, "inserted")
-        .when(F.col("last_batch") == latest, "updated")
+        F.when(F.col("first_batch") > since, "inserted")
+        .when(F.col("last_batch") > since, "updated")
         .otherwise("unchanged")
     )
     return describe_sessions(sessions.read()).withColumn("change_kind", kind)
 
 
-def restate_daily_active_users(sessions: Table, mart_path: str) -> DataFrame:
+def restate_daily_active_users(sessions: Totals, mart_path: str) -> DataFrame:
     """Restate the mart's days whose sessions have changed since it was written, and return it.
 
-    The session table remembers which days each batch touched, and the mart which batches it has
-    seen. So days that a stop between the two steps left stale are restated by any later run.
+    The mart remembers the last batch that it has seen, so days that a stop between the two steps
+    left stale are restated by any later run.
     """
     mart = Table(sessions.spark, mart_path, ACTIVE_USER_COLUMNS, ["date"])
-    seen = _last_batch(mart)
-    if unseen := [name for name in sessions.log_names() if name > seen]:
-        days = {tuple(record.values()) for name in unseen for record in sessions.log_entry(name)}
-        restated = daily_active_users(describe_sessions(sessions.read_partitions(days)))
-        mart.stage(restated).log(max(unseen), []).replace_partitions(also=days)
+    seen, latest = last_batch(mart), last_batch(sessions)
+    if seen < latest:
+        parts, days = sessions.read_partitions(None), []
+        if seen:
+            # A late event can move a session away from a day on which the batch has no event.
+            touched = matching_rows(parts, parts.where(F.col("last_batch") > seen), sessions.keys)
+            days = touched.select("event_date").distinct().collect()
+            parts = matching_rows(parts, sessions.read_partitions(days), sessions.keys)
+        whole = sessions.merge(parts).where(sessions.in_partitions(days) if seen else F.lit(True))
+        restated = daily_active_users(describe_sessions(whole))
+        mart.stage(restated).log(batch_name(latest), []).replace_partitions(also=days)
     return mart.read()

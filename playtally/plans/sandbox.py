@@ -4,10 +4,13 @@ import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from playtally.functions.dates import utc_date
 from playtally.operators.calendar import latest_day
 from playtally.plans.quarantine import quarantine_table
 from playtally.runtime import run_concurrently, work_folder
+from playtally.schema import EVENT_COLUMNS
 from playtally.sources.inputs import read_input
 from playtally.sources.landing import publish_dates
 from playtally.sources.table import Table, event_table
@@ -34,6 +37,7 @@ class Sandbox:
         self.spark = spark
         self.data_dir = data_dir
         self.folder = work_folder(spark, "sandbox")
+        self.namespace = f"sandbox_{uuid.uuid4().hex[:12]}"
         self.landing_root = f"{self.folder}/events"
         self.table = event_table(spark, f"{self.folder}/game_events")
         self.quarantine = quarantine_table(spark, f"{self.folder}/quarantine")
@@ -66,6 +70,15 @@ class Sandbox:
         run_date, _ = run_concurrently(self.spark, land_last_day, self.copy_event_table)
         return run_date
 
+    def before_last_arrivals(self) -> tuple[Table, DataFrame]:
+        """A table of the timed events but for the last day's arrivals, and those arrivals."""
+        events = self.input("game_events").where(F.isnotnull("event_timestamp"))
+        arrival = utc_date("ingestion_timestamp")
+        is_last = arrival.eqNullSafe(latest_day(events, arrival))
+        table = Table(self.spark, f"{self.folder}/earlier_events", EVENT_COLUMNS)
+        table.stage(events.where(~is_last)).replace_table()
+        return table, events.where(is_last)
+
     def warehouse(self) -> Warehouse:
         """A namespace that no other run uses."""
-        return Warehouse(self.spark, f"sandbox_{uuid.uuid4().hex[:12]}", f"{self.folder}/warehouse")
+        return Warehouse(self.spark, self.namespace, f"{self.folder}/warehouse")

@@ -52,13 +52,17 @@ def _drop_status(current: Column, previous: Column, max_drop: float) -> Column:
 def volume_drop_bytes(
     objects: DataFrame, prefix: str = "events", max_drop: float = MAX_DROP
 ) -> DataFrame:
+    """`folder_volume_drops` from a listing of the landing area."""
+    return folder_volume_drops(landing_folder_sizes(objects, prefix), max_drop)
+
+
+def folder_volume_drops(sizes: DataFrame, max_drop: float = MAX_DROP) -> DataFrame:
     """Compare each landing folder's bytes with those of exactly the previous calendar day."""
     days = along_calendar("landing_date")
     follows = F.date_diff("landing_date", F.lag("landing_date").over(days)) == 1
     current, previous = F.col("total_bytes"), F.col("previous_bytes")
     return (
-        landing_folder_sizes(objects, prefix)
-        .withColumn("previous_bytes", or_zero(F.when(follows, F.lag(current).over(days))))
+        sizes.withColumn("previous_bytes", or_zero(F.when(follows, F.lag(current).over(days))))
         .select(
             "landing_date",
             "file_count",

@@ -132,6 +132,8 @@ def map_concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
     """Submit one Spark job per item at the same time, under the caller's job group and pool."""
+    if len(items := list(items)) < 2:
+        return list(map(job, items))
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in running]

@@ -1,17 +1,11 @@
 """The few file operations that jobs need, on whichever file system Spark reaches for a path."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import SparkSession
 
 
-@dataclass(frozen=True)
-class FileEntry:
-    """One listed file; `path` is relative to the listed folder."""
-
-    path: str
-    size_bytes: int
-    modified_millis: int
+def without_wildcards(path: str) -> str:
+    """The path as a pattern that matches only itself."""
+    return "".join("\\" + char if char in "*?[]{}\\" else char for char in path)
 
 
 class FileSystem:
@@ -52,26 +46,15 @@ class FileSystem:
     def glob(self, folder: str, pattern: str) -> list[str]:
         """The sorted paths below `folder` that match the pattern, relative to the folder."""
         depth = pattern.count("/") + 1
-        literal = "".join("\\" + char if char in "*?[]{}\\" else char for char in folder)
-        found = self._fs.globStatus(self._path(f"{literal}/{pattern}")) or []
+        found = self._fs.globStatus(self._path(f"{without_wildcards(folder)}/{pattern}")) or []
         return sorted("/".join(each.getPath().toString().split("/")[-depth:]) for each in found)
 
-    def list_files(self, folder: str) -> list[FileEntry]:
-        """Every file below a folder, hidden and empty ones too; none if it does not exist."""
+    def files_and_bytes(self, folder: str) -> tuple[int, int]:
+        """The number and size of all files below a folder, hidden and empty ones too."""
         if not self.exists(folder):
-            return []
-        prefix = self.qualify(folder) + "/"
-        listing = self._fs.listFiles(self._path(folder), True)
-        entries = []
-        while listing.hasNext():
-            status = listing.next()
-            path = status.getPath().toString().removeprefix(prefix)
-            entries.append(FileEntry(path, status.getLen(), status.getModificationTime()))
-        return entries
-
-    def total_bytes(self, folder: str) -> int:
-        """The size of all files below a folder."""
-        return self._fs.getContentSummary(self._path(folder)).getLength()
+            return 0, 0
+        summary = self._fs.getContentSummary(self._path(folder))
+        return summary.getFileCount(), summary.getLength()
 
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""

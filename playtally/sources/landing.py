@@ -1,25 +1,25 @@
 """The landing area: raw events in one `date=YYYY-MM-DD` folder per day of arrival."""
 
-import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from contextlib import suppress
-from datetime import date, datetime, timezone
+from datetime import date
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.operators.conform import conform
 from playtally.operators.frames import empty_frame, literal_frame, union_all
 from playtally.runtime import map_concurrently
 from playtally.schema import RAW_COLUMNS, ddl
+from playtally.sources.feed import list_files
+from playtally.sources.filesystem import without_wildcards
 from playtally.sources.inputs import INPUT_COLUMNS
 from playtally.sources.table import Table
 
 FOLDER_COLUMNS = {**RAW_COLUMNS, "date": "date"}
-_HIDDEN = re.compile(r"(^|/)[_.]")
 _UNREADABLE = (Py4JJavaError, PySparkException)
 
 # Pairs of name and Spark SQL type.
@@ -62,44 +62,57 @@ def landed_dates(spark: SparkSession, root: str) -> list[date]:
     return dates
 
 
-def list_objects(spark: SparkSession, root: str, dates: Sequence[date]) -> DataFrame:
-    """A listing of a few dates' folders, for stores that publish no inventory of their own."""
+def folder_sizes(spark: SparkSession, root: str, dates: Sequence[date]) -> DataFrame:
+    """The `file_count` and `total_bytes` of those dates that have a file, even an empty one."""
     area = landing_area(spark, root)
-    prefix = area.path.rpartition("/")[2]
-    objects = [
-        {
-            "object_key": f"{prefix}/date={day}/{entry.path}",
-            "size_bytes": entry.size_bytes,
-            "last_modified": datetime.fromtimestamp(entry.modified_millis // 1000, timezone.utc),
-        }
-        for day in dates
-        for entry in area.fs.list_files(f"{area.path}/date={day}")
-    ]
-    return literal_frame(spark, objects, INPUT_COLUMNS["landing_objects"])
+    columns = {"landing_date": "date", "file_count": "bigint", "total_bytes": "bigint"}
+    sizes = [(day, *area.fs.files_and_bytes(f"{area.path}/date={day}")) for day in dates]
+    return literal_frame(spark, [dict(zip(columns, size)) for size in sizes if size[1]], columns)
+
+
+def landing_date_of(path: Column | str, root: str) -> Column:
+    """The date of the folder right below `root` that holds a path, at whatever depth."""
+    rest = F.split_part(path, F.lit("/date="), F.lit(root.count("/date=") + 2))
+    return F.substring_index(rest, "/", 1).try_cast("date").alias("landing_date")
+
+
+def landed_files(
+    spark: SparkSession, root: str, dates: Collection[date] | None = None
+) -> DataFrame:
+    """The `landing_date`, `path`, `file`, `version` and `length` of some or all dates' data files.
+
+    A file that is written again under its old name has a new version.
+    """
+    area = landing_area(spark, root)
+    wanted = [day for day in landed_dates(spark, root) if dates is None or day in dates]
+    version = F.concat_ws(" ", "length", F.unix_millis("modificationTime")).alias("version")
+    files = list_files(area, [f"{area.path}/date={day}" for day in wanted])
+    return files.select(landing_date_of("path", area.path), "path", "file", version, "length")
 
 
 def _stored_columns(spark: SparkSession, paths: Sequence[str]) -> StoredColumns:
     """The columns of these files as stored; raises if there are none, or types disagree."""
+    paths = map(without_wildcards, paths)
     return tuple(spark.read.parquet(*paths, mergeSchema=True, recursiveFileLookup=True).dtypes)
 
 
-def _columns_of_files(spark: SparkSession, files: Sequence[str]) -> dict[str, StoredColumns]:
-    """The columns to read each file with, halving the list until the files of a part agree."""
+def files_by_schema(spark: SparkSession, files: Sequence[str]) -> dict[StoredColumns, list[str]]:
+    """Files by the columns to read them with, found by halving the list until a part agrees."""
     try:
-        return dict.fromkeys(files, _stored_columns(spark, files)) if files else {}
+        return {_stored_columns(spark, files): list(files)} if files else {}
     except _UNREADABLE:
         if len(files) == 1:
             raise
-    middle = len(files) // 2
-    return _columns_of_files(spark, files[:middle]) | _columns_of_files(spark, files[middle:])
+    groups = files_by_schema(spark, files[: len(files) // 2])
+    for columns, others in files_by_schema(spark, files[len(files) // 2 :]).items():
+        groups.setdefault(columns, []).extend(others)
+    return groups
 
 
-def _data_files(area: Table, folder: str) -> list[str]:
-    return sorted(
-        f"{folder}/{entry.path}"
-        for entry in area.fs.list_files(folder)
-        if entry.size_bytes and not _HIDDEN.search(entry.path)
-    )
+def read_as_stored(spark: SparkSession, columns: StoredColumns, paths: Sequence[str]) -> DataFrame:
+    """All files at or below the paths, whatever their folders are called."""
+    reader = spark.read.schema(ddl(dict(columns))).option("recursiveFileLookup", True)
+    return reader.parquet(*map(without_wildcards, paths))
 
 
 def dates_by_schema(
@@ -121,6 +134,17 @@ def dates_by_schema(
     return dict(groups)
 
 
+def _read_groups(area: Table, paths: dict[StoredColumns, list[str]]) -> DataFrame:
+    declared = INPUT_COLUMNS["landing_events"]
+    day = landing_date_of("_metadata.file_path", area.path)
+
+    def scan(columns: StoredColumns) -> DataFrame:
+        rows = read_as_stored(area.spark, columns, paths[columns])
+        return conform(rows.withColumn("landing_date", day), declared)
+
+    return union_all(map(scan, paths)) if paths else empty_frame(area.spark, declared)
+
+
 def read_landing(spark: SparkSession, root: str, dates: Sequence[date] | None = None) -> DataFrame:
     """The raw events of some or all dates with their `landing_date`, in the declared raw schema.
 
@@ -129,18 +153,16 @@ def read_landing(spark: SparkSession, root: str, dates: Sequence[date] | None =
     therefore grouped by stored schema, and each group is one scan with its own conversions.
     """
     area = landing_area(spark, root)
-    paths = {
-        columns: [f"{area.path}/date={day}" for day in days]
-        for columns, days in dates_by_schema(spark, root, dates).items()
-    }
-    for folder in paths.pop(None, []):
-        for file, columns in _columns_of_files(spark, _data_files(area, folder)).items():
-            paths.setdefault(columns, []).append(file)
-
-    def scan(columns: StoredColumns) -> DataFrame:
-        known = {name: sql_type for name, sql_type in columns if name in RAW_COLUMNS}
-        reader = spark.read.schema(ddl(known | {"date": "date"})).option("basePath", area.path)
-        return conform(reader.parquet(*paths[columns]), FOLDER_COLUMNS)
-
-    raw = union_all(map(scan, paths)) if paths else empty_frame(spark, FOLDER_COLUMNS)
-    return raw.withColumnRenamed("date", "landing_date")
+    groups = dates_by_schema(spark, root, dates)
+    mixed = groups.pop(None, None)
+    paths = {columns: [f"{area.path}/date={day}" for day in groups[columns]] for columns in groups}
+    if mixed:
+        files = sorted(file.path for file in landed_files(spark, root, mixed).collect())
+        for columns, alike in files_by_schema(spark, files).items():
+            paths.setdefault(columns, []).extend(alike)
+    return _read_groups(area, paths)
+
+
+def read_landed_files(spark: SparkSession, root: str, files: Sequence[str]) -> DataFrame:
+    """Like `read_landing`, for just these files."""
+    return _read_groups(landing_area(spark, root), files_by_schema(spark, sorted(files)))

@@ -14,17 +14,28 @@ import re
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import datetime, timezone
-from itertools import groupby
+from itertools import chain
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.functions.arrays import array_literal
 from playtally.operators.frames import empty_frame
-from playtally.runtime import WRITE_SETTINGS, session_settings, work_folder
+from playtally.runtime import WRITE_SETTINGS, map_concurrently, session_settings, work_folder
 from playtally.schema import EVENT_COLUMNS, EVENT_PARTITIONS, ddl
-from playtally.sources.filesystem import FileSystem
+from playtally.sources.filesystem import FileSystem, without_wildcards
+
+# A rewritten file has this further column: the file in which each row first entered the table.
+ORIGIN = "_origin"
+# The names of rewritten files begin with one of these.
+COMPACTED, ZORDERED, ERASED = REWRITE_LABELS = ("compact", "zorder", "erase")
+BINARY_FILE_COLUMNS = {
+    "path": "string",
+    "modificationTime": "timestamp",
+    "length": "bigint",
+    "content": "binary",
+}
 
 # How Spark spells partition values in folder names.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -36,17 +47,27 @@ _PARTITIONED_WRITE_SETTINGS = {
     **WRITE_SETTINGS,
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
 }
-_BINARY_FILE_COLUMNS = {
-    "path": "string",
-    "modificationTime": "timestamp",
-    "length": "bigint",
-    "content": "binary",
-}
+_MOVES_PER_THREAD = 32
 
 Move = tuple[str, str]
 Partition = tuple[str | None, ...]
 
 
+def new_id() -> str:
+    """A name that sorts after those made before it."""
+    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
+def partition_of(relative_path: str) -> Partition:
+    """The partition values, as text, that a path within a table spells."""
+    spelt = re.findall("=([^/]*)", relative_path)
+    return tuple(None if each == _NULL_FOLDER else unquote(each) for each in spelt)
+
+
+def _shares(moves: Sequence[Move]) -> list[Sequence[Move]]:
+    return [moves[at : at + _MOVES_PER_THREAD] for at in range(0, len(moves), _MOVES_PER_THREAD)]
+
+
 class UnfinishedChange(RuntimeError):
     """The table is between two states, and reading it would miss rows."""
 
@@ -58,7 +79,8 @@ class RowCountMismatch(RuntimeError):
 class Table:
     """Parquet files under `path`, in one folder per value of the `partition_by` columns.
 
-    With `columns` declared, an absent or empty table reads as no rows.
+    With `columns` declared, an absent or empty table reads as no rows. Jobs that rewrite a table
+    that `keeps_origins` store each row's `ORIGIN`, so that others can go on following it.
     """
 
     def __init__(
@@ -68,6 +90,7 @@ class Table:
         columns: Mapping[str, str] | None = None,
         partition_by: Sequence[str] = (),
         file_format: str = "parquet",
+        keeps_origins: bool = False,
     ):
         self.spark = spark
         self.fs = FileSystem(spark, path)
@@ -75,52 +98,88 @@ class Table:
         self.columns = columns
         self.partition_by = tuple(partition_by)
         self.file_format = file_format
+        self.keeps_origins = keeps_origins
         parent, _, name = self.path.rpartition("/")
         self.changes_path = f"{parent}/_changes/{name}"
         self.log_path = f"{self.changes_path}/log"
+        self.receipts_path = f"{self.changes_path}/receipts"
+        self.index_path = f"{self.changes_path}/index"
         self.pending_path = f"{self.changes_path}/pending.json"
 
     def exists(self) -> bool:
         """Whether anything has been published yet."""
         return self.fs.exists(self.path)
 
+    def generation(self) -> str:
+        """A name that changes whenever the whole table is replaced."""
+        return "".join(self.fs.glob(self.path, "_generation-*"))
+
     def read(self) -> DataFrame:
         """The rows of the files that the table holds now, with columns in declared order."""
-        self.require_settled()
-        if self.columns and not self.exists():
-            return empty_frame(self.spark, self.columns)
-        return self.read_folder(self.path)
-
-    def read_partitions(self, partitions: Iterable[Sequence]) -> DataFrame:
-        """The rows of the listed partitions; no file of another is opened."""
-        return self.read().where(self.in_partitions(partitions))
-
-    def read_folder(self, folder: str) -> DataFrame:
-        """Read a folder that is laid out like this table."""
-        reader = self.spark.read.format(self.file_format)
+        return self.read_paths(self._folders(None))
+
+    def read_partitions(
+        self, partitions: Iterable[Sequence] | None, origins: bool = False
+    ) -> DataFrame:
+        """The rows of the listed partitions, or of all; no file of another is opened."""
+        partitions = None if partitions is None else list(partitions)
+        rows = self.read_paths(self._folders(partitions), origins=origins)
+        return rows if partitions is None else rows.where(self.in_partitions(partitions))
+
+    def read_paths(
+        self, paths: Sequence[str], root: str | None = None, origins: bool = False
+    ) -> DataFrame:
+        """Read files or folders of this table, or of a `root` that is laid out like it."""
         if not self.columns:
-            return reader.load(folder)
-        rows = reader.schema(ddl(self.columns)).load(folder)
-        return rows.selectExpr(*(f"`{name}`" for name in self.columns))
+            return self._load(self.spark.read.format(self.file_format), paths or [self.path], root)
+        stored = {**self.columns, ORIGIN: "string"} if origins else self.columns
+        if not paths:
+            return empty_frame(self.spark, stored)
+        rows = self._load(self.spark.read.format(self.file_format).schema(ddl(stored)), paths, root)
+        rows = rows.selectExpr(*(f"`{name}`" for name in stored))
+        return rows.withColumn(ORIGIN, F.coalesce(ORIGIN, self.own_file())) if origins else rows
 
-    def files(self) -> DataFrame:
-        """One row per data file: its partition values, `file_name` and `size_bytes`.
+    def own_file(self) -> Column:
+        """The path, within the table, of the file that a row is read from."""
+        return F.substring_index("_metadata.file_path", f"/{self.path.rpartition('/')[2]}/", -1)
+
+    def files(self, partitions: Sequence[Sequence] | None = None) -> DataFrame:
+        """Per data file of some or all partitions: their values, `path`, `file_name`, `size_bytes`.
 
         No file is opened.
         """
-        self.require_settled()
-        listed = {name: self.columns[name] for name in self.partition_by} | _BINARY_FILE_COLUMNS
+        files = self.list_paths(self._folders(partitions))
+        return files if partitions is None else files.where(self.in_partitions(partitions))
+
+    def list_paths(self, paths: Sequence[str], root: str | None = None) -> DataFrame:
+        """Like `files`, for the arguments of `read_paths`."""
+        listed = {name: self.columns[name] for name in self.partition_by} | BINARY_FILE_COLUMNS
         reader = self.spark.read.format("binaryFile").schema(ddl(listed))
-        listing = reader.load(self.path) if self.exists() else None
+        listing = self._load(reader, paths, root) if paths else None
         # Spark moves partition columns to the end, unless it finds no file to take them from.
         if listing is None or listing.columns[0] in self.partition_by:
             listing = empty_frame(self.spark, listed)
         return listing.select(
             *self.partition_by,
+            "path",
             F.substring_index("path", "/", -1).alias("file_name"),
             F.col("length").alias("size_bytes"),
         )
 
+    def _load(self, reader: DataFrameReader, paths: Sequence[str], root: str | None) -> DataFrame:
+        root = root or self.path
+        if list(paths) != [root]:
+            reader = reader.option("basePath", root)
+        return reader.load(list(map(without_wildcards, paths)))
+
+    def _folders(self, partitions: Sequence[Sequence] | None) -> list[str]:
+        """What must be listed to find the partitions: those of their top folders that exist."""
+        self.require_settled()
+        if partitions is None:
+            return [self.path] if self.exists() else []
+        wanted = {self.partition_folder(values).partition("/")[0] for values in partitions}
+        return [f"{self.path}/{name}" for name in self.fs.glob(self.path, "*=*") if name in wanted]
+
     def partition_folder(self, values: Sequence) -> str:
         """The relative folder that holds the rows with these partition values."""
 
@@ -143,9 +202,16 @@ class Table:
 
     def read_log(self, columns: Mapping[str, str]) -> DataFrame:
         """The records of all log entries that were published together with changes."""
-        if not self.fs.exists(self.log_path):
+        return self._read_records(self.log_path, columns)
+
+    def read_receipts(self) -> DataFrame:
+        """Every `file` of a source that this table has taken in, with its `version`."""
+        return self._read_records(self.receipts_path, {"file": "string", "version": "string"})
+
+    def _read_records(self, folder: str, columns: Mapping[str, str]) -> DataFrame:
+        if not (self.exists() and self.fs.exists(folder)):
             return empty_frame(self.spark, columns)
-        return self.spark.read.schema(ddl(columns)).json(self.log_path)
+        return self.spark.read.schema(ddl(columns)).json(folder)
 
     def log_names(self) -> list[str]:
         """The sorted names of the log entries."""
@@ -199,31 +265,49 @@ class Table:
             )
 
     def finish(
-        self, change_path: str, moves: Sequence[Move], needed: Callable[[str, str], bool]
+        self, change_path: str, steps: Sequence[Sequence[Move]], needed: Callable[[str, str], bool]
     ) -> None:
-        """Carry out the needed moves of the pending change in order, and mark it as done."""
-        for parent, moves_into_it in groupby(moves, lambda move: move[1].rpartition("/")[0]):
-            self.fs.make_folder(parent)
-            for source, target in moves_into_it:
+        """Carry out the needed moves of the pending change, and mark it as done.
+
+        The steps follow each other, but the moves of one step run side by side.
+        """
+
+        def carry_out(moves: Sequence[Move]) -> None:
+            for parent in {target.rpartition("/")[0] for _, target in moves}:
+                self.fs.make_folder(parent)
+            for source, target in moves:
                 if needed(source, target):
                     self.fs.move(source, target)
+
+        for moves in steps:
+            map_concurrently(self.spark, carry_out, _shares(moves))
+        self.announce([move for moves in steps for move in moves])
         self.fs.move(self.pending_path, f"{change_path}/done.json")
 
+    def announce(self, moves: Sequence[Move]) -> None:
+        """Called once a change's files are in place, and again if the job stops before its end."""
+
 
 class Change:
     """Files written beside a table. They count for nothing until one method here publishes them."""
 
     def __init__(self, table: Table, label: str):
-        change_id = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+        self.id = new_id()
         self.table = table
-        self.file_prefix = f"{label}-{change_id}"
-        self.path = f"{table.changes_path}/{change_id}"
+        self.label = label
+        self.file_prefix = f"{label}-{self.id}"
+        self.path = f"{table.changes_path}/{self.id}"
         self.new_path = f"{self.path}/new"
-        self._log_moves: list[Move] = []
+        self._retired: list[Move] = []
+        self._records: list[Move] = []
 
     def read(self) -> DataFrame:
         """The written rows; readable until the change is published."""
-        return self.table.read_folder(self.new_path)
+        return self.table.read_paths([self.new_path], self.new_path)
+
+    def files(self) -> DataFrame:
+        """The written files, as `Table.files` lists them."""
+        return self.table.list_paths([self.new_path], self.new_path)
 
     def expect_rows(self, expected: int) -> "Change":
         """Raise unless the written files hold exactly this many rows."""
@@ -234,27 +318,23 @@ class Change:
 
     def partitions(self) -> list[Partition]:
         """The partitions that rows were written to, their values as text."""
-        return [
-            tuple(
-                None if spelt == _NULL_FOLDER else unquote(spelt)
-                for spelt in re.findall("=([^/]*)", folder)
-            )
-            for folder in self._written_folders()
-        ]
+        return list(map(partition_of, self._written_folders()))
 
     def log(self, name: str, records: Sequence[Mapping]) -> "Change":
         """Attach a log entry of a new name, which appears if and only if the change does."""
-        staged = f"{self.path}/log.json"
-        self.table.fs.write_text(staged, json.dumps(records, default=str))
-        self._log_moves = [(staged, f"{self.table.log_path}/{name}.json")]
-        return self
+        return self._attach(f"{self.table.log_path}/{name}.json", records)
+
+    def receipts(self, records: Sequence[Mapping]) -> "Change":
+        """Likewise attach the `file` and `version` of each source file that the change takes in."""
+        return self._attach(f"{self.table.receipts_path}/{self.id}.json", records)
 
     def replace_table(self) -> None:
-        """Publish the written files as the whole table, whose log then starts afresh."""
+        """Publish the written files as the whole table, whose records then start afresh."""
         table = self.table
-        earlier = [(table.path, f"{self.path}/old"), (table.log_path, f"{self.path}/old-log")]
-        outgoing = [move for move in earlier if table.fs.exists(move[0])]
-        self._publish([*outgoing, (self.new_path, table.path)])
+        table.fs.write_text(f"{self.new_path}/_generation-{self.id}", "")
+        self._retire(table.path, "old")._retire(table.log_path, "old-log")
+        self._retire(table.receipts_path, "old-receipts")
+        self._publish([(self.new_path, table.path)])
 
     def replace_partitions(self, also: Iterable[Sequence] = ()) -> None:
         """Publish each written partition in place of the stored one.
@@ -267,22 +347,30 @@ class Change:
         if not table.exists():
             return self.replace_table()
         written = self._written_folders()
-        replaced = {*written, *map(table.partition_folder, also)}
-        outgoing = [
-            (f"{table.path}/{folder}", f"{self.path}/old/{folder}")
-            for folder in sorted(replaced)
-            if table.fs.exists(f"{table.path}/{folder}")
-        ]
-        self._publish(outgoing + self._incoming(written))
+        for folder in sorted({*written, *map(table.partition_folder, also)}):
+            self._retire(f"{table.path}/{folder}", f"old/{folder}")
+        self._publish(self._incoming(written))
 
-    def append(self) -> None:
-        """Publish the written files in addition to the stored ones."""
+    def append(self, in_place_of: Iterable[str] = ()) -> None:
+        """Publish the written files in addition to the stored ones, but for the listed paths."""
         table = self.table
         if not table.exists():
             return self.replace_table()
+        for path in in_place_of:
+            self._retire(path, "old" + path.removeprefix(table.path))
         pattern = "*/" * len(table.partition_by) + f"{self.file_prefix}*"
         self._publish(self._incoming(table.fs.glob(self.new_path, pattern)))
 
+    def _attach(self, target: str, records: Sequence[Mapping]) -> "Change":
+        staged = f"{self.path}/records-{len(self._records)}.json"
+        self.table.fs.write_text(staged, json.dumps(records, default=str))
+        self._records.append((staged, target))
+        return self
+
+    def _retire(self, path: str, name: str) -> "Change":
+        self._retired.append((path, f"{self.path}/{name}"))
+        return self
+
     def _incoming(self, paths: Iterable[str]) -> list[Move]:
         table = self.table
         if table.partition_by and table.fs.holds_flat_files(table.path, table.file_format):
@@ -293,18 +381,27 @@ class Change:
         pattern = "/".join(f"{name}=*" for name in self.table.partition_by)
         return self.table.fs.glob(self.new_path, pattern)
 
-    def _publish(self, moves: list[Move]) -> None:
-        moves = moves + self._log_moves
+    def _publish(self, incoming: list[Move]) -> None:
+        table = self.table
+
+        def existing(moves: Sequence[Move]) -> list[Move]:
+            return [move for move in moves if table.fs.exists(move[0])]
+
+        if self._retired and self.label not in (COMPACTED, ZORDERED):
+            # Rows may be gone, so the index of their keys must be built anew.
+            self._retire(table.index_path, "old-index")
+        outgoing = map_concurrently(table.spark, existing, _shares(self._retired))
+        steps = [list(chain(*outgoing)), incoming, self._records]
         draft = f"{self.path}/moves.json"
-        self.table.fs.write_text(draft, json.dumps({"change": self.path, "moves": moves}))
-        self.table.require_settled()
-        self.table.fs.move(draft, self.table.pending_path)
-        self.table.finish(self.path, moves, needed=lambda source, target: True)
+        table.fs.write_text(draft, json.dumps({"change": self.path, "moves": steps}))
+        table.require_settled()
+        table.fs.move(draft, table.pending_path)
+        table.finish(self.path, steps, needed=lambda source, target: True)
 
 
 def event_table(spark: SparkSession, path: str) -> Table:
     """The typed event table, partitioned by event date and type."""
-    return Table(spark, path, EVENT_COLUMNS, EVENT_PARTITIONS)
+    return Table(spark, path, EVENT_COLUMNS, EVENT_PARTITIONS, keeps_origins=True)
 
 
 def write_table(rows: DataFrame, name: str, folder: str | None = None) -> DataFrame:

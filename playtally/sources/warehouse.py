@@ -1,68 +1,177 @@
-"""A catalog namespace whose tables lie in one folder."""
+"""Tables that SQL and dashboards read by name, and that stay readable while they change."""
 
 import re
+from collections.abc import Sequence
+from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playtally.schema import ddl
+from playtally.runtime import WRITE_SETTINGS, session_settings
+from playtally.schema import EVENT_COLUMNS, EVENT_PARTITIONS, ddl
 from playtally.sources.filesystem import FileSystem
-from playtally.sources.table import Table
+from playtally.sources.table import Move, Table, new_id, partition_of
 
 
-def _sql_text(text: str) -> str:
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"
+def sql_text(text: str | None) -> str:
+    """Text as a SQL literal."""
+    return "NULL" if text is None else "'" + re.sub(r"[\\']", r"\\\g<0>", text) + "'"
+
+
+def _plain_name(name: str, parts: int) -> str:
+    if not re.fullmatch(r"\.".join([r"[A-Za-z_][A-Za-z0-9_]*"] * parts), name):
+        raise ValueError(f"Not a plain SQL name: {name!r}")
+    return name
+
+
+def _entered_path(spark: SparkSession, name: str) -> str | None:
+    """Where the catalog has the table, if at all. Raises if it was not published here."""
+    if not spark.catalog.tableExists(name):
+        return None
+    details = {row[0]: row[1] for row in spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
+    if details.get("Type") != "EXTERNAL":
+        raise ValueError(f"{name} is not an external table, so it was not made here.")
+    return unquote(details["Location"])
+
+
+def _enter(name: str, table: Table, added: Sequence[str] | None = None) -> None:
+    """Make the name show the table's present files.
+
+    If the table has only gained files, `added` names them, so that it need not be listed. An entry
+    is replaced, and so missing for a moment, only if its columns or its partitions' home change.
+    """
+    spark, keys = table.spark, table.partition_by
+    entered = _entered_path(spark, name)
+    has_moved = entered is None or table.fs.qualify(entered) != table.path
+    if entered and ((has_moved and keys) or dict(spark.table(name).dtypes) != dict(table.columns)):
+        # The table is external, so this touches no file.
+        spark.sql(f"DROP TABLE {name}")
+        entered = None
+    if entered is None:
+        layout = f"PARTITIONED BY ({', '.join(keys)})" if keys else ""
+        spark.sql(
+            f"CREATE TABLE {name} ({ddl(table.columns)}) USING {table.file_format} {layout}"
+            f" LOCATION {sql_text(table.path)}"
+        )
+    elif has_moved:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_text(table.path)}")
+
+    if keys and (entered is None or added is None):
+        spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
+    elif keys and added:
+        clauses = [
+            ", ".join(f"{key} = {sql_text(value)}" for key, value in zip(keys, values))
+            for values in set(map(partition_of, added))
+        ]
+        partitions = " ".join(f"PARTITION ({clause})" for clause in clauses)
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
+    if entered:
+        spark.catalog.refreshTable(name)
+
+
+class NamedEventTable(Table):
+    """An event table whose every change shows under its catalog name before it counts as done."""
+
+    def __init__(self, spark: SparkSession, name: str, path: str):
+        super().__init__(spark, path, EVENT_COLUMNS, EVENT_PARTITIONS, keeps_origins=True)
+        self.name = name
+
+    def recover(self) -> None:
+        """Also enter the table in a catalog that does not know it yet."""
+        super().recover()
+        if not self.spark.catalog.tableExists(self.name) and self.generation():
+            self.announce([])
+
+    def announce(self, moves: Sequence[Move]) -> None:
+        """Enter the partitions that the moves added to, or all if anything was taken out."""
+        home = f"{self.path.rpartition('/')[0]}/warehouse"
+        Warehouse(self.spark, self.name.partition(".")[0], home).create()
+        inside = f"{self.path}/"
+        added = [target.removeprefix(inside) for _, target in moves if target.startswith(inside)]
+        taken_out = any(f"{source}/".startswith(inside) or to == self.path for source, to in moves)
+        _enter(self.name, self, None if taken_out else added)
+
+
+def named_event_table(spark: SparkSession, name: str, path: str | None = None) -> Table:
+    """The event table `namespace.name`. The first load creates both, unless they exist.
+
+    Its files lie at `path`, else where the catalog has them, else in the namespace's folder.
+    """
+    namespace, own_name = _plain_name(name, parts=2).split(".")
+    path = path or _entered_path(spark, name)
+    if path is None:
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
+        path = f"{spark.catalog.getDatabase(namespace).locationUri}/{own_name}"
+    return NamedEventTable(spark, name, path)
+
+
+@dataclass(frozen=True)
+class Draft:
+    """A complete new version of a table, which no reader sees yet."""
+
+    name: str
+    files: Table
+
+    def read(self) -> DataFrame:
+        """Its rows."""
+        return self.files.read()
 
 
 class Warehouse:
-    """Publishes results so that SQL and dashboards can read them as `namespace.name`."""
+    """Publishes results so that SQL and dashboards can read them as `namespace.name`.
+
+    Each version of a table has a folder of its own, `<name>/<version>`, and one catalog update
+    switches readers to it. No file is moved, so a read that began before the switch still ends.
+    """
 
     def __init__(self, spark: SparkSession, namespace: str, location: str):
-        if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", namespace):
-            raise ValueError(f"Not a plain SQL name: {namespace!r}")
         self.spark = spark
-        self.namespace = namespace
-        self.location = FileSystem(spark, location).qualify(location)
+        self.namespace = _plain_name(namespace, parts=1)
+        self.fs = FileSystem(spark, location)
+        self.location = self.fs.qualify(location)
 
     def create(self) -> "Warehouse":
         """Create the namespace unless it exists."""
-        location = _sql_text(self.location)
+        location = sql_text(self.location)
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace} LOCATION {location}")
         return self
 
+    def read(self, name: str) -> DataFrame:
+        """A published table or view, by its name."""
+        return self.spark.table(f"{self.namespace}.{name}")
+
     def table(self, name: str) -> Table:
         """The files of a published table, which any session can read, with or without a catalog."""
-        return Table(self.spark, f"{self.location}/{name}")
+        versions = self.fs.glob(f"{self.location}/{name}", "*/_published")
+        if not versions:
+            raise FileNotFoundError(f"{name} has not been published in {self.location}.")
+        return Table(self.spark, f"{self.location}/{name}/{versions[-1].partition('/')[0]}")
 
     def register(self, name: str, table: Table) -> str:
         """Enter a stored table with its present columns and partitions; returns its full name."""
-        full_name = self._replaceable(name)
         table.require_settled()
-        # The table is external, so this touches no file.
-        self.spark.sql(f"DROP TABLE IF EXISTS {full_name}")
-        layout = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
-        self.spark.sql(
-            f"CREATE TABLE {full_name} ({ddl(table.columns)}) USING {table.file_format} {layout}"
-            f" LOCATION {_sql_text(table.path)}"
-        )
-        if table.partition_by:
-            self.spark.catalog.recoverPartitions(full_name)
-        return full_name
+        _enter(f"{self.namespace}.{name}", table)
+        return f"{self.namespace}.{name}"
 
     def publish_view(self, name: str, query: str) -> None:
-        """Create or replace a view."""
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.namespace}.{name} AS {query}")
+        """Create a view, or change it in one step."""
+        name = f"{self.namespace}.{name}"
+        verb = "ALTER" if self.spark.catalog.tableExists(name) else "CREATE"
+        self.spark.sql(f"{verb} VIEW {name} AS {query}")
+
+    def draft(self, name: str, rows: DataFrame) -> Draft:
+        """Write a table's next version."""
+        files = Table(self.spark, f"{self.location}/{name}/{new_id()}", dict(rows.dtypes))
+        with session_settings(self.spark, WRITE_SETTINGS):
+            rows.write.parquet(files.path)
+        return Draft(name, files)
+
+    def publish(self, draft: Draft) -> None:
+        """Switch the table's readers to the draft."""
+        _enter(f"{self.namespace}.{draft.name}", draft.files)
+        self.fs.write_text(f"{draft.files.path}/_published", "")
 
     def publish_table(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a table, and read it. The earlier one stays readable while the new is written."""
-        self._replaceable(name)
-        table = self.table(name)
-        table.overwrite(rows)
-        return self.spark.table(self.register(name, table))
-
-    def _replaceable(self, name: str) -> str:
-        """The full name, unless it belongs to something that was not published here."""
-        catalog, full_name = self.spark.catalog, f"{self.namespace}.{name}"
-        if catalog.tableExists(full_name) and catalog.getTable(full_name).tableType != "EXTERNAL":
-            raise ValueError(f"{full_name} is not an external table, so it was not made here.")
-        return full_name
+        """Replace a table, and read it."""
+        self.publish(self.draft(name, rows))
+        return self.read(name)

@@ -1,6 +1,5 @@
 """Structured Streaming jobs that keep tables current while files arrive.
 
-Events come weeks late and none may be dropped, so there are no watermarks. Totals over few keys,
-such as hours, live in Spark's state store. Totals per user or session would make that store grow
-without end, so they live in the target table, and each micro-batch is folded into it exactly once.
+Events come weeks late and none may be dropped, so there are no watermarks, and Spark's state store
+would grow without end. Totals live in tables instead, to which each micro-batch adds exactly once.
 """

@@ -1,15 +1,18 @@
 """Streams over the landing area: loading it, and watching its health."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playtally.functions.numbers import ratio
 from playtally.operators.merge import upsert
-from playtally.plans.ingest import merge_events
+from playtally.plans.ingest import catch_up
 from playtally.plans.validation import is_valid, type_events
+from playtally.sources.landing import landing_area, landing_date_of, read_landing
 from playtally.sources.table import Table
-from playtally.streaming.runner import start_stream
+from playtally.streaming.runner import arriving_files, start_stream
 
 # Copies that arrive together are told apart by these columns before any others.
 TIE_BREAK = (
@@ -31,18 +34,24 @@ HEALTH_COLUMNS = {
 }
 
 
-def _load_batch(events: Table, landing: DataFrame, batch: str) -> None:
-    events.recover()
-    if events.log_entry(batch) is None:
-        merge_events(events, landing, tie_break=TIE_BREAK, name=batch)
+def _dates_of(files: DataFrame, root: str) -> list[date]:
+    days = files.select(landing_date_of("path", root)).dropna().distinct()
+    return [day for (day,) in days.collect()]
 
 
-def stream_ingest(landing: DataFrame, events: Table, interval: str | None = None) -> StreamingQuery:
-    """Insert each valid event of a landing stream into the event table, once, however late.
+def stream_ingest(landing_root: str, events: Table, interval: str | None = None) -> StreamingQuery:
+    """Insert each valid event that lands into the event table, once, however late.
 
-    The table itself tells which ids are new, and `load_history` what each batch read and dropped.
+    Files may be stored in any schema that a batch load takes. A backlog is loaded a few dates at a
+    time, oldest first, and `load_history` tells what each load read and dropped.
     """
-    return start_stream(landing, events, _load_batch, interval)
+
+    def load(files: DataFrame) -> None:
+        catch_up(events, landing_root, dates=_dates_of(files, landing_root), tie_break=TIE_BREAK)
+
+    # A batch names all waiting files, since Spark would take them by age and not by date.
+    files = arriving_files(landing_area(events.spark, landing_root), files_per_batch=None)
+    return start_stream(files, events, load, interval)
 
 
 def health_table(spark: SparkSession, path: str) -> Table:
@@ -50,12 +59,10 @@ def health_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, HEALTH_COLUMNS, ["landing_date"])
 
 
-def stream_landing_health(
-    landing: DataFrame, health: Table, interval: str | None = None
-) -> StreamingQuery:
-    """Keep the health table current, so that a broken release shows as soon as it sends events."""
+def landing_health(landing: DataFrame) -> DataFrame:
+    """The rows of the health table, from raw events or a stream of them."""
     is_late = F.col("valid") & (F.col("event_date") < F.col("landing_date"))
-    counts = (
+    return (
         type_events(landing)
         .withColumn("valid", is_valid())
         .groupBy(*HEALTH_KEYS)
@@ -66,6 +73,24 @@ def stream_landing_health(
         )
         .withColumn("invalid_share", ratio("rows_invalid", "rows_read"))
     )
-    return start_stream(
-        counts, health, lambda table, changed, batch: upsert(table, changed, HEALTH_KEYS), interval
-    )
+
+
+def stream_landing_health(
+    landing: DataFrame, health: Table, interval: str | None = None
+) -> StreamingQuery:
+    """Keep the health table current, so that a broken release shows as soon as it sends events."""
+    counts = landing_health(landing)
+    return start_stream(counts, health, lambda rows: upsert(health, rows, HEALTH_KEYS), interval)
+
+
+def watch_landing_area(root: str, health: Table, interval: str | None = None) -> StreamingQuery:
+    """`stream_landing_health` for date folders, which may drift in schema or be compacted.
+
+    A date is counted afresh whenever its folder gains a file.
+    """
+
+    def recount(files: DataFrame) -> None:
+        counts = landing_health(read_landing(health.spark, root, _dates_of(files, root)))
+        health.stage(counts).replace_partitions()
+
+    return start_stream(arriving_files(landing_area(health.spark, root)), health, recount, interval)

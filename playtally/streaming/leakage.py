@@ -5,13 +5,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playtally.functions.dates import utc_date
+from playtally.models.staging import stage_loaded_events
 from playtally.operators.joins import matching_rows
 from playtally.operators.merge import upsert
 from playtally.runtime import persisted
+from playtally.sources.feed import Arrivals, new_rows
 from playtally.sources.table import Table
-from playtally.streaming.runner import start_stream
+from playtally.sources.totals import Totals
+from playtally.streaming.runner import FILES_PER_BATCH, arriving_files, start_stream
 
-SIGHTING_COLUMNS = {"user_id": "string", "ab_test_group": "string", "first_seen": "timestamp"}
+USER_BUCKETS = 32
+SIGHTING_COLUMNS = {
+    "user_id": "string",
+    "ab_test_group": "string",
+    "first_seen": "timestamp",
+    "bucket": "int",
+}
 ALERT_COLUMNS = {
     "user_id": "string",
     "variant_count": "bigint",
@@ -50,7 +59,7 @@ def _users_with_news(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         matching_rows(stored, arrived, ["user_id"])
         .withColumn("known_since", F.col("first_seen"))
         .unionByName(arrived, allowMissingColumns=True)
-        .groupBy("user_id", "ab_test_group")
+        .groupBy("user_id", "ab_test_group", "bucket")
         .agg(F.min("first_seen").alias("first_seen"), F.min("known_since").alias("known_since"))
         .withColumn("is_news", ~F.col("first_seen").eqNullSafe(F.col("known_since")))
         .withColumn("user_has_news", F.bool_or("is_news").over(Window.partitionBy("user_id")))
@@ -58,27 +67,39 @@ def _users_with_news(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     )
 
 
-def _update_alerts(alerts: Table, events: DataFrame, batch: str) -> None:
-    sightings = Table(alerts.spark, f"{alerts.path}_sightings", SIGHTING_COLUMNS)
-    sightings.recover()
-    first_seen = F.min("event_timestamp").alias("first_seen")
-    with (
-        persisted(events.groupBy("user_id", "ab_test_group").agg(first_seen)) as arrived,
-        persisted(_users_with_news(sightings.read(), arrived)) as changed,
-    ):
-        # Alerts go first: until the sightings are stored too, a repeated batch finds the same news.
-        month = F.trunc(utc_date("leaked_at"), "month")
-        upsert(alerts, leakage_alerts(changed).withColumn("month", month), ["user_id"])
-        sightings.stage(changed.where("is_news").select(*SIGHTING_COLUMNS)).append()
+def _update_alerts(alerts: Table, sightings: Totals, arrivals: Arrivals) -> None:
+    arrived = (
+        stage_loaded_events(arrivals.rows)
+        .dropna(subset=["user_id", "ab_test_group"])
+        .groupBy("user_id", "ab_test_group")
+        .agg(F.min("event_timestamp").alias("first_seen"))
+        .withColumn("bucket", F.pmod(F.hash("user_id"), USER_BUCKETS))
+    )
+    with persisted(arrived):
+        stored = sightings.read_partitions(arrived.select("bucket").distinct().collect())
+        with persisted(_users_with_news(stored, arrived)) as changed:
+            # Alerts go first: until the sightings are stored, a repeated batch finds the same news.
+            month = F.trunc(utc_date("leaked_at"), "month")
+            upsert(alerts, leakage_alerts(changed).withColumn("month", month), ["user_id"])
+            sightings.add(changed.where("is_news"), arrivals.receipts)
 
 
 def stream_leakage_alerts(
-    events: DataFrame, alerts: Table, interval: str | None = None
+    events: Table,
+    alerts: Table,
+    interval: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Keep one alert per leaked user current; a late event corrects it and never adds another.
 
     A second table, `<alerts>_sightings`, gains a row only when a user is seen in a variant for the
-    first time or earlier than before.
+    first time or earlier than before. A batch reads only the buckets of its own users from it.
     """
-    in_variant = events.select("user_id", "ab_test_group", "event_timestamp").dropna()
-    return start_stream(in_variant, alerts, _update_alerts, interval)
+    path, merges = f"{alerts.path}_sightings", {"first_seen": F.min}
+    sightings = Totals(alerts.spark, path, SIGHTING_COLUMNS, merges, ["bucket"])
+
+    def apply_batch(files: DataFrame) -> None:
+        if arrivals := new_rows(events, sightings, among=files):
+            _update_alerts(alerts, sightings, arrivals)
+
+    return start_stream(arriving_files(events, files_per_batch), alerts, apply_batch, interval)

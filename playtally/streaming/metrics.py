@@ -1,4 +1,6 @@
-"""Live sessions, active users and revenue from a stream of staged events."""
+"""Live sessions, active users and revenue that follow the event table."""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,17 +8,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playtally.functions.dates import utc_date, utc_hour
 from playtally.functions.events import ad_amount, is_type, purchase_amount
-from playtally.functions.numbers import total_usd
+from playtally.functions.numbers import MONEY_SUM, or_zero
 from playtally.models.sessions import (
     PLAYER_SESSION_KEYS,
     SESSION_TOTAL_MERGES,
     session_total_columns,
     session_totals,
 )
-from playtally.operators.merge import accumulate, upsert
+from playtally.models.staging import stage_loaded_events
 from playtally.schema import AD, PURCHASE
+from playtally.sources.feed import new_rows
 from playtally.sources.table import Table
-from playtally.streaming.runner import start_stream
+from playtally.sources.totals import Totals
+from playtally.streaming.runner import FILES_PER_BATCH, arriving_files, start_stream
 
 DAY_KEYS = ("date", "country_code")
 USER_DAY_COLUMNS = {
@@ -26,15 +30,14 @@ USER_DAY_COLUMNS = {
     "event_count": "bigint",
     "paid": "boolean",
 }
-# These two tables have few rows per day, so a folder holds a month.
 DAILY_USER_COLUMNS = {
     "date": "date",
     "country_code": "string",
     "active_users": "bigint",
     "paying_users": "bigint",
     "event_count": "bigint",
-    "month": "date",
 }
+# There are few rows per day, so a folder holds a month.
 HOURLY_REVENUE_COLUMNS = {
     "hour_start": "timestamp",
     "purchases": "bigint",
@@ -43,56 +46,67 @@ HOURLY_REVENUE_COLUMNS = {
     "ad_revenue_usd": "double",
     "month": "date",
 }
+_AMOUNTS = ("purchase_revenue_usd", "ad_revenue_usd")
 
+Step = Callable[[DataFrame], DataFrame]
 
-def session_table(spark: SparkSession, path: str) -> Table:
-    """Session totals by the day of their start; read them through `describe_sessions`."""
-    return Table(spark, path, session_total_columns(PLAYER_SESSION_KEYS), ["event_date"])
 
+def _follow(
+    events: Table,
+    totals: Totals,
+    add_up: Step,
+    summary: tuple[Table, Step] | None = None,
+    interval: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> StreamingQuery:
+    """Add each batch's new events to `totals`, and restate a summary where they changed."""
 
-def _add_to_sessions(sessions: Table, events: DataFrame, batch: str) -> None:
-    totals = session_totals(events, PLAYER_SESSION_KEYS)
-    accumulate(sessions, totals, PLAYER_SESSION_KEYS, SESSION_TOTAL_MERGES, batch)
+    def apply_batch(files: DataFrame) -> None:
+        if arrivals := new_rows(events, totals, among=files):
+            totals.add(add_up(stage_loaded_events(arrivals.rows)), arrivals.receipts)
+        if summary:
+            totals.restate(*summary)
 
+    return start_stream(arriving_files(events, files_per_batch), totals, apply_batch, interval)
 
-def stream_session_facts(
-    events: DataFrame, sessions: Table, interval: str | None = None
-) -> StreamingQuery:
-    """Keep the session table current. A late event reopens its session, and can move its day."""
-    needed = *PLAYER_SESSION_KEYS, "event_type", "event_timestamp", "price_usd", "revenue_usd"
-    return start_stream(events.select(*needed), sessions, _add_to_sessions, interval)
+
+def session_table(spark: SparkSession, path: str) -> Totals:
+    """Session totals; read them through `describe_sessions`."""
+    return Totals(spark, path, session_total_columns(PLAYER_SESSION_KEYS), SESSION_TOTAL_MERGES)
+
+
+def stream_session_facts(events: Table, sessions: Totals, **pace) -> StreamingQuery:
+    """Keep the session table current. A late event reopens its session, and can move its day.
+
+    Here and below, `pace` may give an `interval` to keep running, and `files_per_batch`.
+    """
+    return _follow(events, sessions, lambda new: session_totals(new, sessions.keys), **pace)
 
 
 def daily_user_table(spark: SparkSession, path: str) -> Table:
     """Exact active and paying users per event day and country."""
-    return Table(spark, path, DAILY_USER_COLUMNS, ["month"])
+    return Table(spark, path, DAILY_USER_COLUMNS, ["date"])
 
 
-def _add_to_daily_users(counts: Table, events: DataFrame, batch: str) -> None:
-    user_days = Table(counts.spark, f"{counts.path}_by_user", USER_DAY_COLUMNS, ["date"])
-    keys = [*DAY_KEYS, "user_id"]
-    seen = events.groupBy(*keys).agg(
+def _user_days(events: DataFrame) -> DataFrame:
+    return events.groupBy(F.col("event_date").alias("date"), "country_code", "user_id").agg(
         F.count("*").alias("event_count"), F.bool_or(is_type(PURCHASE)).alias("paid")
     )
-    days = accumulate(user_days, seen, keys, {"event_count": F.sum, "paid": F.bool_or}, batch)
-    recounted = (
-        user_days.read_partitions(days)
-        .groupBy(*DAY_KEYS)
-        .agg(
-            F.count("*").alias("active_users"),
-            F.count_if("paid").alias("paying_users"),
-            F.sum("event_count").alias("event_count"),
-        )
+
+
+def _daily_users(user_days: DataFrame) -> DataFrame:
+    return user_days.groupBy(*DAY_KEYS).agg(
+        F.count("*").alias("active_users"),
+        F.count_if("paid").alias("paying_users"),
+        F.sum("event_count").alias("event_count"),
     )
-    upsert(counts, recounted.withColumn("month", F.trunc("date", "month")), ["month", *DAY_KEYS])
 
 
-def stream_daily_active_users(
-    events: DataFrame, counts: Table, interval: str | None = None
-) -> StreamingQuery:
+def stream_daily_active_users(events: Table, counts: Table, **pace) -> StreamingQuery:
     """Keep the daily counts current; a second table, `<counts>_by_user`, remembers who was seen."""
-    needed = F.col("event_date").alias("date"), "country_code", "user_id", "event_type"
-    return start_stream(events.select(*needed), counts, _add_to_daily_users, interval)
+    merges = {"event_count": F.sum, "paid": F.bool_or}
+    seen = Totals(counts.spark, f"{counts.path}_by_user", USER_DAY_COLUMNS, merges, ["date"])
+    return _follow(events, seen, _user_days, (counts, _daily_users), **pace)
 
 
 def hourly_revenue_table(spark: SparkSession, path: str) -> Table:
@@ -100,22 +114,27 @@ def hourly_revenue_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, HOURLY_REVENUE_COLUMNS, ["month"])
 
 
-def stream_hourly_revenue(
-    events: DataFrame, revenue: Table, interval: str | None = None
-) -> StreamingQuery:
-    """Keep hourly revenue current, correcting past hours as late events come."""
-    hours = (
+def _exact_hours(events: DataFrame) -> DataFrame:
+    return (
         events.where(is_type(PURCHASE, AD))
         .groupBy(utc_hour("event_timestamp").alias("hour_start"))
         .agg(
             F.count_if(is_type(PURCHASE)).alias("purchases"),
             F.count_if(is_type(AD)).alias("impressions"),
-            total_usd(purchase_amount()).alias("purchase_revenue_usd"),
-            total_usd(ad_amount()).alias("ad_revenue_usd"),
+            F.sum(purchase_amount()).alias("purchase_revenue_usd"),
+            F.sum(ad_amount()).alias("ad_revenue_usd"),
         )
         .withColumn("month", F.trunc(utc_date("hour_start"), "month"))
     )
-    keys = ["month", "hour_start"]
-    return start_stream(
-        hours, revenue, lambda table, changed, batch: upsert(table, changed, keys), interval
-    )
+
+
+def _in_dollars(hours: DataFrame) -> DataFrame:
+    return hours.withColumns({name: or_zero(name).cast("double") for name in _AMOUNTS})
+
+
+def stream_hourly_revenue(events: Table, revenue: Table, **pace) -> StreamingQuery:
+    """Keep hourly revenue current, correcting past hours; `<revenue>_exact` holds the decimals."""
+    columns = HOURLY_REVENUE_COLUMNS | dict.fromkeys(_AMOUNTS, MONEY_SUM)
+    merges = dict.fromkeys(("purchases", "impressions", *_AMOUNTS), F.sum)
+    exact = Totals(revenue.spark, f"{revenue.path}_exact", columns, merges, ["month"])
+    return _follow(events, exact, _exact_hours, (revenue, _in_dollars), **pace)

@@ -11,23 +11,24 @@ from playtally.plans.ingest import load_history, mark_inserted
 from playtally.plans.sandbox import EVENT_SUMMARY, Sandbox
 from playtally.runtime import run_concurrently, work_folder
 from playtally.sources.inputs import INPUT_COLUMNS, input_path
+from playtally.sources.table import Table, event_table
 from playtally.streaming import landing, leakage, metrics
-from playtally.streaming.runner import event_stream, landing_stream, read_arrivals
+from playtally.streaming.runner import read_arrivals
 
 
 def _table_path(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return f"{out_dir or work_folder(spark, 'stream')}/{name}"
 
 
-def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return event_stream(spark, input_path(data_dir, "game_events"))
+def _events(spark: SparkSession, data_dir: str) -> Table:
+    return event_table(spark, input_path(data_dir, "game_events"))
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all landing folders into a copy of the event table, and list the inserted events."""
     box = Sandbox(spark, data_dir)
     run_concurrently(spark, box.copy_event_table, box.land)
-    landing.stream_ingest(landing_stream(spark, box.landing_root), box.table).awaitTermination()
+    landing.stream_ingest(box.landing_root, box.table).awaitTermination()
     loads = load_history(box.table).select("load_id").distinct().collect()
     return mark_inserted(box.table, loads).where("inserted").select(*EVENT_SUMMARY)
 
@@ -67,7 +68,7 @@ def stream_daily_active_users(
     """Exact active and paying users per day and country."""
     table = metrics.daily_user_table(spark, _table_path(spark, out_dir, "live_daily_users"))
     metrics.stream_daily_active_users(_events(spark, data_dir), table).awaitTermination()
-    return table.read().drop("month")
+    return table.read()
 
 
 def stream_hourly_revenue(

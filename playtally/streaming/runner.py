@@ -5,17 +5,23 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from playtally.models.staging import stage_loaded_events
-from playtally.schema import EVENT_COLUMNS, ddl
+from playtally.schema import ddl
 from playtally.sources.filesystem import FileSystem
-from playtally.sources.landing import FOLDER_COLUMNS
-from playtally.sources.table import Table
+from playtally.sources.table import BINARY_FILE_COLUMNS, Table
+
+# Bounds a micro-batch, however long the stream has been stopped.
+FILES_PER_BATCH = 10_000
 
 
 def read_arrivals(
-    spark: SparkSession, path: str, columns: Mapping[str, str], files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    columns: Mapping[str, str],
+    files_per_batch: int | None = FILES_PER_BATCH,
+    file_format: str = "parquet",
+    **options,
 ) -> DataFrame:
-    """The Parquet files at `path`, present and future, as a stream with the declared schema."""
+    """The files at `path`, present and future, as a stream with the declared schema."""
     reader = spark.readStream.schema(ddl(columns))
     # By default Spark skips files that are a week older than the newest one.
     reader = reader.option("maxFileAge", "36500d")
@@ -25,41 +31,36 @@ def read_arrivals(
         # A stream takes a folder or a pattern, so a single file is named by a pattern.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    return reader.parquet(path)
-
+    return reader.load(path, file_format, **options)
 
-def event_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """Typed events as their files arrive, staged as for the batch models."""
-    return stage_loaded_events(read_arrivals(spark, path, EVENT_COLUMNS, files_per_batch))
 
+def arriving_files(table: Table, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
+    """The `path` of each file of a table as it arrives.
 
-def landing_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Raw events as their date folders arrive; a folder is never split across micro-batches."""
-    return read_arrivals(spark, root, FOLDER_COLUMNS).withColumnRenamed("date", "landing_date")
+    The batch readers then open the files. Unlike a stream of rows, they cope with stored types
+    that drift, and can tell new rows from rewritten ones.
+    """
+    source = table.spark, table.path, BINARY_FILE_COLUMNS, files_per_batch, "binaryFile"
+    return read_arrivals(*source, recursiveFileLookup=True).select("path")
 
 
 def start_stream(
     stream: DataFrame,
     table: Table,
-    apply_batch: Callable[[Table, DataFrame, str], object],
+    apply_batch: Callable[[DataFrame], object],
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Call `apply_batch` with the table, the rows and the name of each micro-batch.
+    """Call `apply_batch` with the rows of each micro-batch.
 
     The stream ends once the files present at its start are done, unless an `interval` such as
-    "5 minutes" is given. Its checkpoint lies beside the table, so starting it again resumes it;
-    a batch that was cut short then comes again under the same name. Spark cannot prune columns
-    through `apply_batch`, so select those that it needs beforehand.
+    "5 minutes" is given. Its checkpoint lies beside the table, so starting it again resumes it. A
+    batch that was cut short then comes again, so applying it twice must do no harm.
     """
-
-    def handle(rows: DataFrame, number: int) -> None:
-        apply_batch(table, rows, f"batch-{number:010d}")
-
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{table.changes_path}/stream")
         .trigger(**trigger)
-        .foreachBatch(handle)
+        .foreachBatch(lambda rows, number: apply_batch(rows))
         .start()
     )

@@ -55,7 +55,7 @@ def test_a_stopped_daily_run_is_finished_by_the_next(
     run("ingest", "--mode", "catch-up")
     run("publish", "--first", day(30))
     daily = "daily", "--run-date", day(30), "--inventory"
-    with stopping(1, into="warehouse/level_funnel"):
+    with stopping(1, into="game_events.parquet/receipts"):
         run(*daily)
     capsys.readouterr()
     assert run(*daily) == 0
@@ -94,12 +94,16 @@ def test_the_upkeep_commands_write_their_tables(run, folder):
         (["cluster"], "events_by_user"),
         (["compact"], "events"),
         (["optimize"], "game_events.parquet"),
+        (["stream", "live_sessions", "--files-per-batch", 100], "live/live_sessions"),
+        (["deliver", "--consumer", folder / "crm"], "crm"),
         (["layout"], "game_events.parquet"),
         (["query", "top_spenders", "--out-dir", folder / "out"], "out/top_spenders"),
     ]
     for arguments, table in commands:
         assert run(*arguments) == 0
         assert data_files(folder / table), arguments
+    assert run("erase", "--users", folder / "crm") == 0
+    assert not data_files(folder / "game_events.parquet")
     assert run("export-json") == 0
     assert list(folder.glob(f"export/date={day(30)}/*.json"))
 

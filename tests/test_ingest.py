@@ -2,19 +2,24 @@
 
 import shutil
 
+import pyarrow.parquet as pq
 import pytest
 
-from playtally.plans import ingest, quarantine, validation
-from playtally.schema import EVENT_COLUMNS
+from playtally.plans import ingest, layout, quarantine, validation
+from playtally.schema import EVENT_COLUMNS, RAW_COLUMNS
+from playtally.sources import key_index
 from playtally.sources.inputs import read_input
 from playtally.sources.landing import publish_dates
 from playtally.sources.table import event_table
 from playtally.specs import spec_sql
 from tests.helpers import (
+    arrow_table,
     assert_same_rows,
     at,
     data_files,
     day,
+    event,
+    frame,
     landing_frame,
     raw_event,
     records,
@@ -68,11 +73,43 @@ def test_a_load_keeps_the_first_valid_copy_and_never_changes_a_stored_row(spark,
     assert len(data_files(f"{table.path}/event_date={day(1)}/event_type=session_start")) == 1
 
 
-def test_a_lookback_searches_only_recent_partitions(spark, table):
+def test_an_id_is_known_under_any_date_whoever_stored_it(spark, table):
     ingest.merge_events(table, landing_frame(spark, [raw_event("old", 0), raw_event("recent", 5)]))
-    again = landing_frame(spark, [raw_event("old", 6), raw_event("recent", 6)])
-    ingest.merge_events(table, again, stored_since=day(5))
-    assert tuples(table.read(), "event_id") == [("old",), ("old",), ("recent",)]
+    layout.optimize_events(table)
+    table.stage(frame(spark, [event(event_id="copied in")], EVENT_COLUMNS)).append()
+    again = [raw_event(name, 6) for name in ("old", "recent", "copied in", "new")]
+    (report,) = ingest.merge_events(table, landing_frame(spark, again))
+    assert (report.rows_before, report.rows_added) == (3, 1)
+    assert tuples(table.read(), "event_id") == [("copied in",), ("new",), ("old",), ("recent",)]
+
+
+def test_the_index_merges_its_files_and_still_knows_every_id(spark, table, settings, monkeypatch):
+    monkeypatch.setattr(key_index, "UPDATES_PER_MERGE", 2)
+    settings({key_index.BUCKETS_SETTING: "3", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    for count in (20, 40, 60):
+        landed = landing_frame(spark, [raw_event(str(number)) for number in range(count)])
+        assert ingest.merge_events(table, landed)[0].rows_after == table.read().count() == count
+    assert len(table.fs.glob(table.index_path, "event_id*/*.parquet")) == 3
+
+
+def test_a_file_that_lands_late_is_loaded_once(spark, table, tmp_path):
+    def land(name, *ids):
+        path = tmp_path / f"events/date={day(0)}/{name}.parquet"
+        path.parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(arrow_table(map(raw_event, ids), RAW_COLUMNS), path)
+
+    def catch_up():
+        reports = ingest.catch_up(table, f"{tmp_path}/events")
+        return [(report.rows_read, report.rows_added) for report in reports]
+
+    land("first", "a")
+    ingest.load(table, f"{tmp_path}/events", ingest.DAILY, day(0))
+    assert catch_up() == []
+    land("hour=05/late [1]", "a", "b")
+    assert (catch_up(), catch_up()) == ([(2, 1)], [])
+    land("first", "a", "c", "d")
+    assert (catch_up(), catch_up()) == ([(3, 2)], [])
+    assert tuples(table.read(), "event_id") == [("a",), ("b",), ("c",), ("d",)]
 
 
 def test_a_catch_up_that_is_stopped_twice_equals_one_that_is_not(

@@ -65,11 +65,12 @@ def drifting_root(tmp_path):
         },
         f"date={day(2)}/c.parquet": {"event_timestamp": [datetime(2026, 1, 7)], "score": [7]},
         f"date={day(2)}/nested/d.parquet": {"score": [8.0]},
+        f"date={day(1)}/hour=05/date=2020-01-01/e.parquet": {"score": [9]},
         "date=2026-02-30/e.parquet": {},
     }
     for name, columns in files.items():
         path = tmp_path / name
-        path.parent.mkdir(exist_ok=True)
+        path.parent.mkdir(parents=True, exist_ok=True)
         pq.write_table(pa.table({"event_id": [path.stem], **columns}), path)
     (tmp_path / f"date={day(3)}").mkdir()
     (tmp_path / f"date={day(3)}/_SUCCESS").touch()
@@ -87,13 +88,14 @@ def test_folders_and_files_with_different_schemas_read_as_one_table(spark, drift
         ("b", day(1), at(1, 9), None, 4.99, None, None),
         ("c", day(2), at(2), 7, None, None, None),
         ("d", day(2), None, 8, None, None, None),
+        ("e", day(1), None, 9, None, None, None),
     ]
     assert read(None) == expected
-    assert read([day(1)]) == expected[1:2]
+    assert read([day(1)]) == expected[1::3]
     assert read([day(3), day(4)]) == []
 
 
-def test_a_listing_includes_empty_markers(spark, drifting_root, tmp_path):
-    listing = landing.list_objects(spark, drifting_root, [day(3), day(4)])
-    marker = f"{tmp_path.name}/date={day(3)}/_SUCCESS"
-    assert tuples(listing, "object_key", "size_bytes") == [(marker, 0)]
+def test_folder_sizes_include_empty_markers(spark, drifting_root, tmp_path):
+    sizes = landing.folder_sizes(spark, drifting_root, [day(2), day(3), day(4)])
+    stored = sum(file.stat().st_size for file in data_files(tmp_path / f"date={day(2)}"))
+    assert tuples(sizes, *sizes.columns) == [(day(2), 2, stored), (day(3), 1, 0)]

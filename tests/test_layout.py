@@ -71,7 +71,7 @@ def test_compaction_rewrites_only_scattered_folders_and_only_once(spark, odd_dir
 
 def test_a_stopped_compaction_keeps_the_stored_schema_of_each_folder(spark, tmp_path, stopping):
     own_types = {"score": [2**60 + 1], "undeclared": ["kept"]}
-    folders = [[own_types] * 2, [{"score": [1.5]}] * 2, [own_types, {"score": [1.5]}]]
+    folders = [[own_types] * 2, [{"score": [1.5]}] * 2, [own_types, {"score": [1.5]}] * 2]
     for number, files in enumerate(folders):
         folder = tmp_path / f"events/date={day(number)}"
         folder.mkdir(parents=True)
@@ -80,10 +80,22 @@ def test_a_stopped_compaction_keeps_the_stored_schema_of_each_folder(spark, tmp_
 
     with stopping(3):
         layout.compact_landing(spark, f"{tmp_path}/events")
-    layout.compact_landing(spark, f"{tmp_path}/events")
+    report = layout.compact_landing(spark, f"{tmp_path}/events")
+    assert tuples(report, "date", "files_after") == [(day(0), 1), (day(1), 1), (day(2), 2)]
     stored = [pq.ParquetFile(file).read().to_pydict() for file in data_files(tmp_path / "events")]
     merged = [{"score": [2**60 + 1] * 2, "undeclared": ["kept"] * 2}, {"score": [1.5] * 2}]
-    assert stored == merged + folders[2]
+    assert stored == merged * 2
+    assert layout.compact_landing(spark, f"{tmp_path}/events").where("rewritten").isEmpty()
+
+
+@pytest.mark.parametrize("rewrite", [layout.compact, layout.optimize_events])
+def test_files_follow_a_changed_target_and_then_stay(busy_day, rewrite):
+    for target in (SMALL_TARGET, layout.TARGET_FILE_BYTES):
+        ((files, rewritten),) = tuples(rewrite(busy_day, target), "files_after", "rewritten")
+        assert rewritten and (files > 10 if target == SMALL_TARGET else files == 1)
+        assert tuples(rewrite(busy_day, target), "files_after", "rewritten") == [(files, False)]
+    ids = busy_day.read().select("event_id")
+    assert ids.distinct().count() == ids.count() == 24_000
 
 
 def test_a_file_that_arrives_during_a_rewrite_is_not_swept_away(events, monkeypatch):

@@ -6,11 +6,12 @@ import pytest
 
 from playtally.catalog import QUERIES
 from playtally.models.graph import build_models
-from playtally.models.staging import stage_loaded_events, staging_query
+from playtally.models.staging import stage_loaded_events
 from playtally.operators.dedup import dedup_first
 from playtally.operators.merge import rows_not_stored
-from playtally.plans.refresh import arrived_between
+from playtally.plans.marts import build_marts
 from playtally.plans.sandbox import Sandbox
+from playtally.sources.key_index import stored_keys
 from playtally.sources.warehouse import Warehouse
 from tests.helpers import assert_same_rows, day, event, plan_of, staged
 
@@ -62,9 +63,9 @@ def test_a_mart_of_one_event_type_reads_only_its_partitions_and_columns(table):
 
 
 def test_a_day_of_the_staging_view_is_read_from_its_partitions(spark, table, tmp_path):
-    name = Warehouse(spark, "planned", str(tmp_path)).create().register("game_events", table)
+    models = build_marts(table, Warehouse(spark, "planned", str(tmp_path)))
     one_day = f"event_date = DATE '{day(1)}'"
-    viewed = spark.sql(staging_query(name)).where(one_day)
+    viewed = models["stage_events"].where(one_day)
     assert re.search(f"PartitionFilters: .*{day(1)}", plan_of(viewed))
     assert_same_rows(viewed, stage_loaded_events(table.read()).where(one_day))
 
@@ -74,9 +75,15 @@ def test_listed_partitions_are_chosen_by_folder_name(table):
     assert "PartitionFilters" in plan and nodes(plan, "Filter") == 0
 
 
-def test_a_refresh_pushes_its_arrival_bounds_into_the_scan(table):
-    arrivals = stage_loaded_events(table.read()).where(arrived_between(day(0), day(1)))
-    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(ingestion", plan_of(arrivals))
+def test_a_load_neither_shuffles_nor_sorts_the_stored_ids(spark, table, settings):
+    with stored_keys(table, "event_id") as (ids, row_count):
+        settings({"spark.sql.shuffle.partitions": "20"})
+        plan = plan_of(rows_not_stored(staged(spark, [event()]), ids, "event_id"))
+    tree = plan.partition("\n\n")[0].splitlines()
+    join = next(at for at, line in enumerate(tree) if "ShuffledHashJoin LeftSemi" in line)
+    scan = next(at for at, line in enumerate(tree) if "Scan parquet" in line)
+    assert join < scan and not re.search("Exchange|Sort", "".join(tree[join:scan]))
+    assert "Bucketed: true" in plan and row_count == table.read().count()
 
 
 def test_a_load_reads_only_the_ids_of_the_stored_events(spark, table):

@@ -4,7 +4,10 @@ import pytest
 
 from playtally.models.activity import daily_active_users
 from playtally.models.sessions import session_facts
+from playtally.models.staging import stage_loaded_events
 from playtally.plans import ingest, layout, refresh
+from playtally.schema import EVENT_COLUMNS
+from playtally.sources.feed import RebuildNeeded
 from playtally.sources.table import event_table
 from tests.helpers import (
     assert_same_rows,
@@ -12,27 +15,30 @@ from tests.helpers import (
     data_files,
     day,
     event,
+    frame,
     landing_frame,
     purchase,
     raw_event,
-    staged,
     tuples,
 )
 
+# The second load moves a session from day 2 to day 1, and leaves day 2 empty.
+LOADS = [
+    [
+        event(time=at(0), session="settled", ingestion_timestamp=None),
+        purchase(1.0, at(2), session="moves"),
+    ],
+    [
+        purchase(2.0, at(1), session="moves", ingestion_timestamp=at(-9)),
+        event(time=at(4), session="new", ingestion_timestamp=None),
+    ],
+    [event(time=at(6), session="tomorrow"), event(time=at(6), session="new")],
+]
 
-@pytest.fixture(scope="module")
-def events(spark):
-    """On day 5, a late event moves a session from day 2 to day 1, and leaves day 2 empty."""
-    return staged(
-        spark,
-        [
-            event(time=at(0), session="settled", ingestion_timestamp=None),
-            purchase(1.0, at(2), session="moves"),
-            purchase(2.0, at(1), session="moves", ingestion_timestamp=at(5)),
-            event(time=at(4), session="new"),
-            event(time=at(6), session="tomorrow"),
-        ],
-    )
+
+@pytest.fixture
+def events(spark, tmp_path):
+    return event_table(spark, f"{tmp_path}/game_events")
 
 
 @pytest.fixture
@@ -40,20 +46,26 @@ def sessions(spark, tmp_path):
     return refresh.refreshed_sessions(spark, f"{tmp_path}/sessions")
 
 
-def test_a_refresh_covers_skipped_days_and_counts_nothing_twice(events, sessions, stopping):
-    refresh.refresh_from_arrivals(events, day(3), sessions)
-    settled = data_files(f"{sessions.path}/event_date={day(0)}")
+def load(events, number):
+    events.stage(frame(events.spark, LOADS[number], EVENT_COLUMNS)).append()
+
+
+def test_a_refresh_counts_late_and_unstamped_rows_once(events, sessions, stopping):
+    load(events, 0)
+    refresh.refresh_from_loads(events, sessions)
+    stored = data_files(sessions.path)
+    load(events, 1)
     with stopping(3):
-        refresh.refresh_from_arrivals(events, day(5), sessions)
-    for through in (5, 5, 4):
-        refresh.refresh_from_arrivals(events, day(through), sessions)
+        refresh.refresh_from_loads(events, sessions)
+    for _ in range(2):
+        refresh.refresh_from_loads(events, sessions)
     changes = refresh.session_changes(sessions)
     assert tuples(changes, "event_date", "session_id", "session_revenue_usd", "change_kind") == [
         (day(0), "settled", 0.0, "unchanged"),
         (day(1), "moves", 3.0, "updated"),
         (day(4), "new", 0.0, "inserted"),
     ]
-    assert data_files(f"{sessions.path}/event_date={day(0)}") == settled
+    assert set(data_files(sessions.path)) > set(stored)
 
 
 def test_the_next_refresh_restates_days_that_a_stop_left_stale(
@@ -61,16 +73,21 @@ def test_the_next_refresh_restates_days_that_a_stop_left_stale(
 ):
     path = f"{tmp_path}/mart"
 
-    def refresh_through(day_number):
-        refresh.refresh_from_arrivals(events, day(day_number), sessions)
+    def refreshed_mart():
+        refresh.refresh_from_loads(events, sessions)
         return refresh.restate_daily_active_users(sessions, path)
 
-    refresh_through(3)
+    load(events, 0)
+    refreshed_mart()
     settled = data_files(f"{path}/date={day(0)}")
+    load(events, 1)
     with stopping(1, into="_changes/mart/"):
-        refresh_through(5)
+        refreshed_mart()
+    load(events, 2)
+    layout.optimize_events(events)
+    rebuilt = daily_active_users(session_facts(stage_loaded_events(events.read())))
     for _ in range(2):
-        assert_same_rows(refresh_through(6), daily_active_users(session_facts(events)))
+        assert_same_rows(refreshed_mart(), rebuilt)
     assert data_files(f"{path}/date={day(0)}") == settled
 
 
@@ -91,10 +108,13 @@ def test_following_loads_finds_new_events_whatever_their_arrival(loaded_twice, s
         assert tuples(sessions.read(), "event_date", "total_events") == [(day(0), 3)]
 
 
-def test_a_refresh_that_cannot_tell_what_is_new_says_so(spark, loaded_twice, sessions):
+def test_a_rewrite_before_the_refresh_neither_hides_nor_repeats_an_event(loaded_twice, sessions):
     layout.optimize_events(loaded_twice)
-    with pytest.raises(refresh.RebuildNeeded, match="optimized"):
-        refresh.refresh_from_loads(loaded_twice, sessions)
+    refresh.refresh_from_loads(loaded_twice, sessions)
+    assert tuples(sessions.read(), "event_date", "total_events") == [(day(0), 3)]
+
+
+def test_a_refresh_that_cannot_tell_what_is_new_says_so(spark, loaded_twice, sessions):
     ingest.backfill(loaded_twice, landing_frame(spark, [raw_event("a", 2)]))
-    with pytest.raises(refresh.RebuildNeeded, match="replaced"):
+    with pytest.raises(RebuildNeeded, match="replaced"):
         refresh.refresh_from_loads(loaded_twice, sessions)

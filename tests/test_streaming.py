@@ -1,16 +1,32 @@
 """Streams end with the batch result, however the rows are split and wherever they are stopped."""
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from playtally.catalog import QUERIES
-from playtally.plans.ingest import load_history
+from playtally.plans import ingest, layout
 from playtally.plans.sandbox import EVENT_SUMMARY, Sandbox
+from playtally.schema import EVENT_COLUMNS, RAW_COLUMNS
 from playtally.sources.inputs import INPUT_COLUMNS
+from playtally.sources.table import event_table
 from playtally.specs import spec_sql
-from playtally.streaming.landing import stream_ingest
-from playtally.streaming.runner import landing_stream
-from tests.helpers import arrow_table, assert_same_rows, day, run_sql, tuples
+from playtally.streaming import metrics
+from playtally.streaming.landing import health_table, stream_ingest, watch_landing_area
+from tests.helpers import (
+    arrow_table,
+    assert_same_rows,
+    at,
+    data_files,
+    day,
+    event,
+    frame,
+    purchase,
+    raw_event,
+    run_sql,
+    tuples,
+    write_data_dir,
+)
 from tests.odd_data import LANDING_DAYS, odd_tables
 
 
@@ -19,7 +35,7 @@ from tests.odd_data import LANDING_DAYS, odd_tables
     [
         ("stream_landing_health", "landing_events", "landing_health/landing_date="),
         ("stream_hourly_revenue", "game_events", "done.json"),
-        ("stream_session_facts", "game_events", "live_sessions/event_date="),
+        ("stream_session_facts", "game_events", "live_sessions/part-"),
         ("stream_daily_active_users", "game_events", "live_daily_users/pending.json"),
         ("stream_leakage_alerts", "game_events", "_sightings/pending.json"),
     ],
@@ -48,7 +64,7 @@ def test_folders_that_arrive_one_by_one_are_loaded_once(spark, odd_dir, stopping
 
     def land_and_run(day_number):
         box.land(day(day_number))
-        stream_ingest(landing_stream(spark, box.landing_root), box.table).awaitTermination()
+        stream_ingest(box.landing_root, box.table).awaitTermination()
 
     first, second, third = LANDING_DAYS
     land_and_run(first)
@@ -58,4 +74,87 @@ def test_folders_that_arrive_one_by_one_are_loaded_once(spark, odd_dir, stopping
 
     inserted = box.table.read().exceptAll(box.input("game_events")).select(*EVENT_SUMMARY)
     assert_same_rows(inserted, run_sql(spec_sql("stream_ingest"), odd_dir))
-    assert tuples(load_history(box.table), "landing_date") == [(day(n),) for n in LANDING_DAYS]
+    reports = ingest.load_history(box.table)
+    assert tuples(reports, "landing_date") == [(day(n),) for n in LANDING_DAYS]
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_hourly_revenue",
+        "stream_session_facts",
+        "stream_daily_active_users",
+        "stream_leakage_alerts",
+    ],
+)
+def test_a_rewrite_between_two_runs_changes_nothing(spark, tmp_path, stopping, name):
+    table = event_table(spark, f"{tmp_path}/game_events.parquet")
+    rows = [
+        purchase(5.0, at(0), ab_test_group="control"),
+        purchase(7.0, at(0, 60), ab_test_group="treatment"),
+        purchase(9.0, at(0, 30), user="other"),
+    ]
+
+    def load_and_run(row, optimize=False):
+        table.stage(frame(spark, [row], EVENT_COLUMNS)).append()
+        if optimize:
+            layout.optimize_events(table)
+        return QUERIES[name](spark, str(tmp_path), f"{tmp_path}/out")
+
+    load_and_run(rows[0])
+    with stopping(1, into="/out/"):
+        load_and_run(rows[1])
+    expected = run_sql(spec_sql(name), write_data_dir(tmp_path / "all", game_events=rows))
+    assert_same_rows(load_and_run(rows[2], optimize=True), expected)
+
+
+def test_a_batch_costs_the_same_however_many_sessions_are_stored(spark, tmp_path):
+    batch = frame(spark, [event(session=f"s{n}") for n in range(20)], EVENT_COLUMNS)
+
+    def bytes_written(stored_sessions):
+        folder = tmp_path / str(stored_sessions)
+        events = event_table(spark, f"{folder}/game_events")
+        sessions = metrics.session_table(spark, f"{folder}/live/sessions")
+        earlier = [event(session=f"s{n}") for n in range(stored_sessions)]
+        events.stage(frame(spark, earlier, EVENT_COLUMNS)).append()
+        metrics.stream_session_facts(events, sessions).awaitTermination()
+
+        # Spoilt on purpose: the batch fails if it opens any file that was there before it.
+        before = {file: file.read_bytes() for file in data_files(folder)}
+        for file, content in before.items():
+            file.write_bytes(bytes(len(content)))
+        events.stage(batch).append()
+        metrics.stream_session_facts(events, sessions).awaitTermination()
+        for file, content in before.items():
+            file.write_bytes(content)
+        assert sessions.read().where("total_events = 2").count() == 20
+        return sum(file.stat().st_size for file in set(data_files(folder / "live")) - set(before))
+
+    assert bytes_written(2000) == pytest.approx(bytes_written(200), rel=0.1)
+
+
+def test_drifting_files_stream_into_the_table_that_a_batch_load_gives(spark, tmp_path):
+    root = tmp_path / "events"
+    for number in range(3):
+        rows = arrow_table([raw_event(f"e{number}", number, score=7.0)], RAW_COLUMNS)
+        forms = [
+            rows,
+            rows.drop_columns("score").append_column("score", [[7]]).append_column("note", [["x"]]),
+            rows.drop_columns(["connection_type", "promo_id"]).append_column(
+                "promo_id", pa.nulls(1, pa.int32())
+            ),
+        ]
+        (root / f"date={day(number)}").mkdir(parents=True)
+        for copy in range(2):
+            pq.write_table(forms[number], root / f"date={day(number)}/{copy}.parquet")
+
+    streamed, loaded = (event_table(spark, f"{tmp_path}/{name}") for name in ("streamed", "loaded"))
+    health = health_table(spark, f"{tmp_path}/health")
+    for _ in range(2):
+        stream_ingest(str(root), streamed).awaitTermination()
+        watch_landing_area(str(root), health).awaitTermination()
+        layout.compact_landing(spark, str(root))
+    ingest.load(loaded, str(root), ingest.BACKFILL)
+    assert_same_rows(streamed.read(), loaded.read())
+    assert tuples(streamed.read(), "score") == [(7,)] * 3
+    assert tuples(health.read(), "rows_read") == [(2,)] * 3

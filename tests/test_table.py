@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from playtally.operators.merge import accumulate, upsert
+from playtally.operators.merge import upsert
+from playtally.sources import totals
 from playtally.sources.table import RowCountMismatch, Table, UnfinishedChange
 from tests.helpers import data_files, frame, tuples
 
@@ -92,12 +93,26 @@ def test_an_upsert_moves_rows_between_partitions_and_leaves_the_others(spark, ta
     assert data_files(f"{table.path}/part=y") == untouched
 
 
-def test_a_batch_is_accumulated_once(spark, table, stopping):
-    def add():
-        totals = rows(spark, [("a", 10, "w"), ("b", 20, "z")])
-        return set(accumulate(table, totals, ["key"], {"value": F.sum, "part": F.min}, "batch"))
+def test_totals_stay_right_while_small_parts_are_folded(spark, tmp_path, stopping, monkeypatch):
+    monkeypatch.setattr(totals, "BATCHES_PER_FOLD", 4)
+    table = totals.Totals(spark, f"{tmp_path}/totals", COLUMNS, {"value": F.sum, "part": F.min})
+    table.add(rows(spark, [*STORED, *((f"key {n}", n, "x") for n in range(5000))]))
+    large = data_files(table.path)
+    for _ in range(2):
+        table.add(rows(spark, [("a", 10, "w"), ("b", 20, "z")]))
+    with stopping(2, into="/old/"):
+        table.add(rows(spark, [("a", 100, "x")]))
+
+    assert totals.last_batch(table) == 4
+    assert content(table)[:3] == [("a", 121, "w"), ("b", 42, "y"), STORED[2]]
+    assert len(set(data_files(table.path)) - set(large)) == 1
+    assert set(large) < set(data_files(table.path))
 
-    with stopping(3):
-        add()
-    assert add() == add() == {("w",), ("x",), ("y",), ("z",)}
-    assert content(table) == [("a", 11, "w"), ("b", 22, "y"), STORED[2]]
+
+def test_many_moves_side_by_side_can_be_stopped_and_finished(spark, table, stopping):
+    many = sorted((f"k{n}", n, f"p{n}") for n in range(100))
+    table.stage(rows(spark, many)).append()
+    with stopping(50, into="/old/"):
+        table.stage(rows(spark, many)).replace_partitions()
+    table.recover()
+    assert content(table) == STORED + many

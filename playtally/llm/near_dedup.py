@@ -33,8 +33,9 @@ from playtally.llm.minhash import (
 from playtally.llm.tables import DocumentKeys, join_per_key, stored
 from playtally.llm.text import text_batches
 
-# What a block may weigh. A member weighs its shingles, plus this much for being compared at all.
-BLOCK_WEIGHT, MEMBER_WEIGHT = 400_000, 600
+# What a block may weigh. A member weighs its shingles plus a fixed amount: more with its text, since
+# a block then takes members from the bucket of every band, and less as a difference from the pivot.
+BLOCK_WEIGHT, TEXT_WEIGHT, DIFFERENCE_WEIGHT = 400_000, 6000, 600
 
 _DIGEST = ["digest_high", "digest_low"]
 _SIGNATURE = (
@@ -124,7 +125,7 @@ def _compare_across_blocks(similarity: Similarity, batches: Iterator[pa.RecordBa
 def _block_members(nodes: DataFrame, block_weight: int) -> DataFrame:
     """Each node once for every block that it belongs to."""
     entries = nodes.select("node", "n_shingles", F.explode("bands").alias("band"))
-    needed = F.sum(F.col("n_shingles") + MEMBER_WEIGHT) / block_weight
+    needed = F.sum(F.col("n_shingles") + TEXT_WEIGHT) / block_weight
     # A power of two, so that buckets of about the same size share their blocks.
     blocks = F.pow(2, F.greatest(F.ceil(F.log2(needed)), F.lit(0))).cast("bigint")
     buckets = (
@@ -172,7 +173,7 @@ def _linkable(members: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _tile_members(members: DataFrame, block_weight: int) -> DataFrame:
     """Pair each block of outsiders with every block. The largest component never meets itself."""
-    weight = F.sum(F.size("difference") + MEMBER_WEIGHT)
+    weight = F.sum(F.size("difference") + DIFFERENCE_WEIGHT)
     hoods = (
         members.groupBy("hood", "component")
         .agg(weight.alias("weight"))

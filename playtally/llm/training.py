@@ -5,10 +5,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.llm.arrays import single_array
+from playtally.llm.tables import stored
+from playtally.llm.text import valid_text
 
 MAX_CLASSES = 1000
 
@@ -56,20 +58,21 @@ def labelled_sample(
         .orderBy("turn", "label")
         .limit(max_rows)
     )
-    size = F.octet_length("text")
-    so_far = Window.partitionBy("label").orderBy("turn", "text")
-    sample = (
-        docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
+    label_bytes, size = max_bytes // len(population), F.octet_length("text")
+    texts = stored(
+        docs.select("doc_id", valid_text())
         .join(F.broadcast(drawn), "doc_id")
-        .where(size.between(1, max_bytes // (4 * len(population))))
+        .where(size.between(1, label_bytes // 4))
         .groupBy("label", "text")
         .agg(F.min("turn").alias("turn"))
-        .withColumn("spent", F.sum(size).over(so_far))
-        .where(F.col("spent") <= max_bytes // len(population))
-        .orderBy("turn", "label", "text")
-        .limit(max_rows)
-        .toArrow()
+        .withColumns({"size": size, "digest": F.xxhash64("label", "text")}),
+        "sample",
     )
+    sizes = texts.drop("text").orderBy("turn", "digest").limit(max_rows).toArrow().to_pandas()
+    chosen = sizes.digest[sizes.groupby("label")["size"].cumsum() <= label_bytes]
+    chosen = docs.sparkSession.createDataFrame(pa.table({"digest": chosen.to_numpy()}))
+    sample = texts.join(F.broadcast(chosen), "digest").toArrow()
+    sample = sample.sort_by([("turn", "ascending"), ("digest", "ascending")])
     return LabelledSample(single_array(sample["text"]), sample["label"].to_numpy(), population)
 
 

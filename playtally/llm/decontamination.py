@@ -32,10 +32,14 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 RARE_CHANCE, RARE_ITEMS = 1e-8, 8
 # Every item keeps its rarest n-grams as seeds, however common they are.
 LEAST_SEEDS = 4
+# A longer item is matched in overlapping parts, which bounds the size of every alignment.
+PART_WORDS, PART_OVERLAP = 512, 128
 
 _WORDS_ALIGNED_AT_ONCE = 2**16
 _ITEM = "struct<item_words: array<bigint>, ngrams: array<bigint>>"
-_PASSAGE = "key bigint, origin bigint, words array<bigint>, hits array<struct<ngram: bigint, at: bigint>>"
+_PASSAGE = (
+    "key bigint, origin bigint, words array<bigint>, hits array<struct<ngram: bigint, at: bigint>>"
+)
 _ALIGNMENT = "struct<score: bigint, start: bigint, end: bigint>"
 
 
@@ -85,6 +89,27 @@ def _item_words(n: int, column: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(lists, ["item_words", "ngrams"])
 
 
+def _item_parts(benchmark: DataFrame, n: int) -> DataFrame:
+    """Each distinct item as a `whole`, and each part of it as an `item` with words and n-grams."""
+    described = apply_to_texts(partial(_item_words, n), _ITEM, "text").alias("described")
+    last = F.greatest(F.size("described.item_words") - PART_WORDS, F.lit(0)) + 1
+    firsts = F.sequence(F.lit(1), last, F.lit(PART_WORDS - PART_OVERLAP))
+    first = F.col("first")
+    return (
+        benchmark.select("item_id", "text")
+        .distinct()
+        .select(F.xxhash64("item_id", "text").alias("whole"), "item_id", described)
+        .withColumn("first", F.explode(F.array_union(firsts, F.array(last))))
+        .select(
+            "whole",
+            "item_id",
+            F.xxhash64("whole", first).alias("item"),
+            F.slice("described.item_words", first, PART_WORDS).alias("item_words"),
+            F.slice("described.ngrams", first, PART_WORDS - n + 1).alias("ngrams"),
+        )
+    )
+
+
 def _count_words(
     item_words: KeyFilter, item_ngrams: KeyFilter, n: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -175,33 +200,13 @@ def _passages(
         )
 
 
-def _matches(
-    docs: DataFrame,
-    key: Column,
-    benchmark: DataFrame,
-    min_similarity: float = 0.5,
-    seed_words: int = 3,
-    enough_words: int = 50,
-) -> DataFrame:
-    described = apply_to_texts(partial(_item_words, seed_words), _ITEM, "text").alias("described")
-    items = stored(
-        benchmark.select("item_id", "text")
-        .distinct()
-        .select(F.xxhash64("item_id", "text").alias("item"), "item_id", described)
-        .select("item", "item_id", "described.*"),
-        "items",
-    )
-    texts = docs.select(key.alias("key"), valid_text())
-    seeds = stored(_rare_seeds(texts, items, seed_words), "seeds")
-    longest = items.agg(F.max(F.size("item_words"))).first()[0] or 0
-    find = partial(_passages, KeyFilter.of(seeds, "ngram"), seed_words, longest + longest // 2)
-    passages = stored(texts.mapInArrow(find, _PASSAGE), "passages")
-
-    # A seed says where its item would begin. Seeds that roughly agree are aligned once.
+def _regions(passages: DataFrame, seeds: DataFrame) -> DataFrame:
+    """The words to align with each item. Seeds that agree on where it begins share a region."""
+    hits = passages.select("key", "origin", F.inline("hits"))
     size, begins = F.col("item_size"), F.col("at") - F.col("place")
     slack = F.floor(size / 2)
-    regions = (
-        lookup_join(passages.select("key", "origin", F.inline("hits")), seeds, ["ngram"], "key", "inner")
+    return (
+        lookup_join(hits, seeds, ["ngram"], spread_by="key", how="inner")
         .groupBy("key", "origin", "item", "item_size", F.floor(begins / size))
         .agg(
             F.greatest(F.min(begins) - slack, F.lit(0)).cast("int").alias("first"),
@@ -211,11 +216,28 @@ def _matches(
         .select(
             "key",
             "item",
-            "item_size",
             (F.col("origin") + F.col("first")).alias("origin"),
             F.slice("words", F.col("first") + 1, F.col("beyond") - F.col("first")).alias("words"),
         )
     )
+
+
+def _matches(
+    docs: DataFrame,
+    key: Column,
+    benchmark: DataFrame,
+    min_similarity: float = 0.5,
+    seed_words: int = 3,
+    enough_words: int = 50,
+) -> DataFrame:
+    items = stored(_item_parts(benchmark, seed_words), "items")
+    texts, size = docs.select(key.alias("key"), valid_text()), F.size("item_words")
+    seeds = stored(_rare_seeds(texts, items, seed_words), "seeds")
+    longest = items.agg(F.max(size)).first()[0] or 0
+    find = partial(_passages, KeyFilter.of(seeds, "ngram"), seed_words, longest + longest // 2)
+    regions = _regions(stored(texts.mapInArrow(find, _PASSAGE), "passages"), seeds)
+
+    # Marked as nondeterministic, so that Spark does not run it again inside the filter below.
     aligned = lookup_join(regions, items.drop("ngrams"), ["item"], "key", "inner").withColumn(
         "best", F.arrow_udf(_align, _ALIGNMENT).asNondeterministic()("item_words", "words")
     )
@@ -226,11 +248,8 @@ def _matches(
         (F.col("origin") + F.col("best.start")).alias("start"),
         (F.col("origin") + F.col("best.end")).alias("end"),
     )
-    return (
-        aligned.where((similarity >= min_similarity) | (F.col("best.score") >= MATCH * enough_words))
-        .groupBy("key", "item")
-        .agg(F.max(match).alias("match"))
-    )
+    is_copy = (similarity >= min_similarity) | (F.col("best.score") >= MATCH * enough_words)
+    return aligned.where(is_copy).groupBy("key", "whole").agg(F.max(match).alias("match"))
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
@@ -239,7 +258,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, **options) -> Data
     `benchmark` has `item_id` and `text`. A match has the `item_id`, the words of the document from
     `start` up to `end`, and a `similarity`: the alignment's score over that of an exact copy. It
     needs `min_similarity` (0.5, or a third of the words replaced), or the score of `enough_words`
-    (50) in a row. Seeds are `seed_words` (3) long, and shorter or null items match nothing.
+    (50) in a row. Seeds are `seed_words` (3) long, and shorter or null items match nothing. An
+    item of more than 512 words has the similarity of its best part.
 
     Null and empty texts are clean, as is everything if the benchmark is empty. Texts are searched
     whole, ids may be null or repeat, repeated items count once, and other columns are ignored.

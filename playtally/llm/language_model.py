@@ -42,7 +42,8 @@ _COUNT_BYTES = 6
 _PER_TEXT = ("doc_id", "n_tokens", "n_known", "base_score")
 _EDGE = pa.struct({"prefix": pa.list_(pa.int64()), "count": pa.int64(), "followers": pa.int64()})
 _SUMMARY = (
-    "rare array<bigint>, edges array<struct<prefix: array<bigint>, count: bigint, followers: bigint>>"
+    "rare array<bigint>, "
+    "edges array<struct<prefix: array<bigint>, count: bigint, followers: bigint>>"
 )
 
 
@@ -94,7 +95,7 @@ class Layout:
         return f"{self.folder}/shard-{shard:07d}.arrow"
 
     def ngrams_of(self, block: pa.RecordBatch | pa.Table) -> np.ndarray:
-        """As columns, the n-gram that starts at each token of a block. None runs into a next text."""
+        """As columns, the n-gram that starts at each token. None runs into the next text."""
         rows = [unpack(block["ids"], self.id_width)]
         ended = np.zeros(len(rows[0]), bool)
         for place in range(1, self.order):
@@ -110,7 +111,8 @@ class Layout:
         order = np.argsort(keys)
         keys = keys[order]
         firsts = np.flatnonzero(run_heads(keys))
-        return _Routed(order, firsts, *filled_runs(np.searchsorted(keys[firsts], bounds), len(firsts)))
+        cuts = np.searchsorted(keys[firsts], bounds)
+        return _Routed(order, firsts, *filled_runs(cuts, len(firsts)))
 
     def pack(self, ngrams: np.ndarray, offsets: np.ndarray | None = None) -> dict[str, pa.Array]:
         """N-grams as binary columns."""
@@ -138,7 +140,9 @@ def _to_shards(blocks: DataFrame, layout: Layout, counted: bool) -> DataFrame:
     return blocks.select("block", "ids").mapInArrow(send, columns)
 
 
-def _plan_layout(blocks: DataFrame, vocabulary: Vocabulary, order: int, shard_tokens: int) -> Layout:
+def _plan_layout(
+    blocks: DataFrame, vocabulary: Vocabulary, order: int, shard_tokens: int
+) -> Layout:
     """Place the cuts between shards by a sample. No score depends on where they fall."""
     spark = blocks.sparkSession
     folder = work_folder(spark, "trie")
@@ -152,7 +156,8 @@ def _plan_layout(blocks: DataFrame, vocabulary: Vocabulary, order: int, shard_to
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in single_rows(batches):
-            ngrams, random = uncut.ngrams_of(block), np.random.default_rng(block["block"][0].as_py())
+            ngrams = uncut.ngrams_of(block)
+            random = np.random.default_rng(block["block"][0].as_py())
             if count := random.binomial(ngrams.shape[1], rate):
                 yield pa.record_batch(uncut.pack(random.choice(ngrams, count, axis=1)))
 
@@ -222,7 +227,8 @@ def _write_shards(
             for node, prefix in _edge_nodes(ngrams, level, depth + 1).items():
                 level.counts[node], followers[node] = edges[prefix]
             if depth:
-                values = [(level.counts - discounts[depth]) / levels[depth - 1].counts[level.parents]]
+                context_counts = levels[depth - 1].counts[level.parents]
+                values = [(level.counts - discounts[depth]) / context_counts]
             else:
                 values = [(level.counts + 1) / outcomes]
             if children:
@@ -272,13 +278,12 @@ def _combine(
 
 @dataclass(frozen=True)
 class NgramModel:
-    """A vocabulary and a trie, both in the shared folder. The trie's files begin at `first_shard`."""
+    """A vocabulary and a trie in the shared folder. The trie's files begin at `first_shard`."""
 
     vocabulary: Vocabulary
     layout: Layout
     quantiser: Quantiser
     first_shard: int
-    discounts: np.ndarray
 
     def _score_blocks(self, blocks: DataFrame) -> DataFrame:
         texts = blocks.select(F.inline(F.arrays_zip(*_PER_TEXT))).withColumn("score", F.lit(0.0))
@@ -295,8 +300,8 @@ class NgramModel:
             )
         )
         combine = partial(_combine, self.layout, self.quantiser, self.vocabulary.outcomes)
-        columns = texts.schema.toNullable()
-        return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(combine, columns)
+        answered = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+        return answered.applyInArrow(combine, texts.schema.toNullable())
 
     def _score_part(self, docs: DataFrame) -> DataFrame:
         with ExitStack() as tables:
@@ -345,4 +350,4 @@ def fit_ngram_model(
         write = partial(_write_shards, layout, quantiser, vocabulary.outcomes, edges, discounts)
         written = stored(counts.drop("rare", "edges").mapInArrow(write, "shard bigint"), "shards")
         first_shard = written.agg(F.min("shard")).first()[0] or 0
-    return NgramModel(vocabulary, layout, quantiser, first_shard, discounts)
+    return NgramModel(vocabulary, layout, quantiser, first_shard)

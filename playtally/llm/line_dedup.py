@@ -29,8 +29,8 @@ UNIT_ENDS = {
 }
 _UNITS = "array<struct<high: bigint, low: bigint, number: int>>"
 _CUT = "struct<text: string, n_units: int, removed: array<struct<start: int, end: int>>>"
-_SPAN = pa.struct([("start", pa.int32()), ("end", pa.int32())])
-_CUT_TYPE = pa.struct([("text", pa.string()), ("n_units", pa.int32()), ("removed", pa.list_(_SPAN))])
+_SPAN = pa.struct({"start": pa.int32(), "end": pa.int32()})
+_CUT_TYPE = pa.struct({"text": pa.string(), "n_units": pa.int32(), "removed": pa.list_(_SPAN)})
 
 
 def unit_spans(text: str, unit: str) -> list[tuple[int, int]]:

@@ -33,8 +33,8 @@ from playtally.llm.minhash import (
 from playtally.llm.tables import DocumentKeys, join_per_key, stored
 from playtally.llm.text import text_batches
 
-# What a block may weigh. A member weighs its shingles plus a fixed amount: more with its text, since
-# a block then takes members from the bucket of every band, and less as a difference from the pivot.
+# What a block may weigh. A member weighs its shingles plus a fixed amount: more as a text, when a
+# block takes members from the buckets of all bands, and less as a difference from the pivot.
 BLOCK_WEIGHT, TEXT_WEIGHT, DIFFERENCE_WEIGHT = 400_000, 6000, 600
 
 _DIGEST = ["digest_high", "digest_low"]
@@ -57,7 +57,7 @@ def _signatures(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> It
         starts, filled = offsets[:-1][sizes > 0], offsets_of(sizes > 0)
         samples = minhash_samples(shingles, starts, similarity.samples)
         digests = np.zeros((2, len(batch)), np.uint64)
-        digests[:, sizes > 0] = [np.add.reduceat(each, starts) for each in (shingles, mix(shingles))]
+        digests[:, sizes > 0] = np.add.reduceat([shingles, mix(shingles)], starts, axis=1)
         summaries = [
             list_array(filled * each.shape[1], each.ravel().view(np.int64))
             for each in (band_keys(samples, similarity.band_rows), odd_sketches(samples))
@@ -91,9 +91,8 @@ def _compare_in_blocks(similarity: Similarity, batches: Iterator[pa.RecordBatch]
         for tile in _tiles(members):
             pivot = sets[tile.start]
             differences = [np.setxor1d(each, pivot, assume_unique=True) for each in sets[tile]]
-            parents[tile] = merge_similar(
-                similarity, nodes[tile], sizes[tile], sketches[tile], differences, len(differences) - 1
-            )
+            block = nodes[tile], sizes[tile], sketches[tile], differences
+            parents[tile] = merge_similar(similarity, *block, probes=len(differences) - 1)
             if is_split[tile.start]:
                 for row, difference in enumerate(differences[1:], start=tile.start + 1):
                     of_pivot = np.isin(difference, pivot, assume_unique=True)
@@ -139,13 +138,14 @@ def _block_members(nodes: DataFrame, block_weight: int) -> DataFrame:
         .where("members > 1")
     )
     own_blocks = F.when(F.col("node") == F.col("pivot"), F.sequence(F.lit(0), F.col("blocks") - 1))
-    own_blocks = own_blocks.otherwise(F.array(F.pmod(F.xxhash64("node"), F.col("blocks"))))
+    # Each neighbourhood deals differently, so blocks also connect where a pivot is an outsider.
+    dealt = F.pmod(F.xxhash64("hood", "node"), F.col("blocks"))
     return (
         join_per_key(entries.drop("n_shingles"), buckets, ["band"])
         .groupBy("node", "pivot", "blocks")
         .agg(F.min("smallest").alias("smallest"))
         .withColumn("hood", F.xxhash64("pivot", "blocks"))
-        .withColumn("block", F.explode(own_blocks))
+        .withColumn("block", F.explode(own_blocks.otherwise(F.array(dealt))))
         .withColumn("tile", F.xxhash64("hood", "block"))
     )
 
@@ -249,7 +249,8 @@ def _classes(
         "sets",
     )
     texts = rows.select(F.col("key").alias("node"), "text")
-    stars = _components(nodes, texts if keys.are_ids else texts.distinct(), similarity, block_weight)
+    texts = texts if keys.are_ids else texts.distinct()
+    stars = _components(nodes, texts, similarity, block_weight)
 
     roots = nodes.join(stars, "node", "left").select(*_DIGEST, "node", "parent")
     rooted = signed.join(roots, _DIGEST, "left").select(

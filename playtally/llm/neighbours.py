@@ -20,6 +20,7 @@ from playtally.llm.arrays import flat_values, list_array, run_heads
 from playtally.llm.prefix_forest import PrefixForest, hash_strings
 from playtally.llm.tables import stored
 
+_QUERIES_AT_ONCE = 1024
 _FOUND = "query_id bigint, vec_id bigint, score double, candidates bigint"
 
 
@@ -81,8 +82,11 @@ class _Tile:
 
 
 def _search(k: int, candidates: int, tile: _Tile) -> tuple[np.ndarray, ...]:
-    per_query = enumerate(zip(*tile.forest.ascend(tile.query_strings, candidates)))
-    found = [tile.best(query, tile.forest.members(*ranges), k) for query, ranges in per_query]
+    found = []
+    for first in range(0, len(tile.queries), _QUERIES_AT_ONCE):
+        strings = tile.query_strings[first : first + _QUERIES_AT_ONCE]
+        for query, ranges in enumerate(zip(*tile.forest.ascend(strings, candidates)), start=first):
+            found.append(tile.best(query, tile.forest.members(*ranges), k))
     queries, rows, scores = map(np.concatenate, zip(*found))
     return queries, rows, scores, np.full(len(rows), candidates)
 
@@ -94,8 +98,11 @@ def _brute_force(k: int, tile: _Tile) -> tuple[np.ndarray, ...]:
     places, needed = tile.forest.places()[rows], np.zeros(len(rows), np.int64)
     candidates = _least_candidates(k, tile.forest.trees)
     while not needed.all():
-        starts, sizes = (each[queries] for each in tile.forest.ascend(tile.query_strings, candidates))
-        needed[(needed == 0) & ((places >= starts) & (places < starts + sizes)).any(axis=1)] = candidates
+        missed = np.flatnonzero(needed == 0)
+        asking, own = np.unique(queries[missed], return_inverse=True)
+        starts, sizes = tile.forest.ascend(tile.query_strings[asking], candidates)
+        within = places[missed] - starts[own]
+        needed[missed[((within >= 0) & (within < sizes[own])).any(axis=1)]] = candidates
         candidates += candidates // 4 + 1
     return queries, rows, scores, needed
 
@@ -107,7 +114,7 @@ def _least_candidates(k: int, trees: int) -> int:
 
 @dataclass(frozen=True)
 class ForestIndex:
-    """Every usable vector with its shard and its hash strings, in a stored table."""
+    """Every usable vector with its hash strings, in a stored table."""
 
     entries: DataFrame
     shards: int
@@ -145,7 +152,7 @@ class ForestIndex:
     def calibrate(
         self, queries: DataFrame, k: int, recall: float = 0.96, sample_rows: int = 200
     ) -> Calibration:
-        """The candidates that reach `recall` against brute force, on at most `sample_rows` queries."""
+        """The candidates that reach `recall` against brute force, on `sample_rows` queries."""
         sample = stored(_usable(queries).orderBy(F.hash("vec_id")).limit(sample_rows), "queries")
         exact = self._top(sample, k, sample_rows, partial(_brute_force, k))
         steps = sorted(exact.groupBy("candidates").count().collect())
@@ -157,7 +164,7 @@ class ForestIndex:
         return Calibration(int(candidates[enough]), float(reached[enough]))
 
     def search(
-        self, queries: DataFrame, k: int, candidates: int, block_rows: int = 4096
+        self, queries: DataFrame, k: int, candidates: int, block_rows: int = 32_768
     ) -> DataFrame:
         """Each query's `k` nearest found: `query_id`, `rank`, `vec_id` and the exact `score`.
 

@@ -63,7 +63,8 @@ class Quantiser:
 
     def values(self, if_absent: float) -> np.ndarray:
         """The probability of each code."""
-        return np.append(if_absent, 10 ** (-self.decades * np.linspace(0, 1, 2**self.bits - 1) ** 2))
+        depths = np.linspace(0, 1, 2**self.bits - 1) ** 2
+        return np.append(if_absent, 10 ** (-self.decades * depths))
 
 
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:

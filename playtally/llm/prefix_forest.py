@@ -19,7 +19,9 @@ def _planes(dimensions: int, count: int, seed: int) -> np.ndarray:
     return np.float32(np.sqrt(-2 * np.log1p(-uniform[0])) * np.cos(2 * np.pi * uniform[1]))
 
 
-def hash_strings(vectors: np.ndarray, scale: np.ndarray | float, trees: int, seed: int) -> np.ndarray:
+def hash_strings(
+    vectors: np.ndarray, scale: np.ndarray | float, trees: int, seed: int
+) -> np.ndarray:
     """One string per vector and tree, with the tree's number in the bits above it.
 
     Vectors are divided by `scale`, at least their norm, and lifted onto the unit sphere by one

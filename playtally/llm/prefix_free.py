@@ -38,8 +38,8 @@ class Phrases:
 class Parser:
     """Cuts texts so that every window of `window` bytes holds a whole trigger.
 
-    A string is a trigger if its least rolling hash lies at one of its ends (a closed syncmer; Edgar,
-    2021). Unlike a hash that is 0 modulo p, this bounds the length of phrases in any text.
+    A string is a trigger if its least rolling hash lies at one of its ends (a closed syncmer;
+    Edgar, 2021). Unlike a hash that is 0 modulo p, this bounds the length of phrases in any text.
     """
 
     window: int
@@ -90,7 +90,9 @@ def _as_matrix(strings: Texts, width: int, right_aligned: bool = False) -> np.nd
     return matrix
 
 
-def _parse_suffix_array(groups: np.ndarray, tails: Texts, gap: int) -> tuple[np.ndarray, np.ndarray]:
+def _parse_suffix_array(
+    groups: np.ndarray, tails: Texts, gap: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The order of the parse suffixes, and how many tail bytes each shares with the one before.
 
     No phrase is a prefix of another, so the order of their bytes is that of their ranks. Suffixes

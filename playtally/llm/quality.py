@@ -109,7 +109,8 @@ def forward_backward(
         backward[behind] += message(backward[behind + 1])
 
     earlier = np.roll(forward, 1)
-    alike = sigmoid(coupling + np.logaddexp(earlier + backward, 0) - np.logaddexp(earlier, backward))
+    equal, unequal = np.logaddexp(earlier + backward, 0), np.logaddexp(earlier, backward)
+    alike = sigmoid(coupling + equal - unequal)
     alike[offsets[:-1][chain_sizes > 0]] = 0
     return sigmoid(forward + backward - evidence), alike
 
@@ -124,8 +125,11 @@ class QualityModel:
     coupling: float
 
     def _good(self, lines: Lines) -> np.ndarray:
-        features = _with_neighbours((lines.features - self.mean) / self.spread, lines.counts)
-        return forward_backward(features @ self.weights, self.coupling, lines.counts)[0]
+        # Weighed first, so that three numbers per line are passed on, not all of its features.
+        votes = (lines.features - self.mean) @ (self.weights[:-1].reshape(3, -1) / self.spread).T
+        own_votes = np.append(np.eye(3), self.weights[-1])
+        evidence = _with_neighbours(votes, lines.counts) @ own_votes
+        return forward_backward(evidence, self.coupling, lines.counts)[0]
 
     def score(self, text: Column | str = "text") -> Column:
         """The expected share of the text's bytes in good lines; 0 if it is null or has no word."""
@@ -186,7 +190,8 @@ def fit_quality(
     alike_pairs = ((good[1:] == good[:-1]) & (chain[1:] == chain[:-1])).sum()
 
     def gradient(field: Parameters) -> Parameters:
-        expected, alike = forward_backward(inputs @ field["weights"], field["coupling"], chain_sizes)
+        evidence = inputs @ field["weights"]
+        expected, alike = forward_backward(evidence, field["coupling"], chain_sizes)
         excess = {"weights": (expected - good) @ inputs, "coupling": alike.sum() - alike_pairs}
         return {name: excess[name] / len(good) + _WEIGHT_DECAY * field[name] for name in field}
 

@@ -128,3 +128,17 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     measured = index.calibrate(queries, k=20)
     found = index.search(queries, k=20, candidates=measured.candidates)
     return found.withColumn("sample_recall", F.lit(measured.recall))
+
+
+QUERIES = (
+    repeated_lines,
+    repeated_substrings,
+    near_duplicates,
+    benchmark_leaks,
+    document_languages,
+    toxicity_scores,
+    quality_scores,
+    language_model_scores,
+    source_mix,
+    nearest_neighbours,
+)

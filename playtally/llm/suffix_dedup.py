@@ -41,11 +41,19 @@ _PHRASES_AT_ONCE = 30_000
 
 # A `run` of windows is one number: its first byte times the parser's gap, plus its length less 1.
 _COUNTED = "trigger bigint, copies bigint, key bigint, run bigint"
-_ADDED = "text string, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary"
+_ENTRY = f"{_COUNTED}, head binary, tail binary"
+_ADDED = (
+    "text string, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary"
+)
 
 
 def _counted(
-    parser: Parser, batch: pa.RecordBatch, texts: Texts, phrases: Phrases, digests, copies
+    parser: Parser,
+    batch: pa.RecordBatch,
+    texts: Texts,
+    phrases: Phrases,
+    digests: np.ndarray,
+    copies: np.ndarray,
 ) -> dict:
     first = phrases.first - texts.offsets[phrases.owner]
     return {
@@ -110,7 +118,8 @@ def _dictionary_entries(
             sizes = np.where(split, phrases.last - phrases.first + 1, 0)
             source, starts = row_of_each(sizes), ranges(phrases.first, sizes)
             windows = Phrases(phrases.owner[source], starts, starts, starts)
-            found = _counted(parser, batch, texts, *_distinct(parser, texts, windows, copies[source]))
+            distinct_windows = _distinct(parser, texts, windows, copies[source])
+            found = _counted(parser, batch, texts, *distinct_windows)
             nothing = pa.repeat(b"", len(found["run"]))
             yield pa.record_batch({**found, "head": nothing, "tail": nothing})
 
@@ -152,12 +161,13 @@ def _cut(parser: Parser, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
             pieces = [kept[row][start:end] for start, end in zip(bounds[::2], bounds[1::2])]
             kept[row] = b"".join(pieces)
             readable[row] = "".join(piece.decode(errors="ignore") for piece in pieces).encode()
+        removed = pa.StructArray.from_arrays(spans, ["start", "end"])
         yield pa.record_batch(
             {
                 "others": batch["others"],
                 "text": pa.array(readable, pa.binary()).view(pa.string()),
                 "n_bytes": texts.sizes,
-                "removed": list_array(first_span, pa.StructArray.from_arrays(spans, ["start", "end"])),
+                "removed": list_array(first_span, removed),
                 "kept": pa.array(kept, pa.binary()).fill_null(b""),
             }
         )
@@ -179,9 +189,9 @@ def remove_repeated_substrings(
     (the remaining bytes), in place of any columns of these names; others pass through. `text`
     becomes the remaining bytes less any characters that a cut has broken.
 
-    A null text counts as empty and stays null. Rows are told apart by position, so ids may be null
-    or repeat, and a repeated row is a repeat. No rows give no rows. A trigger with more than
-    `hot_phrases` occurrences is spread over all tasks, which never changes the result.
+    A null text counts as empty and stays null. Ids may be null or repeat, and a repeated row is a
+    repeat like any other. Texts of any length are read whole, and no rows give no rows. A trigger
+    with more than `hot_phrases` occurrences is spread over all tasks, which changes no result.
     """
     if min_bytes < 2:
         raise ValueError("A repeat must be at least two bytes long.")
@@ -206,10 +216,11 @@ def remove_repeated_substrings(
 
     # Both uses below read all of its columns, so the texts are shuffled only once.
     marked = _with_runs(wrapped, triggers.where(once).select("key", "run"), "settled")
-    settled = F.aggregate("settled", F.lit(0).cast("bigint"), lambda n, run: n + run % parser.gap + 1)
+    none = F.lit(0).cast("bigint")
+    settled = F.aggregate("settled", none, lambda windows, run: windows + run % parser.gap + 1)
     lone = (
         marked.where(settled <= F.coalesce(F.octet_length("text"), F.lit(0)) - min_bytes)
-        .mapInArrow(partial(_dictionary_entries, parser, hot), f"{_COUNTED}, head binary, tail binary")
+        .mapInArrow(partial(_dictionary_entries, parser, hot), _ENTRY)
         .groupBy("trigger", "head", "tail")
         .agg(*merged)
         .repartition("trigger")

@@ -26,6 +26,7 @@ BLOCK_BYTES = 6 * 2**20
 
 _END_HASH = np.uint64(0)
 _HASH_BYTES, _BLOCK_COUNT_BYTES, _COUNT_BYTES = 8, 4, 6
+_SHARD = "shard bigint, n_words bigint, n_tokens bigint, words binary, counts binary"
 
 
 def _one_list(values: np.ndarray | pa.Array) -> pa.Array:
@@ -72,7 +73,8 @@ def _by_shard(blocks: DataFrame, shards: int, widths: dict[str, int]) -> DataFra
         bounds = (np.arange(1, shards) * 2**32 // shards - 2**31) << 32
         for block in single_rows(batches):
             values = {name: unpack(block[name], width) for name, width in widths.items()}
-            filled, offsets = filled_runs(np.searchsorted(values["words"], bounds), len(values["words"]))
+            words = values["words"]
+            filled, offsets = filled_runs(np.searchsorted(words, bounds), len(words))
             pieces = {name: pack(values[name], width, offsets) for name, width in widths.items()}
             number = np.repeat(block["block"].to_numpy(), len(filled))
             yield pa.record_batch({"block": number, "shard": filled, **pieces})
@@ -144,9 +146,7 @@ class Vocabulary:
         table = stored(
             _by_shard(blocks, shards, {"words": _HASH_BYTES, "counts": _BLOCK_COUNT_BYTES})
             .groupBy("shard")
-            .applyInArrow(
-                _add_up, "shard bigint, n_words bigint, n_tokens bigint, words binary, counts binary"
-            ),
+            .applyInArrow(_add_up, _SHARD),
             "vocabulary",
         )
         totals = table.agg(F.sum("n_words"), F.sum("n_tokens"), F.max("n_words")).first()

@@ -86,7 +86,8 @@ ODD_ROWS = [
 
 def with_clashing_columns(rows):
     """Add a column for every name that the package spells anywhere."""
-    code = " ".join(path.read_text("utf-8") for path in Path(playtally.llm.__path__[0]).glob("*.py"))
+    modules = Path(playtally.llm.__path__[0]).glob("*.py")
+    code = " ".join(module.read_text("utf-8") for module in modules)
     names = sorted(set(re.findall(r'"([a-z_]+)"', code)) - set(rows.columns))
     return rows.select("*", *(F.expr(f"'clash' AS `{name}`") for name in names))
 

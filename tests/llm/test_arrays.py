@@ -68,4 +68,5 @@ def test_cutting_sorted_rows_never_splits_a_group(keys, batch_rows, least_rows):
 
 
 def test_a_row_above_the_limit_gets_a_slice_of_its_own():
-    assert list(bounded_slices(np.array([2, 3, 9, 1]), 5)) == [slice(0, 2), slice(2, 3), slice(3, 4)]
+    slices = bounded_slices(np.array([2, 3, 9, 1]), limit=5)
+    assert list(slices) == [slice(0, 2), slice(2, 3), slice(3, 4)]

@@ -47,19 +47,22 @@ def applied(spark, column, texts):
 
 def test_backpropagation_matches_finite_differences():
     random = np.random.default_rng(0)
-    weights = {name: np.float64(value) for name, value in gru.initial_parameters(3, 2, random).items()}
+    initial = gru.initial_parameters(hidden=3, classes=2, random=random)
+    weights = {name: np.float64(value) for name, value in initial.items()}
     symbols, classes = random.integers(0, 4, (6, 3)), random.integers(0, 2, (6, 3))
     symbols[:2, 0] = symbols[4:, 1] = gru.PADDING
 
     def loss(name, step):
         chances = gru.probabilities(weights | {name: weights[name] + step}, symbols)
-        return -np.log(np.where(classes, chances[:, 1], chances[:, 0]))[symbols != gru.PADDING].mean()
+        of_right_class = np.where(classes, chances[:, 1], chances[:, 0])
+        return -np.log(of_right_class)[symbols != gru.PADDING].mean()
 
     for name, slope in gru.gradient(weights, symbols, classes).items():
         step = 1e-6 * random.normal(size=slope.shape)
         if name == "inputs":
             step[:, :, gru.PADDING] = 0
-        assert (loss(name, step) - loss(name, -step)) / 2 == pytest.approx((slope * step).sum(), 1e-5)
+        change = (loss(name, step) - loss(name, -step)) / 2
+        assert change == pytest.approx((slope * step).sum(), 1e-5)
 
 
 @pytest.fixture(scope="module")
@@ -115,7 +118,8 @@ def test_toxicity_is_found_in_unseen_texts_of_any_length(spark):
     texts = [rude(n) if n % 4 == 0 else prose(n) for n in range(200)]
     marks = labels(spark, toxic=[int(n % 4 == 0) for n in range(200)])
     score = toxicity.fit_toxicity(documents(spark, texts), marks).score()
-    toxic = [*map(rude, range(1000, 1020)), rude(7, 30_000).upper(), f"{prose(1, 300)} {rude(1, 900)}"]
+    polite_at_first = f"{prose(1, 300)} {rude(1, 900)}"
+    toxic = [*map(rude, range(1000, 1020)), rude(7, 30_000).upper(), polite_at_first]
     ordinary = [*map(prose, range(1000, 1020)), LONG_TEXT, prose(0, lang="cc"), "", None]
     assert min(applied(spark, score, toxic)) > 0.3 > max(applied(spark, score, ordinary))
 
@@ -145,7 +149,9 @@ def test_quality_is_the_share_of_bytes_in_good_lines(spark):
     assert lines[-1]["start"] == len(good) + 2
 
 
-@pytest.mark.parametrize(("fit", "label"), [(toxicity.fit_toxicity, "toxic"), (fit_quality, "quality")])
+@pytest.mark.parametrize(
+    ("fit", "label"), [(toxicity.fit_toxicity, "toxic"), (fit_quality, "quality")]
+)
 def test_odd_rows_and_labels_give_every_row_a_score(spark, fit, label):
     docs, marks = odd_documents(spark), labels(spark, **{label: [1, 0, 1, 0, 0, 1, 0, 1, None]})
     scored = docs.select("doc_id", fit(docs, marks.union(marks)).score().alias("score"))

@@ -26,7 +26,7 @@ def benchmark(spark, texts):
 def test_alignments_match_the_textbook_recurrence():
     random = np.random.default_rng(0)
     items, passages = random.integers(0, 4, (200, 9)), random.integers(0, 4, (200, 25))
-    for item, passage, (score, start, end) in zip(items, passages, smith_waterman(items, passages).T):
+    for item, passage, score, start, end in zip(items, passages, *smith_waterman(items, passages)):
         assert score == brute_force.local_alignment(item, passage)
         assert score == brute_force.local_alignment(item, passage[start:end])
         assert score > brute_force.local_alignment(item, passage[start + 1 : end])
@@ -61,6 +61,14 @@ def test_an_item_in_most_texts_is_found_whatever_its_case_and_punctuation(spark)
     assert [row["matches"] for row in records(found, "doc_id")] == [[whole]] * 30 + [[]]
 
 
+def test_an_excerpt_from_anywhere_in_a_very_long_item_is_found(spark):
+    item = words("book", 20_000)
+    texts = [item, item[360:410], item[-50:], item[5000:5030]]
+    docs = documents(spark, [f"{prose(0)} {' '.join(text)}" for text in texts])
+    found = find_contamination(docs, benchmark(spark, [" ".join(item)]))
+    assert [len(row["matches"]) for row in records(found, "doc_id")] == [1, 1, 1, 0]
+
+
 def test_odd_rows_and_items_are_clean_unless_they_match(spark):
     items = benchmark(spark, [None, "", "12 3", LONG_TEXT[-300:], prose("twice"), prose("unnamed")])
     docs, items = odd_documents(spark), with_clashing_columns(items.union(items))

@@ -38,9 +38,10 @@ def test_units_are_normalised_and_offsets_point_into_the_original(spark):
 
 def test_paragraphs_and_runs_of_sentences_are_units_too(spark):
     paragraphs = documents(spark, ["a\nb\n\nc", "a\n\na\nb"])
-    assert tuples(remove_repeated_units(paragraphs, "paragraph"), "doc_id", "text")[1] == (1, "a\n\n")
-    sentences = documents(spark, ["Yes. One two. Pi is 3.14! End.", "Yes. New. One two. Pi is 3.14! So."])
-    found = remove_repeated_units(sentences, "sentence", min_chars=20)
+    found = remove_repeated_units(paragraphs, "paragraph")
+    assert tuples(found, "doc_id", "text")[1] == (1, "a\n\n")
+    sentences = ["Yes. One two. Pi is 3.14! End.", "Yes. New. One two. Pi is 3.14! So."]
+    found = remove_repeated_units(documents(spark, sentences), "sentence", min_chars=20)
     assert tuples(found, "doc_id", "text")[1] == (1, "Yes. New. So.")
 
 
@@ -55,7 +56,8 @@ def test_odd_rows_lose_only_repeated_lines(spark):
 
 
 def assert_cut_as_by_brute_force(docs, min_bytes, **options):
-    found = remove_repeated_substrings(docs.withColumn("given", F.col("text")), min_bytes, **options)
+    docs = docs.withColumn("given", F.col("text"))
+    found = remove_repeated_substrings(docs, min_bytes, **options)
     found = records(found.select("given", "text", "removed", "kept"))
     expected = brute_force.repeated_substrings([row["given"] for row in found], min_bytes)
     assert len(found) == docs.count()
@@ -76,7 +78,7 @@ def test_near_copies_shared_passages_and_periodic_texts_match_brute_force(spark,
     texts = [
         *(" ".join(edited(words(0, 200), n, n % 7)) for n in range(40)),
         *(f"{prose(n)} {prose('shared')} {prose(-n)}" for n in range(1, 30)),
-        *(unit * (size // len(unit)) for unit in ("x", "Der ", prose(99, 20)) for size in (200, 900)),
+        *(unit * (n // len(unit)) for unit in ("x", "Der ", prose(99, 20)) for n in (200, 900)),
         "y" * 200,
         "w" * 201,
     ]

@@ -48,9 +48,10 @@ def test_odd_rows_are_each_scored_whole(spark):
     docs = odd_documents(spark)
     found = fit_ngram_model(docs, code_bits=16, shard_tokens=100_000).score(docs)
     plain = brute_force.NgramModel([row["text"] for row in ODD_ROWS], order=3)
+    by_id = [(row["doc_id"], row["text"]) for row in [ODD_ROWS[-1], *ODD_ROWS[:-1]]]
     assert tuples(found, "doc_id", "n_tokens", "score") == [
-        (row["doc_id"], len(plain.tokens(row["text"])) - 1, pytest.approx(plain.score(row["text"]), 1e-3))
-        for row in [ODD_ROWS[-1], *ODD_ROWS[:-1]]
+        (doc_id, len(plain.tokens(text)) - 1, pytest.approx(plain.score(text), 1e-3))
+        for doc_id, text in by_id
     ]
 
 

@@ -14,12 +14,12 @@ def sized(source, *sizes):
 
 
 @pytest.mark.parametrize("many_sources", [False, True])
-def test_what_capped_sources_cannot_take_is_shared_until_none_is_above(spark, request, many_sources):
+def test_what_capped_sources_cannot_take_goes_to_the_others(spark, request, many_sources):
     if many_sources:
         request.getfixturevalue("split_small_groups")
     rows = [*sized("B", 10), *sized("a", 90), *sized("é", 700), *sized(None, 200)]
     plan = plan_mix(documents(spark, rows), (5, 2, 1))
-    # B stops at 30. Then a would get 242.5 of the rest, below its cap, but null stops at 600.
+    # B stops at 30 and null at 600. The other two share the remaining 370.
     assert tuples(plan, "source", "target") == [
         (None, 600),
         ("B", 30),

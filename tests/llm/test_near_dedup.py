@@ -50,10 +50,12 @@ def tangled_texts():
 
 
 @pytest.mark.parametrize(
-    ("threshold", "block_weight"), [(0.85, 10**9), (0.85, BLOCK_WEIGHT), (0.85, 8000), (0.8, 30_000)]
+    ("threshold", "block_weight"),
+    [(0.85, 10**9), (0.85, BLOCK_WEIGHT), (0.85, 8000), (0.8, 30_000)],
 )
 def test_classes_match_comparing_all_pairs(spark, tangled_texts, threshold, block_weight):
-    found = near_duplicate_classes(documents(spark, tangled_texts), Similarity(threshold), block_weight)
+    docs = documents(spark, tangled_texts)
+    found = near_duplicate_classes(docs, Similarity(threshold), block_weight)
     expected = brute_force.near_duplicate_classes(dict(enumerate(tangled_texts)), threshold)
     assert tuples(found, *found.columns) == [
         (doc_id, size, least, doc_id == least) for doc_id, (size, least) in expected.items()
@@ -61,7 +63,7 @@ def test_classes_match_comparing_all_pairs(spark, tangled_texts, threshold, bloc
 
 
 def test_a_pair_exactly_at_the_threshold_is_linked(spark):
-    texts = [" ".join(words(seed, 104)[:size]) for seed, size in [(0, 104), (0, 89), (1, 104), (1, 88)]]
+    texts = [" ".join(words(n // 2, count)) for n, count in enumerate([104, 89, 104, 88])]
     found = near_duplicate_classes(documents(spark, texts), Similarity(0.85))
     assert tuples(found, "doc_id", "component_id") == [(0, 0), (1, 0), (2, 2), (3, 3)]
 

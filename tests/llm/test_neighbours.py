@@ -45,7 +45,8 @@ def test_queries_beyond_the_calibration_sample_reach_the_recall(spark, shape):
     found = index.search(queries, 10, measured.candidates, block_rows=200).toPandas()
 
     scores = vectors[::20] @ vectors.T
-    assert found.score.to_numpy() == pytest.approx(scores[found.query_id // 20, found.vec_id], 1e-12)
+    exact = scores[found.query_id // 20, found.vec_id]
+    assert found.score.to_numpy() == pytest.approx(exact, 1e-12)
     scores[np.arange(300), np.arange(0, 6000, 20)] = -np.inf
     tenth_best = np.sort(scores, axis=1)[:, -10]
     assert len(found) == 3000 and measured.recall >= 0.96
@@ -62,7 +63,8 @@ def test_copies_tie_by_id_across_shards(spark):
 def test_odd_vectors_take_no_part(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]
     usable = [(10, [1.0, 0.0]), (11, [-2.0, 5.0]), (11, [-2.0, 5.0]), (12, [1.0] * 5000)]
-    rows = with_clashing_columns(embeddings(spark, [*enumerate(unusable), *usable, (None, [1.0, 1.0])]))
+    rows = embeddings(spark, [*enumerate(unusable), *usable, (None, [1.0, 1.0])])
+    rows = with_clashing_columns(rows)
     found = build_forest_index(rows, trees=4).search(rows, k=20, candidates=1)
     assert tuples(found, *found.columns) == [(10, 1, 11, -2.0), (11, 1, 10, -2.0)]
 

@@ -8,6 +8,7 @@ import pytest
 
 import corpus_pipeline
 from playtally.llm import queries
+from playtally.llm.__main__ import main
 from playtally.sources.inputs import input_path
 from playtally.specs import spec_sql
 from tests.helpers import assert_same_rows, tuples
@@ -45,7 +46,9 @@ def test_the_trigram_model_beats_unigrams_on_held_out_documents(spark, small_dir
     assert found.score[found.held_out].sum() > found.base_score[found.held_out].sum()
 
 
-@pytest.mark.parametrize("query", [queries.repeated_lines, queries.benchmark_leaks, queries.source_mix])
+@pytest.mark.parametrize(
+    "query", [queries.repeated_lines, queries.benchmark_leaks, queries.source_mix]
+)
 def test_a_query_has_a_row_for_every_document(spark, tiny_dir, query):
     assert sorted(query(spark, tiny_dir).toPandas().doc_id) == list(range(200))
 
@@ -55,6 +58,11 @@ def test_every_twentieth_vector_gets_twenty_neighbours(spark, tiny_dir):
     assert found == [(query, rank) for query in range(0, 500, 20) for rank in range(1, 21)]
 
 
+def test_the_command_writes_the_result_of_a_query(spark, tiny_dir, tmp_path):
+    main(["repeated_lines", "--data-dir", tiny_dir, "--out-dir", str(tmp_path)])
+    assert spark.read.parquet(f"{tmp_path}/repeated_lines").count() == 200
+
+
 @pytest.fixture
 def data_dir(tmp_path):
     pq.write_table(benchmark_table([prose("item", 20)]), input_path(tmp_path, "benchmark"))
@@ -75,7 +83,8 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, data_dir):
     pq.write_table(document_table(rows), input_path(data_dir, "documents"))
 
     mix = corpus_pipeline.run(spark, data_dir).toPandas()
-    texts = dict(enumerate(clean)) | {12: f"{prose('a')}[]", 13: f"{prose('b')}()", 15: rows[15]["text"]}
+    cut = {12: f"{prose('a')}[]", 13: f"{prose('b')}()"}
+    texts = dict(enumerate(clean)) | cut | {15: rows[15]["text"]}
     assert set(zip(mix.doc_id, mix.text)) <= texts.items() and mix.doc_id.nunique() >= 10
     assert sorted(mix["copy"][mix.source == "books"]) == [1, 2, 3]
     assert (mix.n_chars == mix.text.str.len()).all()

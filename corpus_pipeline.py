@@ -1,6 +1,6 @@
 """From raw documents to a training mix: filter, deduplicate, decontaminate and reweigh.
 
-Each stage takes what the last one kept, and its result is written as Parquet before the next begins.
+Each stage takes what the last one kept, and its result is stored before the next one begins.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,7 +52,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as its source's weight asks, numbered in `copy`; none without words."""
+    """Each document that has a word, as often as its source's weight asks, numbered in `copy`."""
     return draw_mix(docs.select(*DOCUMENT_COLUMNS), SOURCE_WEIGHTS)
 
 

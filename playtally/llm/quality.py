@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.llm.arrays import list_array, offsets_of, row_of_each
+from playtally.llm.arrays import list_array, offsets_of, ranges, row_of_each
 from playtally.llm.hashing import combine
 from playtally.llm.text import Texts, Words, apply_to_texts, between, is_blank, text_slices
 from playtally.llm.training import Parameters, labelled_sample, minimise, sigmoid
@@ -21,6 +21,7 @@ from playtally.llm.training import Parameters, labelled_sample, minimise, sigmoi
 # Labelled documents are joined end to end and cut into chains of this many lines. A label then
 # changes within a chain, as it does on a page that mixes prose with junk.
 _TRAINING_CHAIN_LINES = 32
+_MOST_REPEATS = 8
 _WEIGHT_DECAY = 1e-3
 _LINES = "array<struct<start: bigint, end: bigint, good: double>>"
 
@@ -79,11 +80,14 @@ class Lines:
         return cls(starts, ends, np.stack(features, axis=1), np.bincount(owners, None, len(texts)))
 
 
-def _with_neighbours(features: np.ndarray, chain_sizes: np.ndarray) -> np.ndarray:
-    """Each line's features, those of the lines before and after it in its chain, and a one."""
-    offsets = offsets_of(chain_sizes[chain_sizes > 0])
-    before, after = np.roll(features, 1, axis=0), np.roll(features, -1, axis=0)
-    before[offsets[:-1]] = after[offsets[1:] - 1] = 0
+def _with_neighbours(features: np.ndarray, line_counts: np.ndarray) -> np.ndarray:
+    """Each line's features, those of the lines before and after it, and a one.
+
+    At the ends of a text, a line stands in for its missing neighbour.
+    """
+    line, offsets = np.arange(len(features)), offsets_of(line_counts)
+    before = features[np.maximum(line - 1, np.repeat(offsets[:-1], line_counts))]
+    after = features[np.minimum(line + 1, np.repeat(offsets[1:] - 1, line_counts))]
     return np.hstack([features, before, after, np.ones((len(features), 1))])
 
 
@@ -173,20 +177,23 @@ def fit_quality(
     """
     labels = labels.select("doc_id", F.col("quality").cast("boolean").alias("label"))
     sample = labelled_sample(docs, labels, max_rows, max_bytes)
-    shuffled = np.random.default_rng(0).permutation(len(sample.texts))
-    texts = sample.texts.take(shuffled)
+    texts = sample.texts
     pieces = [Lines.of(Texts.of(texts[rows])) for rows in [*text_slices(texts), slice(0)]]
     features = np.concatenate([piece.features for piece in pieces])
     line_counts = np.concatenate([piece.counts for piece in pieces])
-    good = np.repeat(sample.labels[shuffled].astype(float), line_counts)
+    good = np.repeat(sample.labels.astype(float), line_counts)
     width = features.shape[1]
     if not len(good):
         return QualityModel(np.zeros(width), np.ones(width), np.zeros(3 * width + 1), 0.0)
 
     mean, spread = features.mean(axis=0), features.std(axis=0) + 0.01
-    chain = np.arange(len(good)) // _TRAINING_CHAIN_LINES
+    # The sample has as many bad texts as good ones, so those of the usual kind are repeated.
+    turns = np.minimum(np.ceil(2 * sample.weights()), _MOST_REPEATS).astype(int)
+    drawn = np.random.default_rng(0).permutation(row_of_each(turns))
+    lines = ranges(offsets_of(line_counts)[drawn], line_counts[drawn])
+    good, chain = good[lines], np.arange(len(lines)) // _TRAINING_CHAIN_LINES
     chain_sizes = np.bincount(chain)
-    inputs = _with_neighbours((features - mean) / spread, chain_sizes)
+    inputs = _with_neighbours((features[lines] - mean) / spread, chain_sizes)
     alike_pairs = ((good[1:] == good[:-1]) & (chain[1:] == chain[:-1])).sum()
 
     def gradient(field: Parameters) -> Parameters:

@@ -202,6 +202,12 @@ def _erase(run: Run) -> None:
     print(json.dumps({"left_to_delete": erasure.leftover_folders(run.events)}))
 
 
+@_command("leftovers")
+def _leftovers(run: Run) -> None:
+    """Name the folders of replaced event files, which you may delete."""
+    print(*erasure.leftover_folders(run.events), sep="\n")
+
+
 @_command(
     "publish",
     _date_option("--first", "the only date, or the first of a range (default: all)"),

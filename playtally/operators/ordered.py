@@ -12,8 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from playtally.operators.joins import join_null_safe
+from playtally.operators.joins import fits_broadcast, join_null_safe
 from playtally.operators.skew import find_large_groups
+from playtally.runtime import snapshot
 
 _SLICE = "_slice"
 _FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
@@ -148,9 +149,11 @@ class OrderedGroups:
         within = rows.withColumns(
             {name: each.within(own_slice) for name, each in calculations.items()}
         )
-        # One row per slice of a large group, so `skew.MOST_SLICES` bounds the broadcast.
+        # There are few slices, but their summaries may hold long texts.
+        across = snapshot(across, "slices")
+        across = F.broadcast(across) if fits_broadcast(across) else across
         return (
-            join_null_safe(within, F.broadcast(across), [*self.keys, _SLICE], "left")
+            join_null_safe(within, across, [*self.keys, _SLICE], "left")
             .withColumns(
                 {
                     name: each.unwrap(each.combine(F.col(name), F.col(carried[name])))

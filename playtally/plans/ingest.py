@@ -5,7 +5,7 @@ from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.operators.dedup import dedup_any
@@ -172,6 +172,11 @@ def ingest(
     return load(event_table(spark, table_path), landing_root, mode, run_date)
 
 
+def _added_by(reports: Sequence[LoadReport | Row], file: Column) -> Column:
+    load_id = F.substring_index(F.substring_index(file, "/", -1), "-", 3)
+    return load_id.isin({report.load_id for report in reports})
+
+
 def ingest_named(
     spark: SparkSession,
     landing_root: str,
@@ -180,10 +185,12 @@ def ingest_named(
     run_date: date | None = None,
     table_path: str | None = None,
 ) -> list[LoadReport]:
-    """`load` into the catalog table `namespace.name`, and check that its name shows every row."""
+    """`load` into the catalog table `namespace.name`, and find the new rows by that name."""
     reports = load(named_event_table(spark, table_name, table_path), landing_root, mode, run_date)
-    if reports and (shown := spark.table(table_name).count()) != reports[-1].rows_after:
-        raise RuntimeError(f"{table_name} shows {shown} rows, not {reports[-1].rows_after}.")
+    is_new = _added_by(reports, F.col("_metadata.file_name"))
+    added = sum(report.rows_added for report in reports)
+    if added and (shown := spark.table(table_name).where(is_new).count()) != added:
+        raise RuntimeError(f"{table_name} shows {shown} of the {added} rows just loaded.")
     return reports
 
 
@@ -200,9 +207,8 @@ def loaded_dates(table: Table) -> set[date]:
 
 def mark_inserted(table: Table, reports: Sequence[LoadReport | Row]) -> DataFrame:
     """The table's rows, with `inserted` true for those that the reported loads added."""
-    load_id = F.substring_index(F.substring_index(ORIGIN, "/", -1), "-", 3)
-    inserted = load_id.isin({each.load_id for each in reports})
-    return table.read_partitions(None, origins=True).withColumn("inserted", inserted).drop(ORIGIN)
+    stored = table.read_partitions(None, origins=True)
+    return stored.withColumn("inserted", _added_by(reports, F.col(ORIGIN))).drop(ORIGIN)
 
 
 def rewrite_without_duplicates(landing: DataFrame, path: str) -> DataFrame:

@@ -21,7 +21,7 @@ from playtally.models.staging import stage_loaded_events
 from playtally.operators.joins import matching_rows
 from playtally.sources.feed import new_rows
 from playtally.sources.table import Table
-from playtally.sources.totals import Totals, batch_name, last_batch
+from playtally.sources.totals import Totals, caught_up, last_batch
 
 ACTIVE_USER_COLUMNS = {
     "date": "date",
@@ -70,8 +70,7 @@ def restate_daily_active_users(sessions: Totals, mart_path: str) -> DataFrame:
     left stale are restated by any later run.
     """
     mart = Table(sessions.spark, mart_path, ACTIVE_USER_COLUMNS, ["date"])
-    seen, latest = last_batch(mart), last_batch(sessions)
-    if seen < latest:
+    if (seen := last_batch(mart)) < last_batch(sessions):
         parts, days = sessions.read_partitions(None), []
         if seen:
             # A late event can move a session away from a day on which the batch has no event.
@@ -80,5 +79,5 @@ def restate_daily_active_users(sessions: Totals, mart_path: str) -> DataFrame:
             parts = matching_rows(parts, sessions.read_partitions(days), sessions.keys)
         whole = sessions.merge(parts).where(sessions.in_partitions(days) if seen else F.lit(True))
         restated = daily_active_users(describe_sessions(whole))
-        mart.stage(restated).log(batch_name(latest), []).replace_partitions(also=days)
+        caught_up(mart.stage(restated), sessions).replace_partitions(also=days)
     return mart.read()

@@ -6,7 +6,8 @@ folder of its own, `_changes/<table>/<change id>/new`, next to the table. Once i
 renames that publish it are noted in `pending.json` and carried out; after a stop, `recover`
 finishes them. Replaced files are kept under `<change id>/old`, and nothing is ever deleted.
 
-A table takes one writer at a time.
+Beside the changes lie the table's `log`, its `receipts` (see `feed`) and its `index` (see
+`key_index`). A table takes one writer at a time.
 """
 
 import json
@@ -48,6 +49,8 @@ _PARTITIONED_WRITE_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
 }
 _MOVES_PER_THREAD = 32
+# This many small files of receipts are merged into one, so that reading them stays quick.
+RECEIPTS_PER_MERGE = 256
 
 Move = tuple[str, str]
 Partition = tuple[str | None, ...]
@@ -326,7 +329,15 @@ class Change:
 
     def receipts(self, records: Sequence[Mapping]) -> "Change":
         """Likewise attach the `file` and `version` of each source file that the change takes in."""
-        return self._attach(f"{self.table.receipts_path}/{self.id}.json", records)
+        table, merged = self.table, f"{self.path}/receipts"
+        if len(earlier := table.fs.glob(table.receipts_path, "[0-9]*.json")) >= RECEIPTS_PER_MERGE:
+            files = [f"{table.receipts_path}/{name}" for name in earlier]
+            table.spark.read.text(files).coalesce(1).write.text(merged)
+            for name, file in zip(earlier, files):
+                self._retire(file, f"merged-receipts/{name}")
+            for name in table.fs.glob(merged, "part-*"):
+                self._records.append((f"{merged}/{name}", f"{table.receipts_path}/{name}"))
+        return self._attach(f"{table.receipts_path}/{self.id}.json", records)
 
     def replace_table(self) -> None:
         """Publish the written files as the whole table, whose records then start afresh."""
@@ -387,7 +398,8 @@ class Change:
         def existing(moves: Sequence[Move]) -> list[Move]:
             return [move for move in moves if table.fs.exists(move[0])]
 
-        if self._retired and self.label not in (COMPACTED, ZORDERED):
+        takes_out = any(f"{path}/".startswith(f"{table.path}/") for path, _ in self._retired)
+        if takes_out and self.label not in (COMPACTED, ZORDERED):
             # Rows may be gone, so the index of their keys must be built anew.
             self._retire(table.index_path, "old-index")
         outgoing = map_concurrently(table.spark, existing, _shares(self._retired))

@@ -4,12 +4,14 @@ A batch appends its own partial totals, and readers add the parts up. Every so o
 parts are folded into one, so a row is rewritten only a few times however long the table lives.
 """
 
+from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.sources.table import Table
+from playtally.sources.table import Change, Table
 
 BATCHES_PER_FOLD = 16
 
@@ -22,7 +24,21 @@ def batch_name(number: int) -> str:
 def last_batch(table: Table) -> int:
     """The number, from 1, of the latest batch that a table has taken in; 0 if there is none."""
     table.recover()
-    return int(max(table.log_names(), default=0))
+    if not table.exists():
+        return 0
+
+    def is_missing(number: int) -> bool:
+        return not table.fs.exists(f"{table.log_path}/{batch_name(number)}.json")
+
+    beyond = next(filter(is_missing, (2**power for power in count())))
+    return bisect_left(range(1, beyond), True, key=is_missing)
+
+
+def caught_up(change: Change, source: Table) -> Change:
+    """Log with the change that its table has now seen every batch of `source`."""
+    for number in range(last_batch(change.table) + 1, last_batch(source) + 1):
+        change.log(batch_name(number), [])
+    return change
 
 
 class Totals(Table):
@@ -87,4 +103,4 @@ class Totals(Table):
             entries = (self.log_entry(batch_name(number)) for number in unseen)
             touched = {tuple(record["partition"]) for entry in entries for record in entry}
             restated = summarise(self.merge(self.read_partitions(touched)))
-            summary.stage(restated).log(batch_name(unseen[-1]), []).replace_partitions()
+            caught_up(summary.stage(restated), self).replace_partitions()

@@ -96,6 +96,7 @@ def test_the_upkeep_commands_write_their_tables(run, folder):
         (["optimize"], "game_events.parquet"),
         (["stream", "live_sessions", "--files-per-batch", 100], "live/live_sessions"),
         (["deliver", "--consumer", folder / "crm"], "crm"),
+        (["leftovers"], "_changes/game_events.parquet"),
         (["layout"], "game_events.parquet"),
         (["query", "top_spenders", "--out-dir", folder / "out"], "out/top_spenders"),
     ]

@@ -46,6 +46,20 @@ def test_each_consumer_receives_each_event_once_at_its_own_pace(spark, events, t
     assert_same_rows(slow.read().drop("poll"), events.read())
 
 
+def test_merged_receipts_still_cover_every_file(spark, events, tmp_path, monkeypatch, stopping):
+    monkeypatch.setattr("playtally.sources.table.RECEIPTS_PER_MERGE", 2)
+    consumer = deliveries.consumer_table(spark, f"{tmp_path}/consumer")
+    for _ in range(2):
+        add(events, event())
+        deliveries.deliver(events, consumer)
+    with stopping(2, into="merged-receipts"):
+        deliveries.deliver(events, consumer)
+    add(events, event())
+    deliveries.deliver(events, consumer)
+    assert tuples(consumer.read(), "poll") == [(1,), (2,), (4,)]
+    assert len(consumer.fs.glob(consumer.receipts_path, "*")) == 3
+
+
 def test_a_stopped_erasure_is_finished_and_touches_only_the_users_partitions(
     spark, events, tmp_path, stopping
 ):

@@ -2,11 +2,15 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from playtally.llm import prefix_free
 from playtally.llm.line_dedup import remove_repeated_units
 from playtally.llm.suffix_dedup import remove_repeated_substrings
+from playtally.llm.text import Texts
 from tests.helpers import records, tuples
 from tests.llm import brute_force
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, edited, odd_documents, prose, words
@@ -55,6 +59,31 @@ def test_odd_rows_lose_only_repeated_lines(spark):
     assert sorted(found.columns) == sorted(docs.columns)
 
 
+def test_every_window_starts_in_one_phrase_and_holds_its_trigger():
+    texts = Texts.of(pa.array([prose(0, 500), "ab" * 300, "short"]))
+    parser = prefix_free.Parser(200)
+    (phrases,) = parser.phrases(texts)
+    starts = [at for run in map(range, phrases.first, phrases.last + 1) for at in run]
+    bounds = zip(texts.offsets, texts.offsets[1:])
+    assert starts == [at for start, end in bounds for at in range(start, end - 199)]
+    assert (phrases.trigger + parser.core <= phrases.first + 200).all()
+
+
+def test_the_orders_of_dictionary_and_parse_combine_into_that_of_the_suffixes():
+    draw, groups = random.Random(0), np.arange(300) // 100
+    heads, tails = (
+        [bytes(draw.choices(b"\0\xff", k=draw.randrange(6))) for _ in groups] for _ in range(2)
+    )
+    by_parse, _ = prefix_free._parse_suffix_array(groups, Texts.of(pa.array(tails)), gap=6)
+    phrases = Texts.of(pa.array(heads).take(by_parse))
+    matrix = prefix_free._as_matrix(phrases, 5, right_aligned=True)
+    orders = prefix_free._dictionary_suffix_array(groups[by_parse], matrix, phrases.sizes)
+    for length, (order, _) in enumerate(orders):
+        suffixes = list(zip((head[len(head) - length :] for head in heads), groups, tails))
+        expected = sorted(each for each, head in zip(suffixes, heads) if len(head) >= length)
+        assert [suffixes[row] for row in by_parse[order]] == expected
+
+
 def assert_cut_as_by_brute_force(docs, min_bytes, **options):
     docs = docs.withColumn("given", F.col("text"))
     found = remove_repeated_substrings(docs, min_bytes, **options)

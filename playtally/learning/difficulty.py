@@ -3,7 +3,7 @@
 The model is `attempts = mean + difficulty(level) - skill(user)`, with a ridge penalty on both.
 Given the difficulties, each skill has a closed form, so users drop out of the equations. What is
 left has one unknown per level and is solved by conjugate gradients, at one Spark pass per step.
-The solver's vectors are columns of a table with a row per level; the driver holds only scalars.
+The solver's vectors are columns of a table with a row per level; only scalars are collected.
 """
 
 from pyspark.sql import DataFrame, Window

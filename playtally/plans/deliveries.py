@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playtally.operators.frames import empty_frame
 from playtally.schema import EVENT_COLUMNS
-from playtally.sources.feed import Arrivals, new_rows
+from playtally.sources.feed import new_rows
 from playtally.sources.table import Table
 from playtally.sources.totals import batch_name, last_batch
 
@@ -22,8 +22,8 @@ def deliver(events: Table, consumer: Table) -> int:
     polls neither repeat nor hide an event, and each consumer goes at its own pace.
     """
     poll = last_batch(consumer) + 1
-    nothing = Arrivals(empty_frame(events.spark, EVENT_COLUMNS), [])
-    arrivals = new_rows(events, consumer) or nothing
-    change = consumer.stage(arrivals.rows.withColumn("poll", F.lit(poll)), arranged=True)
-    change.log(batch_name(poll), []).receipts(arrivals.receipts).replace_partitions()
+    arrivals = new_rows(events, consumer)
+    rows = arrivals.rows if arrivals else empty_frame(events.spark, EVENT_COLUMNS)
+    change = consumer.stage(rows.withColumn("poll", F.lit(poll)), arranged=True)
+    change.log(batch_name(poll), []).receipts(arrivals and arrivals.receipts).replace_partitions()
     return poll

@@ -1,7 +1,7 @@
 """Loading landing folders into the event table, which holds each event id once."""
 
 import logging
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
 
@@ -14,7 +14,6 @@ from playtally.operators.merge import rows_not_stored
 from playtally.plans import validation
 from playtally.runtime import persisted, run_concurrently
 from playtally.schema import EVENT_PARTITIONS
-from playtally.sources.feed import receipts_for
 from playtally.sources.key_index import stored_keys
 from playtally.sources.landing import landed_files, read_landed_files, read_landing
 from playtally.sources.table import ORIGIN, Change, Table, event_table
@@ -65,12 +64,13 @@ def merge_events(
     table: Table,
     landing: DataFrame,
     tie_break: Sequence[str] = (),
-    receipts: Sequence[Mapping] = (),
+    receipts: DataFrame | None = None,
 ) -> list[LoadReport]:
     """Insert the first valid copy of each event that the table lacks; stored rows never change.
 
     The table is created if it is absent. Ids are looked for under every date, since a repeat may
     carry another time. They come from the table's index, so only the batch is shuffled.
+    `receipts` lists the landed files that the rows come from, which then count as loaded.
     """
     table.recover()
     typed = validation.type_events(landing)
@@ -88,7 +88,7 @@ def merge_events(
 
 
 def backfill(
-    table: Table, landing: DataFrame, receipts: Sequence[Mapping] = ()
+    table: Table, landing: DataFrame, receipts: DataFrame | None = None
 ) -> list[LoadReport]:
     """Replace the whole table by the landed events, as if they had been loaded day by day."""
     typed = validation.type_events(landing)
@@ -110,14 +110,6 @@ def adopt(table: Table, events: DataFrame) -> list[LoadReport]:
     return backfill(table, events.withColumn("landing_date", F.lit(None).cast("date")))
 
 
-def _load_files(
-    table: Table, landing_root: str, files: DataFrame, tie_break: Sequence[str] = ()
-) -> list[LoadReport]:
-    listed = files.collect()
-    landing = read_landed_files(table.spark, landing_root, [file.path for file in listed])
-    return merge_events(table, landing, tie_break, receipts_for(listed))
-
-
 def catch_up(
     table: Table,
     landing_root: str,
@@ -127,19 +119,28 @@ def catch_up(
 ) -> list[LoadReport]:
     """Load every landed file that has not been loaded yet, oldest date first.
 
-    A file that comes late gives its date a further report. Dates that are loaded together give the
-    same table and reports as one at a time, but share one pass over the stored ids. A stop loses
-    at most the work of one such load. Give `dates` if only these can have new files.
+    A file that comes late gives its date a further report. So does a compacted folder, which is
+    read once more and adds nothing twice. Dates that are loaded together give the same table and
+    reports as one at a time, but share one pass over the stored ids. A stop loses at most the work
+    of one such load. Give `dates` if only these can have new files.
     """
     table.recover()
-    waiting = landed_files(table.spark, landing_root, dates).join(
-        table.read_receipts(), ["file", "version"], "left_anti"
-    )
-    days = sorted(day for (day,) in waiting.select("landing_date").distinct().collect())
+    spark, day = table.spark, F.col("landing_date")
+    landed = landed_files(spark, landing_root, dates)
+
+    def waiting() -> DataFrame:
+        return landed.join(table.read_receipts(), ["file", "version"], "left_anti")
+
+    new, total = (dict(files.groupBy(day).count().collect()) for files in (waiting(), landed))
     reports = []
-    for start in range(0, len(days), dates_per_load):
-        due = waiting.where(F.col("landing_date").isin(days[start : start + dates_per_load]))
-        reports += _load_files(table, landing_root, due, tie_break)
+    for start in range(0, len(new), dates_per_load):
+        due = sorted(new)[start : start + dates_per_load]
+        whole = [each for each in due if new[each] == total[each]]
+        files = waiting().where(day.isin(due))
+        late = [file.path for file in files.where(~day.isin(whole)).collect()]
+        landing = read_landing(spark, landing_root, whole)
+        landing = landing.union(read_landed_files(spark, landing_root, late))
+        reports += merge_events(table, landing, tie_break, files)
     return reports
 
 
@@ -147,18 +148,16 @@ def load(
     table: Table, landing_root: str, mode: str = DAILY, run_date: date | None = None
 ) -> list[LoadReport]:
     """Load the folder of `run_date`, every waiting file, or all folders in place of the table."""
-    spark = table.spark
-    if mode == BACKFILL:
-        # Listed first: a file that lands meanwhile is at worst offered again.
-        receipts = receipts_for(landed_files(spark, landing_root).collect())
-        return backfill(table, read_landing(spark, landing_root), receipts)
+    if mode not in MODES:
+        raise ValueError(f"The mode must be one of {MODES}, not {mode!r}.")
     if mode == CATCH_UP:
         return catch_up(table, landing_root)
-    if mode != DAILY:
-        raise ValueError(f"The mode must be one of {MODES}, not {mode!r}.")
-    if run_date is None:
+    if mode == DAILY and run_date is None:
         raise ValueError("A daily load needs a run date.")
-    return _load_files(table, landing_root, landed_files(spark, landing_root, [run_date]))
+    job, dates = (merge_events, [run_date]) if mode == DAILY else (backfill, None)
+    # Listed before they are read: a file that lands in between is at worst offered again.
+    files = landed_files(table.spark, landing_root, dates)
+    return job(table, read_landing(table.spark, landing_root, dates), receipts=files)
 
 
 def ingest(

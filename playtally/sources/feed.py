@@ -5,15 +5,15 @@ took in, so it receives every row exactly once wherever a job stops. Rows that w
 meanwhile name the file in which they first came, and count as received if that file does.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.operators.frames import empty_frame
 from playtally.sources.filesystem import without_wildcards
-from playtally.sources.table import BINARY_FILE_COLUMNS, ORIGIN, REWRITE_LABELS, Table
+from playtally.sources.table import ORIGIN, REWRITE_LABELS, Table
 
 
 class RebuildNeeded(RuntimeError):
@@ -25,21 +25,21 @@ class Arrivals:
     """New rows, and the receipts to publish together with whatever is made of them."""
 
     rows: DataFrame
-    receipts: list[dict]
+    receipts: DataFrame
 
 
 def list_files(table: Table, folders: Sequence[str]) -> DataFrame:
-    """The data files at any depth of some folders, each also named as a `file` of the table."""
+    """The data files at any depth of some folders as they are now, also by `file` in the table."""
     if not folders:
-        return empty_frame(table.spark, BINARY_FILE_COLUMNS | {"file": "string"}).drop("content")
+        columns = {"path": "string", "file": "string", "length": "bigint", "modified": "timestamp"}
+        return empty_frame(table.spark, columns)
     reader = table.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    files = reader.load(list(map(without_wildcards, folders)))
-    return files.withColumn("file", table.own_file()).drop("content")
-
-
-def receipts_for(files: Iterable[Row]) -> list[dict]:
-    """The receipts for listed files that have a `file` and a `version`."""
-    return [{"file": file.file, "version": file.version} for file in files]
+    return reader.load(list(map(without_wildcards, folders))).select(
+        "path",
+        table.own_file().alias("file"),
+        F.col("_metadata.file_size").alias("length"),
+        F.col("_metadata.file_modification_time").alias("modified"),
+    )
 
 
 def new_rows(source: Table, consumer: Table, among: DataFrame | None = None) -> Arrivals | None:
@@ -57,7 +57,6 @@ def new_rows(source: Table, consumer: Table, among: DataFrame | None = None) ->
         list_files(source, [source.path] if source.exists() else [])
         .join(received, "file", "left_anti")
         .withColumn("rewritten", F.col("path").rlike(rf"/({'|'.join(REWRITE_LABELS)})-[^/]*\z"))
-        .select("path", "file", F.lit(version).alias("version"), "rewritten")
     )
     # A change that began during the listing may have hidden some of a partition's files.
     source.require_settled()
@@ -65,14 +64,15 @@ def new_rows(source: Table, consumer: Table, among: DataFrame | None = None) ->
         # One file's rows may now lie in several rewritten ones, so these are all taken together.
         announced = among.select("path", F.lit(True).alias("announced")).distinct()
         files = files.join(announced, "path", "left").where("announced OR rewritten")
-    if not (files := files.collect()):
+    if not (listed := files.select("path", "rewritten").collect()):
         return None
 
-    rows = source.read_paths([file.path for file in files if not file.rewritten])
-    if rewritten := [file.path for file in files if file.rewritten]:
+    rows = source.read_paths([file.path for file in listed if not file.rewritten])
+    files = files.select("file")
+    if rewritten := [file.path for file in listed if file.rewritten]:
         moved = source.read_paths(rewritten, origins=True).withColumnRenamed(ORIGIN, "file")
         missed = moved.select("file").distinct().join(received, "file", "left_anti")
-        if missed := missed.withColumn("version", F.lit(version)).collect():
+        if missed.count():
             rows = rows.unionByName(moved.join(received, "file", "left_anti").drop("file"))
-            files += missed
-    return Arrivals(rows, receipts_for(files))
+            files = files.union(missed)
+    return Arrivals(rows, files.withColumn("version", F.lit(version)))

@@ -85,7 +85,7 @@ def landed_files(
     """
     area = landing_area(spark, root)
     wanted = [day for day in landed_dates(spark, root) if dates is None or day in dates]
-    version = F.concat_ws(" ", "length", F.unix_millis("modificationTime")).alias("version")
+    version = F.concat_ws(" ", "length", F.unix_millis("modified")).alias("version")
     files = list_files(area, [f"{area.path}/date={day}" for day in wanted])
     return files.select(landing_date_of("path", area.path), "path", "file", version, "length")
 

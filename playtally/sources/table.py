@@ -49,7 +49,8 @@ _PARTITIONED_WRITE_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
 }
 _MOVES_PER_THREAD = 32
-# This many small files of receipts are merged into one, so that reading them stays quick.
+_RECEIPT_COLUMNS = {"file": "string", "version": "string"}
+# This many small files of receipts are merged, so that reading them stays quick.
 RECEIPTS_PER_MERGE = 256
 
 Move = tuple[str, str]
@@ -209,7 +210,7 @@ class Table:
 
     def read_receipts(self) -> DataFrame:
         """Every `file` of a source that this table has taken in, with its `version`."""
-        return self._read_records(self.receipts_path, {"file": "string", "version": "string"})
+        return self._read_records(self.receipts_path, _RECEIPT_COLUMNS)
 
     def _read_records(self, folder: str, columns: Mapping[str, str]) -> DataFrame:
         if not (self.exists() and self.fs.exists(folder)):
@@ -303,6 +304,7 @@ class Change:
         self.new_path = f"{self.path}/new"
         self._retired: list[Move] = []
         self._records: list[Move] = []
+        self._receipts: DataFrame | None = None
 
     def read(self) -> DataFrame:
         """The written rows; readable until the change is published."""
@@ -325,19 +327,15 @@ class Change:
 
     def log(self, name: str, records: Sequence[Mapping]) -> "Change":
         """Attach a log entry of a new name, which appears if and only if the change does."""
-        return self._attach(f"{self.table.log_path}/{name}.json", records)
+        staged = f"{self.path}/log-{name}.json"
+        self.table.fs.write_text(staged, json.dumps(records, default=str))
+        self._records.append((staged, f"{self.table.log_path}/{name}.json"))
+        return self
 
-    def receipts(self, records: Sequence[Mapping]) -> "Change":
+    def receipts(self, files: DataFrame | None) -> "Change":
         """Likewise attach the `file` and `version` of each source file that the change takes in."""
-        table, merged = self.table, f"{self.path}/receipts"
-        if len(earlier := table.fs.glob(table.receipts_path, "[0-9]*.json")) >= RECEIPTS_PER_MERGE:
-            files = [f"{table.receipts_path}/{name}" for name in earlier]
-            table.spark.read.text(files).coalesce(1).write.text(merged)
-            for name, file in zip(earlier, files):
-                self._retire(file, f"merged-receipts/{name}")
-            for name in table.fs.glob(merged, "part-*"):
-                self._records.append((f"{merged}/{name}", f"{table.receipts_path}/{name}"))
-        return self._attach(f"{table.receipts_path}/{self.id}.json", records)
+        self._receipts = files
+        return self
 
     def replace_table(self) -> None:
         """Publish the written files as the whole table, whose records then start afresh."""
@@ -372,11 +370,17 @@ class Change:
         pattern = "*/" * len(table.partition_by) + f"{self.file_prefix}*"
         self._publish(self._incoming(table.fs.glob(self.new_path, pattern)))
 
-    def _attach(self, target: str, records: Sequence[Mapping]) -> "Change":
-        staged = f"{self.path}/records-{len(self._records)}.json"
-        self.table.fs.write_text(staged, json.dumps(records, default=str))
-        self._records.append((staged, target))
-        return self
+    def _write_receipts(self) -> None:
+        table, staged = self.table, f"{self.path}/receipts"
+        files = self._receipts.select(*_RECEIPT_COLUMNS)
+        are_many = len(table.fs.glob(table.receipts_path, "part-*")) >= RECEIPTS_PER_MERGE
+        if are_many and table.receipts_path not in dict(self._retired):
+            files = files.union(table.read_receipts())
+            self._retire(table.receipts_path, "old-receipts")
+        with session_settings(files.sparkSession, WRITE_SETTINGS):
+            files.hint("rebalance").write.json(staged)
+        for name in table.fs.glob(staged, "part-*"):
+            self._records.append((f"{staged}/{name}", f"{table.receipts_path}/{name}"))
 
     def _retire(self, path: str, name: str) -> "Change":
         self._retired.append((path, f"{self.path}/{name}"))
@@ -398,6 +402,8 @@ class Change:
         def existing(moves: Sequence[Move]) -> list[Move]:
             return [move for move in moves if table.fs.exists(move[0])]
 
+        if self._receipts is not None:
+            self._write_receipts()
         takes_out = any(f"{path}/".startswith(f"{table.path}/") for path, _ in self._retired)
         if takes_out and self.label not in (COMPACTED, ZORDERED):
             # Rows may be gone, so the index of their keys must be built anew.

@@ -71,7 +71,7 @@ class Totals(Table):
         """One row per key, with all that has been added to it."""
         return self.merge(super().read())
 
-    def add(self, parts: DataFrame, receipts: Sequence[Mapping] = ()) -> None:
+    def add(self, parts: DataFrame, receipts: DataFrame | None = None) -> None:
         """Publish a batch's partial totals together with the receipts for its source files."""
         number = last_batch(self) + 1
         parts = self._typed(parts)

@@ -52,12 +52,13 @@ def test_merged_receipts_still_cover_every_file(spark, events, tmp_path, monkeyp
     for _ in range(2):
         add(events, event())
         deliveries.deliver(events, consumer)
-    with stopping(2, into="merged-receipts"):
+    add(events, event())
+    with stopping(1, into="consumer/receipts"):
         deliveries.deliver(events, consumer)
     add(events, event())
     deliveries.deliver(events, consumer)
-    assert tuples(consumer.read(), "poll") == [(1,), (2,), (4,)]
-    assert len(consumer.fs.glob(consumer.receipts_path, "*")) == 3
+    assert tuples(consumer.read(), "poll") == [(1,), (2,), (3,), (4,)]
+    assert len(consumer.fs.glob(consumer.receipts_path, "*")) == 2
 
 
 def test_a_stopped_erasure_is_finished_and_touches_only_the_users_partitions(

@@ -19,7 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playtally.llm.arrays import flat_values, list_array, offsets_of, run_heads, whole_groups
+from playtally.llm.arrays import (
+    flat_values,
+    list_array,
+    offsets_of,
+    row_of_each,
+    run_heads,
+    whole_groups,
+)
 from playtally.llm.components import connected_components
 from playtally.llm.hashing import mix
 from playtally.llm.minhash import (
@@ -46,7 +53,7 @@ _LINK = "node bigint, parent bigint"
 _MEMBER = ["hood", "n_shingles", "smallest", "sketch"]
 _COMPARED = (
     f"{_LINK}, hood bigint, n_shingles bigint, smallest bigint, sketch array<bigint>, "
-    "added array<bigint>, missing array<bigint>"
+    "added array<bigint>, missing array<bigint>, parts bigint"
 )
 
 
@@ -88,19 +95,22 @@ def _compare_in_blocks(similarity: Similarity, batches: Iterator[pa.RecordBatch]
         sizes, sketches = _sizes_and_sketches(members)
         nodes, is_split = members["node"].to_numpy(), members["blocks"].to_numpy() > 1
         parents, added, missing = nodes.copy(), [None] * len(nodes), [None] * len(nodes)
+        parts = members["blocks"].to_numpy().copy()
         for tile in _tiles(members):
             pivot = sets[tile.start]
             differences = [np.setxor1d(each, pivot, assume_unique=True) for each in sets[tile]]
             block = nodes[tile], sizes[tile], sketches[tile], differences
             parents[tile] = merge_similar(similarity, *block, probes=len(differences) - 1)
             if is_split[tile.start]:
+                # Into how many blocks the neighbourhood's shingles alone would fit.
+                parts[tile] = 1 + parts[tile] * len(pivot) // (len(pivot) + TEXT_WEIGHT)
                 for row, difference in enumerate(differences[1:], start=tile.start + 1):
                     of_pivot = np.isin(difference, pivot, assume_unique=True)
                     added[row], missing[row] = difference[~of_pivot], difference[of_pivot]
         lists = [pa.array(each, pa.list_(pa.int64())) for each in (added, missing)]
         compared = pa.table(
-            [nodes, parents, *members.select(_MEMBER).columns, *lists],
-            ["node", "parent", *_MEMBER, "added", "missing"],
+            [nodes, parents, *members.select(_MEMBER).columns, *lists, parts],
+            ["node", "parent", *_MEMBER, "added", "missing", "parts"],
         )
         yield from compared.filter(is_split | (parents != nodes)).to_batches()
 
@@ -150,23 +160,49 @@ def _block_members(nodes: DataFrame, block_weight: int) -> DataFrame:
     )
 
 
+def _deal_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row per part of a neighbourhood: its shingles, each with its one holder or else 0."""
+    for batch in batches:
+        hoods, parts, members = (batch[name].to_numpy() for name in ("hood", "parts", "member"))
+        holder = row_of_each(batch["added"].value_lengths().to_numpy())
+        shingles = hoods[holder] ^ flat_values(batch["added"])
+        shingles, one, copies = np.unique(shingles, return_index=True, return_counts=True)
+        holder = holder[one]
+        part = hoods[holder] + shingles % parts[holder]
+        order = np.argsort(part)
+        heads = np.flatnonzero(run_heads(part[order]))
+        lists = [
+            list_array(np.append(heads, len(order)), each[order])
+            for each in (shingles, members[holder] * (copies == 1))
+        ]
+        yield pa.record_batch([part[order[heads]], *lists], ["part", "shingles", "holders"])
+
+
+def _count_private(part: pa.Table) -> pa.Table:
+    _, one, copies = np.unique(flat_values(part["shingles"]), return_index=True, return_counts=True)
+    holders = flat_values(part["holders"])[one[copies == 1]]
+    members, counts = np.unique(holders[holders != 0], return_counts=True)
+    return pa.table({"member": members, "private": counts})
+
+
 def _linkable(members: DataFrame, similarity: Similarity) -> DataFrame:
     """The members that share enough shingles with their neighbourhood to be linked at all.
 
     This spares the comparison of pages that have a template in common and little else.
     """
+    members = members.withColumn("member", F.xxhash64("hood", "node"))
     private = (
-        members.select("hood", "node", F.explode("added").alias("shingle"))
-        .groupBy("hood", "shingle")
-        .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
-        .where("holders = 1")
-        .groupBy("hood", "node")
-        .agg(F.count("*").alias("private"))
+        members.select("hood", "parts", "member", "added")
+        .mapInArrow(_deal_shingles, "part bigint, shingles array<bigint>, holders array<bigint>")
+        .groupBy("part")
+        .applyInArrow(_count_private, "member bigint, private bigint")
+        .groupBy("member")
+        .agg(F.sum("private").alias("private"))
     )
     numerator, denominator = similarity.ratio
     most_shared = F.col("n_shingles") - F.coalesce("private", F.lit(0))
     least_union = F.col("n_shingles") + F.greatest("smallest", most_shared) - most_shared
-    return members.join(private, ["hood", "node"], "left").where(
+    return members.join(private, "member", "left").where(
         denominator * most_shared >= numerator * least_union
     )
 

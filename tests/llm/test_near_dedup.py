@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from playtally.llm import near_dedup
 from playtally.llm.components import connected_components
 from playtally.llm.hashing import random_words
 from playtally.llm.minhash import Similarity, band_keys, minhash_samples, odd_sketches
@@ -62,6 +63,21 @@ def test_classes_match_comparing_all_pairs(spark, tangled_texts, threshold, bloc
     ]
 
 
+def test_pages_that_share_only_a_template_are_not_compared_across_blocks(spark, monkeypatch):
+    texts = [" ".join(words("template", 100) + words(n, 15)) for n in [*range(300), 7]]
+    texts[-1] += " twin"
+    compared, into_tiles = set(), near_dedup._tile_members
+
+    def noting(members, block_weight):
+        compared.update(node for (node,) in tuples(members, "node"))
+        return into_tiles(members, block_weight)
+
+    monkeypatch.setattr(near_dedup, "_tile_members", noting)
+    found = near_duplicate_classes(documents(spark, texts), Similarity(0.85), block_weight=8000)
+    assert tuples(found.where("NOT kept"), "doc_id", "component_id") == [(300, 7)]
+    assert compared <= {7, 300}
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked(spark):
     texts = [" ".join(words(n // 2, count)) for n, count in enumerate([104, 89, 104, 88])]
     found = near_duplicate_classes(documents(spark, texts), Similarity(0.85))

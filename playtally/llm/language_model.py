@@ -31,10 +31,11 @@ from playtally.llm.tables import stored, stored_briefly
 from playtally.llm.text import Texts
 from playtally.llm.vocabulary import BEYOND_END, START, Vocabulary, token_blocks
 from playtally.operators.frames import union_all
+from playtally.operators.joins import fits_broadcast
 from playtally.runtime import work_folder
 from playtally.sources.filesystem import FileSystem
 
-# Bounds what the driver holds and sends to tasks: a few n-grams per shard. Beyond it, shards grow.
+# Bounds the cuts that are sent to tasks, and the sample that places them. Beyond it, shards grow.
 MAX_SHARDS, MAX_SAMPLES = 2**20, 2**22
 _SAMPLES_PER_SHARD = 128
 _NGRAMS_AT_ONCE = 2**18
@@ -197,29 +198,45 @@ def _add_up(layout: Layout, pieces: pa.Table) -> pa.Table:
     return pa.table({"shard": [shard], **packed, **summary})
 
 
-def _statistics(counts: DataFrame, order: int) -> tuple[dict[tuple, tuple], np.ndarray]:
-    """The whole count and followers of every edge node, and each level's discount."""
-    merged = counts.select(F.inline("edges")).groupBy("prefix").sum("count", "followers").collect()
-    edges = {tuple(prefix): (count, followers) for prefix, count, followers in merged}
+def _whole_edges(counts: DataFrame) -> DataFrame:
+    """Each edge node with its count and followers over all shards."""
+    totals = [F.sum(name).alias(name) for name in ("count", "followers")]
+    return counts.select(F.inline("edges")).groupBy("prefix").agg(*totals)
+
+
+def _discounts(counts: DataFrame, edges: DataFrame, order: int) -> np.ndarray:
+    """Each level's discount, from how many of its n-grams occur once and twice."""
     inner = counts.agg(*(F.sum(F.col("rare")[place]) for place in range(2 * order))).first()
     rare = np.array([total or 0 for total in inner]).reshape(order, 2)
-    for prefix, (count, _) in edges.items():
-        if count in (1, 2):
-            rare[len(prefix) - 1, count - 1] += 1
+    at_edges = edges.where("count IN (1, 2)").groupBy(F.size("prefix"), "count").agg(F.count("*"))
+    for length, count, nodes in at_edges.collect():
+        rare[length - 1, count - 1] += nodes
     once, twice = rare.T + 1
-    return edges, once / (once + 2 * twice)
+    return once / (once + 2 * twice)
+
+
+def _with_whole_edges(counts: DataFrame, edges: DataFrame) -> DataFrame:
+    per_shard = stored(
+        counts.select("shard", F.explode("edges.prefix").alias("prefix"))
+        .join(edges, "prefix")
+        .groupBy("shard")
+        .agg(F.collect_list(F.struct(*edges.columns)).alias("edges")),
+        "shard-edges",
+    )
+    per_shard = F.broadcast(per_shard) if fits_broadcast(per_shard) else per_shard
+    return counts.drop("rare", "edges").join(per_shard, "shard")
 
 
 def _write_shards(
     layout: Layout,
     quantiser: Quantiser,
     outcomes: int,
-    edges: dict[tuple, tuple],
     discounts: np.ndarray,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     for shard in single_rows(batches):
         ngrams = layout.unpack(shard)
+        edges = {tuple(edge.pop("prefix")): edge.values() for edge in shard["edges"][0].as_py()}
         levels, codes = counted_levels(ngrams, unpack(shard["counts"], _COUNT_BYTES)), []
         for depth, level in enumerate(levels):
             children = [each.parents for each in levels[depth + 1 : depth + 2]]
@@ -345,9 +362,11 @@ def fit_ngram_model(
 
         counted = pieces.applyInArrow(add_up, columns)
         counts = tables.enter_context(stored_briefly(counted, "counts"))
-        edges, discounts = _statistics(counts, order)
+        edges = stored(_whole_edges(counts), "edges")
         quantiser = Quantiser(code_bits, math.log10(vocabulary.outcomes) + 2)
-        write = partial(_write_shards, layout, quantiser, vocabulary.outcomes, edges, discounts)
-        written = stored(counts.drop("rare", "edges").mapInArrow(write, "shard bigint"), "shards")
+        discounts = _discounts(counts, edges, order)
+        write = partial(_write_shards, layout, quantiser, vocabulary.outcomes, discounts)
+        shards = _with_whole_edges(counts, edges)
+        written = stored(shards.mapInArrow(write, "shard bigint"), "shards")
         first_shard = written.agg(F.min("shard")).first()[0] or 0
     return NgramModel(vocabulary, layout, quantiser, first_shard)

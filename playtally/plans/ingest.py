@@ -77,7 +77,7 @@ def merge_events(
     copies = validation.first_copies(typed.where(validation.is_valid()), tie_break)
     with (
         persisted(validation.count_deliveries(typed)) as deliveries,
-        stored_keys(table, "event_id") as (stored_ids, rows_before),
+        stored_keys(table, "event_id", deliveries.count()) as (stored_ids, rows_before),
     ):
         new = rows_not_stored(copies, stored_ids, "event_id", offered_keys=deliveries)
         change = table.stage(new.drop("landing_date"), "load")

@@ -6,6 +6,7 @@ from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playtally.operators.frames import empty_frame
 from playtally.runtime import session_settings
 from playtally.schema import ddl
 from playtally.sources.feed import new_rows
@@ -13,8 +14,8 @@ from playtally.sources.table import Change, Table
 from playtally.sources.totals import batch_name, last_batch
 from playtally.sources.warehouse import sql_text
 
-# Session setting, read when an index is first built; by default the number of shuffle partitions.
-BUCKETS_SETTING = "spark.playtally.indexBuckets"
+# The buckets double as the table grows, which is the only time that stored keys are shuffled.
+KEYS_PER_BUCKET, MIN_BUCKETS, MAX_BUCKETS = 1_000_000, 4, 2**14
 # Each update adds a file to every bucket. After this many, the files of each are merged.
 UPDATES_PER_MERGE = 32
 
@@ -49,39 +50,43 @@ def _stage(index: Table, keys: DataFrame, buckets: int) -> Change:
     return change
 
 
+def _files(index: Table) -> list[str]:
+    return [f"{index.path}/{name}" for name in index.fs.glob(index.path, "keys-*")]
+
+
 def _merge_files(index: Table, buckets: int) -> None:
     one_task_per_bucket = {"spark.sql.sources.bucketing.autoBucketedScan.enabled": "false"}
-    earlier = [f"{index.path}/{name}" for name in index.fs.glob(index.path, "keys-*")]
     with _bucketed(index, buckets) as keys, session_settings(index.spark, one_task_per_bucket):
-        _stage(index, keys, buckets).append(in_place_of=earlier)
+        _stage(index, keys, buckets).append(in_place_of=_files(index))
 
 
-def _update(index: Table, table: Table) -> tuple[int, int]:
+def _update(index: Table, table: Table, offered: int) -> tuple[int, int]:
     """Add the keys of the files that the table has gained, and return its rows and buckets."""
-    settings, arrivals, last = table.spark.conf, new_rows(table, index), last_batch(index)
-    if last:
-        rows, buckets = index.log_entry(batch_name(last))[0].values()
-    else:
-        partitions = settings.get("spark.sql.shuffle.partitions")
-        rows, buckets = 0, int(settings.get(BUCKETS_SETTING, partitions))
-    if arrivals:
-        keys = arrivals.rows.select(*index.columns).repartition(buckets, *index.columns)
-        change = _stage(index, keys, buckets).receipts(arrivals.receipts)
-        rows += change.read().count()
-        change.log(batch_name(last + 1), [{"rows": rows, "buckets": buckets}]).append()
+    arrivals, last = new_rows(table, index), last_batch(index)
+    rows, old_buckets = index.log_entry(batch_name(last))[0].values() if last else (0, 0)
+    keys = arrivals.rows if arrivals else empty_frame(index.spark, index.columns)
+    keys, rows = keys.select(*index.columns), rows + keys.count()
+    needed = 2 ** ((rows + offered) // KEYS_PER_BUCKET).bit_length()
+    buckets = max(min(needed, MAX_BUCKETS), MIN_BUCKETS, old_buckets)
+    if arrivals or (rows and buckets > old_buckets):
+        outgrown = _files(index) if buckets > old_buckets else []
+        keys = keys.union(index.read_paths(outgrown)).repartition(buckets, *index.columns)
+        change = _stage(index, keys, buckets).receipts(arrivals and arrivals.receipts)
+        change.log(batch_name(last + 1), [{"rows": rows, "buckets": buckets}]).append(outgrown)
         if (last + 1) % UPDATES_PER_MERGE == 0:
             _merge_files(index, buckets)
     return rows, buckets
 
 
 @contextmanager
-def stored_keys(table: Table, key: str) -> Iterator[tuple[DataFrame, int]]:
+def stored_keys(table: Table, key: str, offered: int = 0) -> Iterator[tuple[DataFrame, int]]:
     """The key of every row of the table, bucketed, and the number of rows.
 
     The index follows the table like any consumer, so it also covers files that others have added.
+    It has enough buckets for a join with `offered` more keys.
     """
     path = f"{table.index_path}/{key}{table.generation()}"
     index = Table(table.spark, path, {key: table.columns[key]})
-    rows, buckets = _update(index, table)
+    rows, buckets = _update(index, table, offered)
     with _bucketed(index, buckets) if rows else nullcontext(index.read()) as keys:
         yield keys, rows

@@ -83,13 +83,17 @@ def test_an_id_is_known_under_any_date_whoever_stored_it(spark, table):
     assert tuples(table.read(), "event_id") == [("copied in",), ("new",), ("old",), ("recent",)]
 
 
-def test_the_index_merges_its_files_and_still_knows_every_id(spark, table, settings, monkeypatch):
+@pytest.mark.parametrize(("keys_per_bucket", "files"), [(1000, 4), (20, 8)])
+def test_the_index_merges_or_doubles_its_files_and_still_knows_every_id(
+    spark, table, settings, monkeypatch, keys_per_bucket, files
+):
     monkeypatch.setattr(key_index, "UPDATES_PER_MERGE", 2)
-    settings({key_index.BUCKETS_SETTING: "3", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(key_index, "KEYS_PER_BUCKET", keys_per_bucket)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     for count in (20, 40, 60):
         landed = landing_frame(spark, [raw_event(str(number)) for number in range(count)])
         assert ingest.merge_events(table, landed)[0].rows_after == table.read().count() == count
-    assert len(table.fs.glob(table.index_path, "event_id*/*.parquet")) == 3
+    assert len(table.fs.glob(table.index_path, "event_id*/*.parquet")) == files
 
 
 def test_a_file_that_lands_late_is_loaded_once(spark, table, tmp_path):

@@ -1,9 +1,10 @@
-"""Approximate nearest neighbours by inner product, with a hash-prefix forest per shard.
+"""Approximate nearest neighbours by inner product, with a hash-prefix forest.
 
-Vectors are dealt to shards of bounded size by a hash of their id, and queries to blocks likewise,
-so copies of one vector spread evenly. Each block probes each shard's forest, scores the candidates
-on the original vectors, and passes on only the best. How many candidates are enough depends on the
-data, so `calibrate` measures it against brute force.
+The leading bits of the hash strings send each query to a few cells of vectors (see `routes`). A
+cell's vectors are dealt to shards of bounded size by a hash of their id, and its queries to blocks
+likewise, so a crowded cell spreads evenly. Each block probes each shard's forest, scores the
+candidates on the original vectors, and passes on only the best. How few cells and candidates are
+enough depends on the data, so `calibrate` measures it against brute force.
 """
 
 import math
@@ -13,60 +14,83 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from playtally.llm.arrays import flat_values, list_array, run_heads
+from playtally.llm.arrays import flat_values, list_array
 from playtally.llm.prefix_forest import PrefixForest, hash_strings
+from playtally.llm.routes import CELL, EVERYWHERE, Route, cheapest_route, route_costs, route_recalls
 from playtally.llm.tables import stored
+from playtally.operators.frames import union_all
+from playtally.operators.joins import lookup_join
+from playtally.operators.ordered import calculate_in_order, row_number
 
+# The sizes of cells are estimated from this many indexed vectors.
+CELL_SAMPLE_ROWS = 4096
 _QUERIES_AT_ONCE = 1024
 _FOUND = "query_id bigint, vec_id bigint, score double, candidates bigint"
 
 
 @dataclass(frozen=True)
 class Calibration:
-    """A number of candidates per shard, and the recall that it reached on the sampled queries."""
+    """A route and a number of candidates per shard, and their recall on the sampled queries."""
 
+    route: Route
     candidates: int
     recall: float
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
+    """One `vector` for each `vec_id` that takes part."""
     vector = F.col("vector")
     finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
-    return vectors.select(
+    rows = vectors.select(
         F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>").alias("vector")
-    ).where(F.isnotnull("vec_id") & finite & F.exists(vector, lambda value: value != 0))
+    )
+    usable = rows.where(F.isnotnull("vec_id") & finite & F.exists(vector, lambda value: value != 0))
+    if rows.agg(F.count("vec_id") == F.count_distinct("vec_id")).first()[0]:
+        return usable
+    return usable.groupBy("vec_id").agg(F.min_by(vector, F.xxhash64(vector)).alias("vector"))
 
 
-def _strings(scale: float, trees: int, seed: int, vectors: pa.Array) -> pa.Array:
-    sizes = vectors.value_lengths().to_numpy()
-    strings = np.zeros((len(vectors), trees), np.int64)
-    for size in np.unique(sizes):
-        matrix = flat_values(vectors.filter(sizes == size)).reshape(-1, size)
-        strings[sizes == size] = hash_strings(matrix, scale, trees, seed)
-    return list_array(np.arange(len(vectors) + 1) * trees, strings.ravel())
+def _with_strings(rows: DataFrame, trees: int, seed: int, scale: float | None = None) -> DataFrame:
+    """Add each vector's hash `strings`. Without a common `scale`, each is scaled by its norm."""
+
+    @F.arrow_udf("array<bigint>")
+    def strings_of(vectors: pa.Array) -> pa.Array:
+        sizes = vectors.value_lengths().to_numpy()
+        strings = np.zeros((len(vectors), trees), np.int64)
+        for size in np.unique(sizes):
+            matrix = flat_values(vectors.filter(sizes == size)).reshape(-1, size)
+            norms = scale or np.linalg.norm(matrix, axis=1, keepdims=True)
+            strings[sizes == size] = hash_strings(matrix, norms, trees, seed)
+        return list_array(np.arange(len(vectors) + 1) * trees, strings.ravel())
+
+    return rows.withColumn("strings", strings_of("vector"))
+
+
+def _sample(rows: DataFrame, wanted: int) -> DataFrame:
+    """At most `wanted` rows, drawn by a hash of their id and thinned before they are gathered."""
+    draw = F.xxhash64("vec_id", F.lit("sample"))
+    one_in = rows.count() // (2 * wanted) or 1
+    return rows.where(draw % one_in == 0).orderBy(draw).limit(wanted)
+
+
+def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
+    return flat_values(lists).reshape(len(lists), -1)
 
 
 class _Tile:
-    """One shard and one block of queries, both in order of id."""
-
-    def __init__(self, shard: pa.Table, block: pa.Table, seed: int):
-        shard, self.ids, self.vectors = self._read(shard)
-        _, self.query_ids, self.queries = self._read(block)
-        self.forest = PrefixForest(flat_values(shard["strings"]).reshape(len(shard), -1))
-        norms = np.linalg.norm(self.queries, axis=1, keepdims=True)
-        self.query_strings = hash_strings(self.queries, norms, self.forest.trees, seed)
-        self._rounding = 1e-12 * norms[:, 0] * np.linalg.norm(self.vectors, axis=1).max()
-
-    @staticmethod
-    def _read(rows: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:
-        ids = rows["vec_id"].to_numpy()
-        order = np.lexsort([rows["digest"].to_numpy(), ids])
-        order = order[run_heads(ids[order])]
-        rows = rows.take(order)
-        return rows, ids[order], flat_values(rows["vector"]).reshape(len(rows), -1)
+    """One shard, in order of id, and one block of queries."""
+
+    def __init__(self, shard: pa.Table, block: pa.Table):
+        shard = shard.sort_by("vec_id")
+        self.ids, self.query_ids = shard["vec_id"].to_numpy(), block["vec_id"].to_numpy()
+        self.vectors, self.queries = _matrix(shard["vector"]), _matrix(block["vector"])
+        self.forest = PrefixForest(_matrix(shard["strings"]))
+        self.query_strings = _matrix(block["strings"])
+        longest = np.linalg.norm(self.vectors, axis=1).max()
+        self._rounding = 1e-12 * np.linalg.norm(self.queries, axis=1) * longest
 
     def best(self, query: int, marked: np.ndarray | bool, k: int) -> tuple[np.ndarray, ...]:
         """The query's number, the rows and the scores of its `k` best among the marked vectors."""
@@ -112,69 +136,127 @@ def _least_candidates(k: int, trees: int) -> int:
     return (k + 1) * trees
 
 
+def _parts_per_cell(rows: DataFrame, part_rows: int, name: str) -> DataFrame:
+    return rows.groupBy(*CELL).agg(F.ceil(F.count("*") / part_rows).alias(name))
+
+
+def _tiles(rows: DataFrame, cells: DataFrame, own: str, other: str) -> GroupedData:
+    """Deal each cell's rows to its `own` parts, and send them to each of its `other` parts."""
+    return (
+        lookup_join(rows, cells, CELL, spread_by="vec_id", how="inner")
+        .withColumn(own, F.pmod(F.xxhash64("vec_id"), F.col(f"{own}s")))
+        .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
+        .select(*CELL, "shard", "block", "vec_id", "vector", "strings")
+        .groupBy(*CELL, "shard", "block")
+    )
+
+
 @dataclass(frozen=True)
 class ForestIndex:
-    """Every usable vector with its hash strings, in a stored table."""
+    """A stored table of every usable vector, its hash strings and its rank among equal ones."""
 
     entries: DataFrame
-    shards: int
+    shard_rows: int
     trees: int
     seed: int
 
-    def _top(self, queries: DataFrame, k: int, block_rows: int, probe: Callable) -> DataFrame:
-        blocks, seed = math.ceil(queries.count() / block_rows) or 1, self.seed
+    def _contenders(self, k: int) -> DataFrame:
+        """Ties go to the smaller id, so no query can find more than a vector's first copies."""
+        return self.entries.where(F.col("copy") <= k + 1)
+
+    def _hashed(self, queries: DataFrame) -> DataFrame:
+        return stored(_with_strings(queries, self.trees, self.seed), "queries")
 
-        def tiles(rows: DataFrame, own: str, own_count: int, other: str, other_count: int):
-            return (
-                rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), own_count).cast("int"))
-                .withColumns({"size": F.size("vector"), "digest": F.xxhash64("vector")})
-                .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
-                .groupBy("size", "shard", "block")
-            )
+    def _top(
+        self, queries: DataFrame, k: int, route: Route, block_rows: int, probe: Callable
+    ) -> DataFrame:
+        entries, queries = route.cells(self._contenders(k)), route.cells(queries)
+        shards = _parts_per_cell(entries, self.shard_rows, "shards")
+        cells = stored(shards.join(_parts_per_cell(queries, block_rows, "blocks"), CELL), "cells")
 
         def in_tile(shard: pa.Table, block: pa.Table) -> pa.Table:
             found = [np.zeros(0, kind) for kind in (np.int64, np.int64, float, np.int64)]
             if len(shard) and len(block):
-                tile = _Tile(shard, block, seed)
+                tile = _Tile(shard, block)
                 query, row, *rest = probe(tile)
                 found = [tile.query_ids[query], tile.ids[row], *rest]
             return pa.table(found, ["query_id", "vec_id", "score", "candidates"])
 
         nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         return (
-            tiles(self.entries, "shard", self.shards, "block", blocks)
-            .cogroup(tiles(queries, "block", blocks, "shard", self.shards))
+            _tiles(entries, cells, "shard", "block")
+            .cogroup(_tiles(queries, cells, "block", "shard"))
             .applyInArrow(in_tile, _FOUND)
-            .withColumn("rank", F.row_number().over(nearest_first))
+            .withColumn("rank", F.dense_rank().over(nearest_first))
             .where(F.col("rank") <= k)
+            .groupBy("query_id", "rank", "vec_id", "score")
+            .agg(F.min("candidates").alias("candidates"))
+        )
+
+    def _route(
+        self, sample: DataFrame, exact: DataFrame, k: int, query_rows: int, recall: float
+    ) -> Route:
+        """The cheapest route on which the sampled queries meet that share of their `exact` best."""
+        entries = self._contenders(k)
+        asked = sample.select(F.col("vec_id").alias("query_id"), F.col("strings").alias("asked"))
+        pairs = entries.join(F.broadcast(exact.join(asked, "query_id")), "vec_id")
+        recalls = route_recalls(*map(_matrix, pairs.select("asked", "strings").toArrow().columns))
+        queries, vectors = (
+            _matrix(rows.select("strings").toArrow()["strings"])
+            for rows in (sample, _sample(entries, CELL_SAMPLE_ROWS))
         )
+        rows = entries.count()
+        shards = math.ceil(rows / self.shard_rows)
+        costs = route_costs(queries, PrefixForest(vectors), shards, rows / query_rows)
+        return cheapest_route(costs, recalls >= recall)
 
     def calibrate(
         self, queries: DataFrame, k: int, recall: float = 0.96, sample_rows: int = 200
     ) -> Calibration:
-        """The candidates that reach `recall` against brute force, on `sample_rows` queries."""
-        sample = stored(_usable(queries).orderBy(F.hash("vec_id")).limit(sample_rows), "queries")
-        exact = self._top(sample, k, sample_rows, partial(_brute_force, k))
-        steps = sorted(exact.groupBy("candidates").count().collect())
-        if not steps:
-            return Calibration(_least_candidates(k, self.trees), 1.0)
-        candidates, found = np.array(steps).T
-        reached = found.cumsum() / found.sum()
-        enough = np.searchsorted(reached, min(recall, 1.0))
-        return Calibration(int(candidates[enough]), float(reached[enough]))
+        """The route and candidates that reach `recall` against brute force.
+
+        It is measured on at most `sample_rows` queries, against all vectors. The route may cause
+        half of the allowed misses.
+        """
+        queries, recall, probe = _usable(queries), min(recall, 1.0), partial(_brute_force, k)
+        sample = self._hashed(_sample(queries, sample_rows))
+        met = exact = stored(self._top(sample, k, EVERYWHERE, sample_rows, probe), "exact")
+        if not (wanted := exact.count()):
+            return Calibration(EVERYWHERE, _least_candidates(k, self.trees), 1.0)
+        route = self._route(sample, exact, k, queries.count(), (1 + recall) / 2)
+        if route != EVERYWHERE:
+            routed = self._top(sample, k, route, sample_rows, probe)
+            met = routed.join(exact, ["query_id", "vec_id"], "left_semi")
+        candidates, found = np.array(sorted(met.groupBy("candidates").count().collect())).T
+        reached = found.cumsum() / wanted
+        enough = np.searchsorted(reached, recall)
+        return Calibration(route, int(candidates[enough]), float(reached[enough]))
 
     def search(
-        self, queries: DataFrame, k: int, candidates: int, block_rows: int = 32_768
+        self,
+        queries: DataFrame,
+        k: int,
+        candidates: int,
+        route: Route = EVERYWHERE,
+        block_rows: int = 32_768,
     ) -> DataFrame:
         """Each query's `k` nearest found: `query_id`, `rank`, `vec_id` and the exact `score`.
 
         Queries have the columns of the indexed vectors, and the same ones take no part. A query
-        never finds its own id, nor a vector of another length. Ties go to the smaller id, and
-        with fewer than `k` other vectors all are returned.
+        never finds its own id, nor a vector of another length. Ties go to the smaller id. A query
+        that meets fewer than `k` vectors on its `route` ascends to shorter prefixes, so it gets
+        fewer only if there are no more.
         """
         probe = partial(_search, k, max(candidates, _least_candidates(k, self.trees)))
-        found = self._top(_usable(queries), k, block_rows, probe)
-        return found.select("query_id", "rank", "vec_id", "score")
+        waiting, answers = self._hashed(_usable(queries)), []
+        while route != EVERYWHERE and not waiting.isEmpty():
+            found = stored(self._top(waiting, k, route, block_rows, probe), "neighbours")
+            served = found.where(F.col("rank") == k).select(F.col("query_id").alias("served"))
+            answers.append(found.join(served, F.col("query_id") == F.col("served"), "left_semi"))
+            waiting = waiting.join(served, F.col("vec_id") == F.col("served"), "left_anti")
+            waiting, route = stored(waiting, "queries"), route.wider()
+        answers.append(self._top(waiting, k, EVERYWHERE, block_rows, probe))
+        return union_all(answers).drop("candidates")
 
 
 def build_forest_index(
@@ -186,13 +268,9 @@ def build_forest_index(
     non-finite component. Of rows that share an id, one counts, chosen by a hash of the vector.
     An index of no rows finds nothing.
     """
-    usable = _usable(vectors)
+    usable = _usable(vectors).withColumn("digest", F.xxhash64("vector"))
     square = F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value)
-    count, longest = usable.agg(F.count("*"), F.sqrt(F.max(square))).first()
-
-    @F.arrow_udf("array<bigint>")
-    def strings(column: pa.Array) -> pa.Array:
-        return _strings(longest or 1.0, trees, seed, column)
-
-    entries = stored(usable.withColumn("strings", strings("vector")), "forest")
-    return ForestIndex(entries, math.ceil(count / shard_rows) or 1, trees, seed)
+    longest = usable.agg(F.sqrt(F.max(square))).first()[0] or 1.0
+    ranked = calculate_in_order(usable, ["digest"], ["vec_id"], copy=row_number())
+    entries = _with_strings(ranked.select("vec_id", "vector", "copy"), trees, seed, longest)
+    return ForestIndex(stored(entries, "forest"), shard_rows, trees, seed)

@@ -40,6 +40,11 @@ def hash_strings(
     return strings.view("<i8")[:, :, 0] | (np.arange(trees) << STRING_BITS)
 
 
+def shared_bits(strings: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The length of the prefix that each pair of strings shares; negative across two trees."""
+    return STRING_BITS - np.frexp(strings ^ others)[1]
+
+
 class PrefixForest:
     """All trees end to end: `strings` in order, and the vector of each in `rows`."""
 
@@ -52,8 +57,14 @@ class PrefixForest:
     def _descend(self, queries: np.ndarray) -> np.ndarray:
         """The length of the longest prefix that each query shares with a string of each tree."""
         place = np.searchsorted(self.strings, queries)
-        before, after = (self.strings.take(at, mode="clip") ^ queries for at in (place - 1, place))
-        return STRING_BITS - np.frexp(np.minimum(before, after))[1]
+        before, after = (self.strings.take(at, mode="clip") for at in (place - 1, place))
+        return np.maximum(shared_bits(queries, before), shared_bits(queries, after))
+
+    def prefix_ranges(self, queries: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+        """The start and end of the strings that share so many leading bits with each query."""
+        free = (1 << STRING_BITS - bits) - 1
+        low = np.searchsorted(self.strings, queries & ~free)
+        return low, np.searchsorted(self.strings, queries | free, "right")
 
     def ascend(self, queries: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray]:
         """The start and size of a range per query and tree, with `wanted` entries in all.
@@ -65,9 +76,7 @@ class PrefixForest:
         for depth in range(longest.max(initial=0), -1, -1):
             missing = wanted - sizes.sum(axis=1, keepdims=True)
             active = (longest >= depth) & (missing > 0)
-            free = (1 << STRING_BITS - depth) - 1
-            low = np.searchsorted(self.strings, queries[active] & ~free)
-            high = np.searchsorted(self.strings, queries[active] | free, "right")
+            low, high = self.prefix_ranges(queries[active], depth)
             growth = np.zeros_like(sizes)
             growth[active] = high - low - sizes[active]
             taken = active & (growth.cumsum(axis=1) - growth < missing)

@@ -126,7 +126,7 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     queries = vectors.where(F.col("vec_id") % 20 == 0)
     index = build_forest_index(vectors)
     measured = index.calibrate(queries, k=20)
-    found = index.search(queries, k=20, candidates=measured.candidates)
+    found = index.search(queries, k=20, candidates=measured.candidates, route=measured.route)
     return found.withColumn("sample_recall", F.lit(measured.recall))
 
 

@@ -8,6 +8,7 @@ import pytest
 
 from playtally.llm.neighbours import build_forest_index
 from playtally.llm.prefix_forest import STRING_BITS, PrefixForest, hash_strings
+from playtally.llm.routes import EVERYWHERE, Route
 from tests.helpers import tuples
 from tests.llm.corpus import with_clashing_columns
 
@@ -42,7 +43,7 @@ def test_queries_beyond_the_calibration_sample_reach_the_recall(spark, shape):
     queries = rows.where("vec_id % 20 = 0")
     index = build_forest_index(rows, trees=16, shard_rows=3000)
     measured = index.calibrate(queries, k=10, sample_rows=50)
-    found = index.search(queries, 10, measured.candidates, block_rows=200).toPandas()
+    found = index.search(queries, 10, measured.candidates, measured.route, 200).toPandas()
 
     scores = vectors[::20] @ vectors.T
     exact = scores[found.query_id // 20, found.vec_id]
@@ -54,9 +55,56 @@ def test_queries_beyond_the_calibration_sample_reach_the_recall(spark, shape):
     assert shape != "clusters" or measured.candidates < 600
 
 
+def test_queries_among_clusters_visit_few_of_the_vectors(spark):
+    random = np.random.default_rng(2)
+    vectors = random.normal(size=(200, 32))[random.integers(0, 200, 8000)]
+    vectors += 0.1 * random.normal(size=vectors.shape)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    rows = embeddings(spark, enumerate(vectors))
+    queries = rows.where("vec_id % 20 = 0")
+    index = build_forest_index(rows, trees=16, shard_rows=100)
+    measured = index.calibrate(queries, k=10, sample_rows=100)
+    found = index.search(queries, 10, measured.candidates, measured.route).toPandas()
+
+    cell_rows = measured.route.cells(index.entries).groupBy("prefix").count().toPandas()["count"]
+    assert (cell_rows**2).sum() / 8000**2 < 0.15
+    scores = vectors[::20] @ vectors.T
+    scores[np.arange(400), np.arange(0, 8000, 20)] = -np.inf
+    tenth_best = np.sort(scores, axis=1)[:, -10]
+    assert len(found) == len(found.drop_duplicates(["query_id", "vec_id"])) == 4000
+    assert (found.score >= tenth_best[found.query_id // 20] - 1e-9).mean() >= 0.9
+
+
+def test_a_query_whose_cells_are_too_small_ascends_until_it_has_enough(spark):
+    rows = embeddings(spark, enumerate(np.random.default_rng(3).normal(size=(12, 6))))
+    index = build_forest_index(rows, trees=4)
+    narrow, wide = (index.search(rows, 11, 1, route) for route in (Route(2, 6), EVERYWHERE))
+    assert narrow.count() == 12 * 11
+    assert tuples(narrow, *narrow.columns) == tuples(wide, *wide.columns)
+
+
+def test_every_copy_of_a_hot_vector_finds_the_first_other_copies(spark, split_small_groups):
+    rows = embeddings(spark, ((n, [3.0, 4.0] if n % 3 else [0.0, n / 100]) for n in range(1, 90)))
+    index = build_forest_index(rows, trees=4, shard_rows=10)
+    found = index.search(rows, k=3, candidates=1000)
+    assert index.entries.count() == 89
+    assert tuples(found, "query_id", "rank", "vec_id") == [
+        (query, rank, copy)
+        for query in range(1, 90)
+        for rank, copy in enumerate([n for n in (1, 2, 4, 5) if n != query][:3], start=1)
+    ]
+
+
+def test_one_of_the_vectors_that_share_an_id_counts(spark):
+    rows = embeddings(spark, [(1, [1.0, 0.0]), (2, [2.0, 1.0]), (2, [-3.0, 1.0])])
+    found = build_forest_index(rows, trees=4).search(rows, 5, 1, Route(4, 1))
+    assert tuples(found, "query_id", "vec_id") == [(1, 2), (2, 1)]
+    assert set(tuples(found, "score")) in ({(2.0,)}, {(-3.0,)})
+
+
 def test_copies_tie_by_id_across_shards(spark):
     rows = embeddings(spark, ((n, [0.1, 0.7, 0.3]) for n in range(300)))
-    found = build_forest_index(rows, shard_rows=100).search(rows.where("vec_id = 2"), 4, 1)
+    found = build_forest_index(rows, shard_rows=2).search(rows.where("vec_id = 2"), 4, 1)
     assert tuples(found, "rank", "vec_id") == [(1, 0), (2, 1), (3, 3), (4, 4)]
 
 

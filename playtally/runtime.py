@@ -8,14 +8,15 @@ import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
-from functools import cache
+from contextlib import contextmanager, suppress
+from functools import cache, lru_cache
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-# Held while any table is written, whoever made the session.
+# Every table is written with these, whoever made the session.
 WRITE_SETTINGS = {
     # Without it, Spark ignores the request to rebalance rows by partition.
     "spark.sql.adaptive.enabled": "true",
@@ -27,7 +28,7 @@ WRITE_SETTINGS = {
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.codegen.maxFields": WRITE_SETTINGS["spark.sql.codegen.maxFields"],
+    **WRITE_SETTINGS,
     # A build or a micro-batch generates more classes than the 100 that Spark keeps for reuse.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Split a skewed join even where the next step then needs a shuffle of its own.
@@ -55,9 +56,40 @@ def get_session(
     return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+@lru_cache(maxsize=16)
+def _session_with(context: SparkContext, settings: frozenset[tuple[str, str]]) -> SparkSession:
+    """Reused, because executors compile generated code anew for each session."""
+    session = SparkSession(context).newSession()
+    for key, value in settings - session.conf.getAll.items():
+        # Settings of the whole application are refused, and hold for this session anyway.
+        with suppress(AnalysisException):
+            session.conf.set(key, value)
+    return session
+
+
+@contextmanager
+def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> Iterator[DataFrame]:
+    """The same rows, to be computed with settings for which Spark has no per-write option.
+
+    They are handed to a session that differs only in these, so no other query is affected.
+    """
+    spark = rows.sparkSession
+    if all(spark.conf.get(key, None) == value for key, value in settings.items()):
+        yield rows
+        return
+    session = _session_with(spark.sparkContext, frozenset((spark.conf.getAll | settings).items()))
+    view = f"playtally_{uuid.uuid4().hex}"
+    # Dropping a view uncaches its plan, which the filter keeps apart from that of the rows.
+    rows.where("true").createGlobalTempView(view)
+    try:
+        yield session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Hold settings for which Spark has no per-write option.
+    """Change settings of the whole session for the block.
 
     Blocks may overlap in several threads; the last one to end puts back the old values.
     """
@@ -123,8 +155,8 @@ def snapshot(rows: DataFrame, purpose: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = work_folder(spark, purpose)
-    with session_settings(spark, WRITE_SETTINGS):
-        rows.write.parquet(path)
+    with with_settings(rows, WRITE_SETTINGS) as written:
+        written.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -7,7 +7,7 @@ from contextlib import contextmanager, nullcontext
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally.operators.frames import empty_frame
-from playtally.runtime import session_settings
+from playtally.runtime import with_settings
 from playtally.schema import ddl
 from playtally.sources.feed import new_rows
 from playtally.sources.table import Change, Table
@@ -45,7 +45,7 @@ def _stage(index: Table, keys: DataFrame, buckets: int) -> Change:
     change = Change(index, "keys")
     writer = keys.write.bucketBy(buckets, *index.columns)
     writer = writer.option("mapreduce.output.basename", change.file_prefix)
-    with _passing_name(index.spark) as name:
+    with _passing_name(keys.sparkSession) as name:
         writer.saveAsTable(name, "parquet", path=change.new_path, compression="zstd")
     return change
 
@@ -56,7 +56,7 @@ def _files(index: Table) -> list[str]:
 
 def _merge_files(index: Table, buckets: int) -> None:
     one_task_per_bucket = {"spark.sql.sources.bucketing.autoBucketedScan.enabled": "false"}
-    with _bucketed(index, buckets) as keys, session_settings(index.spark, one_task_per_bucket):
+    with _bucketed(index, buckets) as stored, with_settings(stored, one_task_per_bucket) as keys:
         _stage(index, keys, buckets).append(in_place_of=_files(index))
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions.arrays import array_literal
 from playtally.operators.frames import empty_frame
-from playtally.runtime import WRITE_SETTINGS, map_concurrently, session_settings, work_folder
+from playtally.runtime import WRITE_SETTINGS, map_concurrently, with_settings, work_folder
 from playtally.schema import EVENT_COLUMNS, EVENT_PARTITIONS, ddl
 from playtally.sources.filesystem import FileSystem, without_wildcards
 
@@ -236,13 +236,13 @@ class Table:
         change = Change(self, label)
         if self.partition_by and not arranged:
             rows = rows.hint("rebalance", *self.partition_by)
-        writer = rows.write.format(self.file_format).partitionBy(*self.partition_by)
-        writer = writer.option("mapreduce.output.basename", change.file_prefix)
+        options = {"mapreduce.output.basename": change.file_prefix}
         if self.file_format == "parquet":
-            writer = writer.option("compression", "snappy")
+            options["compression"] = "snappy"
         settings = _PARTITIONED_WRITE_SETTINGS if self.partition_by else WRITE_SETTINGS
-        with session_settings(rows.sparkSession, settings):
-            writer.save(change.new_path)
+        with with_settings(rows, settings) as written:
+            writer = written.write.format(self.file_format).partitionBy(*self.partition_by)
+            writer.save(change.new_path, **options)
         return change
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
@@ -377,8 +377,8 @@ class Change:
         if are_many and table.receipts_path not in dict(self._retired):
             files = files.union(table.read_receipts())
             self._retire(table.receipts_path, "old-receipts")
-        with session_settings(files.sparkSession, WRITE_SETTINGS):
-            files.hint("rebalance").write.json(staged)
+        with with_settings(files, WRITE_SETTINGS) as written:
+            written.hint("rebalance").write.json(staged)
         for name in table.fs.glob(staged, "part-*"):
             self._records.append((f"{staged}/{name}", f"{table.receipts_path}/{name}"))
 

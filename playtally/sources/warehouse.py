@@ -7,7 +7,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playtally.runtime import WRITE_SETTINGS, session_settings
+from playtally.runtime import WRITE_SETTINGS, with_settings
 from playtally.schema import EVENT_COLUMNS, EVENT_PARTITIONS, ddl
 from playtally.sources.filesystem import FileSystem
 from playtally.sources.table import Move, Table, new_id, partition_of
@@ -38,12 +38,14 @@ def _enter(name: str, table: Table, added: Sequence[str] | None = None) -> None:
     """Make the name show the table's present files.
 
     If the table has only gained files, `added` names them, so that it need not be listed. An entry
-    is replaced, and so missing for a moment, only if its columns or its partitions' home change.
+    is replaced, and so missing for a moment, only if a column goes or changes its type, or if its
+    partitions' home changes. New columns are added at the end.
     """
     spark, keys = table.spark, table.partition_by
     entered = _entered_path(spark, name)
     has_moved = entered is None or table.fs.qualify(entered) != table.path
-    if entered and ((has_moved and keys) or dict(spark.table(name).dtypes) != dict(table.columns)):
+    shown = dict(spark.table(name).dtypes) if entered else {}
+    if entered and ((has_moved and keys) or shown.items() - table.columns.items()):
         # The table is external, so this touches no file.
         spark.sql(f"DROP TABLE {name}")
         entered = None
@@ -55,6 +57,9 @@ def _enter(name: str, table: Table, added: Sequence[str] | None = None) -> None:
         )
     elif has_moved:
         spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_text(table.path)}")
+    gained = {column: kind for column, kind in table.columns.items() if column not in shown}
+    if entered and gained:
+        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({ddl(gained)})")
 
     if keys and (entered is None or added is None):
         spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
@@ -162,8 +167,8 @@ class Warehouse:
     def draft(self, name: str, rows: DataFrame) -> Draft:
         """Write a table's next version."""
         files = Table(self.spark, f"{self.location}/{name}/{new_id()}", dict(rows.dtypes))
-        with session_settings(self.spark, WRITE_SETTINGS):
-            rows.write.parquet(files.path)
+        with with_settings(rows, WRITE_SETTINGS) as written:
+            written.write.parquet(files.path)
         return Draft(name, files)
 
     def publish(self, draft: Draft) -> None:

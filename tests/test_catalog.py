@@ -81,6 +81,24 @@ def test_a_mart_is_whole_at_every_moment_of_a_rebuild(spark, namespace, tmp_path
     assert (begun_before.count(), warehouse.table("user_dimension").read().count()) == (1, 3)
 
 
+def test_a_mart_that_gains_a_column_is_never_missing(spark, namespace, tmp_path, monkeypatch):
+    warehouse = Warehouse(spark, namespace, str(tmp_path)).create()
+    warehouse.publish_table("mart", spark.range(1))
+    seen, run_statement = [], spark.sql
+
+    def look_after_each(statement):
+        result = run_statement(statement)
+        seen.append(tuple(warehouse.read("mart").first()))
+        return result
+
+    with monkeypatch.context() as patch:
+        patch.setattr(spark, "sql", look_after_each)
+        warehouse.publish_table("mart", spark.range(5, 6).selectExpr("id", "'new' AS note"))
+    assert seen == [(0,), (5,), (5, "new")]
+    narrowed = warehouse.publish_table("mart", spark.sql("SELECT 7 AS note"))
+    assert narrowed.dtypes == [("note", "int")] and tuples(narrowed, "note") == [(7,)]
+
+
 def test_a_rebuild_that_stops_between_two_marts_is_finished_by_the_next(
     spark, namespace, tmp_path, monkeypatch
 ):

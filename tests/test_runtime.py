@@ -2,9 +2,17 @@
 
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
-from playtally.runtime import run_concurrently, session_settings, work_folder
+from playtally.runtime import (
+    persisted,
+    run_concurrently,
+    session_settings,
+    with_settings,
+    work_folder,
+)
+from playtally.sources.table import Table
 from playtally.sources.warehouse import Warehouse
 
 
@@ -34,6 +42,28 @@ def test_a_held_setting_is_put_back_by_its_last_holder(spark):
     assert spark.conf.get("spark.playtally.example", None) is None
 
 
+def test_the_settings_of_one_write_reach_no_other_query(spark, settings):
+    settings({"spark.sql.session.timeZone": "Asia/Kathmandu"})
+    with persisted(spark.range(20)) as rows:
+        with with_settings(rows, {"spark.sql.shuffle.partitions": "3"}) as own:
+            assert own.sparkSession.conf.get("spark.sql.shuffle.partitions") == "3"
+            assert own.sparkSession.conf.get("spark.sql.session.timeZone") == "Asia/Kathmandu"
+            assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+            assert own.count() == 20
+        assert rows.storageLevel.useMemory
+    assert spark.sql("SHOW VIEWS IN global_temp LIKE 'playtally_*'").isEmpty()
+
+
+def test_a_table_is_written_without_changing_the_callers_session(spark, tmp_path, monkeypatch):
+    theirs = spark.newSession()
+    theirs.conf.set("spark.sql.parquet.outputTimestampType", "INT96")
+    monkeypatch.setattr(theirs.conf, "set", lambda key, value: pytest.fail(f"{key} was changed"))
+    rows = theirs.sql("SELECT timestamp_seconds(id) AS seen, 1 AS part FROM range(3)")
+    assert Table(theirs, f"{tmp_path}/times", partition_by=["part"]).overwrite(rows).count() == 3
+    (file,) = tmp_path.glob("times/part=1/*.parquet")
+    assert pq.read_metadata(file).schema.column(0).physical_type == "INT64"
+
+
 def test_a_failure_of_a_concurrent_job_reaches_the_caller(spark):
     with pytest.raises(ZeroDivisionError):
         run_concurrently(spark, spark.range(3).count, lambda: 1 / 0)

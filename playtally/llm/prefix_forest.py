@@ -56,15 +56,17 @@ class PrefixForest:
 
     def _descend(self, queries: np.ndarray) -> np.ndarray:
         """The length of the longest prefix that each query shares with a string of each tree."""
-        place = np.searchsorted(self.strings, queries)
+        place, _ = self.prefix_ranges(queries, STRING_BITS)
         before, after = (self.strings.take(at, mode="clip") for at in (place - 1, place))
         return np.maximum(shared_bits(queries, before), shared_bits(queries, after))
 
     def prefix_ranges(self, queries: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
         """The start and end of the strings that share so many leading bits with each query."""
         free = (1 << STRING_BITS - bits) - 1
-        low = np.searchsorted(self.strings, queries & ~free)
-        return low, np.searchsorted(self.strings, queries | free, "right")
+        # Queries share short prefixes, and searches in ascending order stay in the CPU's cache.
+        prefixes, own = np.unique(queries & ~free, return_inverse=True)
+        low = np.searchsorted(self.strings, prefixes)
+        return low[own], np.searchsorted(self.strings, prefixes | free, "right")[own]
 
     def ascend(self, queries: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray]:
         """The start and size of a range per query and tree, with `wanted` entries in all.

@@ -7,8 +7,8 @@ document. A line that stands in every document therefore costs no more than any
 
 import re
 import unicodedata
-from collections.abc import Iterator
-from itertools import pairwise
+from collections.abc import Iterable, Iterator
+from itertools import chain, count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -44,13 +44,21 @@ def normalise(unit_text: str) -> str:
     return " ".join(unicodedata.normalize("NFKC", unit_text).casefold().split())
 
 
+def _whole_lines(text: str, unit: str) -> Iterator[tuple[int, tuple[int, int]]]:
+    """The spans of the lines that are compared besides their sentences, numbered down from -1."""
+    return zip(count(-1, -1), unit_spans(text, "line") if unit == "sentence" else ())
+
+
 def _first_units(column: pa.Array, unit: str) -> pa.Array:
     """Per text, the 128-bit digest of each different unit and the number of its first copy."""
     digests, numbers, counts = [], [], []
     for text in column.fill_null("").to_pylist():
         first = {}
-        for number, (start, end) in enumerate(unit_spans(text, unit)):
-            first.setdefault(xxhash.xxh3_128_digest(normalise(text[start:end]).encode()), number)
+        numbered = chain(enumerate(unit_spans(text, unit)), _whole_lines(text, unit))
+        for number, (start, end) in numbered:
+            # Lines have their own seed, so that one is never taken for a copy of a sentence.
+            form = normalise(text[start:end]).encode()
+            first.setdefault(xxhash.xxh3_128_digest(form, int(number < 0)), number)
         digests += first.keys()
         numbers += first.values()
         counts.append(len(first))
@@ -61,14 +69,24 @@ def _first_units(column: pa.Array, unit: str) -> pa.Array:
     return list_array(offsets_of(counts), units)
 
 
+def _runs(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The spans in order, with those that touch or overlap joined."""
+    runs = []
+    for start, end in sorted(spans):
+        if runs and start <= runs[-1][1]:
+            runs[-1] = runs[-1][0], max(runs[-1][1], end)
+        else:
+            runs.append((start, end))
+    return runs
+
+
 def _cut(text: str | None, earliest: list[int] | None, unit: str, min_chars: int) -> tuple:
     if text is None:
         return None, 0, []
-    units, earliest, runs = unit_spans(text, unit), set(earliest or ()), []
-    for number, (start, end) in enumerate(units):
-        if number not in earliest:
-            runs.append((runs.pop()[0] if runs and runs[-1][1] == start else start, end))
-    removed = [(start, end) for start, end in runs if end - start >= min_chars]
+    units, earliest = unit_spans(text, unit), set(earliest or ())
+    runs = _runs(span for number, span in enumerate(units) if number not in earliest)
+    lines = [span for number, span in _whole_lines(text, unit) if number not in earliest]
+    removed = _runs(lines + [(start, end) for start, end in runs if end - start >= min_chars])
     bounds = [0, *(bound for span in removed for bound in span), len(text)]
     kept = "".join(text[start:end] for start, end in zip(bounds[::2], bounds[1::2]))
     return kept, len(units), removed
@@ -81,7 +99,8 @@ def remove_repeated_units(
 
     Occurrences are ranked by `rank` if it is given, then by `doc_id` (both ascending, nulls last),
     then by a hash of the text, then by position. A run of repeated units is cut only if it has
-    `min_chars` characters, which spares short phrases that coincide by chance.
+    `min_chars` characters, which spares short phrases that coincide by chance. With sentences as
+    units, every later copy of a whole line is cut as well, however short it is.
 
     Adds `n_units`, `removed` (character spans of the original text, from `start` up to `end`) and
     `n_removed` (their characters), in place of any columns of these names; others pass through.

@@ -66,7 +66,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the passages of lines and sentences that an earlier one has."""
+    """Every document without later copies of any line, or of 100 characters of sentences."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return remove_repeated_units(docs, unit="sentence", min_chars=100)
 

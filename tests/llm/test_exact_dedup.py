@@ -49,6 +49,20 @@ def test_paragraphs_and_runs_of_sentences_are_units_too(spark):
     assert tuples(found, "doc_id", "text")[1] == (1, "Yes. New. So.")
 
 
+def test_the_minimum_for_sentences_spares_no_later_copy_of_a_whole_line(spark):
+    texts = [
+        "Yes. One two. Three four.\nMenu",
+        "Yes.\n  MENU\nOwn\nYes.",
+        "New. One two. Three four.\n  Menu\nLast",
+    ]
+    found = remove_repeated_units(documents(spark, texts), "sentence", min_chars=20)
+    assert [(row["text"], spans(row)) for row in records(found, "doc_id")] == [
+        (texts[0], []),
+        ("Yes.\nOwn\n", [(5, 12), (16, 20)]),
+        ("New. Last", [(5, 33)]),
+    ]
+
+
 def test_odd_rows_lose_only_repeated_lines(spark):
     last_line = LONG_TEXT.rpartition("\n")[2]
     extra = [{"doc_id": 9, "text": last_line}, {"doc_id": None, "text": prose("twice")}]

@@ -53,6 +53,15 @@ def test_a_query_has_a_row_for_every_document(spark, tiny_dir, query):
     assert sorted(query(spark, tiny_dir).toPandas().doc_id) == list(range(200))
 
 
+def test_a_short_line_in_many_documents_stays_only_in_the_first(spark, tmp_path):
+    shared = "Share this. Read more!\n"
+    texts = [f"Yes. Page {n}.\n{shared}End of {n}" for n in range(30)]
+    pq.write_table(document_table(texts), input_path(tmp_path, "documents"))
+    expected = [texts[0], *(text.replace(shared, "") for text in texts[1:])]
+    found = queries.repeated_lines(spark, str(tmp_path))
+    assert tuples(found, "doc_id", "text") == list(enumerate(expected))
+
+
 def test_every_twentieth_vector_gets_twenty_neighbours(spark, tiny_dir):
     found = tuples(queries.nearest_neighbours(spark, tiny_dir), "query_id", "rank")
     assert found == [(query, rank) for query in range(0, 500, 20) for rank in range(1, 21)]

@@ -10,7 +10,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.llm.arrays import (
@@ -28,10 +28,14 @@ from playtally.llm.text import apply_to_texts, plain_words, text_batches, text_s
 from playtally.operators.joins import fits_broadcast, lookup_join
 
 MATCH, MISMATCH, GAP = 2, -1, -1
-# A seed is rare if its words would meet by chance this seldom, and so few items share it.
-RARE_CHANCE, RARE_ITEMS = 1e-8, 8
+# A seed is rare if its words would meet by chance this seldom, however many items share it.
+RARE_CHANCE = 1e-8
 # Every item keeps its rarest n-grams as seeds, however common they are.
 LEAST_SEEDS = 4
+# Every stretch of so many words keeps its rarest one too, since a text may copy only that part.
+STRETCH_WORDS = 10
+# The items of a seed are dealt into shares of about this many, which different tasks can join.
+ITEMS_PER_SHARE = 16
 # A longer item is matched in overlapping parts, which bounds the size of every alignment.
 PART_WORDS, PART_OVERLAP = 512, 128
 
@@ -130,7 +134,30 @@ def _count_words(
         yield pa.record_batch({"word": words.view(np.int64), "uses": np.bincount(place, counts)})
 
 
-def _rare_seeds(texts: DataFrame, items: DataFrame, n: int) -> DataFrame:
+def _pick_seeds(rated: DataFrame, n: int, shortest_copy: Column) -> DataFrame:
+    """The n-grams that are rare, or the rarest of their item or of any stretch of it.
+
+    No stretch is longer than `shortest_copy` words, so every exact copy that counts holds a seed.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("place", "ngram", "rarity")))
+    ranks = F.transform("rated", lambda each: F.struct(-each.rarity, each.place.alias("place")))
+    stretch = F.greatest(F.least(shortest_copy, F.lit(STRETCH_WORDS)) - n + 1, F.lit(1)).cast("int")
+    firsts = F.sequence(F.lit(1), F.greatest(F.size("ranks") - stretch + 1, F.lit(1)))
+    of_stretches = F.transform(firsts, lambda first: F.array_min(F.slice("ranks", first, stretch)))
+    of_item = F.slice(F.sort_array("ranks"), 1, LEAST_SEEDS)
+    rare = F.col("rarity") >= -1000 * np.log10(RARE_CHANCE)
+    return (
+        rated.groupBy("item", "item_size")
+        .agg(in_order.alias("rated"))
+        .withColumn("ranks", ranks)
+        .withColumn("rarest", F.array_union(of_item["place"], of_stretches["place"]))
+        .select("item", "item_size", "rarest", F.inline("rated"))
+        .where(rare | F.array_contains("rarest", F.col("place")))
+        .select("ngram", "item", "item_size", "place")
+    )
+
+
+def _rare_seeds(texts: DataFrame, items: DataFrame, n: int, shortest_copy: Column) -> DataFrame:
     """The items' n-grams that are worth looking for, judged by word counts over all texts."""
     ngrams = items.select("item", "item_words", F.posexplode("ngrams").alias("place", "ngram"))
     words = ngrams.select(
@@ -157,14 +184,10 @@ def _rare_seeds(texts: DataFrame, items: DataFrame, n: int) -> DataFrame:
         .agg(F.sum(rarity).alias("rarity"))
     )
     sharing = items.select(F.explode(F.array_distinct("ngrams")).alias("ngram")).groupBy("ngram")
-    crowding = F.greatest("count", F.lit(RARE_ITEMS))
-    rarest_first = Window.partitionBy("item").orderBy(crowding, F.desc("rarity"), "place")
-    rare = (F.col("rarity") >= -1000 * np.log10(RARE_CHANCE)) & (F.col("count") <= RARE_ITEMS)
     return (
-        join_per_key(rated, sharing.count(), ["ngram"])
-        .withColumn("rank", F.row_number().over(rarest_first))
-        .where(rare | (F.col("rank") <= LEAST_SEEDS))
-        .select("ngram", "item", "item_size", "place")
+        join_per_key(_pick_seeds(rated, n, shortest_copy), sharing.count(), ["ngram"])
+        .withColumn("share", F.pmod("item", F.ceil(F.col("count") / ITEMS_PER_SHARE)))
+        .drop("count")
     )
 
 
@@ -203,10 +226,12 @@ def _passages(
 def _regions(passages: DataFrame, seeds: DataFrame) -> DataFrame:
     """The words to align with each item. Seeds that agree on where it begins share a region."""
     hits = passages.select("key", "origin", F.inline("hits"))
+    shares = seeds.select("ngram", "share").distinct()
+    hits = lookup_join(hits, shares, ["ngram"], spread_by="key", how="inner")
     size, begins = F.col("item_size"), F.col("at") - F.col("place")
     slack = F.floor(size / 2)
     return (
-        lookup_join(hits, seeds, ["ngram"], spread_by="key", how="inner")
+        lookup_join(hits, seeds, ["ngram", "share"], spread_by="key", how="inner")
         .groupBy("key", "origin", "item", "item_size", F.floor(begins / size))
         .agg(
             F.greatest(F.min(begins) - slack, F.lit(0)).cast("int").alias("first"),
@@ -232,7 +257,8 @@ def _matches(
 ) -> DataFrame:
     items = stored(_item_parts(benchmark, seed_words), "items")
     texts, size = docs.select(key.alias("key"), valid_text()), F.size("item_words")
-    seeds = stored(_rare_seeds(texts, items, seed_words), "seeds")
+    shortest_copy = F.least(F.floor(F.col("item_size") * min_similarity), F.lit(enough_words))
+    seeds = stored(_rare_seeds(texts, items, seed_words, shortest_copy), "seeds")
     longest = items.agg(F.max(size)).first()[0] or 0
     find = partial(_passages, KeyFilter.of(seeds, "ngram"), seed_words, longest + longest // 2)
     regions = _regions(stored(texts.mapInArrow(find, _PASSAGE), "passages"), seeds)

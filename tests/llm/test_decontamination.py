@@ -53,6 +53,33 @@ def test_matches_equal_aligning_every_text_with_every_item(spark, settings, may_
     assert tuples(found, "doc_id", "item_id", "similarity") == expected
 
 
+@pytest.mark.parametrize(
+    ("n_items", "other_words", "may_broadcast"),
+    [pytest.param(9, 5000, True, id="rare words"), pytest.param(40, 0, False, id="common words")],
+)
+def test_a_passage_that_many_items_share_matches_them_all(
+    spark, settings, n_items, other_words, may_broadcast
+):
+    settings({} if may_broadcast else {MAX_BROADCAST_SETTING: "-1"})
+    # The passage, its questions and the edits are made up for the test.
+    passage = words("passage", 59)
+    items = [passage + words(f"question {n}", 10, "bb") for n in range(n_items)]
+    copies = [passage, edited(passage, 0, 5), passage[20:55], passage[:20], items[3]]
+    texts = [words(n, 10, "cc") + copy for n, copy in enumerate(copies)]
+    expected = [
+        (doc_id, item_id, pytest.approx(score / (2 * len(item))))
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if (score := brute_force.local_alignment(item, text)) >= len(item)
+    ]
+    docs = documents(spark, list(map(" ".join, [*texts, words("other", other_words, "cc")])))
+    items = benchmark(spark, list(map(" ".join, items)))
+    found = find_contamination(docs, items).selectExpr("doc_id", "inline(matches)")
+    assert len(expected) == 4 * n_items
+    assert tuples(found, "doc_id", "item_id", "similarity") == expected
+    assert tuples(drop_contaminated(docs, items), "doc_id") == [(3,), (5,)]
+
+
 def test_an_item_in_most_texts_is_found_whatever_its_case_and_punctuation(spark):
     item = words("item", 20, "bb")
     texts = [f"{prose(n, 10)} “{' | '.join(item).upper()}”" for n in range(30)] + [prose(0)]

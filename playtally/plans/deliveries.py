@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from playtally.operators.frames import empty_frame
 from playtally.schema import EVENT_COLUMNS
 from playtally.sources.feed import new_rows
-from playtally.sources.table import Table
+from playtally.sources.table import EVENT_COMPRESSION, Table
 from playtally.sources.totals import batch_name, last_batch
 
 
 def consumer_table(spark: SparkSession, path: str) -> Table:
     """What one consumer has received: whole events, in a folder for each poll."""
-    return Table(spark, path, EVENT_COLUMNS | {"poll": "int"}, ["poll"])
+    columns = EVENT_COLUMNS | {"poll": "int"}
+    return Table(spark, path, columns, ["poll"], bulk_compression=EVENT_COMPRESSION)
 
 
 def deliver(events: Table, consumer: Table) -> int:

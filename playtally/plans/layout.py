@@ -4,18 +4,21 @@ import logging
 import math
 from collections.abc import Callable, Collection, Iterator, Sequence
 from datetime import date
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playtally.functions.arrays import array_literal
 from playtally.functions.dates import utc_midnight
 from playtally.functions.numbers import or_zero
 from playtally.operators.frames import literal_frame, union_all
+from playtally.operators.packing import pack, packs_well, unpack
 from playtally.operators.zorder import with_zorder_key
 from playtally.runtime import run_concurrently
 from playtally.sources import landing
-from playtally.sources.table import COMPACTED, ZORDERED, Partition, Table
+from playtally.sources.table import COMPACTED, ZORDERED, Partition, Table, is_bulk
 
 log = logging.getLogger(__name__)
 
@@ -25,6 +28,8 @@ FILE_COUNT_TOLERANCE, FILE_SIZE_TOLERANCE = 1.25, 2
 # Partitions are rewritten and published in waves of about this many files. That keeps each shuffle
 # and its range sample in proportion, and a stop loses only the wave under way.
 FILES_PER_WAVE = 4096
+# Stored events take some 15 times their size in a sort, so a task gathers only about this much.
+SORTED_BYTES_PER_TASK = 16 * 2**20
 # About one target file of events.
 ROWS_PER_FILE = 1_500_000
 MIN_CLUSTERED_FILES = 8
@@ -78,6 +83,17 @@ def _waves(sizes: Sizes, wave_bytes: int) -> Iterator[Sizes]:
         yield wave
 
 
+def _gather_packed(table: Table, rows: DataFrame, sizes: dict[Partition, int]) -> DataFrame:
+    """Bring each partition into one task as packets, the larger alone and the smaller together."""
+    slots = table.spark.sparkContext.defaultParallelism
+    task_bytes = min(SORTED_BYTES_PER_TASK, sum(sizes.values()) // slots + 1)
+    largest_first = sorted(sizes, key=sizes.get, reverse=True)
+    starts = accumulate(map(sizes.get, largest_first[:-1]), initial=0)
+    tasks = [start // task_bytes for start in starts]
+    task = F.get(array_literal(tasks, "int"), table.place_among(largest_first))
+    return unpack(pack(rows, table.partition_by).repartitionById(tasks[-1] + 1, task), rows.schema)
+
+
 def _into_files(
     table: Table, rows: DataFrame, order: Sequence[str], sizes: Sizes, target_bytes: int
 ) -> DataFrame:
@@ -85,7 +101,9 @@ def _into_files(
     small = {values: size.bytes for values, size in sizes.items() if size.bytes <= target_bytes}
     large = {values: size.bytes for values, size in sizes.items() if size.bytes > target_bytes}
     parts = []
-    if small:
+    if small and packs_well(rows) and is_bulk(rows):
+        parts.append(_gather_packed(table, rows.where(table.in_partitions(small)), small))
+    elif small:
         slots = table.spark.sparkContext.defaultParallelism
         needed = min(len(small), max(slots, math.ceil(sum(small.values()) / target_bytes)))
         # Partitions are hashed to tasks, so spare tasks keep them from piling up in a few.

@@ -127,6 +127,16 @@ def persisted(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's guess at the size of the rows, from that of their files. No row is read."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def setting_in_bytes(spark: SparkSession, key: str) -> int:
+    """The value of a setting such as `64m`."""
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(key))
+
+
 @cache
 def _own_local_folder() -> str:
     folder = tempfile.mkdtemp(prefix="playtally-")

@@ -73,6 +73,8 @@ def new_rows(source: Table, consumer: Table, among: DataFrame | None = None) ->
         moved = source.read_paths(rewritten, origins=True).withColumnRenamed(ORIGIN, "file")
         missed = moved.select("file").distinct().join(received, "file", "left_anti")
         if missed.count():
-            rows = rows.unionByName(moved.join(received, "file", "left_anti").drop("file"))
+            # Receipts grow without end, but these are only the files added since the last call.
+            unseen = moved.join(F.broadcast(missed), "file", "left_semi")
+            rows = rows.unionByName(unseen.drop("file"))
             files = files.union(missed)
     return Arrivals(rows, files.withColumn("version", F.lit(version)))

@@ -23,7 +23,15 @@ from pyspark.sql import functions as F
 
 from playtally.functions.arrays import array_literal
 from playtally.operators.frames import empty_frame
-from playtally.runtime import WRITE_SETTINGS, map_concurrently, with_settings, work_folder
+from playtally.operators.packing import PACKING_SETTINGS, pack, packs_well, unpack
+from playtally.runtime import (
+    WRITE_SETTINGS,
+    estimated_bytes,
+    map_concurrently,
+    setting_in_bytes,
+    with_settings,
+    work_folder,
+)
 from playtally.schema import EVENT_COLUMNS, EVENT_PARTITIONS, ddl
 from playtally.sources.filesystem import FileSystem, without_wildcards
 
@@ -31,6 +39,9 @@ from playtally.sources.filesystem import FileSystem, without_wildcards
 ORIGIN = "_origin"
 # The names of rewritten files begin with one of these.
 COMPACTED, ZORDERED, ERASED = REWRITE_LABELS = ("compact", "zorder", "erase")
+# Most bytes of an event are random ids in hex, which Snappy cannot shorten.
+EVENT_COMPRESSION = "zstd"
+EVENT_STORAGE = {"keeps_origins": True, "bulk_compression": EVENT_COMPRESSION}
 BINARY_FILE_COLUMNS = {
     "path": "string",
     "modificationTime": "timestamp",
@@ -48,6 +59,12 @@ _PARTITIONED_WRITE_SETTINGS = {
     **WRITE_SETTINGS,
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
 }
+# From this size on, a write is worth packing for its shuffle and compressing harder. Below it, the
+# fixed cost of each packet and file outweighs the bytes saved.
+BULK_BYTES = 16 * 2**20
+# A task gets this many times fewer bytes of packets than of rows, so that it sorts no more rows.
+_PACKING_GAIN = 4
+_TASK_BYTES_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 _MOVES_PER_THREAD = 32
 _RECEIPT_COLUMNS = {"file": "string", "version": "string"}
 # This many small files of receipts are merged, so that reading them stays quick.
@@ -68,6 +85,11 @@ def partition_of(relative_path: str) -> Partition:
     return tuple(None if each == _NULL_FOLDER else unquote(each) for each in spelt)
 
 
+def is_bulk(rows: DataFrame) -> bool:
+    """Whether the rows are so many that their bytes are what a write costs."""
+    return estimated_bytes(rows) >= BULK_BYTES
+
+
 def _shares(moves: Sequence[Move]) -> list[Sequence[Move]]:
     return [moves[at : at + _MOVES_PER_THREAD] for at in range(0, len(moves), _MOVES_PER_THREAD)]
 
@@ -84,7 +106,8 @@ class Table:
     """Parquet files under `path`, in one folder per value of the `partition_by` columns.
 
     With `columns` declared, an absent or empty table reads as no rows. Jobs that rewrite a table
-    that `keeps_origins` store each row's `ORIGIN`, so that others can go on following it.
+    that `keeps_origins` store each row's `ORIGIN`, so that others can go on following it. Large
+    writes use `bulk_compression`, and small ones Snappy.
     """
 
     def __init__(
@@ -95,6 +118,7 @@ class Table:
         partition_by: Sequence[str] = (),
         file_format: str = "parquet",
         keeps_origins: bool = False,
+        bulk_compression: str = "snappy",
     ):
         self.spark = spark
         self.fs = FileSystem(spark, path)
@@ -103,6 +127,7 @@ class Table:
         self.partition_by = tuple(partition_by)
         self.file_format = file_format
         self.keeps_origins = keeps_origins
+        self.bulk_compression = bulk_compression
         parent, _, name = self.path.rpartition("/")
         self.changes_path = f"{parent}/_changes/{name}"
         self.log_path = f"{self.changes_path}/log"
@@ -197,12 +222,19 @@ class Table:
 
     def in_partitions(self, partitions: Iterable[Sequence]) -> Column:
         """A filter for the listed partitions that Spark answers from folder names alone."""
+        return F.array_contains(*self._listed_and_own(partitions))
+
+    def place_among(self, partitions: Iterable[Sequence]) -> Column:
+        """Which of the listed partitions a row belongs to, counted from 0; -1 if none."""
+        return F.array_position(*self._listed_and_own(partitions)).cast("int") - 1
+
+    def _listed_and_own(self, partitions: Iterable[Sequence]) -> tuple[Column, Column]:
         spelt = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in self.partition_by]
         wanted = [
             "\x00".join("" if value is None else str(value) for value in values)
             for values in partitions
         ]
-        return F.array_contains(array_literal(wanted, "string"), F.concat_ws("\x00", *spelt))
+        return array_literal(wanted, "string"), F.concat_ws("\x00", *spelt)
 
     def read_log(self, columns: Mapping[str, str]) -> DataFrame:
         """The records of all log entries that were published together with changes."""
@@ -234,12 +266,21 @@ class Table:
         """
         self.recover()
         change = Change(self, label)
+        bulk = is_bulk(rows)
+        settings = _PARTITIONED_WRITE_SETTINGS if self.partition_by else WRITE_SETTINGS
+        if packed := self.partition_by and bulk and packs_well(rows):
+            settings = settings | PACKING_SETTINGS
         if self.partition_by and not arranged:
-            rows = rows.hint("rebalance", *self.partition_by)
+            if packed:
+                packets = pack(rows, self.partition_by).hint("rebalance", *self.partition_by)
+                rows = unpack(packets, rows.schema)
+                task_bytes = setting_in_bytes(rows.sparkSession, _TASK_BYTES_SETTING)
+                settings = settings | {_TASK_BYTES_SETTING: str(task_bytes // _PACKING_GAIN or 1)}
+            else:
+                rows = rows.hint("rebalance", *self.partition_by)
         options = {"mapreduce.output.basename": change.file_prefix}
         if self.file_format == "parquet":
-            options["compression"] = "snappy"
-        settings = _PARTITIONED_WRITE_SETTINGS if self.partition_by else WRITE_SETTINGS
+            options["compression"] = self.bulk_compression if bulk else "snappy"
         with with_settings(rows, settings) as written:
             writer = written.write.format(self.file_format).partitionBy(*self.partition_by)
             writer.save(change.new_path, **options)
@@ -419,7 +460,7 @@ class Change:
 
 def event_table(spark: SparkSession, path: str) -> Table:
     """The typed event table, partitioned by event date and type."""
-    return Table(spark, path, EVENT_COLUMNS, EVENT_PARTITIONS, keeps_origins=True)
+    return Table(spark, path, EVENT_COLUMNS, EVENT_PARTITIONS, **EVENT_STORAGE)
 
 
 def write_table(rows: DataFrame, name: str, folder: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playtally.runtime import WRITE_SETTINGS, with_settings
 from playtally.schema import EVENT_COLUMNS, EVENT_PARTITIONS, ddl
 from playtally.sources.filesystem import FileSystem
-from playtally.sources.table import Move, Table, new_id, partition_of
+from playtally.sources.table import EVENT_STORAGE, Move, Table, new_id, partition_of
 
 
 def sql_text(text: str | None) -> str:
@@ -78,7 +78,7 @@ class NamedEventTable(Table):
     """An event table whose every change shows under its catalog name before it counts as done."""
 
     def __init__(self, spark: SparkSession, name: str, path: str):
-        super().__init__(spark, path, EVENT_COLUMNS, EVENT_PARTITIONS, keeps_origins=True)
+        super().__init__(spark, path, EVENT_COLUMNS, EVENT_PARTITIONS, **EVENT_STORAGE)
         self.name = name
 
     def recover(self) -> None:
